@@ -1,0 +1,124 @@
+"""Parsing the broker's JSON responses, given as rows of ``path`` and ``content``.
+
+Fields are declared as text and converted one by one, so a junk value costs only itself.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from wickmill.functions.numeric import holds
+from wickmill.functions.parsing import STAMP_PATTERN, is_json, parse, parse_stamp
+from wickmill.schemas import OPTION_FIELDS
+from wickmill.sources.layouts import FILL_TYPES
+
+OPTION_PAGES = "option_pages"
+FILL_PAGES = "fill_pages"
+
+_OPTION_PATH = rf"\A{OPTION_PAGES}/([^/]+)/({STAMP_PATTERN})/([1-9]\d*)\.json\z"
+_FILL_PATH = rf"\A{FILL_PAGES}/([^/]+)/({STAMP_PATTERN})\.json\z"
+_OPTION_PAGE = "option_contracts array<string>, next_page_token string"
+_FILL_FIELDS = ("symbol", "qty", "side", "price", "transaction_time", "Date")
+_RUN = ["underlying_symbol", "snapshot_ts"]
+
+
+def option_pages(files: DataFrame) -> DataFrame:
+    """One row per page of a fetch run: its ``elements`` and ``is_last``, or a ``reason``."""
+    named = files.select(
+        "path",
+        "content",
+        F.regexp_extract("path", _OPTION_PATH, 1).alias("underlying_symbol"),
+        parse_stamp(F.regexp_extract("path", _OPTION_PATH, 2)).alias("snapshot_ts"),
+        F.regexp_extract("path", _OPTION_PATH, 3).try_cast("int").alias("page"),
+    ).dropna(subset=["snapshot_ts", "page"])
+    return named.withColumn("body", F.from_json("content", _OPTION_PAGE)).select(
+        "path",
+        *_RUN,
+        "page",
+        _unreadable("{", "object").alias("reason"),
+        F.col("body.option_contracts").alias("elements"),
+        (~holds(F.col("body.next_page_token") != "")).alias("is_last"),
+    )
+
+
+def read_order(pages: DataFrame) -> DataFrame:
+    """Per page the ``contracts`` that count, those ``before`` it, and if its run is ``complete``.
+
+    A run is read from page 1 up to its last page, or else up to a missing or unreadable one.
+    Only a few numbers per page pass through the window, never the contracts.
+    """
+    in_order = Window.partitionBy(*_RUN).orderBy("page")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    readable, is_last, is_read = F.col("reason").isNull(), F.col("is_last"), F.col("is_read")
+    reached = F.count(F.when(readable & ~is_last, 1)).over(earlier) == F.col("page") - 1
+    return (
+        pages.select(*_RUN, "page", "reason", "is_last", F.array_size("elements").alias("size"))
+        .withColumn("is_read", readable & reached)
+        .withColumn("contracts", F.coalesce(F.when(is_read, F.col("size")), F.lit(0)))
+        .select(
+            *_RUN,
+            "page",
+            "contracts",
+            (F.sum("contracts").over(in_order) - F.col("contracts")).alias("before"),
+            F.max(is_read & is_last).over(whole_run).alias("complete"),
+        )
+    )
+
+
+def page_contracts(pages: DataFrame, order: DataFrame) -> DataFrame:
+    """The typed contracts of the pages that count in ``order``, with their ``position`` in the run."""
+    texts = {name: F.col("contract")[name] for name in OPTION_FIELDS if name not in _RUN}
+    typed = [_json_value(text, OPTION_FIELDS[name]).alias(name) for name, text in texts.items()]
+    position = (F.col("before") + F.col("index") + 1).cast("int").alias("position")
+    return (
+        pages.join(order.where(F.col("contracts") > 0), [*_RUN, "page"])
+        .select(*_RUN, "before", "complete", F.posexplode("elements").alias("index", "element"))
+        .withColumn("contract", _text_fields("element", texts))
+        .select(*_RUN, position, "complete", *typed)
+    )
+
+
+def fill_fetches(files: DataFrame) -> DataFrame:
+    """One row per fetch of an account's fills: its ``elements``, or the ``reason`` it failed."""
+    fetched_at = parse_stamp(F.regexp_extract("path", _FILL_PATH, 2))
+    return files.select(
+        "path",
+        F.regexp_extract("path", _FILL_PATH, 1).alias("account"),
+        fetched_at.cast("date").alias("day"),
+        fetched_at.alias("fetched_at"),
+        _unreadable("[", "array").alias("reason"),
+        F.from_json("content", "array<string>").alias("elements"),
+    ).dropna(subset=["fetched_at"])
+
+
+def fetched_fills(fetches: DataFrame) -> DataFrame:
+    """The typed fills of the given fetches, with their ``position`` in the response."""
+    texts = {name: F.col("fill")[name] for name in _FILL_FIELDS}
+    texts["ts"] = F.coalesce(texts["transaction_time"], texts["Date"])
+    return (
+        fetches.select("*", F.posexplode("elements").alias("index", "element"))
+        .withColumn("fill", _text_fields("element", _FILL_FIELDS))
+        .select(
+            "account",
+            "day",
+            (F.col("index") + 1).alias("position"),
+            *(parse(texts[name], to).alias(name) for name, to in FILL_TYPES.items()),
+            "fetched_at",
+        )
+    )
+
+
+def _unreadable(opening: str, expected: str) -> Column:
+    content = F.col("content")
+    is_expected = content.rlike(rf"\A\s*\{opening}")
+    return F.when(~is_json(content), "not valid JSON").when(~is_expected, f"not a JSON {expected}")
+
+
+def _text_fields(element: str, names: Iterable[str]) -> Column:
+    return F.from_json(element, ", ".join(f"{name} string" for name in names))
+
+
+def _json_value(text: Column, data_type: str) -> Column:
+    return parse(F.initcap(text) if data_type == "boolean" else text, data_type)
