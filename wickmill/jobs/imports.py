@@ -16,29 +16,40 @@ from wickmill.sources.scratch import materialize, materialized
 from wickmill.sources.stores import AppendLog, KeyedTable, Snapshot
 from wickmill.streaming.sinks import for_each_batch
 
-QUARANTINED_LINES = "path string, line_no int, line string, reason string"
+_QUARANTINED_LINES = "path string, line_no int, line string, reason string"
+
+
+def imported_rows(spark: SparkSession, output: str, kind: FileKind) -> AppendLog:
+    """The typed rows of one kind of file."""
+    path = f"{output}/imported/{kind.folder}/rows"
+    return AppendLog(spark, path, kind.schema(), list(kind.partitions))
+
+
+def quarantined_lines(spark: SparkSession, output: str, kind: FileKind) -> AppendLog:
+    """The bad lines and unknown headers of one kind of file, each with its reason."""
+    return AppendLog(spark, f"{output}/imported/{kind.folder}/quarantine", _QUARANTINED_LINES)
 
 
 def import_csv_files(spark: SparkSession, landing: str, output: str, kind: FileKind) -> DataFrame:
-    """Load the kind's files that were not loaded before; return the whole table.
+    """Load the kind's files that were not loaded before; return all of :func:`imported_rows`.
 
-    Appends to ``<folder>/rows`` and, for bad lines and unknown headers, ``<folder>/quarantine``.
     The files are read as a stream, whose checkpoint remembers which of them are done.
     """
-    folder = f"{output}/{kind.folder}"
-    table = AppendLog(spark, f"{folder}/rows", kind.schema(), list(kind.partitions))
-    quarantine = AppendLog(spark, f"{folder}/quarantine", QUARANTINED_LINES)
+    table, quarantine = imported_rows(spark, output, kind), quarantined_lines(spark, output, kind)
 
-    def load(lines: DataFrame, batch: int) -> None:
-        with materialized(parse_lines(lines, kind), spark) as rows:
+    def load(scanned: DataFrame, batch: int) -> None:
+        with (
+            materialized(with_places(scanned), spark) as lines,
+            materialized(parse_lines(lines, kind), spark) as rows,
+        ):
             run_together(
                 spark,
                 lambda: table.append(rows.where(F.isnull("reason")), batch),
                 lambda: quarantine.append(rows.where(F.isnotnull("reason")), batch),
             )
 
-    lines = scan_lines(spark, landing, kind, streaming=True)
-    for_each_batch(lines, folder, load, prepare=with_places).awaitTermination()
+    new_lines = scan_lines(spark, landing, kind, streaming=True)
+    for_each_batch(new_lines, f"{output}/imported/{kind.folder}", load).awaitTermination()
     return table.read()
 
 
@@ -52,18 +63,17 @@ def ingest_option_pages(spark: SparkSession, landing: str, output: str) -> DataF
     snapshots = AppendLog(spark, f"{output}/option_snapshots", schema)
     files = read_files(spark, landing, broker_pages.OPTION_PAGES)
     pages = materialize(broker_pages.option_pages(files))
-    order = materialize(broker_pages.read_order(pages))
-
-    stored = snapshots.read().select(*SNAPSHOT_KEY).distinct()
-    due = order.join(stored, SNAPSHOT_KEY, "left_anti")
     unreadable = pages.select("path", "reason").dropna()
-    runs = order.groupBy(*SNAPSHOT_KEY, "complete").agg(F.sum("contracts").alias("contracts"))
-    run_together(
+    order, _ = run_together(
         spark,
-        lambda: snapshots.append(broker_pages.page_contracts(pages, due)),
+        lambda: materialize(broker_pages.read_order(pages)),
         lambda: Snapshot(spark, f"{output}/option_page_quarantine").replace(unreadable),
-        lambda: Snapshot(spark, f"{output}/option_runs").replace(runs),
     )
+    runs = Snapshot(spark, f"{output}/option_runs").replace(broker_pages.run_outcomes(order))
+    stored = snapshots.read().select(*SNAPSHOT_KEY).distinct()
+    due = materialize(runs.where(F.col("contracts") > 0).join(stored, SNAPSHOT_KEY, "left_anti"))
+    if not due.isEmpty():
+        snapshots.append(broker_pages.page_contracts(pages, order, due))
     return snapshots.read()
 
 

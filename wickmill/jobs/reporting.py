@@ -73,7 +73,7 @@ def publish_classification(metrics: DataFrame, output: str, note: str, key: str
     return stored
 
 
-def judge_predictions(predictions: DataFrame, bars: DataFrame, output: str) -> DataFrame:
+def evaluate_predictions(predictions: DataFrame, bars: DataFrame, output: str) -> DataFrame:
     """Report per symbol how well logged predictions foretold a gain over the next seven bars."""
     metrics = classification_metrics(logged_outcomes(predictions, usable_bars(bars)), times="times")
     return publish_classification(metrics, f"{output}/logged_predictions", "logged predictions")

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import relative_change
-from wickmill.operators.series import earlier, rolling
+from wickmill.operators.series import all_present, earlier, rolling
 
 
 def price_change() -> Column:
@@ -40,7 +40,7 @@ def lagged_returns(longest: int = 5) -> dict[str, Column]:
 
 def moving_average(period: int) -> Column:
     """The mean of the last closes."""
-    return rolling(F.avg, "close", period)
+    return rolling(F.sum, "close", period) / period
 
 
 def moving_deviation(period: int) -> Column:
@@ -55,15 +55,16 @@ def bollinger_width(period: int = 20, deviations: float = 2) -> Column:
 
 def return_volatility(period: int = 14) -> Column:
     """The sample standard deviation of the last daily returns, not annualised."""
-    return rolling(F.stddev_samp, daily_return(), period)
+    returns = daily_return()
+    return F.when(all_present(returns, period), rolling(F.stddev_samp, returns, period))
 
 
 def relative_strength(move: Column, period: int = 14, when_flat: float | None = None) -> Column:
     """The upward share of the last moves (price changes or returns), from 0 to 100."""
+    size = F.abs(move)
     rises = rolling(F.sum, F.greatest(move, F.lit(0.0)), period)
-    travel = rolling(F.sum, F.abs(move), period)
-    index = 100 * F.try_divide(rises, travel)
-    return index if when_flat is None else F.when(travel == 0, when_flat).otherwise(index)
+    index = 100 * F.try_divide(rises, rolling(F.sum, size, period))
+    return F.when(all_present(size, period), F.coalesce(index, F.lit(when_flat)))
 
 
 def bar_range() -> Column:
@@ -79,7 +80,7 @@ def true_range() -> Column:
 
 def average_range(period: int = 14, with_gaps: bool = True) -> Column:
     """The plain mean of the last true ranges or, without gaps, of the last bar ranges."""
-    return rolling(F.avg, true_range() if with_gaps else bar_range(), period)
+    return rolling(F.sum, true_range() if with_gaps else bar_range(), period) / period
 
 
 def price_extremes(period: int = 14) -> dict[str, Column]:
@@ -94,7 +95,8 @@ def stochastic_lines(smoothing: int = 3) -> dict[str, Column]:
     """``stoch_k``, the close's place between :func:`price_extremes`, and its mean ``stoch_d``."""
     lowest, highest = F.col("lowest_low"), F.col("highest_high")
     place = 100 * F.try_divide(F.col("close") - lowest, highest - lowest)
-    return {"stoch_k": place, "stoch_d": rolling(F.avg, place, smoothing)}
+    mean_place = F.when(all_present(place, smoothing), rolling(F.sum, place, smoothing) / smoothing)
+    return {"stoch_k": place, "stoch_d": mean_place}
 
 
 def signed_volume(ties_subtract: bool = False) -> Column:
@@ -111,7 +113,7 @@ def volume_change() -> Column:
 
 def relative_volume(period: int = 20) -> Column:
     """Volume over its mean, the current bar included."""
-    return F.try_divide("volume", rolling(F.avg, "volume", period))
+    return F.try_divide("volume", rolling(F.sum, F.col("volume").cast("double"), period) / period)
 
 
 def log_volume() -> Column:

@@ -1,6 +1,6 @@
-"""Numbering rows in sort order without sending a table, or any group of it, through one task."""
+"""Ranks and running totals that send neither a table nor any group of it through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,3 +34,31 @@ def with_rank(
     )
     rank = F.col("_place") + F.col("_shift")
     return placed.join(shifts, [*within, "_range"]).select(*rows.columns, rank.alias(name))
+
+
+def with_totals_before(
+    rows: DataFrame,
+    within: Sequence[str],
+    number: str,
+    totals: Mapping[str, Column],
+    block_size: int = 65536,
+) -> DataFrame:
+    """Add, by name, each term's sum over the group's rows with a lower ``number``.
+
+    ``number`` is an integer that is unique in its group. Sums run within blocks of numbers and
+    then across the blocks' totals, so neither window grows with the group.
+    """
+    block_key = [*within, "_block"]
+
+    def before(term: Column, keys: Sequence[str], order: str) -> Column:
+        frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(term).over(frame), F.lit(0))
+
+    blocked = rows.withColumn("_block", F.floor(F.col(number) / block_size))
+    carries = (
+        blocked.groupBy(*block_key)
+        .agg(*(F.sum(term).alias(name) for name, term in totals.items()))
+        .withColumns({name: before(F.col(name), within, "_block") for name in totals})
+    )
+    sums = {name: F.col(name) + before(term, block_key, number) for name, term in totals.items()}
+    return blocked.join(carries, block_key).withColumns(sums).drop("_block")

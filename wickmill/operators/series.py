@@ -42,9 +42,16 @@ def later(value: Column | str, bars: int = 1) -> Column:
 
 
 def rolling(aggregate: Callable[..., Column], value: Column | str, period: int) -> Column:
-    """An aggregate of the last ``period`` values, the current included; null unless all exist."""
-    frame = history().rowsBetween(1 - period, Window.currentRow)
-    return F.when(F.count(value).over(frame) == period, aggregate(value).over(frame))
+    """An aggregate of the last ``period`` values of :func:`sequenced` bars, the current included.
+
+    It is null until there are that many bars. Null values are skipped; see :func:`all_present`.
+    """
+    return F.when(F.col("frame_row") >= period, aggregate(value).over(_last_bars(period)))
+
+
+def all_present(value: Column | str, period: int) -> Column:
+    """True where none of the last ``period`` values is null."""
+    return F.count(value).over(_last_bars(period)) == period
 
 
 def sequenced(bars: DataFrame) -> DataFrame:
@@ -104,5 +111,9 @@ def with_decayed_sums(series: DataFrame, sums: Mapping[str, tuple[Column, float]
     return summed.drop(*growths, *partial_sums)
 
 
+def _last_bars(period: int) -> WindowSpec:
+    return history().rowsBetween(1 - period, Window.currentRow)
+
+
 def _resumed(series: DataFrame, name: str, term: Column) -> Column:
     return F.coalesce(F.col(CARRIED)[name], term) if CARRIED in series.columns else term

@@ -1,4 +1,4 @@
-"""Training models, and judging saved models and logged predictions."""
+"""Training models, and evaluating saved models and logged predictions."""
 
 from datetime import datetime
 
@@ -95,7 +95,7 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy of the logged predictions against what prices then did."""
     predictions, bars = read_tables(spark, data_dir, "prediction_log", "bars")
-    return reporting.judge_predictions(predictions, bars, scratch_folder(spark))
+    return reporting.evaluate_predictions(predictions, bars, scratch_folder(spark))
 
 
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:

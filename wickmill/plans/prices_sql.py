@@ -4,10 +4,12 @@ from wickmill.plans.shared_sql import VENDOR_ROWS, finite
 
 WATCHED = "SELECT DISTINCT symbol FROM watchlist WHERE symbol IS NOT NULL"
 
+_DOUBLES = "COLUMNS('^(open|high|low|close|dividends|splits)$')"
+
 HISTORY_REFRESH = f"""
 WITH kept AS (
   SELECT row_id, symbol, fetched_at, day, volume,
-         nullif(COLUMNS('^(open|high|low|close|dividends|splits)$'), 'NaN'::DOUBLE)
+         CASE WHEN NOT isnan({_DOUBLES}) THEN {_DOUBLES} END
   FROM ({VENDOR_ROWS}) WHERE lookback_days = 5479 AND symbol = requested_symbol),
 good AS (
   SELECT * REPLACE (CASE WHEN count(dividends) OVER d = 0 THEN 0 ELSE dividends END AS dividends,

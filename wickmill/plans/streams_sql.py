@@ -5,7 +5,7 @@ from wickmill.plans.shared_sql import VENDOR_ROWS, new_york_date
 from wickmill.plans.trading_sql import bracket_prices, rsi_actions, scored_bars
 
 STREAM_BAR_INTAKE = f"""
-WITH judged AS (
+WITH checked AS (
   SELECT *, valid AND coalesce(day > max(day) FILTER (valid) OVER earlier, true) AS is_new
   FROM ({VENDOR_ROWS})
   WINDOW earlier AS (PARTITION BY requested_symbol ORDER BY row_id
@@ -14,7 +14,7 @@ SELECT requested_symbol, count(*) FILTER (is_new) AS accepted,
        count(*) FILTER (valid AND NOT is_new) AS late, count(*) FILTER (NOT valid) AS invalid,
        arg_max(day, row_id) FILTER (is_new) AS last_date,
        arg_max(close, row_id) FILTER (is_new) AS last_close
-FROM judged GROUP BY requested_symbol
+FROM checked GROUP BY requested_symbol
 """
 
 STREAM_SIGNALS = f"""

@@ -5,11 +5,12 @@ Fields are declared as text and converted one by one, so a junk value costs only
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.functions.numeric import holds
+from wickmill.functions.numeric import flag, holds
 from wickmill.functions.parsing import STAMP_PATTERN, is_json, parse, parse_stamp
+from wickmill.operators.ranking import with_totals_before
 from wickmill.schemas import OPTION_FIELDS
 from wickmill.sources.layouts import FILL_TYPES
 
@@ -43,37 +44,45 @@ def option_pages(files: DataFrame) -> DataFrame:
 
 
 def read_order(pages: DataFrame) -> DataFrame:
-    """Per page the ``contracts`` that count, those ``before`` it, and if its run is ``complete``.
+    """Per page the ``contracts`` that count, those ``before`` it, and whether it ``ends_run``.
 
-    A run is read from page 1 up to its last page, or else up to a missing or unreadable one.
-    Only a few numbers per page pass through the window, never the contracts.
+    A run is read from page 1 up to its last page, or else up to a missing or unreadable one. So a
+    page is reached if every lower number is a readable page that points to a next one.
     """
-    in_order = Window.partitionBy(*_RUN).orderBy("page")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_run = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    readable, is_last, is_read = F.col("reason").isNull(), F.col("is_last"), F.col("is_read")
-    reached = F.count(F.when(readable & ~is_last, 1)).over(earlier) == F.col("page") - 1
-    return (
-        pages.select(*_RUN, "page", "reason", "is_last", F.array_size("elements").alias("size"))
-        .withColumn("is_read", readable & reached)
-        .withColumn("contracts", F.coalesce(F.when(is_read, F.col("size")), F.lit(0)))
-        .select(
-            *_RUN,
-            "page",
-            "contracts",
-            (F.sum("contracts").over(in_order) - F.col("contracts")).alias("before"),
-            F.max(is_read & is_last).over(whole_run).alias("complete"),
-        )
+    readable, is_last, size = F.col("readable"), F.col("is_last"), F.col("size")
+    outlines = pages.select(
+        *_RUN,
+        "page",
+        "is_last",
+        F.isnull("reason").alias("readable"),
+        F.coalesce(F.array_size("elements"), F.lit(0)).alias("size"),
+    )
+    totals = {"before": size, "pointers": flag(readable & ~is_last)}
+    is_read = readable & (F.col("pointers") == F.col("page") - 1)
+    return with_totals_before(outlines, _RUN, "page", totals).select(
+        *_RUN,
+        "page",
+        F.when(is_read, size).otherwise(0).alias("contracts"),
+        "before",
+        (is_read & is_last).alias("ends_run"),
+    )
+
+
+def run_outcomes(order: DataFrame) -> DataFrame:
+    """Per run of :func:`read_order` its ``contracts``, and whether it is ``complete``."""
+    return order.groupBy(*_RUN).agg(
+        F.sum("contracts").alias("contracts"), F.bool_or("ends_run").alias("complete")
     )
 
 
-def page_contracts(pages: DataFrame, order: DataFrame) -> DataFrame:
-    """The typed contracts of the pages that count in ``order``, with their ``position`` in the run."""
+def page_contracts(pages: DataFrame, order: DataFrame, runs: DataFrame) -> DataFrame:
+    """The typed contracts of the given runs, each with its ``position`` in the run."""
     texts = {name: F.col("contract")[name] for name in OPTION_FIELDS if name not in _RUN}
     typed = [_json_value(text, OPTION_FIELDS[name]).alias(name) for name, text in texts.items()]
     position = (F.col("before") + F.col("index") + 1).cast("int").alias("position")
+    counted = order.where(F.col("contracts") > 0).join(runs.select(*_RUN, "complete"), _RUN)
     return (
-        pages.join(order.where(F.col("contracts") > 0), [*_RUN, "page"])
+        pages.join(counted, [*_RUN, "page"])
         .select(*_RUN, "before", "complete", F.posexplode("elements").alias("index", "element"))
         .withColumn("contract", _text_fields("element", texts))
         .select(*_RUN, position, "complete", *typed)

@@ -4,12 +4,13 @@ Every write publishes one new folder and touches no earlier one. A stop therefor
 half a write visible, and running readers keep their files. Each store has one writer at a time.
 """
 
+import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,15 +38,15 @@ class AppendLog:
     partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
-        """Store the rows unless this batch is there already. Unnamed batches are numbered."""
-        target = self._folder(self._batch_count() if batch is None else batch)
+        """Store the rows unless this batch is there already. An unnamed batch is always new."""
+        target = self._folder(uuid.uuid4().hex if batch is None else batch)
         if not Folder(self.spark, target).exists():
             with publishing(self.spark, target) as draft:
                 _write(rows.to(_as_struct(self.schema)), draft, "parquet", self.partition_by)
 
     def read(self, batch: int | str | None = None) -> DataFrame:
         """All rows, or those of one batch. A log that was never written to is empty."""
-        if batch is None and not self._batch_count():
+        if batch is None and not self._has_batches():
             return no_rows(self.spark, self.schema)
         schema = _as_struct(self.schema)
         folder = self.path if batch is None else self._folder(batch)
@@ -54,8 +55,8 @@ class AppendLog:
     def _folder(self, batch: int | str) -> str:
         return f"{self.path}/batch={quote(str(batch), safe='')}"
 
-    def _batch_count(self) -> int:
-        return sum(name.startswith("batch=") for name in Folder(self.spark, self.path).names())
+    def _has_batches(self) -> bool:
+        return any(name.startswith("batch=") for name in Folder(self.spark, self.path).names())
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,12 @@ class Snapshot:
         """Make the rows the current version and return a scan of them."""
         with self.next_version() as draft:
             _write(rows, draft, file_format)
+        return self.read(rows.schema, file_format)
+
+    def read(self, schema: StructType | str | None = None, file_format: str = "parquet") -> DataFrame:
+        """The rows of the current version."""
         options = _FORMAT_OPTIONS[file_format]
-        return self.spark.read.load(self.current(), file_format, rows.schema, **options)
+        return self.spark.read.load(self.current(), file_format, schema, **options)
 
     def next_version(self) -> AbstractContextManager[str]:
         """A folder to fill with any files; they become current together when the block ends."""
@@ -159,7 +164,7 @@ class KeyedTable:
             return no_rows(self.spark, self.schema)
         return self._scan("changes", later).drop("version")
 
-    def _same_key(self) -> list:
+    def _same_key(self) -> list[Column]:
         return [F.col(f"own.{key}") == F.col(f"other.{key}") for key in self.keys]
 
     def _live_versions(self, version: int) -> tuple[int | None, list[int]]:

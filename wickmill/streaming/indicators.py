@@ -35,7 +35,7 @@ from wickmill.schemas import OHLCV, OHLCV_FIELDS
 from wickmill.session import run_together
 from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import AppendLog, KeyedTable, Snapshot
-from wickmill.streaming.sinks import for_each_batch
+from wickmill.streaming.sinks import for_each_batch, on_stored_rows
 
 _MODEL_SIGNALS = (
     "symbol string, date date, close double, prob_up double, action string, entry_price double, "
@@ -118,8 +118,8 @@ def raise_model_signals(
         logged = signals.logged_scores(stamped, rules)
         run_together(
             spark,
-            lambda: prediction_log(spark, output).append(logged, batch),
-            lambda: order_intents(spark, output).append(intents, batch),
+            lambda: prediction_log(spark, output).append(logged, f"stream_{batch}"),
+            lambda: order_intents(spark, output).append(intents, f"stream_{batch}"),
         )
 
     return _follow_bars(bars, f"{output}/model_signals", _FEATURES, score, every)
@@ -160,7 +160,7 @@ def _follow_bars(
             )
 
     usable = bars.where(has_usable_values()).select(*BAR_KEY, *OHLCV)
-    return for_each_batch(usable, folder, advance, every)
+    return for_each_batch(usable, folder, on_stored_rows(spark, advance), every)
 
 
 def _extend(kept: DataFrame, arrived: DataFrame, job: _Resumable) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.functions.numeric import flag
-from wickmill.operators.vendor import judge_rows, mark_late_rows
+from wickmill.operators.vendor import check_rows, mark_late_rows
 from wickmill.schemas import BARS, VENDOR_HISTORY
 from wickmill.session import run_together
 from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import AppendLog, KeyedTable
-from wickmill.streaming.sinks import for_each_batch
+from wickmill.streaming.sinks import for_each_batch, on_stored_rows
 
 _PROGRESS = (
     "requested_symbol string, accepted bigint, late bigint, invalid bigint, last_date date, "
@@ -50,7 +50,8 @@ def take_in_bars(vendor: DataFrame, output: str, every: str | None = None) -> St
                 lambda: progress.upsert(_advance(before, rows), batch),
             )
 
-    return for_each_batch(judge_rows(vendor), f"{output}/bar_intake", take_in, every)
+    handle = on_stored_rows(spark, take_in)
+    return for_each_batch(check_rows(vendor), f"{output}/bar_intake", handle, every)
 
 
 def _advance(before: DataFrame, rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def follow_option_chains(contracts: DataFrame, output: str, every: str | None =
 
     def take_in(rows: DataFrame, batch: int) -> None:
         archive.append(rows, batch)
-        offered = newest_snapshots(rows)
+        offered = newest_snapshots(archive.read(batch))
         stored = summary.lookup(offered, batch - 1).select(*SNAPSHOT_KEY)
         touched = newest_snapshots(offered.union(stored)).join(offered, SNAPSHOT_KEY, "left_semi")
         with materialized(touched, spark) as due:

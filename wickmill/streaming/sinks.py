@@ -2,39 +2,45 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.sources.scratch import materialized
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 def for_each_batch(
     stream: DataFrame,
     folder: str,
-    handle: Callable[[DataFrame, int], object],
+    handle: BatchHandler,
     every: str | None = None,
     output_mode: str = "append",
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a stream that calls ``handle(rows, batch_id)``, with its checkpoint in ``folder``.
 
     It works off what has arrived and ends or, given an interval in ``every``, keeps running.
     After a stop the last batch may be handled again, so ``handle`` must write by batch id.
-
-    Each batch is first stored in a scratch table. The stream's state is then updated exactly once
-    however often ``handle`` reads the rows, and its joins are planned with their true size.
     """
-    spark = stream.sparkSession
-
-    def handle_stored(batch: DataFrame, batch_id: int) -> None:
-        with materialized(prepare(batch), spark) as rows:
-            handle(rows, batch_id)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle_stored)
+        stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
+
+
+def on_stored_rows(spark: SparkSession, handle: BatchHandler) -> BatchHandler:
+    """Have a handler read each batch from a scratch table.
+
+    The stream's source and state are then visited exactly once, whether the handler reads the rows
+    often or never, and its joins are planned adaptively and with the batch's true size.
+    """
+
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch, spark) as rows:
+            handle(rows, batch_id)
+
+    return handle_stored

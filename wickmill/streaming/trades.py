@@ -17,7 +17,7 @@ from wickmill.schemas import FILLS, TRADE_RESULTS
 from wickmill.session import run_together
 from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import AppendLog, KeyedTable
-from wickmill.streaming.sinks import for_each_batch
+from wickmill.streaming.sinks import for_each_batch, on_stored_rows
 
 _DAILY_PNL = "symbol string, day date, trades bigint, wins bigint, daily_pnl double"
 _FILL_TOTALS = (
@@ -65,7 +65,7 @@ def follow_orders(
         .where(F.isnotnull("trade"))
         .select("order_id", "trade.*", "update.*")
     )
-    return for_each_batch(trade_results(orders), table.path, table.upsert, every, "update")
+    return _keep_current(trade_results(orders), table, every)
 
 
 def follow_daily_pnl(
@@ -102,19 +102,26 @@ def follow_daily_pnl(
                 lambda: counted.upsert(results, batch),
             )
 
-    return for_each_batch(current_order_states(updates), folder, revise, every, "update")
+    handle = on_stored_rows(spark, revise)
+    return for_each_batch(current_order_states(updates), folder, handle, every, "update")
 
 
 def archive_fills(fills: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append a stream of fills to :func:`fill_archive`."""
     archive = fill_archive(fills.sparkSession, output)
-    return for_each_batch(fills.withColumn("day", trading_day("ts")), archive.path, archive.append, every)
+    by_day = fills.withColumn("day", trading_day("ts"))
+    return for_each_batch(by_day, archive.path, archive.append, every)
 
 
 def follow_fill_totals(fills: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep :func:`fill_totals` current. Fills have no id, so identical rows all count."""
     table = fill_totals(fills.sparkSession, output)
-    return for_each_batch(daily_fill_totals(fills), table.path, table.upsert, every, "update")
+    return _keep_current(daily_fill_totals(fills), table, every)
+
+
+def _keep_current(aggregate: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
+    upsert = on_stored_rows(table.spark, table.upsert)
+    return for_each_batch(aggregate, table.path, upsert, every, "update")
 
 
 def _contribution(results: DataFrame, sign: int) -> DataFrame:
