@@ -124,19 +124,23 @@ def formula_gaps(usable: DataFrame) -> DataFrame:
 
     Only bars with a complete feature row under both sets of formulas count.
     """
-    both = _with_variants(usable, {"": TRAINING, "served_": SERVING})
-    gaps = [(F.col(f"served_{name}") - F.col(name)).alias(name) for name in SKEWED]
-    return (
-        both.where(is_complete([*FULL28, *(f"served_{name}" for name in SKEWED)]))
-        .select("symbol", *gaps)
-        .unpivot("symbol", list(SKEWED), "feature", "gap")
-        .groupBy("symbol", "feature")
-        .agg(
+
+    def summary(feature: str) -> Column:
+        gap = F.col(f"served_{feature}") - F.col(feature)
+        return F.struct(
+            F.lit(feature).alias("feature"),
             F.count("*").alias("pairs"),
-            F.avg("gap").alias("mean_gap"),
-            F.avg(F.abs("gap")).alias("mean_abs_gap"),
-            F.max(F.abs("gap")).alias("max_abs_gap"),
+            F.avg(gap).alias("mean_gap"),
+            F.avg(F.abs(gap)).alias("mean_abs_gap"),
+            F.max(F.abs(gap)).alias("max_abs_gap"),
         )
+
+    return (
+        _with_variants(usable, {"": TRAINING, "served_": SERVING})
+        .where(is_complete([*FULL28, *(f"served_{name}" for name in SKEWED)]))
+        .groupBy("symbol")
+        .agg(F.array(*map(summary, SKEWED)).alias("summaries"))
+        .select("symbol", F.inline("summaries"))
     )
 
 

@@ -1,9 +1,13 @@
-"""The final results of the streaming jobs in DuckDB SQL, where no batch query has the same."""
+"""The final results of the streaming jobs in DuckDB SQL."""
 
+from wickmill.plans.features_sql import FEATURES_FULL28_SERVING
 from wickmill.plans.performance_sql import EXACT_PNL, TRADE_RECONCILIATION
 from wickmill.plans.shared_sql import VENDOR_ROWS, new_york_date
 from wickmill.plans.trading_sql import bracket_prices, rsi_actions, scored_bars
 
+STREAM_FEATURES = FEATURES_FULL28_SERVING
+STREAM_RECONCILIATION = TRADE_RECONCILIATION
+
 STREAM_BAR_INTAKE = f"""
 WITH checked AS (
   SELECT *, valid AND coalesce(day > max(day) FILTER (valid) OVER earlier, true) AS is_new
