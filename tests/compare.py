@@ -14,7 +14,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(
@@ -41,5 +41,5 @@ def _plain_type(data_type: pa.DataType) -> pa.DataType:
 
 def _sorted(rows: pa.Table) -> pd.DataFrame:
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)]
+    order = [(f.name, "ascending") for f in exact_first if not pa.types.is_nested(f.type)]
     return rows.cast(pa.schema(_columns(rows))).sort_by(order).to_pandas()

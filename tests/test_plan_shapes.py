@@ -24,7 +24,8 @@ def plan_of(spark, configure, data_root, capsys):
 )
 def test_features_stay_in_the_jvm_and_shuffle_once_after_dropping_copies(plan_of, name):
     plan = plan_of(name)
-    assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan) == ["symbol", "symbol, date"]
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert shuffle_keys == ["symbol", "symbol, date"]
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
     assert "partial_first" in plan and "GreaterThan(close,-Infinity)" in plan
     assert not re.search("Python|Arrow|Pandas|Join", plan)

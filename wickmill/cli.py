@@ -115,7 +115,8 @@ def _import_files(call: _Call) -> DataFrame:
 def _refresh_history(call: _Call) -> DataFrame:
     """Replace each symbol's history by its latest good download."""
     args = call.args
-    return prices.refresh_history(call.table("vendor_history"), args.output, args.symbols, args.days)
+    vendor = call.table("vendor_history")
+    return prices.refresh_history(vendor, args.output, args.symbols, args.days)
 
 
 def _validate_bars(call: _Call) -> DataFrame:
@@ -242,7 +243,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, parents=[common, *shared])
         added.set_defaults(run=run)
         return added

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from wickmill.jobs.prices import bar_table
 from wickmill.operators.bars import BAR_KEY, has_usable_values, usable_bars
-from wickmill.operators.features import FULL28, FULL28_ROWS, feature_rows, is_complete, with_features
+from wickmill.operators.features import (
+    FULL28,
+    FULL28_ROWS,
+    feature_rows,
+    is_complete,
+    with_features,
+)
 from wickmill.schemas import OHLCV
 from wickmill.sources.stores import KeyedTable, Snapshot
 
@@ -44,6 +50,7 @@ def update_features(spark: SparkSession, output: str) -> DataFrame:
         else:
             changed = bars.written_after(reflected).where(F.col("change") != "kept")
             since = changed.groupBy("symbol").agg(F.min("date").alias("since"))
-            rows = with_features(usable.join(since, "symbol")).where(F.col("date") >= F.col("since"))
+            affected = with_features(usable.join(since, "symbol"))
+            rows = affected.where(F.col("date") >= F.col("since"))
         table.upsert(rows, due)
     return table.read().where(is_complete(FULL28))

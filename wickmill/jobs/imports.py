@@ -92,7 +92,8 @@ def export_daily_fills(
     names = f"{day:%Y-%m-%d}_*.json" if day else "*.json"
     files = read_files(spark, landing, broker_pages.FILL_PAGES, names)
     fetches = materialize(broker_pages.fill_fetches(files))
-    Snapshot(spark, f"{output}/fill_page_quarantine").replace(fetches.select("path", "reason").dropna())
+    failed = fetches.select("path", "reason").dropna()
+    Snapshot(spark, f"{output}/fill_page_quarantine").replace(failed)
 
     good = fetches.where(F.isnull("reason") & (F.array_size("elements") > 0))
     latest = good.groupBy(*key).agg(F.max("fetched_at").alias("fetched_at"))

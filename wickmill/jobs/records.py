@@ -11,7 +11,8 @@ from wickmill.sources.scratch import materialize, materialized
 from wickmill.sources.stores import AppendLog, KeyedTable
 
 _ORDER_STATES = (
-    "order_id string, update_id bigint, updated_at timestamp, status string, filled_avg_price double"
+    "order_id string, update_id bigint, updated_at timestamp, status string, "
+    "filled_avg_price double"
 )
 _CURRENT_CONTRACTS = ", ".join(
     [

@@ -45,13 +45,14 @@ def build_dashboard(results: DataFrame, fills: DataFrame, output: str) -> DataFr
     """
     spark = results.sparkSession
     dashboard = Snapshot(spark, f"{output}/dashboard")
-    last_fills = performance.latest_day_fills(fills)
+    last_fills = performance.fills_on(fills)
     fill_figures = last_fills.agg(
         F.struct(trading_day(F.max("ts")).alias("fill_day"), F.count("*").alias("fill_count"))
     )
     with materialized(results, spark) as trades, dashboard.next_version() as folder:
         totals = performance.headline_figures(trades)
-        headline = totals.withColumn("fills", fill_figures.scalar()).select(*totals.columns, "fills.*")
+        headline = totals.withColumn("fills", fill_figures.scalar())
+        headline = headline.select(*totals.columns, "fills.*")
 
         def write(name: str, panel: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
             panel(rows).write.parquet(f"{folder}/{name}")
@@ -65,7 +66,9 @@ def build_dashboard(results: DataFrame, fills: DataFrame, output: str) -> DataFr
     return spark.read.schema(headline.schema).parquet(f"{dashboard.current()}/headline")
 
 
-def publish_classification(metrics: DataFrame, output: str, note: str, key: str = "symbol") -> DataFrame:
+def publish_classification(
+    metrics: DataFrame, output: str, note: str, key: str = "symbol"
+) -> DataFrame:
     """Replace the table ``metrics`` and the text ``report``; return the stored metrics."""
     spark = metrics.sparkSession
     stored = Snapshot(spark, f"{output}/metrics").replace(metrics)

@@ -14,10 +14,12 @@ from wickmill.operators.features import (
     CORE19,
     FULL28,
     SERVING,
+    TRAINING,
     Formulas,
     latest_feature_rows,
     with_features,
 )
+from wickmill.operators.signals import BUFFERED, probability_signal
 from wickmill.operators.universe import only_symbols, watched_symbols
 
 # The kinds of saved model, with the features that each must take, in order.
@@ -98,12 +100,12 @@ def with_margins(
     return histories.cogroup(ensembles).applyInArrow(score_symbol, schema)
 
 
-def score_history(usable: DataFrame, models: DataFrame) -> DataFrame:
-    """Every usable model's ``score`` on each serving feature row of its symbol.
+def score_history(usable: DataFrame, models: DataFrame, formulas: Formulas = SERVING) -> DataFrame:
+    """Every usable model's ``score`` on each complete feature row of its symbol.
 
     The score is a return, or the probability of a rise with the class in ``prediction``.
     """
-    margins = with_margins(with_features(usable, SERVING), valid_models(models), FULL28, ["date"])
+    margins = with_margins(with_features(usable, formulas), valid_models(models), FULL28, ["date"])
     is_return, margin = F.col("model_name") == RETURN_7, F.col("margin")
     return margins.select(
         *MODEL_KEY,
@@ -113,6 +115,31 @@ def score_history(usable: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def signal_disagreement(usable: DataFrame, models: DataFrame) -> DataFrame:
+    """Per direction model, on how many bars serving and training formulas lead to other signals.
+
+    ``changed`` counts all differences, and ``reversed`` those between a buy and a short.
+    """
+    classifiers = models.where(F.col("model_name") != RETURN_7)
+
+    def signals(formulas: Formulas, name: str) -> DataFrame:
+        scores = score_history(usable, classifiers, formulas).withColumnRenamed("score", "prob_up")
+        return scores.select(*MODEL_KEY, "date", probability_signal(BUFFERED).alias(name))
+
+    served, trained = F.col("served"), F.col("trained")
+    both_trade = (served != "hold") & (trained != "hold")
+    return (
+        signals(SERVING, "served")
+        .join(signals(TRAINING, "trained"), [*MODEL_KEY, "date"])
+        .groupBy(*MODEL_KEY)
+        .agg(
+            F.count("*").alias("scored_bars"),
+            F.count_if(served != trained).alias("changed"),
+            F.count_if((served != trained) & both_trade).alias("reversed"),
+        )
+    )
+
+
 def score_latest(
     watchlist: DataFrame,
     bars: DataFrame,

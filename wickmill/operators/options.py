@@ -98,7 +98,8 @@ def snapshot_changes(contracts: DataFrame) -> DataFrame:
 def sightings(contracts: DataFrame) -> DataFrame:
     """Snapshot rows as contracts seen from ``first_seen`` to ``last_seen``."""
     seen = F.col("snapshot_ts")
-    return contracts.select("id", *CURRENT_FIELDS, seen.alias("first_seen"), seen.alias("last_seen"))
+    span = seen.alias("first_seen"), seen.alias("last_seen")
+    return contracts.select("id", *CURRENT_FIELDS, *span)
 
 
 def fold_sightings(seen: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ def with_rank(
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         .drop("_origin")
     )
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    rows_before = _sum_before(F.col("size"), within, "_range")
     shifts = (
         placed.groupBy(*within, "_range")
         .agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
@@ -49,16 +48,18 @@ def with_totals_before(
     then across the blocks' totals, so neither window grows with the group.
     """
     block_key = [*within, "_block"]
-
-    def before(term: Column, keys: Sequence[str], order: str) -> Column:
-        frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(term).over(frame), F.lit(0))
-
     blocked = rows.withColumn("_block", F.floor(F.col(number) / block_size))
     carries = (
         blocked.groupBy(*block_key)
         .agg(*(F.sum(term).alias(name) for name, term in totals.items()))
-        .withColumns({name: before(F.col(name), within, "_block") for name in totals})
+        .withColumns({name: _sum_before(F.col(name), within, "_block") for name in totals})
     )
-    sums = {name: F.col(name) + before(term, block_key, number) for name, term in totals.items()}
+    sums = {
+        name: F.col(name) + _sum_before(term, block_key, number) for name, term in totals.items()
+    }
     return blocked.join(carries, block_key).withColumns(sums).drop("_block")
+
+
+def _sum_before(term: Column, keys: Sequence[str], order: str) -> Column:
+    frame = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(term).over(frame), F.lit(0))

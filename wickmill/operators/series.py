@@ -54,6 +54,15 @@ def all_present(value: Column | str, period: int) -> Column:
     return F.count(value).over(_last_bars(period)) == period
 
 
+def newest_bars(bars: DataFrame, count: int) -> DataFrame:
+    """Each symbol's last bars: all that a window of that length needs for its latest value.
+
+    Spark drops most of the others before the shuffle.
+    """
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+    return bars.withColumn("age", age).where(F.col("age") <= count).drop("age")
+
+
 def sequenced(bars: DataFrame) -> DataFrame:
     """Add ``position`` (from 1) and ``previous_close``, which the indicators build on.
 

@@ -81,7 +81,9 @@ def with_smoothed_close(
     return series.withColumns(columns)
 
 
-def macd_averages(name: str, adjusted: bool, fast: int = 12, slow: int = 26) -> dict[str, Weighting]:
+def macd_averages(
+    name: str, adjusted: bool, fast: int = 12, slow: int = 26
+) -> dict[str, Weighting]:
     """The two means to request from :func:`with_smoothed_close` for :func:`macd_line`."""
     return {f"{name}_fast": Weighting(fast, adjusted), f"{name}_slow": Weighting(slow, adjusted)}
 

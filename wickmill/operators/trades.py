@@ -26,27 +26,30 @@ def reconcile(trade_log: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def trade_results(orders: DataFrame) -> DataFrame:
-    """Results from logged orders that carry the broker's ``status`` and ``filled_avg_price``.
+    """Results from logged orders that carry the broker's ``status`` and ``filled_avg_price``."""
+    matched = orders.select(
+        "order_id",
+        "ts",
+        "symbol",
+        F.col("qty").cast("double").alias("qty"),
+        "entry_price",
+        finite_or_null(F.col("filled_avg_price")).alias("filled_price"),
+        F.coalesce("status", F.lit(ORDER_NOT_FOUND)).alias("status"),
+    )
+    return with_pnl(matched)
+
+
+def with_pnl(trades: DataFrame) -> DataFrame:
+    """Set ``pnl`` of filled orders: the fill price minus the limit price, times the quantity.
 
-    ``pnl`` is the fill price minus the limit price, times the quantity. It ignores the side and
-    the exit, so it measures slippage at entry rather than realised profit.
+    It ignores the side and the exit, so it measures slippage at entry rather than realised profit.
     """
-    filled, status = F.col("filled_avg_price"), F.col("status")
-    slippage = (filled - F.col("entry_price")) * F.col("qty")
-    return (
-        orders.select(
-            "order_id",
-            "ts",
-            "symbol",
-            F.col("qty").cast("double").alias("qty"),
-            "entry_price",
-            finite_or_null(filled).alias("filled_price"),
-            F.coalesce(status, F.lit(ORDER_NOT_FOUND)).alias("status"),
-            F.when((status == "filled") & (filled != 0), finite_or_null(slippage)).alias("pnl"),
-        )
-        # Adding zero turns the -0.0 of a tiny loss into 0.0.
-        .withColumn("pnl", round_exact(F.col("pnl")) + 0.0)
-    )
+    filled = F.col("filled_price")
+    slippage = finite_or_null((filled - F.col("entry_price")) * F.col("qty"))
+    is_filled = (F.col("status") == "filled") & (filled != 0)
+    priced = trades.withColumn("pnl", F.when(is_filled, slippage))
+    # Adding zero turns the -0.0 of a tiny loss into 0.0.
+    return priced.withColumn("pnl", round_exact(F.col("pnl")) + 0.0)
 
 
 def tier_quantity() -> Column:

@@ -1,9 +1,11 @@
-"""Loading raw files. Each import restores its part of the file archive to a landing folder first."""
+"""Loading raw files. An import first restores its files from the archive to a landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.jobs import imports
-from wickmill.sources import layouts
+from wickmill.operators.performance import headline_figures
+from wickmill.operators.trades import with_pnl
+from wickmill.sources import broker_pages, layouts
 from wickmill.sources.broker_pages import FILL_PAGES, OPTION_PAGES
 from wickmill.sources.landing import audit_files, restore_files
 from wickmill.sources.scratch import scratch_folder
@@ -35,6 +37,11 @@ def result_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return _import(spark, data_dir, layouts.RESULT_FILES)
 
 
+def account_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's headline figures, with profit worked out from its result sheet's prices."""
+    return headline_figures(with_pnl(result_files_import(spark, data_dir)), "account")
+
+
 def fill_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported fills of both layouts as one table kept by trading day."""
     return _import(spark, data_dir, layouts.FILL_FILES)
@@ -64,6 +71,12 @@ def option_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def option_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contracts each archived option fetch yields, and whether it reached its end."""
+    pages = broker_pages.option_pages(read_table(spark, data_dir, "landed_files"))
+    return broker_pages.run_outcomes(broker_pages.read_order(pages))
+
+
 def daily_fills_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's fills of each day, from that day's last good fetch."""
     landing = _restored(spark, data_dir, FILL_PAGES)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from wickmill.plans.performance_sql import HEADLINE_FIGURES, PNL
 from wickmill.schemas import OPTION_FIELDS
 from wickmill.sources import layouts
 
@@ -12,10 +13,12 @@ _STAMP_FORMAT = "'%Y-%m-%d_%H-%M-%S'"
 def _csv_rows(
     path: str, headers: Sequence[str], leading: str, fields: Mapping[str, tuple[str, str]]
 ) -> str:
-    """The good lines of matching files. ``fields`` gives each column's text, from ``f``, and type."""
+    """The good lines of matching files; ``fields`` has each column's text (of ``f``) and type."""
     texts = ", ".join(f"nullif({text}, '') AS {name}_text" for name, (text, _) in fields.items())
     casts = {name: f"TRY_CAST({name}_text AS {to})" for name, (_, to) in fields.items()}
-    converts = " AND ".join(f"({name}_text IS NULL OR {casts[name]} IS NOT NULL)" for name in fields)
+    converts = " AND ".join(
+        f"({name}_text IS NULL OR {cast} IS NOT NULL)" for name, cast in casts.items()
+    )
     values = ", ".join(
         f"nullif({casts[name]}, 'NaN') AS {name}" if to == "double" else f"{casts[name]} AS {name}"
         for name, (_, to) in fields.items()
@@ -98,6 +101,11 @@ SELECT * REPLACE (if(starts_with(status, 'OrderStatus.'), lower(status[13:]), st
 FROM ({_RESULT_LINES})
 """
 
+ACCOUNT_PERFORMANCE = f"""
+SELECT account, {HEADLINE_FIGURES}
+FROM (SELECT * REPLACE ({PNL} AS pnl) FROM ({RESULT_FILES_IMPORT})) GROUP BY account
+"""
+
 _FILL_LINES = _csv_rows(
     r"fill_exports/([^/]*)\.csv",
     [layouts.FILL_HEADER, layouts.OLD_FILL_HEADER],
@@ -117,7 +125,8 @@ LANDED_FILE_AUDIT = f"""
 SELECT path, split_part(path, '/', 1) AS folder,
        CASE WHEN is_csv THEN nullif(lines[1], '') END AS header,
        CASE WHEN is_csv THEN len(data) END AS data_lines,
-       CASE WHEN is_csv THEN len(list_filter(data, lambda line: len(string_split(line, ',')) <> width))
+       CASE WHEN is_csv
+            THEN len(list_filter(data, lambda line: len(string_split(line, ',')) <> width))
        END AS ragged_lines,
        CASE WHEN NOT is_csv AND NOT ends_with(path, '.json') THEN 'foreign'
             WHEN lines[1] = '' AND len(data) = 0 THEN 'blank'
@@ -130,20 +139,34 @@ FROM (SELECT *, ends_with(path, '.csv') AS is_csv, {_LINES} AS lines,
       FROM landed_files)
 """
 
-OPTION_SNAPSHOT_INGEST = rf"""
+_FOLLOWED_PAGES = rf"""
 WITH RECURSIVE pages AS MATERIALIZED (
   SELECT split_part(path, '/', 2) AS underlying_symbol,
          try_strptime(split_part(path, '/', 3), {_STAMP_FORMAT}) AS snapshot_ts,
          TRY_CAST(regexp_extract(path, '(\d+)\.json$', 1) AS INT) AS page,
-         TRY_CAST(content AS JSON) AS body,
+         TRY_CAST(content AS JSON) AS body, json_type(body) = 'OBJECT' AS readable,
          coalesce(body ->> 'next_page_token', '') = '' AS is_last
   FROM landed_files
-  WHERE regexp_full_match(path, 'option_pages/[^/]+/[^/]+/\d+\.json') AND json_type(body) = 'OBJECT'),
+  WHERE regexp_full_match(path, 'option_pages/[^/]+/[^/]+/\d+\.json')),
 followed AS (
-  SELECT * FROM pages WHERE page = 1
+  SELECT * FROM pages WHERE page = 1 AND readable
   UNION ALL
   SELECT pages.* FROM followed JOIN pages USING (underlying_symbol, snapshot_ts)
-  WHERE pages.page = followed.page + 1 AND NOT followed.is_last),
+  WHERE pages.page = followed.page + 1 AND NOT followed.is_last AND pages.readable)
+"""
+
+OPTION_FETCH_REPORT = f"""
+{_FOLLOWED_PAGES}
+SELECT underlying_symbol, snapshot_ts,
+       coalesce(sum(json_array_length(body, '$.option_contracts')), 0)::BIGINT AS contracts,
+       coalesce(bool_or(is_last), false) AS complete
+FROM (SELECT DISTINCT underlying_symbol, snapshot_ts FROM pages)
+LEFT JOIN followed USING (underlying_symbol, snapshot_ts)
+GROUP BY underlying_symbol, snapshot_ts
+"""
+
+OPTION_SNAPSHOT_INGEST = f"""
+{_FOLLOWED_PAGES},
 elements AS (
   SELECT *, unnest(contracts) AS item, generate_subscripts(contracts, 1) AS place
   FROM (SELECT *, json_extract(body, '$.option_contracts[*]') AS contracts,

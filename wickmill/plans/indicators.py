@@ -114,7 +114,7 @@ def on_balance_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_bar(
         series,
         obv=running_total(series, "obv", indicators.signed_volume()),
-        obv_signed=running_total(series, "obv_signed", indicators.signed_volume(ties_subtract=True)),
+        obv_signed=running_total(series, "obv", indicators.signed_volume(ties_subtract=True)),
     )
 
 

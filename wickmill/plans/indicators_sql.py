@@ -26,7 +26,8 @@ def _deviation(weights: str, mean: str) -> str:
 
 def _last(count: int, aggregate: str, value: str) -> str:
     frame = f"(w ROWS {count - 1} PRECEDING)"
-    return f"CASE WHEN count({value}) OVER {frame} = {count} THEN {aggregate}({value}) OVER {frame} END"
+    is_full = f"count({value}) OVER {frame} = {count}"
+    return f"CASE WHEN {is_full} THEN {aggregate}({value}) OVER {frame} END"
 
 
 def _wilder(move: str) -> str:
@@ -36,7 +37,8 @@ def _wilder(move: str) -> str:
 def all_indicators(bars: str = "bars") -> str:
     """Every indicator for each usable bar of a table or subquery; ``n`` is the bar's position."""
     lags = ", ".join(
-        f"previous / nullif(lag(close, {i + 1}) OVER w, 0) - 1 AS return_lag_{i}" for i in range(1, 6)
+        f"previous / nullif(lag(close, {i + 1}) OVER w, 0) - 1 AS return_lag_{i}"
+        for i in range(1, 6)
     )
     return f"""
 WITH usable AS (
@@ -98,7 +100,8 @@ def _per_bar(columns: str) -> str:
 
 
 SMOOTHED_RSI = """
-CASE WHEN n < 14 THEN NULL WHEN avg_loss = 0 THEN 100 ELSE 100 * avg_gain / (avg_gain + avg_loss) END
+CASE WHEN n < 14 THEN NULL WHEN avg_loss = 0 THEN 100
+     ELSE 100 * avg_gain / (avg_gain + avg_loss) END
 """
 
 PRICE_CHANGES = _per_bar("change, daily_return, roc, momentum_3, momentum_10, trend")

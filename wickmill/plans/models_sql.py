@@ -7,14 +7,17 @@ from wickmill.plans.features_sql import (
     FORWARD_LABELS,
 )
 
-HISTORY_SCORING = f"""
+
+def model_scores(full28: str, core19: str) -> str:
+    """Each usable model's scores on the given feature rows, walking its trees by recursion."""
+    return f"""
 WITH RECURSIVE inputs AS MATERIALIZED (
   SELECT symbol, date, 'direction_7' AS model_name, {list(FULL28)} AS features,
          [{", ".join(FULL28)}] AS inputs
-  FROM ({FEATURES_FULL28_SERVING})
+  FROM ({full28})
   UNION ALL
   SELECT symbol, date, unnest(['direction_3', 'return_7']), {list(CORE19)}, [{", ".join(CORE19)}]
-  FROM ({FEATURES_CORE19_SERVING})),
+  FROM ({core19})),
 tree_nodes AS MATERIALIZED (
   SELECT symbol, model_name, features, base_score, unnest(nodes, recursive := true) FROM models),
 visits AS (
@@ -35,6 +38,9 @@ SELECT symbol, model_name, date,
 FROM margins
 """
 
+
+HISTORY_SCORING = model_scores(FEATURES_FULL28_SERVING, FEATURES_CORE19_SERVING)
+
 TOP_FEATURES = """
 SELECT symbol, model_name,
        (row_number() OVER (PARTITION BY symbol, model_name ORDER BY split_count DESC, feature))::INT

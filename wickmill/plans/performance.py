@@ -67,6 +67,11 @@ def recent_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.recent_fills(read_table(spark, data_dir, "fills"))
 
 
+def latest_day_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fills of the latest trading day, ranked from the newest."""
+    return performance.recent_fills(performance.fills_on(read_table(spark, data_dir, "fills")))
+
+
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores, signals, orders and fills side by side, to show where the records disagree."""
     predictions, fills = read_tables(spark, data_dir, "prediction_log", "fills")

@@ -5,12 +5,22 @@ from wickmill.plans.shared_sql import cents, finite, new_york_date
 _TIER = "CASE WHEN entry_price <= 5 THEN 5 WHEN entry_price <= 15 THEN 3 ELSE 2 END"
 EXACT_PNL = "coalesce(pnl::DECIMAL(18, 2), 0)"
 
+PNL = f"""
+CASE WHEN status = 'filled' AND filled_price <> 0
+     THEN {cents(finite("(filled_price - entry_price) * qty"))} END
+"""
+
+HEADLINE_FIGURES = f"""
+count(*) AS trade_count, count(*) FILTER (pnl > 0) AS wins,
+round_even(wins * 10000 / nullif(trade_count, 0), 0) / 100 AS win_rate,
+coalesce(sum({EXACT_PNL}), 0)::DOUBLE AS total_profit,
+coalesce(sum({EXACT_PNL} * {_TIER}), 0)::DOUBLE AS scaled_total
+"""
+
 TRADE_RECONCILIATION = f"""
 SELECT order_id, ts, symbol, qty::DOUBLE AS qty, entry_price,
        {finite("filled_avg_price")} AS filled_price,
-       coalesce(status, 'Error: order not found') AS status,
-       CASE WHEN status = 'filled' AND filled_avg_price <> 0
-            THEN {cents(finite("(filled_avg_price - entry_price) * qty"))} END AS pnl
+       coalesce(status, 'Error: order not found') AS status, {PNL} AS pnl
 FROM trade_log LEFT JOIN (
   SELECT * FROM broker_orders
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY update_id DESC) = 1) USING (order_id)
@@ -18,10 +28,7 @@ FROM trade_log LEFT JOIN (
 
 PERFORMANCE_DASHBOARD = f"""
 WITH days AS (SELECT {new_york_date("ts")} AS day FROM fills)
-SELECT count(*) AS trade_count, count(*) FILTER (pnl > 0) AS wins,
-       round_even(wins * 10000 / nullif(trade_count, 0), 0) / 100 AS win_rate,
-       coalesce(sum({EXACT_PNL}), 0)::DOUBLE AS total_profit,
-       coalesce(sum({EXACT_PNL} * {_TIER}), 0)::DOUBLE AS scaled_total,
+SELECT {HEADLINE_FIGURES},
        (SELECT max(day) FROM days) AS fill_day,
        (SELECT count(*) FROM days WHERE day = (SELECT max(day) FROM days)) AS fill_count
 FROM ({TRADE_RECONCILIATION})
@@ -89,6 +96,8 @@ SELECT {new_york_date("ts")} AS day,
 FROM fills
 """
 
+LATEST_DAY_FILLS = f"SELECT * FROM ({RECENT_FILLS}) QUALIFY day = max(day) OVER ()"
+
 DAILY_ACTIVITY = f"""
 WITH scored AS (
   SELECT symbol, ts::DATE AS day, count(*) AS scores,
@@ -98,7 +107,8 @@ ordered AS (
   SELECT symbol, ts::DATE AS day, count(*) AS order_count,
          count(*) FILTER (status = 'filled') AS filled_orders
   FROM ({TRADE_RECONCILIATION}) GROUP BY ALL),
-filled AS (SELECT symbol, {new_york_date("ts")} AS day, count(*) AS fill_count FROM fills GROUP BY ALL)
+filled AS (
+  SELECT symbol, {new_york_date("ts")} AS day, count(*) AS fill_count FROM fills GROUP BY ALL)
 SELECT symbol, day, coalesce(scores, 0) AS scores, coalesce(signals, 0) AS signals,
        coalesce(order_count, 0) AS order_count, coalesce(filled_orders, 0) AS filled_orders,
        coalesce(fill_count, 0) AS fill_count

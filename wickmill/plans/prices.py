@@ -6,6 +6,7 @@ from wickmill.jobs import prices
 from wickmill.learning.scoring import MODEL_FEATURES
 from wickmill.operators import universe
 from wickmill.operators.bars import BAR_KEY
+from wickmill.operators.vendor import check_downloads
 from wickmill.schemas import OHLCV
 from wickmill.sources.scratch import scratch_folder
 from wickmill.sources.tables import read_table, read_tables
@@ -17,6 +18,12 @@ def history_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.refresh_history(vendor, scratch_folder(spark))
 
 
+def download_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each price download was good, empty or failed, to see which symbols need a retry."""
+    downloads = check_downloads(read_table(spark, data_dir, "vendor_history"))
+    return downloads.select("symbol", "fetched_at", "row_count", "bad_dates", "outcome")
+
+
 def bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that are repeated, doubtful or unusable."""
     return prices.validate_bars(read_table(spark, data_dir, "bars"), scratch_folder(spark))

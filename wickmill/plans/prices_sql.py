@@ -23,6 +23,15 @@ FROM latest WHERE day BETWEEN fetched_at::DATE - 5479 AND fetched_at::DATE
 QUALIFY row_id = max(row_id) OVER (PARTITION BY symbol, day)
 """
 
+DOWNLOAD_REPORT = f"""
+SELECT requested_symbol AS symbol, fetched_at, count(*) FILTER (own) AS row_count,
+       count(*) FILTER (own AND day IS NULL) AS bad_dates,
+       CASE WHEN row_count = 0 THEN 'empty' WHEN bad_dates > 0 THEN 'failed'
+            ELSE 'good' END AS outcome
+FROM (SELECT *, symbol = requested_symbol AS own FROM ({VENDOR_ROWS}))
+GROUP BY requested_symbol, fetched_at
+"""
+
 BAR_VALIDATION = """
 WITH counted AS (
   SELECT *, [open, high, low, close] AS prices, count(*) AS copies FROM bars GROUP BY ALL),

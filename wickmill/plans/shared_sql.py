@@ -6,7 +6,8 @@ USABLE_VALUES = (
 
 VENDOR_ROWS = rf"""
 SELECT *,
-       CASE WHEN regexp_full_match(date, '\d{{4}}-\d\d-\d\d') THEN TRY_CAST(date AS DATE) END AS day,
+       CASE WHEN regexp_full_match(date, '\d{{4}}-\d\d-\d\d')
+            THEN TRY_CAST(date AS DATE) END AS day,
        coalesce(symbol = requested_symbol AND day IS NOT NULL AND {USABLE_VALUES}, false) AS valid
 FROM vendor_history
 """

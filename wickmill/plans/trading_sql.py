@@ -3,13 +3,16 @@
 from collections.abc import Callable, Sequence
 
 from wickmill.operators.features import CORE19, FULL28
+from wickmill.plans.features_sql import FEATURES_CORE19, FEATURES_FULL28
 from wickmill.plans.indicators_sql import SMOOTHED_RSI, all_indicators
-from wickmill.plans.models_sql import HISTORY_SCORING
+from wickmill.plans.models_sql import HISTORY_SCORING, model_scores
 from wickmill.plans.prices_sql import WATCHED
 from wickmill.plans.shared_sql import USABLE_VALUES, cents, finite, scaled_cents
 
 _BUFFER = "CASE WHEN close < 5 THEN 0.005e0 WHEN close < 20 THEN 0.0025e0 ELSE 0.001e0 END"
-_INCLUSIVE = "CASE WHEN prob_up >= 0.55e0 THEN 'buy' WHEN prob_up <= 0.45e0 THEN 'short' ELSE 'hold' END"
+_INCLUSIVE = (
+    "CASE WHEN prob_up >= 0.55e0 THEN 'buy' WHEN prob_up <= 0.45e0 THEN 'short' ELSE 'hold' END"
+)
 _STRICT = "CASE WHEN prob_up > 0.55e0 THEN 'buy' WHEN prob_up < 0.45e0 THEN 'short' ELSE 'hold' END"
 _LOGGED = f"SELECT * REPLACE ({finite('prob_up')} AS prob_up) FROM prediction_log"
 _DECISION = "date, prob_up, action, entry_price, take_profit, stop_loss"
@@ -24,7 +27,8 @@ SELECT *,
        CASE action WHEN 'buy' THEN {rounded("entry_price * 1.04e0")}
                    WHEN 'short' THEN {rounded("entry_price * 0.96e0")} END AS take_profit,
        CASE action WHEN 'buy' THEN {rounded("entry_price * 0.98e0")}
-                   WHEN 'short' THEN {rounded("greatest(entry_price * 1.02e0, entry_price + 0.01e0)")}
+                   WHEN 'short'
+                   THEN {rounded("greatest(entry_price * 1.02e0, entry_price + 0.01e0)")}
        END AS stop_loss
 FROM (SELECT *, {action} AS action,
              CASE action WHEN 'buy' THEN {rounded(f"close * (1 + {buffer})")}
@@ -98,6 +102,20 @@ SELECT ts, symbol, prob_up, {_INCLUSIVE} AS signal_inclusive, {_STRICT} AS signa
 FROM ({_LOGGED})
 """
 
+SIGNAL_SKEW = f"""
+WITH scores AS (
+  SELECT * FROM ({HISTORY_SCORING})
+  UNION ALL SELECT * FROM ({model_scores(FEATURES_FULL28, FEATURES_CORE19)})),
+pairs AS (
+  SELECT symbol, model_name, list_sort(list({_INCLUSIVE})) AS signals
+  FROM (SELECT *, score AS prob_up FROM scores WHERE model_name <> 'return_7')
+  GROUP BY symbol, model_name, date HAVING count(*) = 2)
+SELECT symbol, model_name, count(*) AS scored_bars,
+       count(*) FILTER (signals[1] <> signals[2]) AS changed,
+       count(*) FILTER (signals = ['buy', 'short']) AS reversed
+FROM pairs GROUP BY symbol, model_name
+"""
+
 _LOGGED_BUFFER = f"CASE WHEN mode = 'limit_buffer' THEN {_BUFFER} ELSE 0 END"
 BRACKET_ORDER_PRICING = f"""
 SELECT ts, symbol, 3 AS qty, CASE action WHEN 'buy' THEN 'buy' ELSE 'sell' END AS side,

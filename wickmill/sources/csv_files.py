@@ -16,8 +16,10 @@ from wickmill.sources.layouts import FileKind
 _NEVER_TOO_OLD = "36500d"
 
 
-def scan_lines(spark: SparkSession, landing: str, kind: FileKind, streaming: bool = False) -> DataFrame:
-    """Each ``line`` of the kind's files, with its ``path`` and the ``block`` that it was read in."""
+def scan_lines(
+    spark: SparkSession, landing: str, kind: FileKind, streaming: bool = False
+) -> DataFrame:
+    """Each ``line`` of the kind's files, with its ``path`` and the ``block`` it was read in."""
     reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD) if streaming else spark.read
     text = reader.text(
         f"{landing}/{kind.folder}", lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True

@@ -24,7 +24,9 @@ def landed_path(spark: SparkSession, landing: str) -> Column:
     return F.coalesce(_percent_decoded(below_root), below_root)
 
 
-def read_files(spark: SparkSession, landing: str, subfolder: str = "", names: str = "*") -> DataFrame:
+def read_files(
+    spark: SparkSession, landing: str, subfolder: str = "", names: str = "*"
+) -> DataFrame:
     """``path`` and ``content`` of the non-empty files whose names match, at any depth."""
     files = spark.read.text(
         f"{landing}/{subfolder}", wholetext=True, pathGlobFilter=names, recursiveFileLookup=True

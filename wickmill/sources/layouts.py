@@ -120,7 +120,10 @@ PREDICTION_FILES = FileKind(
     folder="predictions",
     file_name=r"([^/]+)\.csv",
     types={**_SCORE_TYPES, "mode": "string"},
-    layouts={PREDICTION_HEADER: (*_SCORE_TYPES, "mode"), RUN_PREDICTION_HEADER: tuple(_SCORE_TYPES)},
+    layouts={
+        PREDICTION_HEADER: (*_SCORE_TYPES, "mode"),
+        RUN_PREDICTION_HEADER: tuple(_SCORE_TYPES),
+    },
     from_name={"account": Derived()},
 )
 
@@ -167,5 +170,12 @@ OPTION_FILES = FileKind(
 
 FILE_KINDS = {
     kind.folder: kind
-    for kind in (BAR_FILES, TRADE_LOG_FILES, PREDICTION_FILES, RESULT_FILES, FILL_FILES, OPTION_FILES)
+    for kind in (
+        BAR_FILES,
+        TRADE_LOG_FILES,
+        PREDICTION_FILES,
+        RESULT_FILES,
+        FILL_FILES,
+        OPTION_FILES,
+    )
 }

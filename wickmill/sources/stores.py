@@ -72,7 +72,9 @@ class Snapshot:
             _write(rows, draft, file_format)
         return self.read(rows.schema, file_format)
 
-    def read(self, schema: StructType | str | None = None, file_format: str = "parquet") -> DataFrame:
+    def read(
+        self, schema: StructType | str | None = None, file_format: str = "parquet"
+    ) -> DataFrame:
         """The rows of the current version."""
         options = _FORMAT_OPTIONS[file_format]
         return self.spark.read.load(self.current(), file_format, schema, **options)

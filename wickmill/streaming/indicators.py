@@ -54,7 +54,9 @@ class _Resumable:
     state: str
 
 
-_FEATURES = _Resumable(lambda bars: with_features(bars, SERVING), FULL28, LOOKBACK_BARS, FEATURE_STATE)
+_FEATURES = _Resumable(
+    lambda bars: with_features(bars, SERVING), FULL28, LOOKBACK_BARS, FEATURE_STATE
+)
 _WILDER_RSI = _Resumable(lambda bars: with_wilder_rsi(sequenced(bars)), ["rsi"], 1, WILDER_STATE)
 
 

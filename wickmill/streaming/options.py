@@ -26,7 +26,9 @@ def newest_chains(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/option_chains/newest", _SUMMARY, ["underlying_symbol"])
 
 
-def follow_option_chains(contracts: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def follow_option_chains(
+    contracts: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep :func:`option_archive` and :func:`newest_chains` current; rows may come in any order.
 
     A snapshot may span batches and repeat rows, so whenever a batch touches an underlying's newest
@@ -43,6 +45,7 @@ def follow_option_chains(contracts: DataFrame, output: str, every: str | None =
         with materialized(touched, spark) as due:
             oldest = due.agg(F.min("snapshot_ts")).scalar()
             recent = archive.read().where(F.col("snapshot_ts") >= oldest)
-            summary.upsert(chain_summary(recent.join(due, SNAPSHOT_KEY, "left_semi")), batch)
+            # Spark moves this join ahead of the aggregate only if ``due`` can be broadcast.
+            summary.upsert(chain_summary(recent).join(due, SNAPSHOT_KEY, "left_semi"), batch)
 
     return for_each_batch(contracts, f"{output}/option_chains", take_in, every)
