@@ -2,8 +2,8 @@ import pytest
 
 from tests.builders import records, wandering_bars, write_table
 from wickmill.cli import main
-from wickmill.jobs.trading import order_intents
 from wickmill.sources.layouts import OLD_BAR_HEADER
+from wickmill.sources.logs import order_intents
 from wickmill.sources.stores import Snapshot
 from wickmill.streaming.indicators import rsi_signals
 

@@ -16,8 +16,6 @@ from tests.builders import (
     write_table,
 )
 from tests.compare import assert_same_rows
-from wickmill.jobs.records import prediction_log
-from wickmill.jobs.trading import order_intents
 from wickmill.learning.scoring import score_history
 from wickmill.operators.bars import usable_bars
 from wickmill.operators.features import FULL28, SERVING, feature_rows
@@ -25,6 +23,7 @@ from wickmill.operators.series import sequenced
 from wickmill.operators.signals import with_rsi_action
 from wickmill.operators.smoothing import with_wilder_rsi
 from wickmill.schemas import TABLES
+from wickmill.sources.logs import order_intents, prediction_log
 from wickmill.sources.replay import read_inbox
 from wickmill.streaming import indicators, intake, options, trades
 

@@ -12,7 +12,6 @@ from wickmill.jobs import (
     imports,
     pooled_training,
     prices,
-    records,
     reporting,
     trading,
     training,
@@ -20,13 +19,15 @@ from wickmill.jobs import (
 from wickmill.jobs.daily_cycle import CYCLE_TABLES, run_daily_cycle
 from wickmill.learning.boosting import Candidate
 from wickmill.operators import signals
+from wickmill.operators.broker_pages import FILL_PAGES, OPTION_PAGES
 from wickmill.operators.features import SERVING, TRAINING, Formulas
 from wickmill.operators.trades import reconcile
 from wickmill.operators.universe import HISTORY_DAYS, only_symbols
 from wickmill.plans.catalog import all_queries
 from wickmill.schemas import TABLES
 from wickmill.session import build_session, run_together
-from wickmill.sources.broker_pages import FILL_PAGES, OPTION_PAGES
+from wickmill.sources import logs
+from wickmill.sources.landing import restore_files
 from wickmill.sources.layouts import FILE_KINDS
 from wickmill.sources.replay import read_inbox
 from wickmill.sources.stores import Snapshot
@@ -37,8 +38,8 @@ from wickmill.streaming import indicators, intake, options, trades
 _STORED_TABLES = {
     "bars": prices.bar_table,
     "models": training.model_table,
-    "prediction_log": records.prediction_log,
-    "trade_log": records.trade_log,
+    "prediction_log": logs.prediction_log,
+    "trade_log": logs.trade_log,
 }
 _PLAIN_TRAINERS = {
     "linear": training.train_linear,
@@ -102,6 +103,11 @@ def _query(call: _Call) -> DataFrame:
     return Snapshot(spark, f"{args.output}/queries/{args.name}").replace(result)
 
 
+def _restore(call: _Call) -> None:
+    """Write one subfolder of the file archive back to a landing folder."""
+    restore_files(call.table("landed_files"), call.args.output, call.args.subfolder)
+
+
 def _import_files(call: _Call) -> DataFrame:
     """Load one subfolder of a landing folder."""
     spark, args = call.spark, call.args
@@ -251,6 +257,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command("query", _query).add_argument("name", choices=all_queries(), metavar="NAME")
+    command("restore", _restore).add_argument("subfolder")
     files = command("import", _import_files)
     files.add_argument("kind", choices=[*FILE_KINDS, OPTION_PAGES, FILL_PAGES])
     files.add_argument("--landing", required=True)

@@ -32,9 +32,9 @@ def parse(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A({_WRITTEN_FORMS[data_type]})\z"), text.try_cast(data_type))
 
 
-def states_no_value(text: Column, data_type: str) -> Column:
-    """True for a field that is missing on purpose: empty, or NaN in place of a number."""
-    return F.lower(text).isin("", "nan") if data_type in _NUMBER_TYPES else text == ""
+def states_a_value(text: Column, data_type: str) -> Column:
+    """Whether a field is meant to hold something: it is neither null nor a number's NaN."""
+    return F.lower(text) != "nan" if data_type in _NUMBER_TYPES else text.isNotNull()
 
 
 def parse_stamp(stamp: Column) -> Column:

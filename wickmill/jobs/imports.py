@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickmill.operators import broker_pages
 from wickmill.operators.options import SNAPSHOT_KEY
 from wickmill.schemas import FILLS, OPTION_CONTRACTS
 from wickmill.session import run_together
-from wickmill.sources import broker_pages
 from wickmill.sources.csv_files import parse_lines, scan_lines, with_places
 from wickmill.sources.landing import read_files
 from wickmill.sources.layouts import FILL_FILES, FILL_HEADER, FileKind
@@ -33,7 +33,8 @@ def quarantined_lines(spark: SparkSession, output: str, kind: FileKind) -> Appen
 def import_csv_files(spark: SparkSession, landing: str, output: str, kind: FileKind) -> DataFrame:
     """Load the kind's files that were not loaded before; return all of :func:`imported_rows`.
 
-    The files are read as a stream, whose checkpoint remembers which of them are done.
+    The files are read as a stream, whose checkpoint remembers which of them are done. It knows
+    them by path, so a file must be complete when it lands.
     """
     table, quarantine = imported_rows(spark, output, kind), quarantined_lines(spark, output, kind)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wickmill.operators.options import CURRENT_FIELDS, fold_sightings, newest_snapshots, sightings
 from wickmill.operators.trades import current_order_states
-from wickmill.schemas import OPTION_FIELDS, PREDICTION_LOG, TRADE_LOG
+from wickmill.schemas import OPTION_FIELDS
 from wickmill.session import run_together
+from wickmill.sources.logs import prediction_log, trade_log
 from wickmill.sources.scratch import materialize, materialized
 from wickmill.sources.stores import AppendLog, KeyedTable
 
@@ -22,16 +23,6 @@ _CURRENT_CONTRACTS = ", ".join(
 )
 
 
-def prediction_log(spark: SparkSession, output: str) -> AppendLog:
-    """The stored log of all scores."""
-    return AppendLog(spark, f"{output}/prediction_log", PREDICTION_LOG)
-
-
-def trade_log(spark: SparkSession, output: str) -> AppendLog:
-    """The stored log of all orders."""
-    return AppendLog(spark, f"{output}/trade_log", TRADE_LOG)
-
-
 def summarize_logs(spark: SparkSession, output: str) -> DataFrame:
     """Rows, symbols and first and last time per day, for each of the two stored logs."""
 

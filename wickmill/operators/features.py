@@ -72,7 +72,7 @@ def with_features(usable: DataFrame, formulas: Formulas = TRAINING) -> DataFrame
 
 def is_complete(features: Sequence[str]) -> Column:
     """True where none of the features is null."""
-    return F.array_contains(F.array(*map(F.isnull, features)), True) == F.lit(False)
+    return ~F.array_contains(F.array(*map(F.isnull, features)), True)
 
 
 def feature_rows(
@@ -174,4 +174,5 @@ def _with_variants(usable: DataFrame, variants: dict[str, Formulas]) -> DataFram
         means |= macd_averages(macd, formulas.macd_adjusted)
         derived[macd] = macd_line(macd)
         deviations[exp_volatility] = Weighting(10, formulas.volatility_adjusted)
-    return with_smoothed_close(series.withColumns(windowed), means, deviations).withColumns(derived)
+    # Smoothing takes several passes, so it goes first, while the rows are still narrow.
+    return with_smoothed_close(series, means, deviations).withColumns(windowed).withColumns(derived)

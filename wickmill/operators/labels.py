@@ -1,12 +1,12 @@
 """Forward-looking labels and targets, as columns over usable bars.
 
-A label is 0 where the future is not known yet; a target is null there.
+Where the future is not known yet a target is null, and a label is ``unknown``: 0 unless told.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.functions.numeric import flag, relative_change
+from wickmill.functions.numeric import relative_change
 from wickmill.operators.series import history, later, whole_history
 
 # Label name: (bars ahead, the return that must be exceeded).
@@ -27,15 +27,19 @@ def padded_forward_return(horizon: int) -> Column:
     return F.when(F.row_number().over(history()) > horizon, relative_change(ahead, "close"))
 
 
-def rise_label(horizon: int) -> Column:
-    """1 if the close is higher ``horizon`` bars later."""
-    return flag(later("close", horizon) > F.col("close"))
+def rise_label(horizon: int, unknown: int | None = 0) -> Column:
+    """1 if the close is higher ``horizon`` bars later, else 0."""
+    return _label(later("close", horizon) > F.col("close"), unknown)
 
 
-def gain_label(name: str) -> Column:
-    """1 if the forward return exceeds the threshold of the named entry of ``GAIN_LABELS``."""
-    horizon, threshold = GAIN_LABELS[name]
-    return flag(forward_return(horizon) > threshold)
+def threshold_label(horizon: int, threshold: float, unknown: int | None = 0) -> Column:
+    """1 if the forward return exceeds ``threshold``, else 0."""
+    return _label(forward_return(horizon) > threshold, unknown)
+
+
+def gain_label(name: str, unknown: int | None = 0) -> Column:
+    """The :func:`threshold_label` of an entry of ``GAIN_LABELS``."""
+    return threshold_label(*GAIN_LABELS[name], unknown)
 
 
 def class_balance(labelled: DataFrame, *keys: str) -> DataFrame:
@@ -46,3 +50,7 @@ def class_balance(labelled: DataFrame, *keys: str) -> DataFrame:
         .agg(F.count_if(label == 1).alias("ups"), F.count_if(label == 0).alias("downs"))
         .withColumn("pos_weight", F.try_divide("downs", "ups"))
     )
+
+
+def _label(outcome: Column, unknown: int | None) -> Column:
+    return F.coalesce(outcome.cast("int"), F.lit(unknown))

@@ -78,9 +78,12 @@ def sequenced(bars: DataFrame) -> DataFrame:
 
 
 def running_total(series: DataFrame, name: str, term: Column) -> Column:
-    """The sum of ``term`` over all bars so far, resuming from the carried value ``name``."""
+    """The sum of ``term`` over all bars so far, resuming from the carried value ``name``.
+
+    An overflow makes it null, so that one absurd value costs its own symbol and not the job.
+    """
     so_far = history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum(_resumed(series, name, term)).over(so_far)
+    return F.try_sum(_resumed(series, name, term)).over(so_far)
 
 
 def with_decayed_sums(series: DataFrame, sums: Mapping[str, tuple[Column, float]]) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.jobs import imports
+from wickmill.operators import broker_pages
 from wickmill.operators.performance import headline_figures
 from wickmill.operators.trades import with_pnl
-from wickmill.sources import broker_pages, layouts
-from wickmill.sources.broker_pages import FILL_PAGES, OPTION_PAGES
+from wickmill.sources import layouts
 from wickmill.sources.landing import audit_files, restore_files
 from wickmill.sources.scratch import scratch_folder
 from wickmill.sources.tables import read_table
@@ -54,7 +54,7 @@ def option_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def option_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main fields of the snapshots stored from the broker's paged option responses."""
-    landing = _restored(spark, data_dir, OPTION_PAGES)
+    landing = _restored(spark, data_dir, broker_pages.OPTION_PAGES)
     return imports.ingest_option_pages(spark, landing, scratch_folder(spark)).select(
         "underlying_symbol",
         "snapshot_ts",
@@ -79,7 +79,7 @@ def option_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_fills_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's fills of each day, from that day's last good fetch."""
-    landing = _restored(spark, data_dir, FILL_PAGES)
+    landing = _restored(spark, data_dir, broker_pages.FILL_PAGES)
     return imports.export_daily_fills(spark, landing, scratch_folder(spark))
 
 

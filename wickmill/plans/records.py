@@ -9,6 +9,7 @@ from wickmill.jobs import records
 from wickmill.operators import options
 from wickmill.operators.sketches import approximate_distinct
 from wickmill.session import run_together
+from wickmill.sources import logs
 from wickmill.sources.replay import day_number, in_batches
 from wickmill.sources.scratch import scratch_folder
 from wickmill.sources.stores import AppendLog
@@ -29,8 +30,8 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_together(
         spark,
-        partial(deliver, "prediction_log", records.prediction_log(spark, output)),
-        partial(deliver, "trade_log", records.trade_log(spark, output)),
+        partial(deliver, "prediction_log", logs.prediction_log(spark, output)),
+        partial(deliver, "trade_log", logs.trade_log(spark, output)),
     )
     return records.summarize_logs(spark, output)
 

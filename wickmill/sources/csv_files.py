@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import all_of
-from wickmill.functions.parsing import parse, states_no_value
+from wickmill.functions.parsing import parse, states_a_value
 from wickmill.sources.landing import landed_path
 from wickmill.sources.layouts import FileKind
 
@@ -47,21 +47,23 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
     """
     line, is_first, layout = F.col("line"), F.col("line_no") == 1, F.col("layout")
     wanted = F.when(layout.isNull(), is_first).otherwise(~is_first & (line != ""))
-    texts = {f"{name}_text": _field_text(kind, name) for name in kind.types}
-    values = {name: parse(F.col(f"{name}_text"), to) for name, to in kind.types.items()}
-
     widths = F.lit([header.count(",") + 1 for header in kind.layouts])
     reason = F.when(layout.isNull(), "unknown header")
     reason = reason.when(F.size("fields") != F.get(widths, layout), "wrong field count")
-    for name, to in kind.types.items():
-        unconverted = F.col(name).isNull() & ~states_no_value(F.col(f"{name}_text"), to)
-        reason = reason.when(unconverted, f"bad value for {name}")
+    values = {}
+    for index, (name, data_type) in enumerate(kind.types.items()):
+        text = F.get("texts", index)
+        text = kind.tidy[name](text) if name in kind.tidy else text
+        values[name] = parse(text, data_type)
+        if data_type != "string":
+            unconverted = F.col(name).isNull() & states_a_value(text, data_type)
+            reason = reason.when(unconverted, f"bad value for {name}")
 
     return (
         _with_file_facts(lines, kind)
         .where(wanted)
         .withColumn("fields", F.split(line, ","))
-        .withColumns(texts)
+        .withColumn("texts", _texts_in_table_order(kind))
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumns({name: rule.compute(F.col("ts")) for name, rule in kind.partitions.items()})
@@ -103,11 +105,15 @@ def _with_file_facts(lines: DataFrame, kind: FileKind) -> DataFrame:
     return lines.join(blocks, ["path", "block"]).withColumn("line_no", line_no)
 
 
-def _field_text(kind: FileKind, name: str) -> Column:
-    """The text of a column in whichever layout the line has; null if it is empty."""
-    places = [columns.index(name) if name in columns else -1 for columns in kind.layouts.values()]
-    text = F.get("fields", F.get(F.lit(places), "layout"))
-    if name in kind.absent:
-        text = F.coalesce(text, F.lit(kind.absent[name]))
-    text = F.when(text != "", text)
-    return kind.tidy[name](text) if name in kind.tidy else text
+def _texts_in_table_order(kind: FileKind) -> Column:
+    """A line's fields arranged as the table's columns, whichever its layout; null if empty."""
+    places = [
+        [columns.index(name) if name in columns else -1 for name in kind.types]
+        for columns in kind.layouts.values()
+    ]
+    stand_ins = F.lit([kind.absent.get(name, "") for name in kind.types])
+
+    def text(place: Column, stand_in: Column) -> Column:
+        return F.nullif(F.coalesce(F.get("fields", place), stand_in), F.lit(""))
+
+    return F.zip_with(F.get(F.lit(places), "layout"), stand_ins, text)

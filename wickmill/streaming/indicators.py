@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickmill.jobs.records import prediction_log
-from wickmill.jobs.trading import order_intents
 from wickmill.learning import scoring
 from wickmill.operators import signals
 from wickmill.operators.bars import BAR_KEY, has_usable_values, usable_bars
@@ -33,6 +31,7 @@ from wickmill.operators.signals import BUFFERED, OrderRules
 from wickmill.operators.smoothing import WILDER_STATE, with_wilder_rsi
 from wickmill.schemas import OHLCV, OHLCV_FIELDS
 from wickmill.session import run_together
+from wickmill.sources.logs import order_intents, prediction_log
 from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import AppendLog, KeyedTable, Snapshot
 from wickmill.streaming.sinks import for_each_batch, on_stored_rows
@@ -148,7 +147,8 @@ def _follow_bars(
 ) -> StreamingQuery:
     spark = bars.sparkSession
     schema = f"symbol string, date date, {OHLCV_FIELDS}, {CARRIED} struct<{job.state}>"
-    state = KeyedTable(spark, f"{folder}/state", schema, ["symbol"])
+    # A daily batch replaces nearly every symbol's state, so earlier versions are soon dead weight.
+    state = KeyedTable(spark, f"{folder}/state", schema, ["symbol"], compact_after=4)
 
     def advance(arrived: DataFrame, batch: int) -> None:
         # Reading the state as the batch before left it makes a replay repeat the first attempt.
