@@ -8,8 +8,9 @@ from tests.builders import INF, NAN, bars_from, by_date, day, frame, records, wa
 from tests.compare import assert_same_rows
 from wickmill.operators import indicators, labels, splits
 from wickmill.operators.bars import usable_bars
-from wickmill.operators.features import FULL28, SERVING, feature_rows, latest_feature_rows
+from wickmill.operators.features import FULL28, SERVING, TRAINING, feature_rows, latest_feature_rows
 from wickmill.operators.series import running_total, sequenced
+from wickmill.operators.signals import latest_rows
 from wickmill.operators.smoothing import Weighting, with_smoothed_close, with_wilder_rsi
 
 
@@ -119,6 +120,21 @@ def test_features_start_on_the_twentieth_bar_and_may_be_stale(spark):
     assert records(latest, "symbol", "date", "bars_behind") == expected
 
 
+@pytest.mark.parametrize("formulas", [TRAINING, SERVING], ids=["training", "serving"])
+def test_the_latest_row_is_the_last_of_all_rows_wherever_the_zeros_fall(spark, formulas):
+    random, bars = np.random.default_rng(0), []
+    halt = dict.fromkeys(("open", "high", "low", "close"), 50.0)
+    spoilers = [halt, {"close": 50.0}, *({name: 0} for name in ("open", "low", "close", "volume"))]
+    for number in range(120):
+        history = wandering_bars(str(number), 90, seed=number)
+        for bar in history[random.integers(10, 90) :][: random.integers(1, 40)]:
+            bar.update(spoilers[number % len(spoilers)])
+        bars += history
+    every_row = feature_rows(usable(spark, bars), FULL28, formulas)
+    latest = latest_feature_rows(usable(spark, bars), FULL28, formulas)
+    assert_same_rows(latest.drop("bars_behind"), latest_rows(every_row, "close", *FULL28))
+
+
 def test_copies_faulty_bars_later_bars_and_other_symbols_change_no_feature(spark):
     history = wandering_bars("A", 80)
     faulty = [

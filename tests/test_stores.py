@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -71,6 +72,14 @@ def test_a_keyed_table_replaces_whole_keys_and_keeps_its_past(spark, output, com
     assert pairs(table.newer_than_stored(offered, "value")) == [("b", 2), ("d", 0)]
 
 
+def test_sheets_read_back_the_same_after_a_compaction(spark, output):
+    first = frame(spark, "text string, key string", [(' "a", b', "007"), ("c", "y")])
+    sheets = replace(KeyedTable.of_sheets(first, output, ["key"], ["text"]), compact_after=2)
+    sheets.upsert(first)
+    sheets.upsert(first.where("key = 'y'").withColumn("text", F.lit("d")))
+    assert records(sheets.read(), "key", "text") == [("007", ' "a", b'), ("y", "d")]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_away(spark):
     with materialized(spark.range(3), spark) as stored:
         file = Path(stored.inputFiles()[0].removeprefix("file://"))

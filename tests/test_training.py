@@ -84,9 +84,10 @@ def test_undetermined_linear_models_give_no_row(spark):
 
 
 def test_forests_learn_the_cycle(spark, bars, output):
-    scored = training.train_forests(bars, output)
+    scored = training.train_forests(bars, output, ["A", "B", "FLAT", "TYPO"])
     assert accuracy(scored, "train") > 0.99 and accuracy(scored, "test") > 0.8
-    assert records(stored(spark, output, "forest/skipped"), "symbol") == [("FLAT",), ("SHORT",)]
+    skipped = records(stored(spark, output, "forest/skipped"), "symbol", "reason")
+    assert skipped == [("FLAT", "too_little_to_learn_from"), ("TYPO", "no_bars")]
     assert text_of(f"{output}/forest/report").count("(hold-out") == 2
 
 

@@ -1,6 +1,6 @@
 """The models' feature sets, computed from usable bars with one shuffle by symbol."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickmill.operators import indicators
 from wickmill.operators.bars import BAR_KEY
 from wickmill.operators.labels import padded_forward_return
-from wickmill.operators.series import running_total, sequenced
+from wickmill.operators.series import history, running_total, sequenced, whole_history
 from wickmill.operators.smoothing import Weighting, macd_averages, macd_line, with_smoothed_close
 
 # Feature sets, in the order in which the models take them.
@@ -92,7 +92,7 @@ def latest_feature_rows(
     """Each symbol's newest complete feature row, and in ``bars_behind`` how many bars follow it."""
     complete_at = F.when(is_complete(features), F.col("position"))
     return (
-        with_features(usable, formulas)
+        _with_variants(usable, {"": formulas}, latest_only=True)
         .groupBy("symbol")
         .agg(
             F.max_by(F.struct("date", "close", *features), complete_at).alias("latest"),
@@ -144,10 +144,33 @@ def formula_gaps(usable: DataFrame) -> DataFrame:
     )
 
 
-def _with_variants(usable: DataFrame, variants: dict[str, Formulas]) -> DataFrame:
-    """Add the common features, and the ``SKEWED`` ones under each variant's column prefix."""
-    series = sequenced(usable).withColumns(indicators.price_extremes())
-    windowed = {
+def _with_variants(
+    usable: DataFrame, variants: Mapping[str, Formulas], latest_only: bool = False
+) -> DataFrame:
+    """Add the common features, and the ``SKEWED`` ones under each variant's column prefix.
+
+    Running features take several passes, so they go first, while the rows are still narrow.
+    """
+    series = _with_running_features(sequenced(usable), variants)
+    return _with_windowed_features(_latest_stretch(series) if latest_only else series, variants)
+
+
+def _with_running_features(series: DataFrame, variants: Mapping[str, Formulas]) -> DataFrame:
+    """Add the features that depend on all earlier bars."""
+    means, deviations, balances, derived = {"ema20": Weighting(20)}, {}, {}, {}
+    for prefix, formulas in variants.items():
+        macd, balance = f"{prefix}macd", f"{prefix}volume_balance"
+        means |= macd_averages(macd, formulas.macd_adjusted)
+        deviations[f"{prefix}exp_volatility"] = Weighting(10, formulas.volatility_adjusted)
+        flow = indicators.signed_volume(formulas.obv_ties_subtract)
+        balances[balance] = running_total(series, balance, flow)
+        derived |= {macd: macd_line(macd), f"{prefix}obv": F.col(balance).cast("double")}
+    return with_smoothed_close(series.withColumns(balances), means, deviations).withColumns(derived)
+
+
+def _with_windowed_features(series: DataFrame, variants: Mapping[str, Formulas]) -> DataFrame:
+    """Add the features that look back no more than ``LOOKBACK_BARS``."""
+    columns = {
         "sma20": indicators.moving_average(20),
         "rolling_mean": indicators.moving_average(5),
         "rolling_std": indicators.moving_deviation(5),
@@ -160,19 +183,29 @@ def _with_variants(usable: DataFrame, variants: dict[str, Formulas]) -> DataFram
         **indicators.stochastic_lines(),
         **indicators.lagged_returns(),
     }
-    means, deviations = {"ema20": Weighting(20)}, {}
-    derived = {"volatility": F.col("rolling_std"), **indicators.candle_shape()}
     for prefix, formulas in variants.items():
-        rsi, macd, atr, obv, exp_volatility = (prefix + name for name in SKEWED)
         move = indicators.daily_return() if formulas.rsi_from_returns else indicators.price_change()
-        windowed[rsi] = indicators.relative_strength(move, when_flat=formulas.rsi_when_flat)
-        windowed[atr] = indicators.average_range(with_gaps=formulas.atr_with_gaps)
-        balance = f"{prefix}volume_balance"
-        flow = indicators.signed_volume(formulas.obv_ties_subtract)
-        windowed[balance] = running_total(series, balance, flow)
-        derived[obv] = F.col(balance).cast("double")
-        means |= macd_averages(macd, formulas.macd_adjusted)
-        derived[macd] = macd_line(macd)
-        deviations[exp_volatility] = Weighting(10, formulas.volatility_adjusted)
-    # Smoothing takes several passes, so it goes first, while the rows are still narrow.
-    return with_smoothed_close(series, means, deviations).withColumns(windowed).withColumns(derived)
+        rsi = indicators.relative_strength(move, when_flat=formulas.rsi_when_flat)
+        atr = indicators.average_range(with_gaps=formulas.atr_with_gaps)
+        columns |= {f"{prefix}rsi": rsi, f"{prefix}atr": atr}
+    return (
+        series.withColumns(indicators.price_extremes())
+        .withColumns(columns)
+        .withColumns({"volatility": F.col("rolling_std"), **indicators.candle_shape()})
+    )
+
+
+def _latest_stretch(series: DataFrame) -> DataFrame:
+    """Drop the bars that no window of a symbol's newest complete row can reach.
+
+    A bar is certain to be complete if its close moved and no bar of its look-back could put a zero
+    in a divisor. The newest complete row is the last such bar or a later one. A symbol without
+    such a bar keeps its whole history.
+    """
+    position = F.col("position")
+    doubtful = F.least("open", "low", "close", "volume", indicators.bar_range()) <= 0
+    last_doubt = F.max(F.when(doubtful, position).otherwise(0)).over(history())
+    certain = (position - F.col("last_doubt") > LOOKBACK_BARS) & (indicators.price_change() != 0)
+    last_certain = F.max(F.when(certain, position).otherwise(0)).over(whole_history())
+    marked = series.withColumn("last_doubt", last_doubt).withColumn("last_certain", last_certain)
+    return marked.where(position >= F.col("last_certain") - LOOKBACK_BARS)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import finite_or_null
@@ -28,7 +28,15 @@ def only_symbols(rows: DataFrame, symbols: Symbols, column: str = "symbol") -> D
         return rows
     if isinstance(symbols, DataFrame):
         return rows.join(watched_symbols(symbols).toDF(column), column, "left_semi")
-    return rows.where(F.col(column).isin([symbols] if isinstance(symbols, str) else list(symbols)))
+    return rows.where(F.col(column).isin(_as_list(symbols)))
+
+
+def symbol_table(spark: SparkSession, symbols: Symbols) -> DataFrame:
+    """A list or a table of symbols as a table of distinct ones; None gives none."""
+    if not isinstance(symbols, DataFrame):
+        names = F.lit(_as_list(symbols or ())).cast("array<string>")
+        symbols = spark.range(1, numPartitions=1).select(F.explode(names).alias("symbol"))
+    return watched_symbols(symbols)
 
 
 def asset_status(watchlist: DataFrame, assets: DataFrame) -> DataFrame:
@@ -76,3 +84,7 @@ def watched_history(
         "volume",
         within_lookback(end, RECENT_DAYS).alias("recent"),
     )
+
+
+def _as_list(symbols: Sequence[str]) -> list[str]:
+    return [symbols] if isinstance(symbols, str) else list(symbols)

@@ -2,6 +2,7 @@
 
 Every write publishes one new folder and touches no earlier one. A stop therefore never leaves
 half a write visible, and running readers keep their files. Each store has one writer at a time.
+A store with a schema takes its columns from the rows by name; those that the rows lack are null.
 """
 
 import uuid
@@ -12,7 +13,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wickmill.sources.folders import Folder, publishing
 
@@ -161,7 +162,10 @@ class KeyedTable:
 
     def written_after(self, version: int) -> DataFrame:
         """Every row of the writes that followed the given version, replaced since or not."""
-        later = [n for n in _versions(self.spark, f"{self.path}/changes") if n > version]
+        versions = _versions(self.spark, f"{self.path}/changes")
+        if version >= 0 and version not in versions:
+            raise FileNotFoundError(f"the changes of {self.path} do not reach back to {version}")
+        later = [n for n in versions if n > version]
         if not later:
             return no_rows(self.spark, self.schema)
         return self._scan("changes", later).drop("version")
@@ -177,11 +181,12 @@ class KeyedTable:
         return base, [n for n in changes if n <= version and (base is None or n > base)]
 
     def _scan(self, part: str, versions: Sequence[int]) -> DataFrame:
-        root, schema = f"{self.path}/{part}", _as_struct(self.schema)
+        root = f"{self.path}/{part}"
+        schema = StructType([*_as_struct(self.schema), StructField("version", LongType())])
         folders = [f"{root}/version={version}" for version in versions]
         options = {"basePath": root, **_FORMAT_OPTIONS[self.file_format]}
         rows = self.spark.read.load(folders, self.file_format, schema, **options)
-        return rows.select(*schema.names, "version")
+        return rows.select(*schema.names)
 
     def _publish(self, rows: DataFrame, part: str, version: int) -> None:
         typed = rows.to(_as_struct(self.schema))
@@ -189,6 +194,12 @@ class KeyedTable:
             _write(typed, draft, self.file_format, self.partition_by, self.sort_by)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame, which the optimizer removes from the joins and unions that it is in."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
+    return spark.range(0).select(*columns).where(F.lit(False))
+
+
 def _write(
     rows: DataFrame,
     folder: str,
@@ -210,9 +221,3 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
 
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-
-
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame, which the optimizer removes from the joins and unions that it is in."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
-    return spark.range(0).select(*columns).where(F.lit(False))
