@@ -33,7 +33,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session tuned for these jobs. No result depends on the tuning."""
+    """Start or reuse a session with ``DEFAULT_SETTINGS``, which only ``settings`` overrides.
+
+    No result depends on them; the jobs run in any session.
+    """
     builder = SparkSession.builder.appName("wickmill")
     if master:
         builder = builder.master(master)
