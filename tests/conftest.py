@@ -13,7 +13,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # All cores, and two attempts per task.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import frame, records
@@ -105,6 +106,19 @@ def test_ranks_run_on_across_ranges_and_through_copies(spark, configure):
     assert records(ranked, "key", "rank", "value") == expected
 
 
+def test_tasks_that_die_half_way_lose_and_repeat_nothing(spark, output):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    data = rows(spark, *(("a", n // 2) for n in range(100))).mapInArrow(die_once, SCHEMA)
+    ranked = with_rank(data, ["value"])
+    log = AppendLog(spark, output, ranked.schema)
+    log.append(ranked.mapInArrow(die_once, ranked.schema))
+    assert records(log.read(), "rank", "value") == [(n + 1, n // 2) for n in range(100)]
+
+
 def test_totals_carry_over_blocks_and_gaps(spark):
     numbers = [1, 2, 3, 4, 9, 10, 25]
     data = rows(spark, *(("a", n) for n in numbers), ("b", 9))

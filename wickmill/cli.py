@@ -34,16 +34,16 @@ from wickmill.sources.stores import Snapshot
 from wickmill.sources.tables import read_table
 from wickmill.streaming import indicators, intake, options, trades
 
-# The standard tables that earlier jobs may have left in the output folder.
-_STORED_TABLES = {
-    "bars": prices.bar_table,
-    "models": training.model_table,
-    "prediction_log": logs.prediction_log,
-    "trade_log": logs.trade_log,
+# What earlier jobs may have left in the output folder: the table it stands for, and its reader.
+_STORED = {
+    "history": ("bars", prices.stored_history),
+    "bars": ("bars", lambda *place: prices.bar_table(*place).read()),
+    "models": ("models", lambda *place: training.model_table(*place).read()),
+    "prediction_log": ("prediction_log", lambda *place: logs.prediction_log(*place).read()),
+    "trade_log": ("trade_log", lambda *place: logs.trade_log(*place).read()),
 }
-_PLAIN_TRAINERS = {
-    "linear": training.train_linear,
-    "forest": training.train_forests,
+_PER_SYMBOL_TRAINERS = {"linear": training.train_linear, "forest": training.train_forests}
+_POOLED_TRAINERS = {
     "pooled_direction": pooled_training.train_pooled_direction,
     "pooled_return": pooled_training.train_pooled_returns,
 }
@@ -75,8 +75,9 @@ class _Call:
         paths = dict(self.args.table)
         if name in paths:
             return self.spark.read.schema(TABLES[name]).parquet(paths[name]).drop("batch")
-        if name in self.args.stored:
-            return _STORED_TABLES[name](self.spark, self.args.output).read()
+        readers = dict(_STORED[store] for store in self.args.stored)
+        if name in readers:
+            return readers[name](self.spark, self.args.output)
         if not self.args.data:
             raise SystemExit(f"this job reads {name}: give --data, --table or --stored")
         return read_table(self.spark, self.args.data, name)
@@ -143,12 +144,17 @@ def _update_features(call: _Call) -> DataFrame:
 
 def _train(call: _Call) -> DataFrame:
     """Train, evaluate and save one kind of model."""
-    args = call.args
-    bars = only_symbols(call.table("bars"), args.symbols)
-    if args.model in _PLAIN_TRAINERS:
-        return _PLAIN_TRAINERS[args.model](bars, args.output)
-    recipe = training.RECIPES[args.model]
-    return training.train_boosted(bars, args.output, recipe, args.run_time, None, args.candidate)
+    args, bars = call.args, call.table("bars")
+    if args.model in training.RECIPES:
+        recipe = training.RECIPES[args.model]
+        return training.train_boosted(
+            bars, args.output, recipe, args.run_time, args.symbols, args.candidate
+        )
+    if args.candidate:
+        raise SystemExit(f"{args.model} is not tuned, so it takes no candidates")
+    if args.model in _POOLED_TRAINERS:
+        return _POOLED_TRAINERS[args.model](only_symbols(bars, args.symbols), args.output)
+    return _PER_SYMBOL_TRAINERS[args.model](bars, args.output, args.symbols)
 
 
 def _orders(call: _Call) -> DataFrame:
@@ -234,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     common.add_argument(
         "--stored",
-        choices=_STORED_TABLES,
+        choices=_STORED,
         action="append",
         default=[],
         help="read one table as earlier jobs left it in the output folder",
@@ -268,7 +274,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge-bars", _merge_bars)
     command("update-features", _update_features)
     train = command("train", _train, timed, chosen)
-    train.add_argument("model", choices=[*training.RECIPES, *_PLAIN_TRAINERS])
+    kinds = [*training.RECIPES, *_PER_SYMBOL_TRAINERS, *_POOLED_TRAINERS]
+    train.add_argument("model", choices=kinds)
     train.add_argument(
         "--candidate",
         type=_candidate,
