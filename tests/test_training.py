@@ -139,7 +139,7 @@ def test_a_restart_fits_only_the_unfinished_symbols(spark, bars, output, monkeyp
 
 def test_fold_scores_match_separate_fits_for_short_and_long_histories(spark):
     recipe, candidates = training.SEVEN_BAR, [QUICK._replace(trees=2), QUICK]
-    bars = frame(spark, "bars", wandering_bars("SHORT", 150) + wandering_bars("LONG", 1500, seed=1))
+    bars = frame(spark, "bars", wandering_bars("SHORT", 150) + wandering_bars("LONG", 1800, seed=1))
     train = recipe.training_rows(recipe.prepare(usable_bars(bars)))
     scores = cross_validate(train, candidates, recipe.goal).collect()
     dealt = train.withColumn("fold", stratified_fold()).toArrow().sort_by("date").to_pandas()
