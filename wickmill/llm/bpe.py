@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ ID_TYPE = np.dtype("<u4")
 _NO_MERGE = np.iinfo(np.int32).max
 # Larger blocks repeat more of their words, and each distinct word is merged once.
 _BLOCK_BYTES = 2 << 20
+_BEYOND_LATIN = re.compile("[\u0350-\U0010ffff]")
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,8 @@ class Tokenizer:
 
     normalizers: list[dict]
     word_pattern: str
+    #: The same two steps as the format's own library does them, slowly but by its Unicode tables.
+    strict_splitter: tokenizers.Tokenizer
     specials: dict[str, int]
     #: The id of each byte within a word (row 0) and at its end (row 1).
     byte_ids: np.ndarray
@@ -57,6 +61,8 @@ class Tokenizer:
                 if number % 2:
                     special_ids[len(words)] = self.specials[part]
                     words.append(part)
+                elif _depends_on_unicode_version(part):
+                    words += self._strictly_split(part)
                 else:
                     words += find_words(self._normalized(part))
             ends.append(len(words))
@@ -78,6 +84,11 @@ class Tokenizer:
         joined = pc.binary_join(lists, pa.scalar(self.separator, pieces.type))
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
+    def _strictly_split(self, text: str) -> list[str]:
+        splitter = self.strict_splitter
+        normalized = splitter.normalizer.normalize_str(text) if self.normalizers else text
+        return [word for word, _ in splitter.pre_tokenizer.pre_tokenize_str(normalized)]
+
     def _normalized(self, text: str) -> str:
         for step in self.normalizers:
             if step["type"] == "Lowercase":
@@ -116,7 +127,8 @@ class Tokenizer:
             stays = np.repeat(going, lengths)
             finished.append((active[~going], lengths[~going], symbols[~stays]))
 
-            places = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(lowest, lengths))))
+            is_lowest = ranks == np.repeat(lowest, lengths)
+            places = _without_overlaps(np.flatnonzero(stays & is_lowest))
             symbols[places] = self.merged_ids[ranks[places]]
             stays[places + 1] = False
             lengths = np.add.reduceat(stays, starts, dtype=np.int64)[going]
@@ -134,6 +146,15 @@ class Tokenizer:
         return pa.LargeListArray.from_arrays(offsets_of(lengths), symbols).take(np.argsort(order))
 
 
+def _depends_on_unicode_version(text: str) -> bool:
+    """Whether it has a mark that is newer than Unicode 3.2, or a character unknown to Python."""
+    return not text.isascii() and any(
+        unicodedata.category(character) in ("Mn", "Mc", "Cn")
+        and unicodedata.ucd_3_2_0.category(character) == "Cn"
+        for character in set(_BEYOND_LATIN.findall(text))
+    )
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs that overlap, as in a run of one letter, every other one from the left."""
     numbers = np.arange(len(places))
@@ -167,9 +188,14 @@ def load_tokenizer(path: str) -> Tokenizer:
         pieces[number] = (
             token.translate(to_bytes).encode("latin-1") if spelled_in_bytes else token.encode()
         )
+    pattern = splitters[0]["pattern"]["Regex"] if splitters[1:] else BYTE_LEVEL_PATTERN
+    split = {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}
+    no_model = {"type": "BPE", "vocab": {}, "merges": []}
+    splitter = {"normalizer": spec["normalizer"], "pre_tokenizer": split, "model": no_model}
     return Tokenizer(
         normalizers=normalizers,
-        word_pattern=splitters[0]["pattern"]["Regex"] if splitters[1:] else BYTE_LEVEL_PATTERN,
+        word_pattern=pattern,
+        strict_splitter=tokenizers.Tokenizer.from_str(json.dumps(splitter)),
         specials=specials,
         byte_ids=np.array([[vocabulary[c + end] for c in alphabet] for end in endings], np.int32),
         pair_keys=np.array(keys),
@@ -224,7 +250,7 @@ def _require_supported(spec: dict, normalizers: list[dict], splitters: list[dict
     splits = [(s["type"], s.get("behavior"), s.get("invert")) for s in splitters[:-1]]
     supported = {
         "model": model.get("type") == "BPE" and not any(map(model.get, model_options)),
-        "added tokens": not any(t[option] for t in spec["added_tokens"] for option in token_options),
+        "added tokens": not any(t[name] for t in spec["added_tokens"] for name in token_options),
         "normalizer": {step["type"] for step in normalizers} <= known_normalizers,
         "pre-tokenizer": last.get("type") == "ByteLevel"
         and not last["add_prefix_space"]
