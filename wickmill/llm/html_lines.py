@@ -26,10 +26,10 @@ FURNITURE_WORDS = frozenset(
 # A class that starts with one of these describes an element and does not name it.
 MODIFIERS = frozenset("has with no is tag category".split())
 # Elements that lay out the page, others that end a block of text, and those without an end tag.
-CONTAINERS = frozenset("body main article div center".split()) | FURNITURE_TAGS
+CONTAINERS = frozenset("body main article div center td".split()) | FURNITURE_TAGS
 BLOCKS = CONTAINERS | frozenset(
     "html section p h1 h2 h3 h4 h5 h6 hgroup hr pre blockquote address figure figcaption details "
-    "summary fieldset legend ul ol li dl dt dd table caption thead tbody tfoot tr th td".split()
+    "summary fieldset legend ul ol li dl dt dd table caption thead tbody tfoot tr th".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The start tags that end an element whose end tag may be left out.
