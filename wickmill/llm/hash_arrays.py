@@ -11,7 +11,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wickmill.llm.blocks import run_starts
 from wickmill.llm.frames import Columns, map_batches
@@ -91,9 +91,9 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             yield from batch.slice(start, 16).to_pylist()
 
 
-def by_shard(counts: DataFrame) -> DataFrame:
-    """Bring the rows of each shard together."""
-    return counts.repartition("shard").sortWithinPartitions("shard")
+def by_shard(rows: DataFrame, shards: int, *then_by: Column) -> DataFrame:
+    """Give each shard a partition. Hashing their numbers would put several into some."""
+    return rows.repartitionById(shards, "shard").sortWithinPartitions("shard", *then_by)
 
 
 def shard_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -108,14 +108,14 @@ def shard_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.nd
         yield shard, *merge(runs)
 
 
-def summed(counts: DataFrame) -> DataFrame:
+def summed(counts: DataFrame, shards: int) -> DataFrame:
     """Add up rows of ``COUNTS`` by key, into one row per shard."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, keys, totals in shard_totals(batches):
             yield count_rows(keys, totals, {shard: slice(None)})
 
-    return map_batches(by_shard(counts), COUNTS, rows)
+    return map_batches(by_shard(counts, shards), COUNTS, rows)
 
 
 def merge(runs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from wickmill.llm import hash_arrays as arrays
 from wickmill.llm.blocks import MULTIPLIER, SpanHasher, TextBlock, offsets_of, run_starts
-from wickmill.llm.frames import Columns, attach, keyed_texts, map_batches, settle, text_blocks
+from wickmill.llm.frames import (
+    Columns,
+    attach,
+    freeing_shuffles,
+    keyed_texts,
+    map_batches,
+    settle,
+    text_blocks,
+)
+from wickmill.sources.scratch import materialized
 
 # A bigram with this share of all occurrences is scored in place. At most 1 / share of them exist.
 _FREQUENT_SHARE = 1e-6
@@ -74,6 +83,16 @@ class Smoothing:
     backoffs: np.ndarray
     unigrams: np.ndarray
 
+    def packed(self) -> list[tuple[bytes, int]]:
+        """The fields compressed, with their sizes. Most slots repeat a few values."""
+        fields = (values.astype(np.float32, copy=False) for values in vars(self).values())
+        return [(pa.compress(values, "zstd", asbytes=True), values.nbytes) for values in fields]
+
+    @classmethod
+    def unpacked(cls, packed: list[tuple[bytes, int]]) -> "Smoothing":
+        """The inverse of :meth:`packed`."""
+        return cls(*(np.frombuffer(pa.decompress(*field, "zstd"), np.float32) for field in packed))
+
     def probabilities(
         self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray
     ) -> np.ndarray:
@@ -106,24 +125,23 @@ def fit_bigram_model(
     if not 1 <= min_count <= _MANY or not 8 <= word_bits <= 23:
         raise ValueError(f"need 1 <= min_count <= {_MANY} and 8 <= word_bits <= 23")
     space = KeySpace(word_bits, shards or _default_shards(documents))
-    texts = keyed_texts(documents)
-    counted = arrays.by_shard(map_batches(texts, arrays.COUNTS, partial(_count, space=space)))
+    spark, texts = documents.sparkSession, keyed_texts(documents)
+    counted = map_batches(texts, arrays.COUNTS, partial(_count, space=space))
     describe = partial(_describe_shards, space=space, min_count=min_count)
-    stored = settle(map_batches(counted, f"{arrays.COUNTS}, per_word boolean", describe))
-    bigrams, per_word = (stored.where(F.col("per_word") == kind) for kind in (False, True))
-
-    # At most seven figures per word slot.
-    smoothing, occurrences = _smoothing(arrays.summed(per_word).collect(), word_bits, min_count)
+    schema = f"{arrays.COUNTS}, per_word boolean"
+    described = map_batches(arrays.by_shard(counted, space.shards), schema, describe)
+    with freeing_shuffles(spark), materialized(described, spark) as stored:
+        bigrams = settle(stored.where("NOT per_word").drop("per_word"))
+        # At most seven figures per word slot.
+        figures = arrays.summed(stored.where("per_word"), space.shards).collect()
+
+    smoothing, occurrences = _smoothing(figures, word_bits, min_count)
     least = max(occurrences * _FREQUENT_SHARE, _MANY)
     frequent = map_batches(bigrams, "key long, count long", partial(_frequent, least=least))
     frequent = frequent.toArrow().sort_by("key")
-    broadcast = documents.sparkSession.sparkContext.broadcast
-    return BigramModel(
-        space,
-        bigrams.drop("per_word"),
-        broadcast(vars(smoothing)),
-        broadcast([column.to_numpy() for column in frequent.columns]),
-    )
+    lookup = [column.to_numpy() for column in frequent.columns]
+    broadcast = spark.sparkContext.broadcast
+    return BigramModel(space, bigrams, broadcast(smoothing.packed()), broadcast(lookup))
 
 
 def perplexities(documents: DataFrame, model: BigramModel) -> DataFrame:
@@ -132,8 +150,8 @@ def perplexities(documents: DataFrame, model: BigramModel) -> DataFrame:
     # The sort makes a repeated task form the same blocks as its first attempt.
     texts = keyed_texts(documents).sortWithinPartitions("row_key")
     requests = map_batches(texts, _REQUESTS, partial(_request, frequent=model.frequent, **tables))
-    at_shards = requests.unionByName(model.shards, allowMissingColumns=True).repartition("shard")
-    at_shards = at_shards.sortWithinPartitions("shard", F.asc_nulls_first("block"))
+    at_shards = requests.unionByName(model.shards, allowMissingColumns=True)
+    at_shards = arrays.by_shard(at_shards, model.space.shards, F.asc_nulls_first("block"))
     replies = map_batches(at_shards, _REPLIES, partial(_reply, **tables))
     at_blocks = replies.repartition("block").sortWithinPartitions("block", F.isnull("rows"))
     return settle(map_batches(at_blocks, "row_key string, perplexity double", _add_up).distinct())
@@ -274,7 +292,7 @@ def _request(
 
     The cover row has the block's row keys, their lengths and the sums of their frequent bigrams.
     """
-    weights = Smoothing(**smoothing.value)
+    weights = Smoothing.unpacked(smoothing.value)
     for number, (row_keys, occurrences, owners) in enumerate(_bigram_blocks(batches, space)):
         block = number << 32 | TaskContext.get().partitionId()
         keys, repeats = arrays.tally(occurrences)
@@ -292,11 +310,12 @@ def _request(
         }
         keys, repeats, owners = keys[~here], repeats[~here], owners[~owned_here]
         parts, bounds = space.parts(keys), offsets_of(repeats)
+        owned = (owners[bounds[part.start] : bounds[part.stop]] for part in parts.values())
         yield {
             **arrays.count_rows(keys, repeats, parts),
             "block": [block] * len(parts),
             "rows": [None] * len(parts),
-            "owners": [arrays.pack(owners[bounds[p.start] : bounds[p.stop]]) for p in parts.values()],
+            "owners": list(map(arrays.pack, owned)),
         }
 
 
@@ -304,7 +323,7 @@ def _reply(
     batches: Iterator[pa.RecordBatch], space: KeySpace, smoothing: Broadcast
 ) -> Iterator[Columns]:
     """Answer each shard's requests one by one, from the stored array that precedes them."""
-    weights = Smoothing(**smoothing.value)
+    weights = Smoothing.unpacked(smoothing.value)
     for _, rows in groupby(arrays.each_row(batches), itemgetter("shard")):
         stored = np.zeros((2, 0), np.int64)
         for row in rows:
