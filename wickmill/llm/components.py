@@ -1,6 +1,7 @@
 """Connected components of a graph that no single task holds."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from wickmill.llm.frames import Columns, map_batches, settle
 
 LINKS = "node long, root long"
-_LINKS_AT_ONCE = 500_000
 
 
 def star_links(left: np.ndarray, right: np.ndarray) -> Columns:
@@ -28,16 +28,20 @@ def star_links(left: np.ndarray, right: np.ndarray) -> Columns:
     return {"node": nodes[linked], "root": nodes[roots[linked]]}
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """For links from a ``node`` to a smaller ``root``, each node's smallest reachable node.
 
     The smallest node of a component has no row. Each pass merges the roots of one node, contracts
     whatever meets in a task, and lets every node jump to its root's root, which halves all paths.
     Links are dealt by their larger end, so the centre of a huge component is never a group.
     """
+    links = settle(links)
+    # A task contracts more the more links it sees, so each gets as many as it can hold at once.
+    tasks = links.count() // links_per_task + 1
+    contract = partial(_contract, links_at_once=links_per_task)
     while True:
         neighbours = links.groupBy("node").agg(F.collect_set("root").alias("roots"))
-        forest = settle(map_batches(neighbours, LINKS, _contract))
+        forest = settle(map_batches(neighbours.coalesce(tasks), LINKS, contract))
         if _is_flat(forest):
             return forest
         above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
@@ -46,13 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _contract(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[Columns]:
     held = []
     for batch in batches:
         roots = batch["roots"]
         nodes = np.repeat(batch["node"].to_numpy(), roots.value_lengths().to_numpy())
         held.append(np.stack((nodes, roots.flatten().to_numpy())))
-        if sum(links.shape[1] for links in held) >= _LINKS_AT_ONCE:
+        if sum(links.shape[1] for links in held) >= links_at_once:
             yield star_links(*np.hstack(held))
             held = []
     if held:

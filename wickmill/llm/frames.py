@@ -17,6 +17,7 @@ from wickmill.sources.scratch import materialize
 Columns = Mapping[str, Any]
 
 MOST_BROADCAST_IDS = 1_000_000
+_UNKNOWN_SIZE = (1 << 63) - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -115,9 +116,23 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that the rows derive from, if Spark can measure them all."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size())]
+    return sum(sizes) if max(sizes) < _UNKNOWN_SIZE else None
+
+
 def settle(rows: DataFrame) -> DataFrame:
-    """Store the rows in the shared folder, and free the shuffle files that led to them."""
-    with freeing_shuffles(rows.sparkSession):
+    """Store the rows in the shared folder, and free the shuffle files that led to them.
+
+    Shuffle partitions are sized for the corpus, and the tables derived from it are often far
+    smaller. They get no more files than their sources have megabytes, or the cluster has cores.
+    """
+    spark = rows.sparkSession
+    if (size := source_bytes(rows)) is not None:
+        rows = rows.coalesce(max(size >> 20, spark.sparkContext.defaultParallelism))
+    with freeing_shuffles(spark):
         return materialize(rows)
 
 

@@ -27,6 +27,7 @@ from wickmill.llm.frames import (
     keyed_texts,
     map_batches,
     settle,
+    source_bytes,
     text_blocks,
 )
 from wickmill.sources.scratch import materialized
@@ -164,10 +165,7 @@ def with_perplexity(documents: DataFrame, model: BigramModel) -> DataFrame:
 
 def _default_shards(documents: DataFrame) -> int:
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    leaves = documents._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
-    # Spark gives the largest long as the size of a source that it cannot measure.
-    return max(partitions, sum(size for size in sizes if size < 1 << 62) // _INPUT_BYTES_PER_SHARD)
+    return max(partitions, (source_bytes(documents) or 0) // _INPUT_BYTES_PER_SHARD)
 
 
 def _bigrams(texts: Sequence[str], space: KeySpace) -> tuple[np.ndarray, np.ndarray]:

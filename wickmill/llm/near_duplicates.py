@@ -120,16 +120,15 @@ def _near_links(
     buckets = distinct.select(F.explode("buckets").alias("group"), "doc_id", F.lit(1).alias("load"))
     sketches = distinct.select("doc_id", "n_shingles", "sketch")
     forest = connected_components(_spanning_links(buckets, sketches, similarity, block_size))
-    families = settle(
-        forest.union(forest.select("root", "root").distinct()).toDF("doc_id", "group")
-    )
+    families = forest.union(forest.select("root", "root")).toDF("doc_id", "group")
 
     # Signing the members again is cheaper than joining their sketches to every text.
     members = texts.join(broadcast_if_few(families.select("doc_id")), "doc_id", "left_semi")
     schema = "doc_id long, n_shingles long, sketch binary, text string"
     details = settle(map_batches(members.distinct(), schema, partial(_sign, similarity=similarity)))
-    loads = details.select("doc_id", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("load"))
-    return _spanning_links(families.join(loads, "doc_id"), details, similarity, block_size)
+    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("load")
+    loaded = families.dropDuplicates(["doc_id"]).join(details.select("doc_id", load), "doc_id")
+    return _spanning_links(loaded, details, similarity, block_size)
 
 
 def _spanning_links(
@@ -157,7 +156,7 @@ def _spanning_links(
     labelled = split.join(forest.toDF("doc_id", "root"), "doc_id", "left").select(
         "group", "doc_id", "load", F.coalesce("root", "doc_id").alias("node")
     )
-    return forest.union(link(_seats_across_components(settle(labelled), block_size)))
+    return forest.union(link(_seats_across_components(labelled, block_size)))
 
 
 def _dealt(count: Column | str, salt: int = 0) -> Column:
@@ -245,19 +244,17 @@ def _confirmed(
 ) -> np.ndarray:
     """Those of the pairs whose full shingle sets reach the threshold."""
     pairs = np.stack((left, right))[:, np.argsort(left)]
-    confirmed = []
+    width, confirmed = similarity.shingle_words, []
     for own in np.split(pairs, run_starts(seats["tile"].to_numpy()[pairs[0]])[1:], axis=1):
         rows = np.flatnonzero(np.bincount(own.ravel()))
         first, second = np.searchsorted(rows, own)
         texts = pa.array([seats["text"][row] for row in rows])
-        sets = [
-            shingles
-            for part in block_slices(texts)
-            for shingles in sketching.shingle_sets(texts[part].to_pylist(), similarity.shingle_words)
-        ]
+        blocks = (texts[part].to_pylist() for part in block_slices(texts))
+        sets = [s for block in blocks for s in sketching.shingle_sets(block, width)]
         sizes = np.array([len(shingles) for shingles in sets])
         common = _overlaps(sets)[first, second]
-        confirmed.append(own[:, similarity.reached_by(common, sizes[first] + sizes[second] - common)])
+        union = sizes[first] + sizes[second] - common
+        confirmed.append(own[:, similarity.reached_by(common, union)])
     return np.hstack(confirmed)
 
 
