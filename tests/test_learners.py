@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from wickmill.learning.boosting import Candidate, Objective, boosted_margins, fit_boosted
+from wickmill.learning.boosting import Candidate, Objective, fit_boosted, held_out_margins
 from wickmill.learning.ensemble import LEAF, from_nodes
 from wickmill.learning.forest import fit_forest
 from wickmill.learning.per_symbol import candidate_grid
@@ -26,10 +26,23 @@ def test_a_stump_by_hand():
     assert model.margins(inputs).tolist() == [1.5, 1.5, 2.5, 2.5]
 
 
-def test_boosting_matches_a_plain_recursive_version():
+def test_a_clean_step_and_rare_extremes_are_cut_where_they_lie():
+    inputs = np.arange(1000, dtype=np.float32)[:, None]
+    stump = Candidate(max_depth=1, learning_rate=1, row_sample=1, column_sample=1, trees=1)
+    assert fit_boosted(inputs, inputs[:, 0] >= 500, np.ones(1000), stump, CLASSIFY).value[0] == 500
+    rare = inputs[:, 0] >= 992
+    model = fit_boosted(inputs, rare, 1 + 123.0 * rare, Candidate(5, 0.1, 1, 1, 200), CLASSIFY)
+    assert_array_equal(model.margins(inputs) > 0, rare)
+
+
+@pytest.mark.parametrize("max_bins", [256, 400])
+def test_boosting_matches_a_search_of_every_cut(max_bins):
     random = np.random.default_rng(3)
-    inputs = random.integers(0, 3, (400, 4)).astype(np.float32)
+    inputs = np.hstack([random.normal(size=(400, 3)), random.integers(0, 3, (400, 2))])
+    inputs = inputs.astype(np.float32)
     label, weight = random.integers(0, 2, 400), random.uniform(0.5, 2, 400)
+    ranks = np.arange(max_bins) * 400 // max_bins
+    sides = [x < cut for x in inputs.T for cut in np.unique(np.sort(x)[ranks])]
 
     def shrunk(rows):
         total = gradient[rows].sum()
@@ -39,7 +52,7 @@ def test_boosting_matches_a_plain_recursive_version():
         return shrunk(rows) ** 2 / (curvature[rows].sum() + 1)
 
     def grow(rows, depth):
-        cuts = [(rows & (x < cut), rows & (x >= cut)) for x in inputs.T for cut in (1, 2) if depth]
+        cuts = [(rows & left, rows & ~left) for left in sides if depth]
         allowed = [cut for cut in cuts if min(curvature[side].sum() for side in cut) >= 1]
         best = max([(rows,), *allowed], key=lambda sides: sum(map(score, sides)))
         if len(best) == 1:
@@ -52,7 +65,8 @@ def test_boosting_matches_a_plain_recursive_version():
         chance = 1 / (1 + np.exp(-margins))
         gradient, curvature = weight * (chance - label), weight * chance * (1 - chance)
         margins += 0.3 * grow(np.ones(400, bool), 3)
-    model = fit_boosted(inputs, label, weight, Candidate(3, 0.3, 1, 1, 5), CLASSIFY)
+    goal = CLASSIFY._replace(max_bins=max_bins)
+    model = fit_boosted(inputs, label, weight, Candidate(3, 0.3, 1, 1, 5), goal)
     assert_allclose(model.margins(inputs), margins, atol=1e-4)
 
 
@@ -64,22 +78,21 @@ def test_boosting_finds_a_planted_signal_and_none_in_noise():
     assert ((model.margins(unseen) > 0) == truth[::-1]).mean() == pytest.approx(0.5, abs=0.04)
 
 
-def test_candidates_boosted_together_equal_those_fitted_alone():
-    inputs, label = planted(120)
-    weightings = np.array([np.arange(120) % 3 != fold for fold in range(2)], float)
-    candidates = candidate_grid(trees=(5, 12))
-    together = boosted_margins(inputs, label, weightings, candidates, CLASSIFY)
-    for weight, margins in zip(weightings, together):
-        alone = [fit_boosted(inputs, label, weight, each, CLASSIFY) for each in candidates]
-        assert_allclose(margins, [model.margins(inputs) for model in alone], atol=1e-5)
+def test_candidates_boosted_together_equal_those_fitted_alone_without_the_unseen_rows():
+    (inputs, label), (unseen, _) = planted(300), planted(40, seed=1)
+    fitting, candidates = (inputs, label, 1.0 + label), candidate_grid(trees=(5, 12))
+    alone = [fit_boosted(*fitting, each, CLASSIFY).margins(unseen) for each in candidates]
+    assert_allclose(held_out_margins(*fitting, unseen, candidates, CLASSIFY), alone, atol=1e-5)
 
 
-def test_held_out_labels_do_not_reach_the_model():
-    inputs, label = planted(120)
-    weighting = np.array([np.arange(120) < 90], float)
-    flipped = np.where(weighting[0], label, 1 - label)
-    margins = [boosted_margins(inputs, y, weighting, [PLAIN], CLASSIFY) for y in (label, flipped)]
-    assert_array_equal(*margins)
+def test_held_out_features_do_not_reach_the_model():
+    (inputs, label), (unseen, _) = planted(300), planted(200, seed=1)
+    shifted = np.vstack([unseen[:20], unseen[20:] + 9])
+    first, second = (
+        held_out_margins(inputs, label, np.ones(300), rows, [PLAIN], CLASSIFY)[0]
+        for rows in (unseen, shifted)
+    )
+    assert_array_equal(first[:20], second[:20])
 
 
 def test_trees_respect_depth_and_column_sample():
