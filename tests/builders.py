@@ -1,5 +1,6 @@
 """Small inputs for tests. All symbols, prices, accounts and order ids are made up."""
 
+import os
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -57,6 +58,24 @@ def text_of(folder: str | Path) -> str:
     return "".join(part.read_text() for part in sorted(Path(folder).rglob("part-*")))
 
 
+def land(landing: str, files: dict[str, str]) -> None:
+    """Write or rewrite files below a landing folder."""
+    for name, content in files.items():
+        path = Path(landing, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Fill files with junk but keep their length and time, so that reading them again shows."""
+    files = list(files)
+    assert files
+    for path in files:
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def bars_from(symbol: str, closes: Sequence[float], volumes: Sequence[int] = ()) -> list[dict]:
     """Bars on consecutive days whose four prices all equal the close."""
     return [

@@ -19,7 +19,13 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+    folder = os.environ.get("TEST_DATA_DIR")
+    return folder or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+
+
+@pytest.fixture
+def landing(tmp_path) -> str:
+    return str(tmp_path / "landing zone")
 
 
 @pytest.fixture

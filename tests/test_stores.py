@@ -73,6 +73,18 @@ def test_a_keyed_table_replaces_whole_keys_and_keeps_its_past(spark, output, com
     assert pairs(table.newer_than_stored(offered, "value")) == [("b", 2), ("d", 0)]
 
 
+def test_a_compaction_rewrites_only_touched_buckets_and_keeps_cleared_keys_away(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["key"], compact_after=2, bucketed=True)
+    table.upsert(rows(spark, *((key, 0) for key in "abcdef")))
+    table.upsert(rows(spark, ("b", 1)))
+    table.upsert(rows(spark, ("a", 2)))
+    table.upsert(rows(spark), clearing=rows(spark, ("a", None)))
+    assert len(list(Path(output, "compacted/version=3").glob("bucket=*"))) == 1
+    assert pairs(table.read()) == [("b", 1), *((key, 0) for key in "cdef")]
+    assert pairs(table.lookup(rows(spark, ("a", 0), ("b", 0)), 2)) == [("a", 2), ("b", 1)]
+    assert pairs(table.lookup(rows(spark))) == []
+
+
 def test_sheets_read_back_the_same_after_a_compaction(spark, output):
     first = frame(spark, "text string, key string", [(' "a", b', "007"), ("c", "y")])
     sheets = replace(KeyedTable.of_sheets(first, output, ["key"], ["text"]), compact_after=2)

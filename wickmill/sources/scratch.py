@@ -31,13 +31,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once, into a scratch table, and return a scan of it.
 
     Besides cutting the lineage this gives the optimizer a true size: a join broadcasts the table
     only if it is small, and otherwise shuffles it afresh, which lets Spark split hot keys.
     """
-    return _write_and_scan(rows, scratch_folder(rows.sparkSession), rows.sparkSession)
+    spark = rows.sparkSession
+    return _write_and_scan(rows, scratch_folder(spark), spark, *partition_by)
 
 
 @contextmanager
@@ -56,6 +57,9 @@ def _new_folder(spark: SparkSession) -> Folder:
     return folder
 
 
-def _write_and_scan(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _write_and_scan(
+    rows: DataFrame, folder: str, spark: SparkSession, *partition_by: str
+) -> DataFrame:
+    gathered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    gathered.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -27,6 +27,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 _FORMAT_OPTIONS = {"parquet": {}, "text": {}, "csv": CSV_OPTIONS}
+# Columns that a keyed table keeps for itself.
+_BUCKET, _CLEARED = "bucket", "cleared"
 
 
 @dataclass(frozen=True)
@@ -40,11 +42,15 @@ class AppendLog:
 
     def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
         """Store the rows unless this batch is there already. An unnamed batch is always new."""
-        target = self._folder(uuid.uuid4().hex if batch is None else batch)
-        if not Folder(self.spark, target).exists():
-            with publishing(self.spark, target) as draft:
+        batch = uuid.uuid4().hex if batch is None else batch
+        if not self.has(batch):
+            with publishing(self.spark, self._folder(batch)) as draft:
                 _write(rows.to(_as_struct(self.schema)), draft, "parquet", self.partition_by)
 
+    def has(self, batch: int | str) -> bool:
+        """Whether this batch is stored."""
+        return Folder(self.spark, self._folder(batch)).exists()
+
     def read(self, batch: int | str | None = None) -> DataFrame:
         """All rows, or those of one batch. A log that was never written to is empty."""
         if batch is None and not self._has_batches():
@@ -82,15 +88,17 @@ class Snapshot:
 
     def next_version(self) -> AbstractContextManager[str]:
         """A folder to fill with any files; they become current together when the block ends."""
-        version = max(_versions(self.spark, self.path), default=-1) + 1
-        return publishing(self.spark, f"{self.path}/version={version}")
+        return publishing(self.spark, f"{self.path}/version={self.version() + 1}")
+
+    def version(self) -> int:
+        """The number of the current version, -1 before the first."""
+        return max(_versions(self.spark, self.path), default=-1)
 
     def current(self) -> str:
         """The folder of the current version."""
-        versions = _versions(self.spark, self.path)
-        if not versions:
+        if (version := self.version()) < 0:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return f"{self.path}/version={versions[-1]}"
+        return f"{self.path}/version={version}"
 
 
 @dataclass(frozen=True)
@@ -100,6 +108,10 @@ class KeyedTable:
     A write costs only its own rows. Reading drops the rows that a later version has replaced;
     after ``compact_after`` versions their result is stored, so that reads stay cheap.
     Keys are never null.
+
+    A ``bucketed`` table is partitioned by a hash of its first key, into as many buckets as its
+    first writer had shuffle partitions. Lookups read, and compactions rewrite, only the buckets
+    that they touch.
     """
 
     spark: SparkSession
@@ -108,8 +120,9 @@ class KeyedTable:
     keys: Sequence[str]
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
+    sort_by: Sequence[Column | str] = ()
     compact_after: int = 16
+    bucketed: bool = False
 
     @classmethod
     def of_sheets(
@@ -122,42 +135,48 @@ class KeyedTable:
         """The number of the latest write, -1 before the first."""
         return max(_versions(self.spark, f"{self.path}/changes"), default=-1)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Replace the rows' keys. A ``version`` written before is skipped, returning false."""
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, clearing: DataFrame | None = None
+    ) -> bool:
+        """Replace the rows' keys. A ``version`` written before is skipped, returning false.
+
+        In a Parquet table, the keys in ``clearing`` lose their rows even if they get no new ones.
+        """
         latest = self.version()
         version = latest + 1 if version is None else version
         if version <= latest:
             return False
+        rows = rows.to(_as_struct(self.schema))
+        if clearing is not None:
+            marks = clearing.select(*self.keys, F.lit(True).alias(_CLEARED))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
         self._publish(rows, "changes", version)
-        _, pending = self._live_versions(version)
+        pending = self._pending(version)
         if len(pending) >= self.compact_after:
-            self._publish(self.read(), "compacted", version)
+            touched = set().union(*map(self._buckets_in, pending)) if self.bucketed else None
+            self._publish(self._current(version, touched), "compacted", version)
         return True
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after the given version."""
-        base, pending = self._live_versions(self.version() if version is None else version)
-        if base is not None:
-            rows = self._scan("compacted", [base])
-        elif pending:
-            rows = self._scan("changes", [pending.pop(0)])
-        else:
-            return no_rows(self.spark, self.schema)
-        if pending:
-            changes = self._scan("changes", pending)
-            newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
-            replaced = [*self._same_key(), F.col("own.version") < F.col("other.version")]
-            rows = rows.unionByName(changes).alias("own")
-            rows = rows.join(newest.alias("other"), replaced, "left_anti")
-        return rows.drop("version")
+        return self._visible(self._current(version, None))
+
+    def near(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """Like :meth:`read`, but only the buckets with a first key that ``wanted`` has too."""
+        if not self.bucketed or self.version() < 0:
+            return self.read(version)
+        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
+        return self._visible(self._current(version, set(buckets)))
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows of the keys in ``wanted``."""
-        return self.read(version).join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        keys = list(self.keys)
+        return self.near(wanted, version).join(wanted.select(keys), keys, "left_semi")
 
-    def newer_than_stored(self, rows: DataFrame, stamp: str) -> DataFrame:
+    def newer_than_stored(self, rows: DataFrame, stamp: str, or_same: bool = False) -> DataFrame:
         """The rows whose key is new, or whose ``stamp`` is later than the stored one."""
-        outdated = [*self._same_key(), F.col(f"own.{stamp}") <= F.col(f"other.{stamp}")]
+        own, other = F.col(f"own.{stamp}"), F.col(f"other.{stamp}")
+        outdated = [*self._same_key(), own < other if or_same else own <= other]
         return rows.alias("own").join(self.lookup(rows).alias("other"), outdated, "left_anti")
 
     def written_after(self, version: int) -> DataFrame:
@@ -165,33 +184,80 @@ class KeyedTable:
         versions = _versions(self.spark, f"{self.path}/changes")
         if version >= 0 and version not in versions:
             raise FileNotFoundError(f"the changes of {self.path} do not reach back to {version}")
-        later = [n for n in versions if n > version]
-        if not later:
-            return no_rows(self.spark, self.schema)
-        return self._scan("changes", later).drop("version")
+        later = [self._folder("changes", n) for n in versions if n > version]
+        return self._visible(self._scan("changes", later))
 
     def _same_key(self) -> list[Column]:
         return [F.col(f"own.{key}") == F.col(f"other.{key}") for key in self.keys]
 
-    def _live_versions(self, version: int) -> tuple[int | None, list[int]]:
-        """The last compaction up to ``version``, if any, and the writes between the two."""
-        compacted = _versions(self.spark, f"{self.path}/compacted")
-        base = max((n for n in compacted if n <= version), default=None)
-        changes = _versions(self.spark, f"{self.path}/changes")
-        return base, [n for n in changes if n <= version and (base is None or n > base)]
+    def _folder(self, part: str, version: int) -> str:
+        return f"{self.path}/{part}/version={version}"
+
+    def _compactions(self, version: int) -> list[int]:
+        return [n for n in _versions(self.spark, f"{self.path}/compacted") if n <= version]
 
-    def _scan(self, part: str, versions: Sequence[int]) -> DataFrame:
-        root = f"{self.path}/{part}"
+    def _pending(self, version: int) -> list[str]:
+        """The folders of the writes up to ``version`` that no compaction holds."""
+        base = max(self._compactions(version), default=-1)
+        changes = _versions(self.spark, f"{self.path}/changes")
+        return [self._folder("changes", n) for n in changes if base < n <= version]
+
+    def _compacted(self, version: int) -> list[str]:
+        """The folder of the last compaction or, bucket by bucket, of the last that rewrote it."""
+        folders = [self._folder("compacted", n) for n in self._compactions(version)]
+        if not self.bucketed:
+            return folders[-1:]
+        newest = {bucket: folder for folder in folders for bucket in self._buckets_in(folder)}
+        return [f"{folder}/{_BUCKET}={bucket}" for bucket, folder in newest.items()]
+
+    def _current(self, version: int | None, buckets: set[int] | None) -> DataFrame:
+        """The rows that no write up to ``version`` has replaced, marks of cleared keys included."""
+        version = self.version() if version is None else version
+        compacted, pending = self._compacted(version), self._pending(version)
+        if compacted:
+            rows = self._scan("compacted", compacted, buckets)
+        else:
+            rows, pending = self._scan("changes", pending[:1], buckets), pending[1:]
+        if not pending:
+            return rows
+        changes = self._scan("changes", pending, buckets)
+        newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
+        replaced = [*self._same_key(), F.col("own.version") < F.col("other.version")]
+        rows = rows.unionByName(changes).alias("own")
+        return rows.join(newest.alias("other"), replaced, "left_anti")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        kept = rows.where(F.isnull(_CLEARED)) if _CLEARED in rows.columns else rows
+        return kept.select(*_as_struct(self.schema).names)
+
+    def _scan(self, part: str, folders: list[str], buckets: set[int] | None = None) -> DataFrame:
         schema = StructType([*_as_struct(self.schema), StructField("version", LongType())])
-        folders = [f"{root}/version={version}" for version in versions]
-        options = {"basePath": root, **_FORMAT_OPTIONS[self.file_format]}
+        if self.file_format == "parquet":
+            schema.add(_CLEARED, "boolean")
+        if self.bucketed:
+            schema.add(_BUCKET, "long")
+        if not folders:
+            return no_rows(self.spark, schema)
+        options = {"basePath": f"{self.path}/{part}", **_FORMAT_OPTIONS[self.file_format]}
         rows = self.spark.read.load(folders, self.file_format, schema, **options)
-        return rows.select(*schema.names)
+        return rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))
+
+    def _buckets_in(self, folder: str) -> list[int]:
+        return _numbered(self.spark, folder, _BUCKET)
+
+    def _bucket(self) -> Column:
+        """A row's bucket. The first call fixes their number, in the name of an empty folder."""
+        if not (counts := _numbered(self.spark, self.path, "buckets")):
+            counts = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))]
+            Folder(self.spark, f"{self.path}/buckets={counts[0]}").create()
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(counts[0]))
 
     def _publish(self, rows: DataFrame, part: str, version: int) -> None:
-        typed = rows.to(_as_struct(self.schema))
-        with publishing(self.spark, f"{self.path}/{part}/version={version}") as draft:
-            _write(typed, draft, self.file_format, self.partition_by, self.sort_by)
+        rows, partition_by = rows.drop("version"), self.partition_by
+        if self.bucketed:
+            rows, partition_by = rows.withColumn(_BUCKET, self._bucket()), [_BUCKET, *partition_by]
+        with publishing(self.spark, self._folder(part, version)) as draft:
+            _write(rows, draft, self.file_format, partition_by, self.sort_by)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -205,18 +271,25 @@ def _write(
     folder: str,
     file_format: str,
     partition_by: Sequence[str] = (),
-    sort_by: Sequence[str] = (),
+    sort_by: Sequence[Column | str] = (),
 ) -> None:
     if partition_by:
         # Rebalancing gathers each partition's rows in few files, yet splits a hot partition.
-        rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+        # Lines of text belong to their header, and stay in one file.
+        whole = file_format == "text"
+        rows = rows.repartition(*partition_by) if whole else rows.hint("rebalance", *partition_by)
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     writer = rows.write.partitionBy(*partition_by).options(**_FORMAT_OPTIONS[file_format])
     writer.save(folder, file_format)
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
+    return _numbered(spark, path, "version")
+
+
+def _numbered(spark: SparkSession, path: str, label: str) -> list[int]:
     entries = (name.partition("=") for name in Folder(spark, path).names())
-    return sorted(int(number) for label, _, number in entries if label == "version")
+    return sorted(int(number) for name, _, number in entries if name == label)
 
 
 def _as_struct(schema: StructType | str) -> StructType:
