@@ -1,14 +1,25 @@
+from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, bars_from, frame, records, text_of, wandering_bars, write_table
+from tests.builders import (
+    NAN,
+    bars_from,
+    day,
+    frame,
+    records,
+    text_of,
+    wandering_bars,
+    write_table,
+)
 from tests.compare import assert_same_rows
 from wickmill.jobs import pooled_training, training
-from wickmill.learning import examples
+from wickmill.learning import examples, pooled
 from wickmill.learning.boosting import Candidate, fit_boosted
 from wickmill.learning.linear import fit_linear
 from wickmill.learning.per_symbol import candidate_grid, cross_validate
@@ -65,8 +76,8 @@ def test_linear_models_match_numpy(spark, bars, output, tmp_path):
         assert_allclose(figures, expected, rtol=0, atol=1e-9)
         assert_allclose(sample[sample["symbol"] == symbol]["predicted"], predicted[:5], atol=1e-9)
     assert records(stored(spark, output, "linear/skipped"), "symbol") == [("FLAT",), ("SHORT",)]
-    (pooled,) = models.pooled_linear_training(spark, str(tmp_path)).collect()
-    assert_allclose(pooled, least_squares(rows)[0], rtol=0, atol=1e-9)
+    (whole_market,) = models.pooled_linear_training(spark, str(tmp_path)).collect()
+    assert_allclose(whole_market, least_squares(rows)[0], rtol=0, atol=1e-9)
 
 
 def test_undetermined_linear_models_give_no_row(spark):
@@ -91,6 +102,68 @@ def test_forests_learn_the_cycle(spark, bars, output):
     assert text_of(f"{output}/forest/report").count("(hold-out") == 2
 
 
+def imbalanced(spark):
+    """Falls to rises: A has 15:5 in training and 24:6 in all; B has 5:10 and 5:20."""
+    counts = {"A": {"train": (15, 5), "test": (9, 1)}, "B": {"train": (5, 10), "test": (0, 10)}}
+    rows = [
+        (symbol, split, label)
+        for symbol, splits in counts.items()
+        for split, sizes in splits.items()
+        for label, size in enumerate(sizes)
+        for _ in range(size)
+    ]
+    dated = [(day(number), *row) for number, row in enumerate(rows)]
+    return frame(spark, "date date, symbol string, split string, label int", dated)
+
+
+def test_a_rise_weighs_its_symbols_ratio_over_all_rows(spark):
+    prepared = replace(training.SEVEN_BAR, examples=lambda rows: rows).prepare(imbalanced(spark))
+    weights = set(records(prepared, "symbol", "label", "weight"))
+    assert weights == {("A", 0, 1), ("A", 1, 4), ("B", 0, 1), ("B", 1, 0.25)}
+
+
+def test_a_pooled_rise_weighs_the_ratio_of_the_training_rows(spark, bars, output, monkeypatch):
+    fit = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(pooled_training, "seven_bar_examples", lambda _: imbalanced(spark))
+    monkeypatch.setattr(pooled, "fit_pooled_classifier", fit)
+    with pytest.raises(InterruptedError):
+        pooled_training.train_pooled_direction(bars, output)
+    assert set(records(fit.call_args.args[0], "label", "weight")) == {(0, 1), (1, 20 / 15)}
+
+
+def training_log_loss(scored, share_of_rises):
+    weight = np.where(scored["label"], (1 - share_of_rises) / share_of_rises, 1)
+    loss = -np.log(np.where(scored["label"], scored["prob_up"], 1 - scored["prob_up"]))
+    return np.average(loss, weights=weight * (scored["split"] == "train"))
+
+
+def test_tuned_models_beat_a_coin_and_one_of_32_settings_wins(spark, tmp_path):
+    walks = wandering_bars("A", 110, seed=1) + wandering_bars("B", 90, seed=2)
+    write_table(tmp_path / "bars.parquet", "bars", walks)
+    for query in (models.boosted_three_bar_training, models.boosted_seven_bar_training):
+        scored = query(spark, str(tmp_path)).toPandas()
+        rises = scored.groupby("symbol")["label"].transform("mean")
+        assert training_log_loss(scored, rises) < np.log(2)
+    scores = models.grid_search_scores(spark, str(tmp_path)).groupBy("symbol")
+    summary = scores.agg(F.count_distinct(*Candidate._fields), F.count("*"), F.count_if("chosen"))
+    assert sorted(summary.collect()) == [("A", 32, 32, 1), ("B", 32, 32, 1)]
+
+
+def test_the_pooled_classifier_ranks_unseen_rises_above_falls(spark, data_root):
+    scored = models.pooled_direction_training(spark, f"{data_root}/sf0.01").toPandas()
+    train, test = (scored[scored["split"] == split] for split in ("train", "test"))
+    assert training_log_loss(scored, train["label"].mean()) < np.log(2)
+    rises, falls = (test["prob_up"][test["label"] == label].to_numpy() for label in (1, 0))
+    assert len(test) >= 2000 and (rises[:, None] > falls).mean() > 0.53
+
+
+def test_waves_have_the_size_that_was_asked_for(spark, output):
+    bars = frame(spark, "bars", [bar for name in "ABCDE" for bar in wandering_bars(name, 40)])
+    training.train_boosted(bars, output, training.SEVEN_BAR_RETURN, RUN_TIME, None, [QUICK], 2)
+    saved = spark.read.parquet(f"{output}/models/changes").groupBy("version").count()
+    assert records(saved, "version", "count") == [(0, 2), (1, 2), (2, 1)]
+
+
 def test_the_trading_model_is_tuned_saved_and_accurate(spark, bars, output):
     scored = training.train_boosted(bars, output, training.SEVEN_BAR, RUN_TIME)
     assert accuracy(scored, "test") > 0.8
@@ -149,8 +222,8 @@ def test_fold_scores_match_separate_fits_for_short_and_long_histories(spark):
         inputs, label = np.stack(rows["inputs"]), rows["label"].to_numpy()
         for fold, f1 in enumerate(score.fold_f1):
             held = (rows["fold"] == fold).to_numpy()
-            weight = rows["weight"].to_numpy() * ~held
-            model = fit_boosted(inputs, label, weight, Candidate(*score[1:6]), recipe.goal)
+            fitting = inputs[~held], label[~held], rows["weight"].to_numpy()[~held]
+            model = fit_boosted(*fitting, Candidate(*score[1:6]), recipe.goal)
             called = model.margins(inputs[held]) > 0
             assert f1 == 2 * label[held][called].sum() / (called.sum() + label[held].sum())
         best = max(other.mean_f1 for other in scores if other.symbol == score.symbol)
