@@ -4,25 +4,10 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
-import pytest
-
-from tests.builders import frame, records, text_of
+from tests.builders import frame, land, records, spoil, text_of
 from wickmill.jobs import imports
 from wickmill.sources import layouts
 from wickmill.sources.landing import audit_files, read_files, restore_files
-from wickmill.sources.stores import Snapshot
-
-
-@pytest.fixture
-def landing(tmp_path) -> str:
-    return str(tmp_path / "landing zone")
-
-
-def land(landing: str, files: dict[str, str]) -> None:
-    for name, content in files.items():
-        path = Path(landing, name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content.encode())
 
 
 def test_bar_files_of_both_layouts_load_once(spark, landing, output):
@@ -74,6 +59,32 @@ def test_a_file_that_is_split_over_tasks_keeps_its_line_numbers(spark, configure
     assert records(table, "line_no", "close", "mode") == [(n, n, None) for n in range(2, 500)]
 
 
+def scores(*closes) -> str:
+    lines = [f"2025-05-01 10:00:00,A,0.5,{close}" for close in closes]
+    return "\n".join([layouts.RUN_PREDICTION_HEADER, *lines, ""])
+
+
+def test_changed_files_replace_their_rows_and_others_are_not_read(spark, landing, output):
+    kind = layouts.PREDICTION_FILES
+    first = {"grows": scores(1), "redone": scores(2, "n/a"), "wiped": scores(3), "still": scores(4)}
+    land(landing, {f"predictions/{name}.csv": text for name, text in first.items()})
+    imports.import_csv_files(spark, landing, output, kind)
+
+    spoil([Path(landing, "predictions/still.csv")])
+    second = {"grows": scores(1, 1), "redone": scores(5, 6.5), "wiped": scores()}
+    second |= {"marked": "\ufeff" + scores(7), "marked_and_cut": "\ufeff" + scores(8).strip()}
+    land(landing, {f"predictions/{name}.csv": text for name, text in second.items()})
+    for _ in range(2):
+        table = imports.import_csv_files(spark, landing, output, kind)
+    expected = [("grows", 1), ("grows", 1), ("redone", 5), ("redone", 6.5), ("still", 4)]
+    assert records(table, "account", "close") == expected
+    assert records(imports.quarantined_lines(spark, output, kind).read(), "path", "reason") == [
+        ("predictions/marked.csv", "unknown header"),
+        ("predictions/marked_and_cut.csv", "unknown header"),
+    ]
+    assert imports.imported_rows(spark, output, kind).version() == 1
+
+
 def page(ids: str, token: str | None) -> str:
     contracts = [{"id": i, "tradable": True, "strike_price": "n/a", "size": "100"} for i in ids]
     return json.dumps({"option_contracts": contracts, "next_page_token": token}, indent=1)
@@ -103,13 +114,28 @@ def test_option_runs_end_at_their_last_or_first_bad_page(spark, landing, output)
     ]
     typed = records(table, "snapshot_ts", "tradable", "strike_price", "size")
     assert set(typed) == {(datetime(2025, 5, 1, 9, 30), True, None, 100)}
-    quarantine = Snapshot(spark, f"{output}/option_page_quarantine").read()
+    quarantine = imports.quarantined_pages(spark, output, "option_pages").read()
     assert records(quarantine, "reason") == [("not a JSON object",), ("not valid JSON",)]
-    report = Snapshot(spark, f"{output}/option_runs").read()
+    report = imports.option_runs(spark, output).read()
     saved = dict(records(report, "underlying_symbol", "contracts"))
     assert saved == {"WHOLE": 3, "GAP": 1, "CUT": 1, "LATE": 0, "LIST": 0}
 
 
+def test_a_late_page_completes_its_snapshot_and_the_report(spark, landing, output):
+    cut, whole = (f"option_pages/{name}/2025-05-01_09-30-00" for name in ("CUT", "WHOLE"))
+    first = {f"{cut}/1.json": page("ab", "t"), f"{cut}/2.json": "{"}
+    land(landing, first | {f"{whole}/1.json": page("w", "")})
+    imports.ingest_option_pages(spark, landing, output)
+    spoil([Path(landing, whole, "1.json")])
+    land(landing, {f"{cut}/2.json": page("c", None)})
+    table = imports.ingest_option_pages(spark, landing, output)
+
+    assert records(table, "id", "complete") == [(name, True) for name in "abcw"]
+    report = imports.option_runs(spark, output).read()
+    assert records(report, "contracts", "complete") == [(1, True), (3, True)]
+    assert imports.quarantined_pages(spark, output, "option_pages").read().isEmpty()
+
+
 def test_only_a_good_fetch_replaces_a_days_fills(spark, landing, output):
     fill = {"symbol": "A", "qty": "2", "side": "buy", "price": "1.5"}
     land(
@@ -134,6 +160,7 @@ def test_only_a_good_fetch_replaces_a_days_fills(spark, landing, output):
 
 def test_restored_files_keep_awkward_names_and_stay_in_the_folder(spark, landing, tmp_path):
     names = ["É+a b%41.csv", "_hidden.csv", "10:30.csv", "../../outside.csv", "deep/.dot.txt"]
+    names += ["口座" * 35 + ".csv", "a[1]{x,y}*?#\\.csv"]
     files = sorted((f"bars/{name}", f"é {name}\r\n") for name in names)
     restore_files(frame(spark, "path string, content string", files), landing, "bars")
     assert records(read_files(spark, landing, "bars"), "path", "content") == files

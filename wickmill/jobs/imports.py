@@ -1,4 +1,4 @@
-"""Jobs that load the files of a landing folder into typed tables."""
+"""Jobs that load the new and changed files of a landing folder into typed tables."""
 
 from datetime import date
 
@@ -6,75 +6,99 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickmill.operators import broker_pages
+from wickmill.operators.broker_pages import FILL_PAGES, OPTION_PAGES
 from wickmill.operators.options import SNAPSHOT_KEY
 from wickmill.schemas import FILLS, OPTION_CONTRACTS
 from wickmill.session import run_together
-from wickmill.sources.csv_files import parse_lines, scan_lines, with_places
-from wickmill.sources.landing import read_files
+from wickmill.sources.csv_files import QUARANTINED_LINES, parse_lines, scan_lines
+from wickmill.sources.landing import folder_name
 from wickmill.sources.layouts import FILL_FILES, FILL_HEADER, FileKind
+from wickmill.sources.ledger import FileLedger, as_recent, replace_by_path
 from wickmill.sources.scratch import materialize, materialized
-from wickmill.sources.stores import AppendLog, KeyedTable, Snapshot
-from wickmill.streaming.sinks import for_each_batch
+from wickmill.sources.stores import KeyedTable
 
-_QUARANTINED_LINES = "path string, line_no int, line string, reason string"
 
-
-def imported_rows(spark: SparkSession, output: str, kind: FileKind) -> AppendLog:
+def imported_rows(spark: SparkSession, output: str, kind: FileKind) -> KeyedTable:
     """The typed rows of one kind of file."""
     path = f"{output}/imported/{kind.folder}/rows"
-    return AppendLog(spark, path, kind.schema(), list(kind.partitions))
+    return KeyedTable(spark, path, kind.schema(), ["path"], partition_by=list(kind.partitions))
 
 
-def quarantined_lines(spark: SparkSession, output: str, kind: FileKind) -> AppendLog:
+def quarantined_lines(spark: SparkSession, output: str, kind: FileKind) -> KeyedTable:
     """The bad lines and unknown headers of one kind of file, each with its reason."""
-    return AppendLog(spark, f"{output}/imported/{kind.folder}/quarantine", _QUARANTINED_LINES)
+    path = f"{output}/imported/{kind.folder}/quarantine"
+    return KeyedTable(spark, path, QUARANTINED_LINES, ["path"])
+
+
+def quarantined_pages(spark: SparkSession, output: str, subfolder: str) -> KeyedTable:
+    """The unreadable JSON responses of one subfolder, each with its reason."""
+    path = f"{output}/imported/{subfolder}/quarantine"
+    return KeyedTable(spark, path, "path string, reason string", ["path"])
+
+
+def option_snapshots(spark: SparkSession, output: str) -> KeyedTable:
+    """The contracts of each fetch run."""
+    schema = f"{OPTION_CONTRACTS}, position int, complete boolean"
+    return KeyedTable(spark, f"{output}/option_snapshots", schema, SNAPSHOT_KEY)
+
+
+def option_runs(spark: SparkSession, output: str) -> KeyedTable:
+    """How many ``contracts`` are saved for each fetch run, and whether they are ``complete``."""
+    schema = "underlying_symbol string, snapshot_ts timestamp_ntz, contracts long, complete boolean"
+    return KeyedTable(spark, f"{output}/option_runs", schema, SNAPSHOT_KEY)
 
 
 def import_csv_files(spark: SparkSession, landing: str, output: str, kind: FileKind) -> DataFrame:
-    """Load the kind's files that were not loaded before; return all of :func:`imported_rows`.
+    """Load the kind's new and changed files; return all of :func:`imported_rows`.
 
-    The files are read as a stream, whose checkpoint remembers which of them are done. It knows
-    them by path, so a file must be complete when it lands.
+    A file that grew or was rewritten replaces its earlier rows. One that was deleted or emptied
+    keeps them, so that loaded files may be archived.
     """
     table, quarantine = imported_rows(spark, output, kind), quarantined_lines(spark, output, kind)
-
-    def load(scanned: DataFrame, batch: int) -> None:
-        with (
-            materialized(with_places(scanned), spark) as lines,
-            materialized(parse_lines(lines, kind), spark) as rows,
-        ):
-            run_together(
-                spark,
-                lambda: table.append(rows.where(F.isnull("reason")), batch),
-                lambda: quarantine.append(rows.where(F.isnotnull("reason")), batch),
-            )
-
-    new_lines = scan_lines(spark, landing, kind, streaming=True)
-    for_each_batch(new_lines, f"{output}/imported/{kind.folder}", load).awaitTermination()
+    ledger = _ledger(spark, landing, output, kind.folder, "*.csv")
+    changed = ledger.changes()
+    if changed.isEmpty():
+        return table.read()
+    recent = scan_lines(spark, landing, kind, as_recent(changed))
+    with (
+        materialized(recent.join(changed, "path", "left_semi"), spark) as lines,
+        materialized(parse_lines(lines, kind), spark) as rows,
+    ):
+        run_together(
+            spark,
+            lambda: replace_by_path(table, rows.where(F.isnull("reason")), changed),
+            lambda: replace_by_path(quarantine, rows.where(F.isnotnull("reason")), changed),
+        )
+    ledger.record(changed)
     return table.read()
 
 
 def ingest_option_pages(spark: SparkSession, landing: str, output: str) -> DataFrame:
-    """Store a snapshot for each fetch run that has contracts and none yet; return all snapshots.
+    """Store the snapshot of each fetch run with a new or changed page; return all snapshots.
 
-    Appends to ``option_snapshots``. Replaces ``option_page_quarantine``, the unreadable pages,
-    and ``option_runs``, the number of contracts of every run in the landing folder.
+    A late page thus completes its snapshot. A run without contracts stores none and replaces none.
+    Also keeps :func:`option_runs` and :func:`quarantined_pages`.
     """
-    schema = f"{OPTION_CONTRACTS}, position int, complete boolean"
-    snapshots = AppendLog(spark, f"{output}/option_snapshots", schema)
-    files = read_files(spark, landing, broker_pages.OPTION_PAGES)
-    pages = materialize(broker_pages.option_pages(files))
-    unreadable = pages.select("path", "reason").dropna()
+    snapshots, report = option_snapshots(spark, output), option_runs(spark, output)
+    ledger = _ledger(spark, landing, output, OPTION_PAGES, "*.json")
+    changed = ledger.changes()
+    if changed.isEmpty():
+        return snapshots.read()
+    run = F.regexp_replace("path", "/[^/]*$", "").alias("run")
+    files = ledger.listing().select("*", run).join(changed.select(run).distinct(), "run")
+    pages = materialize(broker_pages.option_pages(ledger.contents(materialize(files))))
+    quarantine = quarantined_pages(spark, output, OPTION_PAGES)
     order, _ = run_together(
         spark,
-        lambda: materialize(broker_pages.read_order(pages)),
-        lambda: Snapshot(spark, f"{output}/option_page_quarantine").replace(unreadable),
+        lambda: materialize(broker_pages.read_order(broker_pages.page_outlines(pages))),
+        lambda: replace_by_path(quarantine, pages.where(F.isnotnull("reason")), changed),
     )
-    runs = Snapshot(spark, f"{output}/option_runs").replace(broker_pages.run_outcomes(order))
-    stored = snapshots.read().select(*SNAPSHOT_KEY).distinct()
-    due = materialize(runs.where(F.col("contracts") > 0).join(stored, SNAPSHOT_KEY, "left_anti"))
-    if not due.isEmpty():
-        snapshots.append(broker_pages.page_contracts(pages, order, due))
+    runs = broker_pages.run_outcomes(order)
+    saved = runs.where(F.col("contracts") > 0)
+    empty = runs.where(F.col("contracts") == 0).join(report.read(), SNAPSHOT_KEY, "left_anti")
+    snapshots.upsert(broker_pages.page_contracts(pages, order, saved))
+    report.upsert(saved.unionByName(empty))
+    ledger.record(changed)
     return snapshots.read()
 
 
@@ -84,27 +108,42 @@ def export_daily_fills(
     """Replace each account's fills of a day by its latest good fetch; return all stored fills.
 
     Writes ``daily_fills`` and its export ``daily_fills_csv``, both replaced by account and day,
-    and ``fill_page_quarantine``. An empty or failed fetch replaces nothing. Without ``day`` all
-    days are done.
+    and :func:`quarantined_pages`. An empty or failed fetch replaces nothing. Only new and changed
+    responses are read: those of ``day``, or else of all days.
     """
     key = ["account", "day"]
     schema = f"account string, day date, position int, {FILLS}, fetched_at timestamp_ntz"
     table = KeyedTable(spark, f"{output}/daily_fills", schema, key)
-    names = f"{day:%Y-%m-%d}_*.json" if day else "*.json"
-    files = read_files(spark, landing, broker_pages.FILL_PAGES, names)
-    fetches = materialize(broker_pages.fill_fetches(files))
-    failed = fetches.select("path", "reason").dropna()
-    Snapshot(spark, f"{output}/fill_page_quarantine").replace(failed)
+    ledger = _ledger(spark, landing, output, FILL_PAGES, f"{day}_*.json" if day else "*.json")
+    changed = ledger.changes()
+    if changed.isEmpty():
+        return table.read().drop("fetched_at")
+    fetches = materialize(broker_pages.fill_fetches(ledger.contents(changed)))
+    quarantine = quarantined_pages(spark, output, FILL_PAGES)
+    replace_by_path(quarantine, fetches.where(F.isnotnull("reason")), changed)
 
     good = fetches.where(F.isnull("reason") & (F.array_size("elements") > 0))
     latest = good.groupBy(*key).agg(F.max("fetched_at").alias("fetched_at"))
-    due = good.join(table.newer_than_stored(latest, "fetched_at"), latest.columns, "left_semi")
-    fills = materialize(broker_pages.fetched_fills(due))
-    if not fills.isEmpty():
+    # Which fetch each export came from is kept apart, so that no stored fill is read to know it.
+    exported = KeyedTable(spark, f"{ledger.folder}/exported", latest.schema, key)
+    due = materialize(exported.newer_than_stored(latest, "fetched_at", or_same=True))
+    if not due.isEmpty():
+        fills = materialize(broker_pages.fetched_fills(good.join(due, due.columns, "left_semi")))
         sheet = fills.select(
-            *FILL_FILES.export_columns(FILL_HEADER), F.url_encode("account").alias("account"), "day"
+            *FILL_FILES.export_columns(FILL_HEADER), folder_name("account").alias("account"), "day"
+        )
+        sheets = KeyedTable.of_sheets(sheet, f"{output}/daily_fills_csv", key, ["Date"])
+        run_together(
+            spark,
+            lambda: sheets.upsert(sheet),
+            lambda: table.upsert(fills),
+            lambda: exported.upsert(due),
         )
-        # The export goes first: until the table has a fetch, a rerun repeats both.
-        KeyedTable.of_sheets(sheet, f"{output}/daily_fills_csv", key, ["Date"]).upsert(sheet)
-        table.upsert(fills)
+    ledger.record(changed)
     return table.read().drop("fetched_at")
+
+
+def _ledger(
+    spark: SparkSession, landing: str, output: str, subfolder: str, names: str
+) -> FileLedger:
+    return FileLedger(spark, landing, subfolder, f"{output}/imported/{subfolder}", names)

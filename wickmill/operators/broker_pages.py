@@ -43,20 +43,25 @@ def option_pages(files: DataFrame) -> DataFrame:
     )
 
 
-def read_order(pages: DataFrame) -> DataFrame:
-    """Per page the ``contracts`` that count, those ``before`` it, and whether it ``ends_run``.
-
-    A run is read from page 1 up to its last page, or else up to a missing or unreadable one. So a
-    page is reached if every lower number is a readable page that points to a next one.
-    """
-    readable, is_last, size = F.col("readable"), F.col("is_last"), F.col("size")
-    outlines = pages.select(
+def page_outlines(pages: DataFrame) -> DataFrame:
+    """What :func:`read_order` needs to know of each page."""
+    return pages.select(
         *_RUN,
         "page",
         "is_last",
         F.isnull("reason").alias("readable"),
         F.coalesce(F.array_size("elements"), F.lit(0)).alias("size"),
     )
+
+
+def read_order(outlines: DataFrame) -> DataFrame:
+    """Per page the ``contracts`` that count, those ``before`` it, and whether it ``ends_run``.
+
+    A run is read from page 1 up to its last page, or else up to a missing or unreadable one. So a
+    page is reached if every lower number is a readable page that points to a next one. The
+    outlines are scanned twice, and should come from a stored table.
+    """
+    readable, is_last, size = F.col("readable"), F.col("is_last"), F.col("size")
     totals = {"before": size, "pointers": flag(readable & ~is_last)}
     is_read = readable & (F.col("pointers") == F.col("page") - 1)
     return with_totals_before(outlines, _RUN, "page", totals).select(

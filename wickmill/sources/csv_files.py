@@ -12,35 +12,54 @@ from wickmill.functions.parsing import parse, states_a_value
 from wickmill.sources.landing import landed_path
 from wickmill.sources.layouts import FileKind
 
-# A file stream forgets, and then skips, files this much older than the newest one.
-_NEVER_TOO_OLD = "36500d"
+QUARANTINED_LINES = "path string, line_no int, line string, reason string"
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def scan_lines(
-    spark: SparkSession, landing: str, kind: FileKind, streaming: bool = False
+    spark: SparkSession, landing: str, kind: FileKind, wanted: Column | str = "true"
 ) -> DataFrame:
-    """Each ``line`` of the kind's files, with its ``path`` and the ``block`` it was read in."""
-    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD) if streaming else spark.read
-    text = reader.text(
+    """Each ``line`` of the kind's files whose ``_metadata`` is ``wanted``, and where it stood.
+
+    ``place`` numbers the lines of a file's ``block`` consecutively. A scan yields them in order,
+    and does so again if its task is retried.
+    """
+    text = spark.read.text(
         f"{landing}/{kind.folder}", lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True
     )
-    return text.select(
+    return text.where(wanted).select(
         landed_path(spark, landing).alias("path"),
+        F.col("_metadata.file_size").alias("file_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.monotonically_increasing_id().alias("place"),
+        F.octet_length("value").alias("bytes"),
+        _without_return("value").alias("line"),
     )
 
 
-def with_places(lines: DataFrame) -> DataFrame:
-    """Number the rows of a fresh :func:`scan_lines` consecutively within each block.
+def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
+    """The :func:`typed_rows` of a stored :func:`scan_lines`."""
+    return typed_rows(_with_file_facts(lines, kind), kind)
+
+
+def content_lines(files: DataFrame, kind: FileKind) -> DataFrame:
+    """Split rows of ``path`` and ``content`` into lines for :func:`typed_rows`, without a shuffle.
 
-    A scan yields a block's lines in order, and does so again if its task is retried.
+    Blank and stray files are dropped, and the files' other columns are kept.
     """
-    return lines.withColumn("place", F.monotonically_increasing_id())
+    header = _without_return(F.substring_index("content", "\n", 1))
+    with_text = files.where(F.col("content").rlike(r"[^\r\n]"))
+    return (
+        _with_name_columns(with_text, kind)
+        .withColumn("layout", _layout_number(header, kind))
+        .select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
+        .withColumns({"line_no": F.col("line_no") + 1, "line": _without_return("line")})
+        .drop("content")
+    )
 
 
-def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """Typed rows from lines :func:`with_places`, one per data line.
+def typed_rows(lines: DataFrame, kind: FileKind, *keep: str) -> DataFrame:
+    """One typed row per data line, from each ``line``, its ``line_no`` and its file's ``layout``.
 
     A line that cannot be loaded has a ``reason`` and keeps its text in ``line``; both are null
     otherwise. A file with an unknown header gives one such row, for its first line.
@@ -59,16 +78,16 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
             unconverted = F.col(name).isNull() & states_a_value(text, data_type)
             reason = reason.when(unconverted, f"bad value for {name}")
 
+    columns = ["path", "line_no", *kind.from_name, *kind.types, *kind.partitions, "reason", "line"]
     return (
-        _with_file_facts(lines, kind)
-        .where(wanted)
+        lines.where(wanted)
         .withColumn("fields", F.split(line, ","))
         .withColumn("texts", _texts_in_table_order(kind))
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumns({name: rule.compute(F.col("ts")) for name, rule in kind.partitions.items()})
         .withColumn("line", F.when(F.col("reason").isNotNull(), line))
-        .select("path", "line_no", *kind.from_name, *kind.types, *kind.partitions, "reason", "line")
+        .select(*columns, *keep)
     )
 
 
@@ -79,13 +98,15 @@ def _with_file_facts(lines: DataFrame, kind: FileKind) -> DataFrame:
     """
     in_file = Window.partitionBy("path").orderBy("block")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pattern = rf"\A{kind.folder}/{kind.file_name}\z"
-    name_part = F.regexp_extract("path", pattern, 1)
-    known = F.array_position(F.lit(list(kind.layouts)), F.first("first_line").over(in_file))
+    # The text reader swallows a byte-order mark, which shows as bytes that no line accounts for.
+    unread = F.col("file_bytes") - F.sum("bytes").over(whole_file)
+    has_mark = unread.between(_BYTE_ORDER_MARK_BYTES - 1, _BYTE_ORDER_MARK_BYTES)
+    header = F.when(~has_mark, F.first("first_line").over(in_file))
     blocks = (
-        lines.groupBy("path", "block")
+        lines.groupBy("path", "file_bytes", "block")
         .agg(
             F.count("*").alias("size"),
+            F.sum(F.col("bytes") + 1).alias("bytes"),
             F.max("place").alias("last_place"),
             F.min_by("line", "place").alias("first_line"),
             F.bool_or(F.col("line") != "").alias("has_text"),
@@ -94,17 +115,33 @@ def _with_file_facts(lines: DataFrame, kind: FileKind) -> DataFrame:
             "path",
             "block",
             (F.sum("size").over(in_file) - F.col("last_place")).alias("shift"),
-            (F.nullif(known, F.lit(0)) - 1).cast("int").alias("layout"),
+            _layout_number(header, kind).alias("layout"),
             F.max("has_text").over(whole_file).alias("has_text"),
-            *(rule.compute(name_part).alias(name) for name, rule in kind.from_name.items()),
         )
-        .where(all_of([F.col("path").rlike(pattern), *map(F.isnotnull, kind.from_name)]))
-        .where("has_text")
     )
+    blocks = _with_name_columns(blocks.where("has_text"), kind)
     line_no = (F.col("place") + F.col("shift")).cast("int")
     return lines.join(blocks, ["path", "block"]).withColumn("line_no", line_no)
 
 
+def _with_name_columns(files: DataFrame, kind: FileKind) -> DataFrame:
+    """Add the columns that come from a file's name, and drop the files with other names."""
+    name_part = F.regexp_extract("path", kind.path_pattern(), 1)
+    columns = {name: rule.compute(name_part) for name, rule in kind.from_name.items()}
+    return files.withColumns(columns).where(
+        all_of([F.col("path").rlike(kind.path_pattern()), *map(F.isnotnull, kind.from_name)])
+    )
+
+
+def _layout_number(header: Column, kind: FileKind) -> Column:
+    known = F.array_position(F.lit(list(kind.layouts)), header)
+    return (F.nullif(known, F.lit(0)) - 1).cast("int")
+
+
+def _without_return(line: Column | str) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def _texts_in_table_order(kind: FileKind) -> Column:
     """A line's fields arranged as the table's columns, whichever its layout; null if empty."""
     places = [

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from wickmill.functions.parsing import is_json
 from wickmill.sources.folders import Folder
 
+# What Spark reads as a glob, scheme or escape, control characters, and the start of a hidden name.
+_UNSAFE_IN_NAME = re.compile(r"[%:*?\[\]{}\\\x00-\x1f\x7f]|(?<=/)[._]")
+# Spark escapes the percent signs of a partition's name once more, and 255 bytes must hold it.
+_LONGEST_ENCODED_NAME = 128
+
 
 def landed_path(spark: SparkSession, landing: str) -> Column:
     """In a scan of files below ``landing``, the path of a row's file relative to it."""
@@ -25,26 +30,42 @@ def landed_path(spark: SparkSession, landing: str) -> Column:
 
 
 def read_files(
-    spark: SparkSession, landing: str, subfolder: str = "", names: str = "*"
+    spark: SparkSession,
+    landing: str,
+    subfolder: str = "",
+    names: str = "*",
+    wanted: Column | str = "true",
 ) -> DataFrame:
-    """``path`` and ``content`` of the non-empty files whose names match, at any depth."""
+    """``path`` and ``content`` of the non-empty files whose names match, at any depth.
+
+    ``wanted`` is a condition on the files' ``_metadata``.
+    """
     files = spark.read.text(
         f"{landing}/{subfolder}", wholetext=True, pathGlobFilter=names, recursiveFileLookup=True
-    )
+    ).where(wanted)
     return files.select(landed_path(spark, landing).alias("path"), F.col("value").alias("content"))
 
 
+def folder_name(value: str) -> Column:
+    """A column's text as the name of a partition. A very long one ends in a hash instead."""
+    encoded = F.url_encode(value)
+    shortened = F.concat(F.left(encoded, F.lit(_LONGEST_ENCODED_NAME - 32)), F.md5(value))
+    return F.when(F.length(encoded) < _LONGEST_ENCODED_NAME, encoded).otherwise(shortened)
+
+
 def restore_files(archive: DataFrame, landing: str, subfolder: str) -> None:
     """Have the executors write an archive's files of one subfolder back below ``landing``."""
     spark = archive.sparkSession
     Folder(spark, f"{landing}/{subfolder}").create()
     root = Folder(spark, landing).qualified()
+    # Under a plain C locale, Java cannot open a local file whose name is not ASCII.
+    ascii_only = spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = fs.FileSystem.from_uri(_arrow_uri(root))
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = f"{base}/{_name_on_disk(path)}"
+                target = f"{base}/{_name_on_disk(path, ascii_only)}"
                 file_system.create_dir(posixpath.dirname(target))
                 with file_system.open_output_stream(target, compression=None) as stream:
                     stream.write(content.as_buffer())
@@ -87,9 +108,10 @@ def _percent_decoded(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _name_on_disk(path: str) -> str:
+def _name_on_disk(path: str, ascii_only: bool) -> str:
     """Encoding a leading dot or underscore keeps a name visible to Spark, and ``..`` harmless."""
-    return re.sub(r"(?<=/)[._]", lambda match: f"%{ord(match[0]):02X}", quote(path))
+    name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", path)
+    return quote(name, safe="/%") if ascii_only else name
 
 
 def _arrow_uri(hadoop_uri: str) -> str:

@@ -55,6 +55,10 @@ class FileKind:
     tidy: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     partitions: Mapping[str, Derived] = field(default_factory=dict)
 
+    def path_pattern(self) -> str:
+        """What the whole path of such a file, relative to the landing folder, must match."""
+        return rf"\A{self.folder}/{self.file_name}\z"
+
     def schema(self) -> str:
         """The table's schema: where a row came from, and then its values."""
         types = {
