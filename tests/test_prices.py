@@ -1,7 +1,17 @@
 from datetime import date, datetime
 from pathlib import Path
 
-from tests.builders import INF, NAN, bars_from, day, frame, records, text_of, wandering_bars
+from tests.builders import (
+    INF,
+    NAN,
+    bars_from,
+    day,
+    frame,
+    records,
+    spoil,
+    text_of,
+    wandering_bars,
+)
 from tests.compare import assert_same_rows
 from wickmill.jobs import feature_store, prices
 from wickmill.operators.bars import usable_bars
@@ -59,6 +69,7 @@ def test_a_refresh_replaces_only_symbols_that_downloaded_well(spark, output):
         "2025-02-03 00:00:00-05:00,4.0,4.0,4.0,4.0,100,0.5,0.0",
         "2025-05-01 00:00:00-04:00,3.0,,3.0,3.0,100,,0.0",
     ]
+    assert text_of(f"{output}/history_csv/changes/version=1/symbol=OLD") == BAR_HEADER + "\n"
 
 
 def test_validation_puts_every_distinct_bar_in_one_of_two_tables(spark, output):
@@ -95,6 +106,34 @@ def test_an_older_download_never_overwrites_a_newer_one(spark, output):
     assert records(rejected, "reason") == [("bad_date",), ("bad_value",)]
 
 
+def test_change_is_told_against_the_original_however_downloads_arrive(spark, output):
+    downloads = vendor(
+        spark,
+        *(answer("A", fetch, day(0), 5.0) for fetch in (1, 2)),
+        *(answer("A", fetch, day(1), price) for fetch, price in ((1, 7.0), (2, 2.0))),
+        *(answer("A", fetch, day(2), 3.0) for fetch in (1, 2)),
+    )
+    first, second = (downloads.where(f"day(fetched_at) = {fetch}") for fetch in (1, 2))
+    for number, arrivals in enumerate(([downloads], [first, second], [second, first, second])):
+        prices.store_bars(frame(spark, "bars", bars_from("A", [1.0, 2.0])), f"{output}/{number}")
+        for download in arrivals:
+            merged = prices.merge_vendor_bars(download, f"{output}/{number}")
+        assert records(merged, "close", "change") == [(2, "kept"), (3, "inserted"), (5, "updated")]
+
+
+def test_later_bars_are_added_and_do_not_undo_a_revision(spark, output):
+    prices.store_bars(frame(spark, "bars", bars_from("A", [1.0, NAN, 3.0, 4.0])), output)
+    revisions = vendor(spark, answer("A", 1, day(2), 8.0), answer("A", 1, day(3), 9.0))
+    prices.merge_vendor_bars(revisions, output)
+    later = bars_from("A", [1.5, NAN, 3.0, 9.0]) + bars_from("NEW", [5.0])
+    prices.store_bars(frame(spark, "bars", later), output)
+
+    table = prices.bar_table(spark, output)
+    written = records(table.written_after(1), "close", "change", "altered")
+    assert written == [(1.5, "kept", True), (5.0, "kept", True), (9.0, "kept", False)]
+    assert records(table.read().where("change <> 'kept'"), "close") == [(8.0,)]
+
+
 def test_stored_features_carry_their_ordered_list(spark, output):
     bars = frame(spark, "bars", wandering_bars("A", 21))
     assert feature_store.store_features(bars, output, BASE13).count() == 2
@@ -116,3 +155,17 @@ def test_a_correction_rewrites_only_later_features_of_its_symbol(spark, output):
     assert_same_rows(stored, feature_rows(usable_bars(merged), FULL28))
     written = spark.read.parquet(f"{output}/features/changes").where("version > 0")
     assert records(written, "symbol", "date") == [("A", day(n)) for n in range(30, 40)]
+
+
+def test_a_correction_back_to_the_original_reads_only_its_symbols_bucket(spark, output):
+    bars = [bar for name in "ABCDEF" for bar in wandering_bars(name, 21)]
+    prices.store_bars(frame(spark, "bars", bars), output)
+    prices.merge_vendor_bars(vendor(spark, answer("A", 1, day(20), 55.0)), output)
+    feature_store.update_features(spark, output)
+
+    (own,) = Path(output, "bars/changes/version=1").glob("bucket=*")
+    spoil(file for file in Path(output, "bars").rglob("part-*") if file.parent.name != own.name)
+    restored = {**bars[20], "date": str(day(20))}
+    prices.merge_vendor_bars(vendor(spark, answer("A", 2, None, **restored)), output)
+    stored = feature_store.update_features(spark, output)
+    assert_same_rows(stored, feature_rows(usable_bars(frame(spark, "bars", bars)), FULL28))

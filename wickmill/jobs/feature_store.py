@@ -41,16 +41,19 @@ def update_features(spark: SparkSession, output: str) -> DataFrame:
     Incomplete rows are stored as well, which is how a correction withdraws a row.
     """
     bars = bar_table(spark, output)
-    table = KeyedTable(spark, f"{output}/features", FULL28_ROWS, BAR_KEY)
+    table = KeyedTable(spark, f"{output}/features", FULL28_ROWS, BAR_KEY, bucketed=True)
     reflected, due = table.version(), bars.version()
     if reflected < due:
-        usable = bars.read(due).where(has_usable_values()).select(*BAR_KEY, *OHLCV)
         if reflected < 0:
-            rows = with_features(usable)
+            rows = with_features(_usable(bars.read(due)))
         else:
-            changed = bars.written_after(reflected).where(F.col("change") != "kept")
+            changed = bars.written_after(reflected).where("altered")
             since = changed.groupBy("symbol").agg(F.min("date").alias("since"))
-            affected = with_features(usable.join(since, "symbol"))
+            affected = with_features(_usable(bars.near(changed, due)).join(since, "symbol"))
             rows = affected.where(F.col("date") >= F.col("since"))
         table.upsert(rows, due)
     return table.read().where(is_complete(FULL28))
+
+
+def _usable(distinct: DataFrame) -> DataFrame:
+    return distinct.where(has_usable_values()).select(*BAR_KEY, *OHLCV)
