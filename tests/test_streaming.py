@@ -11,6 +11,7 @@ from tests.builders import (
     day,
     frame,
     records,
+    spoil,
     stump_model,
     wandering_bars,
     write_table,
@@ -128,8 +129,9 @@ def test_updates_may_precede_their_trade_or_come_late(spark, deliver, output):
     ]
 
 
-def test_a_correction_withdraws_the_earlier_profit(spark, deliver, output):
-    log = frame(spark, "trade_log", [trade("a"), trade("b"), trade("silent")])
+def test_a_correction_withdraws_the_earlier_profit(spark, deliver, output, tmp_path):
+    write_table(tmp_path / "log.parquet", "trade_log", [trade("a"), trade("b"), trade("silent")])
+    log = spark.read.parquet(str(tmp_path / "log.parquet"))
     batches = [
         ([(2, "a", None, "filled", 10.1), (3, "b", None, "filled", 10.2)], (3, 2, 0.6)),
         ([(1, "a", None, "new"), (4, "b", None, "canceled"), (9, "x", None, "new")], (3, 1, 0.2)),
@@ -138,6 +140,7 @@ def test_a_correction_withdraws_the_earlier_profit(spark, deliver, output):
         run_twice(trades.follow_daily_pnl, log, deliver("broker_orders", updates), output=output)
         totals = trades.daily_pnl(spark, output).read()
         assert records(totals, "trades", "wins", "daily_pnl") == [expected]
+        spoil([tmp_path / "log.parquet", *Path(output, "daily_pnl/trades").rglob("part-*")])
 
 
 def test_identical_and_late_fills_all_count(spark, deliver, output):
@@ -162,12 +165,14 @@ def test_a_snapshot_may_span_batches_and_an_older_one_changes_nothing(spark, del
         [contract("SPAN", 9, "a"), contract("SPAN", 9, "d")]
         + [contract("NEWER", 10, "e"), contract("OLDER", 8, "f", "put")],
     ]
-    for batch in batches:
+    archive = options.option_archive(spark, output)
+    for number, batch in enumerate(batches):
         run_twice(options.follow_option_chains, deliver("option_contracts", batch), output=output)
+        assert archive.read(number).count() == len(batch) and not archive.has(number + 1)
+        spoil(Path(archive.path).rglob("part-*"))
     chains = options.newest_chains(spark, output).read()
     assert records(chains, "underlying_symbol", "type", "contracts", "open_interest") == [
         ("NEWER", "call", 1, 5),
         ("OLDER", "call", 1, 5),
         ("SPAN", "call", 2, 10),
     ]
-    assert options.option_archive(spark, output).read().count() == 7

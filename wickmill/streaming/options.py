@@ -1,19 +1,19 @@
 """Archiving option snapshots as they arrive, with a summary of each underlying's newest chain."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.operators.options import SNAPSHOT_KEY, chain_summary, newest_snapshots
+from wickmill.operators.salting import salted_join
 from wickmill.schemas import OPTION_CONTRACTS
+from wickmill.session import run_together
 from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import AppendLog, KeyedTable
-from wickmill.streaming.sinks import for_each_batch
+from wickmill.streaming.sinks import for_each_batch, on_stored_rows
 
-_SUMMARY = (
-    "underlying_symbol string, expiration_date date, type string, snapshot_ts timestamp_ntz, "
-    "contracts bigint, open_interest bigint"
-)
+_CHAIN = "underlying_symbol string, expiration_date date, type string, snapshot_ts timestamp_ntz"
+_SUMMARY = f"{_CHAIN}, contracts bigint, open_interest bigint"
+_MEMBERS = f"{_CHAIN}, id string, open_interest bigint"
 
 
 def option_archive(spark: SparkSession, output: str) -> AppendLog:
@@ -31,21 +31,24 @@ def follow_option_chains(
 ) -> StreamingQuery:
     """Keep :func:`option_archive` and :func:`newest_chains` current; rows may come in any order.
 
-    A snapshot may span batches and repeat rows, so whenever a batch touches an underlying's newest
-    one, that is summed up anew from the archive. The scan skips files with only older snapshots.
+    A snapshot may span batches and repeat rows, so the distinct contracts of each underlying's
+    newest one are kept as state. The archive is only ever written.
     """
-    spark = contracts.sparkSession
+    spark, folder = contracts.sparkSession, f"{output}/option_chains"
     archive, summary = option_archive(spark, output), newest_chains(spark, output)
+    members = KeyedTable(spark, f"{folder}/members", _MEMBERS, summary.keys, bucketed=True)
 
-    def take_in(rows: DataFrame, batch: int) -> None:
-        archive.append(rows, batch)
-        offered = newest_snapshots(archive.read(batch))
+    def summarize(rows: DataFrame, batch: int) -> None:
+        offered = newest_snapshots(rows)
         stored = summary.lookup(offered, batch - 1).select(*SNAPSHOT_KEY)
         touched = newest_snapshots(offered.union(stored)).join(offered, SNAPSHOT_KEY, "left_semi")
         with materialized(touched, spark) as due:
-            oldest = due.agg(F.min("snapshot_ts")).scalar()
-            recent = archive.read().where(F.col("snapshot_ts") >= oldest)
-            # Spark moves this join ahead of the aggregate only if ``due`` can be broadcast.
-            summary.upsert(chain_summary(recent).join(due, SNAPSHOT_KEY, "left_semi"), batch)
+            known = members.near(due, batch - 1)
+            seen = known.unionByName(rows.select(*known.columns))
+            members.upsert(salted_join(seen, due, SNAPSHOT_KEY, "id").distinct(), batch)
+        summary.upsert(chain_summary(members.written_after(batch - 1)), batch)
+
+    def take_in(rows: DataFrame, batch: int) -> None:
+        run_together(spark, lambda: archive.append(rows, batch), lambda: summarize(rows, batch))
 
-    return for_each_batch(contracts, f"{output}/option_chains", take_in, every)
+    return for_each_batch(contracts, folder, on_stored_rows(spark, take_in), every)

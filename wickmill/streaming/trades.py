@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wickmill.functions.market_time import trading_day
 from wickmill.functions.money import money_sum
 from wickmill.operators.performance import daily_symbol_pnl
-from wickmill.operators.trades import current_order_states, daily_fill_totals, trade_results
-from wickmill.schemas import FILLS, TRADE_RESULTS
+from wickmill.operators.trades import daily_fill_totals, trade_results
+from wickmill.schemas import FILLS, TRADE_LOG, TRADE_RESULTS
 from wickmill.session import run_together
-from wickmill.sources.scratch import materialized
+from wickmill.sources.replay import read_inbox
 from wickmill.sources.stores import AppendLog, KeyedTable
 from wickmill.streaming.sinks import for_each_batch, on_stored_rows
 
@@ -33,7 +33,8 @@ def live_results(spark: SparkSession, output: str) -> KeyedTable:
 
 def daily_pnl(spark: SparkSession, output: str) -> KeyedTable:
     """Trades, wins and profit per symbol and day, kept by :func:`follow_daily_pnl`."""
-    return KeyedTable(spark, f"{output}/daily_pnl/totals", _DAILY_PNL, ["symbol", "day"])
+    path = f"{output}/daily_pnl/totals"
+    return KeyedTable(spark, path, _DAILY_PNL, ["day", "symbol"], bucketed=True)
 
 
 def fill_archive(spark: SparkSession, output: str) -> AppendLog:
@@ -55,17 +56,7 @@ def follow_orders(
     order's newest update, and can revise a result.
     """
     table = live_results(trade_log.sparkSession, output)
-    trade = F.struct("ts", "symbol", "qty", "entry_price").alias("trade")
-    update = F.struct("update_id", "status", "filled_avg_price").alias("update")
-    orders = (
-        trade_log.select("order_id", trade)
-        .unionByName(updates.select("order_id", update), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.max("trade").alias("trade"), F.max("update").alias("update"))
-        .where(F.isnotnull("trade"))
-        .select("order_id", "trade.*", "update.*")
-    )
-    return _keep_current(trade_results(orders), table, every)
+    return _keep_current(_revised_results(trade_log, updates), table, every)
 
 
 def follow_daily_pnl(
@@ -73,37 +64,36 @@ def follow_daily_pnl(
 ) -> StreamingQuery:
     """Keep :func:`daily_pnl` current for a fixed trade log and a stream of broker updates.
 
-    Version 0 counts the trades. Each batch then withdraws what its orders had contributed and
-    adds what they contribute now, so its cost doesn't depend on how busy a symbol's day was.
+    The trade log is read once, into the orders' state. Each batch then withdraws what its orders
+    had contributed and adds what they contribute now, reading only the buckets of their days.
     """
     spark, folder = trade_log.sparkSession, f"{output}/daily_pnl"
     totals = daily_pnl(spark, output)
-    counted = KeyedTable(spark, f"{folder}/orders", TRADE_RESULTS, ["order_id"])
-    totals.upsert(daily_symbol_pnl(trade_log.withColumn("pnl", F.lit(0.0))), version=0)
-
-    def revise(states: DataFrame, batch: int) -> None:
-        with materialized(trade_results(trade_log.join(states, "order_id")), spark) as results:
-            added = _contribution(results, 1)
-            withdrawn = _contribution(counted.lookup(results, batch - 1), -1)
-            revised = (
-                totals.lookup(added, batch)
-                .unionByName(added)
-                .unionByName(withdrawn)
-                .groupBy(*totals.keys)
-                .agg(
-                    F.sum("trades").alias("trades"),
-                    F.sum("wins").alias("wins"),
-                    money_sum(F.col("daily_pnl")).alias("daily_pnl"),
-                )
-            )
-            run_together(
-                spark,
-                lambda: totals.upsert(revised, batch + 1),
-                lambda: counted.upsert(results, batch),
+    schema = "day date, order_id string, ts timestamp_ntz, symbol string, pnl double"
+    counted = KeyedTable(spark, f"{folder}/orders", schema, ["day", "order_id"], bucketed=True)
+    logged = AppendLog(spark, f"{folder}/trades", TRADE_LOG)
+    logged.append(trade_log, 0)
+
+    def revise(results: DataFrame, batch: int) -> None:
+        results = results.withColumn("day", F.col("ts").cast("date"))
+        withdrawn = daily_symbol_pnl(counted.lookup(results, batch - 1))
+        revised = (
+            withdrawn.withColumns({name: -F.col(name) for name in ("trades", "wins", "daily_pnl")})
+            .unionByName(daily_symbol_pnl(results))
+            .unionByName(totals.lookup(results, batch - 1))
+            .groupBy(*totals.keys)
+            .agg(
+                F.sum("trades").alias("trades"),
+                F.sum("wins").alias("wins"),
+                money_sum(F.col("daily_pnl")).alias("daily_pnl"),
             )
+        )
+        run_together(
+            spark, lambda: totals.upsert(revised, batch), lambda: counted.upsert(results, batch)
+        )
 
-    handle = on_stored_rows(spark, revise)
-    return for_each_batch(current_order_states(updates), folder, handle, every, "update")
+    results = _revised_results(read_inbox(spark, logged.path, TRADE_LOG), updates)
+    return for_each_batch(results, folder, on_stored_rows(spark, revise), every, "update")
 
 
 def archive_fills(fills: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -124,7 +114,15 @@ def _keep_current(aggregate: DataFrame, table: KeyedTable, every: str | None) ->
     return for_each_batch(aggregate, table.path, upsert, every, "update")
 
 
-def _contribution(results: DataFrame, sign: int) -> DataFrame:
-    """What the results add to, or take from, the daily totals. Their trades are counted already."""
-    signed = {name: sign * F.col(name) for name in ("wins", "daily_pnl")}
-    return daily_symbol_pnl(results).withColumns({"trades": F.lit(0), **signed})
+def _revised_results(trade_log: DataFrame, updates: DataFrame) -> DataFrame:
+    """The result of each logged order, as an aggregate over both streams."""
+    trade = F.struct("ts", "symbol", "qty", "entry_price").alias("trade")
+    update = F.struct("update_id", "status", "filled_avg_price").alias("update")
+    return trade_results(
+        trade_log.select("order_id", trade)
+        .unionByName(updates.select("order_id", update), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.max("trade").alias("trade"), F.max("update").alias("update"))
+        .where(F.isnotnull("trade"))
+        .select("order_id", "trade.*", "update.*")
+    )
