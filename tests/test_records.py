@@ -1,5 +1,7 @@
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tests.builders import NAN, frame, records
 from wickmill.jobs import records as stored
 from wickmill.operators.options import snapshot_changes
@@ -35,6 +37,15 @@ def test_contracts_keep_their_last_values_whatever_the_batch_order(spark, output
     ]
 
 
+def test_one_underlyings_contracts_are_joined_in_many_tasks(spark, configure, output):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    chain = snapshot(NOON, **{f"c{number}": 1.0 for number in range(800)})
+    stored.apply_option_snapshots(frame(spark, "option_contracts", chain), output)
+    tasks = stored.current_contracts(spark, output).where("listed").groupBy(F.spark_partition_id())
+    sizes = [row["count"] for row in tasks.count().collect()]
+    assert sum(sizes) == 800 and max(sizes) < 400
+
+
 def test_snapshots_are_compared_with_the_one_just_before(spark):
     rows = (
         snapshot(MORNING, a=NAN, b=None, c=1.0, d=1.0) * 2

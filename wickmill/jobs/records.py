@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickmill.operators.options import CURRENT_FIELDS, fold_sightings, newest_snapshots, sightings
+from wickmill.operators.salting import salted_join
 from wickmill.operators.trades import current_order_states
 from wickmill.schemas import OPTION_FIELDS
 from wickmill.session import run_together
 from wickmill.sources.logs import prediction_log, trade_log
-from wickmill.sources.scratch import materialize, materialized
+from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import AppendLog, KeyedTable
 
 _ORDER_STATES = (
@@ -78,7 +79,7 @@ def current_contracts(spark: SparkSession, output: str) -> DataFrame:
     current, newest = _option_tables(spark, output)
     contracts = current.read()
     listed = (F.col("last_seen") == F.col("snapshot_ts")).alias("listed")
-    joined = contracts.join(materialize(newest.read()), "underlying_symbol", "left")
+    joined = salted_join(contracts, newest.read(), ["underlying_symbol"], "id", "left")
     return joined.select(*contracts.columns, listed)
 
 

@@ -14,13 +14,14 @@ from wickmill.operators.features import (
     CORE19,
     FULL28,
     SERVING,
-    TRAINING,
     Formulas,
+    features_by_both_formulas,
     latest_feature_rows,
     with_features,
 )
 from wickmill.operators.signals import BUFFERED, probability_signal
-from wickmill.operators.universe import only_symbols, watched_symbols
+from wickmill.operators.universe import watched_symbols
+from wickmill.sources.scratch import materialize
 
 # The kinds of saved model, with the features that each must take, in order.
 DIRECTION_7 = "direction_7"
@@ -120,17 +121,20 @@ def signal_disagreement(usable: DataFrame, models: DataFrame) -> DataFrame:
 
     ``changed`` counts all differences, and ``reversed`` those between a buy and a short.
     """
-    classifiers = models.where(F.col("model_name") != RETURN_7)
+    classifiers = valid_models(models.where(F.col("model_name") != RETURN_7))
+    rows = features_by_both_formulas(usable)
+    scores = with_margins(rows, classifiers, FULL28, ["date", "served"])
 
-    def signals(formulas: Formulas, name: str) -> DataFrame:
-        scores = score_history(usable, classifiers, formulas).withColumnRenamed("score", "prob_up")
-        return scores.select(*MODEL_KEY, "date", probability_signal(BUFFERED).alias(name))
+    def signal(is_served: bool) -> Column:
+        return F.max(F.when(F.col("served") == is_served, probability_signal(BUFFERED)))
 
     served, trained = F.col("served"), F.col("trained")
     both_trade = (served != "hold") & (trained != "hold")
     return (
-        signals(SERVING, "served")
-        .join(signals(TRAINING, "trained"), [*MODEL_KEY, "date"])
+        scores.withColumn("prob_up", probability(F.col("margin")))
+        .groupBy(*MODEL_KEY, "date")
+        .agg(signal(True).alias("served"), signal(False).alias("trained"))
+        .dropna()
         .groupBy(*MODEL_KEY)
         .agg(
             F.count("*").alias("scored_bars"),
@@ -152,28 +156,29 @@ def score_latest(
     Other statuses say what is missing: 'no_bars', 'no_model', 'bad_model' or 'no_features'.
     Features are computed only for watched symbols with a usable model.
     """
-    features = MODEL_FEATURES[model_name]
-    usable_models = only_symbols(valid_models(models, model_name), watchlist)
-    latest = latest_feature_rows(only_symbols(usable_bars(bars), usable_models), features, formulas)
-    scores = with_margins(latest, usable_models, features, ["date", "close"])
-
+    features, named = MODEL_FEATURES[model_name], models.where(F.col("model_name") == model_name)
     priced = bars.select("symbol").distinct().withColumn("has_bars", F.lit(True))
-    modelled = models.where(F.col("model_name") == model_name).select(
-        "symbol", rejection_reason().isNull().alias("model_is_valid")
-    )
-    status = (
+    modelled = named.select("symbol", rejection_reason().isNull().alias("model_is_valid"))
+    obstacle = (
         F.when(F.col("has_bars").isNull(), "no_bars")
         .when(F.col("model_is_valid").isNull(), "no_model")
         .when(~F.col("model_is_valid"), "bad_model")
-        .when(F.col("date").isNull(), "no_features")
-        .otherwise("scored")
     )
-    return (
+    watched = materialize(
         watched_symbols(watchlist)
         .join(priced, "symbol", "left")
         .join(modelled, "symbol", "left")
-        .join(scores, "symbol", "left")
-        .select("symbol", status.alias("status"), "date", "close", "margin")
+        .select("symbol", obstacle.alias("obstacle"))
+    )
+
+    ready = watched.where(F.isnull("obstacle"))
+    usable = usable_bars(bars).join(ready, "symbol", "left_semi")
+    latest = latest_feature_rows(usable, features, formulas)
+    own_models = named.join(ready, "symbol", "left_semi")
+    scores = with_margins(latest, own_models, features, ["date", "close"])
+    status = F.coalesce("obstacle", F.when(F.isnull("date"), "no_features").otherwise("scored"))
+    return watched.join(scores, "symbol", "left").select(
+        "symbol", status.alias("status"), "date", "close", "margin"
     )
 
 

@@ -144,6 +144,18 @@ def formula_gaps(usable: DataFrame) -> DataFrame:
     )
 
 
+def features_by_both_formulas(usable: DataFrame) -> DataFrame:
+    """Each bar's features twice from one pass: ``served`` by ``SERVING``, and by ``TRAINING``."""
+
+    def variant(prefix: str) -> Column:
+        values = (F.col(f"{prefix}{name}").alias(name) for name in SKEWED)
+        return F.struct(F.lit(bool(prefix)).alias("served"), *values)
+
+    shared = [name for name in FULL28 if name not in SKEWED]
+    rows = _with_variants(usable, {"": TRAINING, "served_": SERVING})
+    return rows.select(*BAR_KEY, *shared, F.inline(F.array(variant(""), variant("served_"))))
+
+
 def _with_variants(
     usable: DataFrame, variants: Mapping[str, Formulas], latest_only: bool = False
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Summaries of option-chain snapshots.
 
 A snapshot is the rows that share ``underlying_symbol`` and ``snapshot_ts``. One underlying may
-hold much of the table, so contract rows are only ever shuffled on keys that include their ``id``.
+hold much of the table, so contract rows are only shuffled on keys that depend on their ``id``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import nan_to_null
@@ -66,33 +66,38 @@ def snapshot_sequence(contracts: DataFrame) -> DataFrame:
 def snapshot_changes(contracts: DataFrame) -> DataFrame:
     """Per snapshot the contracts added, removed, changed and unchanged since the one before.
 
-    Each row is filed under its own snapshot and under the next, where it meets its successor.
+    The contracts are scanned once. Each is compared with its own previous sighting, and only
+    counts by snapshot and time of that sighting go on.
     """
-    sequence = materialize(snapshot_sequence(contracts))
-    following = sequence.select(
-        "underlying_symbol",
-        F.col("previous_ts").alias("snapshot_ts"),
-        F.col("snapshot_ts").alias("next_ts"),
-    )
-    quote = F.struct(*QUOTE_FIELDS)
-    own = contracts.select(*SNAPSHOT_KEY, "id", quote.alias("now"))
-    handed_on = contracts.join(following, SNAPSHOT_KEY).select(
-        "underlying_symbol", F.col("next_ts").alias("snapshot_ts"), "id", quote.alias("before")
+    in_turn = Window.partitionBy("underlying_symbol", "id").orderBy("snapshot_ts")
+    quote = F.col("quote")
+    counts = materialize(
+        contracts.groupBy(*SNAPSHOT_KEY, "id")
+        .agg(F.first(F.struct(*QUOTE_FIELDS)).alias("quote"))
+        .withColumn("seen_ts", F.lag("snapshot_ts").over(in_turn))
+        .withColumn("same", F.lag(quote).over(in_turn) == quote)
+        .groupBy(*SNAPSHOT_KEY, "seen_ts")
+        .agg(F.count("*").alias("contracts"), F.count_if("same").alias("same"))
     )
-    now, before = F.col("now"), F.col("before")
-    counts = (
-        own.unionByName(handed_on, allowMissingColumns=True)
-        .groupBy(*SNAPSHOT_KEY, "id")
-        .agg(F.max(now).alias("now"), F.max(before).alias("before"))
-        .groupBy(*SNAPSHOT_KEY)
+
+    def carried(name: str) -> Column:
+        return F.sum(F.when(F.col("seen_ts") == F.col("previous_ts"), F.col(name)).otherwise(0))
+
+    sizes = counts.groupBy("underlying_symbol", F.col("snapshot_ts").alias("previous_ts"))
+    sizes = sizes.agg(F.sum("contracts").alias("previous_size"))
+    return (
+        snapshot_sequence(counts)
+        .join(sizes, ["underlying_symbol", "previous_ts"], "left")
+        .fillna({"previous_size": 0})
+        .join(counts, SNAPSHOT_KEY)
+        .groupBy(*SNAPSHOT_KEY, "previous_ts")
         .agg(
-            F.count_if(before.isNull()).alias("added"),
-            F.count_if(now.isNull()).alias("removed"),
-            F.count_if(now != before).alias("changed"),
-            F.count_if(now == before).alias("unchanged"),
+            (F.sum("contracts") - carried("contracts")).alias("added"),
+            (F.first("previous_size") - carried("contracts")).alias("removed"),
+            (carried("contracts") - carried("same")).alias("changed"),
+            carried("same").alias("unchanged"),
         )
     )
-    return sequence.join(counts, SNAPSHOT_KEY)
 
 
 def sightings(contracts: DataFrame) -> DataFrame:
