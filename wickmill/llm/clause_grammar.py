@@ -22,7 +22,8 @@ LEXICON = {
     INTENT: "will shall i'll we'll gonna going should deserve deserves hope go",
     HARM: "kill murder hurt stab shoot strangle punch beat destroy die suffer",
     TARGET: "you your you're yours yourself yourselves u he she he's she's him her they're them",
-    NEGATOR: "not never nobody neither nor isn't aren't wasn't weren't don't doesn't won't wouldn't",
+    NEGATOR: """not never nobody neither nor isn't aren't wasn't weren't don't doesn't won't
+        wouldn't""",
     REPORTER: "said says wrote writes called calls told claimed shouted quoted reported threatened",
     PAUSE: "but however because although",
 }
@@ -69,7 +70,7 @@ def insults(boosted: float = 1.5) -> Transducer:
 
 
 def threats(weight: float = 1.5) -> Transducer:
-    """Intent and then harm are an attack if they have a victim: "will hurt you", "you should die"."""
+    """Intent, then harm, is an attack if it has a victim: "will hurt you", "you should die"."""
     moves = {
         ("idle", TARGET): "victim",
         ("idle", INTENT): "intent",
@@ -133,7 +134,9 @@ class Grammar(NamedTuple):
     attacks: np.ndarray
     finals: np.ndarray
 
-    def clause_scores(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def clause_scores(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
         """For each clause, the summed weight of its attacks times the weight of its last state."""
         states, scores = np.zeros(len(starts), np.intp), np.zeros(len(starts))
         going, step = np.arange(len(starts)), 0

@@ -70,7 +70,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(documents, [whole_text()], schema, partial(_predict, model=model))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, that :func:`with_language` gives a language with ``min_score`` or more.
 
     Null texts and texts without a letter go. A model that learned nothing rejects only those.

@@ -28,7 +28,9 @@ from wickmill.llm.frames import (
 
 KINDS = (*identifiers.SEED_KINDS, identifiers.DISCOVERED_KIND)
 _MENTION_COLUMNS = ("row_key", "start", "end", "kind", "instance", "patterns")
-_MENTIONS = "row_key string, start int, end int, kind string, instance string, patterns array<string>"
+_MENTIONS = (
+    "row_key string, start int, end int, kind string, instance string, patterns array<string>"
+)
 
 
 @dataclass(frozen=True)

@@ -128,11 +128,12 @@ def insult_candidates(examples: DataFrame, min_evidence: float, min_ratio: float
     def surprise(count: Column, expected_share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (bad + good) / expected_share)).otherwise(0)
 
+    evidence = surprise(bad, share) + surprise(good, 1 - share)
     is_family = (F.col("forms") >= _LEAST_FORMS) & (2 * F.col("commonest") <= bad)
     return (
         entries.where(F.col("widespread") & (is_family | ~F.col("is_stem")))
         .where(bad / all_bad >= min_ratio * good / all_good)
-        .select("entry", "is_stem", (surprise(bad, share) + surprise(good, 1 - share)).alias("evidence"))
+        .select("entry", "is_stem", evidence.alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
     )
 

@@ -59,6 +59,7 @@ def read_records(source: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
 def _record_head(chunk: dict) -> bytes:
     http = chunk["http_head"] or b""
     url, digest = chunk["url"], chunk["payload_digest"]
+    digest = digest and base64.b32encode(bytes.fromhex(digest)).decode()
     fields = {
         "WARC-Type": chunk["record_type"],
         "WARC-Record-ID": f"<{chunk['record_id']}>",
@@ -66,7 +67,7 @@ def _record_head(chunk: dict) -> bytes:
         "WARC-Target-URI": url and _UNSAFE_IN_URI.sub(lambda match: quote(match[0]), url),
         "WARC-Refers-To": chunk["refers_to"] and f"<{chunk['refers_to']}>",
         "WARC-Profile": REVISIT_PROFILE if chunk["record_type"] == "revisit" else None,
-        "WARC-Payload-Digest": digest and f"sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
+        "WARC-Payload-Digest": digest and f"sha1:{digest}",
         PAGE_FIELD: chunk["page_id"],
         "Content-Type": chunk["content_type"],
         "Content-Length": len(http) + chunk["stored_bytes"],
@@ -87,7 +88,8 @@ def _head(stream: BinaryIO, limit: int) -> bytes:
 
 
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    unfolded = re.sub(r"\r?\n[ \t]+", " ", _head(stream, _MOST_HEADER_BYTES).decode(errors="replace"))
+    head = _head(stream, _MOST_HEADER_BYTES).decode(errors="replace")
+    unfolded = re.sub(r"\r?\n[ \t]+", " ", head)
     pairs = (line.partition(":") for line in unfolded.split("\n"))
     fields = {name.lower(): value.strip(" \t\r") for name, _, value in pairs}
     if not fields.get("content-length", "").isdecimal() or "warc-record-id" not in fields:
