@@ -15,7 +15,7 @@ def test_from_price_files_to_orders(spark, tmp_path, output):
     (tmp_path / "bars").mkdir()
     (tmp_path / "bars/A_yearly.csv").write_text("\n".join([OLD_BAR_HEADER, *lines]))
     write_table(tmp_path / "watchlist.parquet", "watchlist", [("A", "trading")])
-    common = f"--output {output} --data {tmp_path} --table bars={output}/imported/bars/rows"
+    common = f"--output {output} --data {tmp_path} --stored imported_bars"
 
     main(f"import bars --landing {tmp_path} {common}".split())
     main(f"train direction_7 --candidate 3,0.3,1,1,10 {common}".split())

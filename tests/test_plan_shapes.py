@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from wickmill.plans.catalog import all_queries
 
@@ -43,3 +44,25 @@ def test_unused_features_and_columns_are_pruned(plan_of):
 def test_nothing_is_broadcast_unless_spark_finds_it_small(plan_of, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not re.search("Broadcast|Cartesian", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name, table, scans",
+    [
+        ("signal_skew", "bars", 1),
+        ("option_snapshot_changes", "option_contracts", 1),
+        ("option_fetch_report", "landed_files", 1),
+        ("return_forecast_run", "watchlist", 1),
+        ("return_forecast_run", "bars", 2),
+        ("bracket_outcomes", "bars", 1),
+        ("realised_profit", "fills", 1),
+    ],
+)
+def test_tables_are_scanned_no_more_often_than_needed(plan_of, monkeypatch, name, table, scans):
+    def explain_and_write(writer, rows):
+        rows.explain()
+        start_writing(writer, rows)
+
+    start_writing = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_write)
+    assert plan_of(name).count(f"/{table}.parquet") == scans

@@ -8,8 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.jobs import (
+    bar_sync,
     feature_store,
     imports,
+    log_export,
     pooled_training,
     prices,
     reporting,
@@ -28,15 +30,17 @@ from wickmill.schemas import TABLES
 from wickmill.session import build_session, run_together
 from wickmill.sources import logs
 from wickmill.sources.landing import restore_files
-from wickmill.sources.layouts import FILE_KINDS
+from wickmill.sources.layouts import BAR_FILES, FILE_KINDS
 from wickmill.sources.replay import read_inbox
 from wickmill.sources.stores import Snapshot
 from wickmill.sources.tables import read_table
-from wickmill.streaming import indicators, intake, options, trades
+from wickmill.streaming import growing_logs, indicators, intake, options, trades
 
 # What earlier jobs may have left in the output folder: the table it stands for, and its reader.
 _STORED = {
     "history": ("bars", prices.stored_history),
+    "imported_bars": ("bars", lambda *place: imports.imported_rows(*place, BAR_FILES).read()),
+    "synced_bars": ("bars", lambda *place: bar_sync.synced_bars(*place).read()),
     "bars": ("bars", lambda *place: prices.bar_table(*place).read()),
     "models": ("models", lambda *place: training.model_table(*place).read()),
     "prediction_log": ("prediction_log", lambda *place: logs.prediction_log(*place).read()),
@@ -119,6 +123,24 @@ def _import_files(call: _Call) -> DataFrame:
     return imports.import_csv_files(spark, args.landing, args.output, FILE_KINDS[args.kind])
 
 
+def _sync_bars(call: _Call) -> DataFrame:
+    """Keep the stored bars equal to price files that are rewritten in place."""
+    return bar_sync.sync_bar_folder(call.spark, call.args.landing, call.args.output)
+
+
+def _follow_logs(call: _Call) -> DataFrame:
+    """Load the lines that were appended to the order and prediction logs."""
+    return growing_logs.follow_log_folder(call.spark, call.args.landing, call.args.output)
+
+
+def _export_logs(call: _Call) -> DataFrame:
+    """Append a named batch of scores and orders to the two CSV logs."""
+    args = call.args
+    log_export.export_predictions(call.table("prediction_log"), args.output, args.batch)
+    log_export.export_trades(call.table("trade_log"), args.output, args.batch)
+    return log_export.exported_lines(call.spark, args.output)
+
+
 def _refresh_history(call: _Call) -> DataFrame:
     """Replace each symbol's history by its latest good download."""
     args = call.args
@@ -268,6 +290,9 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("kind", choices=[*FILE_KINDS, OPTION_PAGES, FILL_PAGES])
     files.add_argument("--landing", required=True)
     files.add_argument("--day", type=date.fromisoformat, help=f"only this day of {FILL_PAGES}")
+    command("sync-bars", _sync_bars).add_argument("--landing", required=True)
+    command("follow-logs", _follow_logs).add_argument("--landing", required=True)
+    command("export-logs", _export_logs).add_argument("--batch", required=True)
     refresh = command("refresh-history", _refresh_history, chosen)
     refresh.add_argument("--days", type=int, default=HISTORY_DAYS, help="the downloads' look-back")
     command("validate-bars", _validate_bars)

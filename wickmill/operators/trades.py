@@ -25,7 +25,7 @@ def reconcile(trade_log: DataFrame, updates: DataFrame) -> DataFrame:
     return trade_results(trade_log.join(current_order_states(updates), "order_id", "left"))
 
 
-def trade_results(orders: DataFrame) -> DataFrame:
+def trade_results(orders: DataFrame, *keep: Column | str) -> DataFrame:
     """Results from logged orders that carry the broker's ``status`` and ``filled_avg_price``."""
     matched = orders.select(
         "order_id",
@@ -35,6 +35,7 @@ def trade_results(orders: DataFrame) -> DataFrame:
         "entry_price",
         finite_or_null(F.col("filled_avg_price")).alias("filled_price"),
         F.coalesce("status", F.lit(ORDER_NOT_FOUND)).alias("status"),
+        *keep,
     )
     return with_pnl(matched)
 

@@ -1,14 +1,16 @@
 """Loading raw files. An import first restores its files from the archive to a landing folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickmill.jobs import imports
+from wickmill.jobs import bar_sync, imports
 from wickmill.operators import broker_pages
 from wickmill.operators.performance import headline_figures
 from wickmill.operators.trades import with_pnl
 from wickmill.sources import layouts
 from wickmill.sources.landing import audit_files, restore_files
-from wickmill.sources.scratch import scratch_folder
+from wickmill.sources.replay import in_batches
+from wickmill.sources.scratch import materialize, scratch_folder
 from wickmill.sources.tables import read_table
 
 
@@ -22,6 +24,16 @@ def bar_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return _import(spark, data_dir, layouts.BAR_FILES)
 
 
+def bar_files_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars after every rewrite of the price files, and the version that last changed each."""
+    output = scratch_folder(spark)
+    versions = read_table(spark, data_dir, "file_versions")
+    versions = versions.where(F.col("path").startswith(f"{layouts.BAR_FILES.folder}/"))
+    for batch in in_batches(versions, F.col("version_id")):
+        bar_sync.apply_bar_versions(batch, output)
+    return bar_sync.synced_bars(spark, output).read()
+
+
 def trade_log_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts' order logs as one table."""
     return _import(spark, data_dir, layouts.TRADE_LOG_FILES)
@@ -74,7 +86,8 @@ def option_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def option_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contracts each archived option fetch yields, and whether it reached its end."""
     pages = broker_pages.option_pages(read_table(spark, data_dir, "landed_files"))
-    return broker_pages.run_outcomes(broker_pages.read_order(pages))
+    outlines = materialize(broker_pages.page_outlines(pages))
+    return broker_pages.run_outcomes(broker_pages.read_order(outlines))
 
 
 def daily_fills_export(spark: SparkSession, data_dir: str) -> DataFrame:

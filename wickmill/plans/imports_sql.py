@@ -11,7 +11,11 @@ _STAMP_FORMAT = "'%Y-%m-%d_%H-%M-%S'"
 
 
 def _csv_rows(
-    path: str, headers: Sequence[str], leading: str, fields: Mapping[str, tuple[str, str]]
+    path: str,
+    headers: Sequence[str],
+    leading: str,
+    fields: Mapping[str, tuple[str, str]],
+    source: str = "landed_files",
 ) -> str:
     """The good lines of matching files; ``fields`` has each column's text (of ``f``) and type."""
     texts = ", ".join(f"nullif({text}, '') AS {name}_text" for name, (text, _) in fields.items())
@@ -25,10 +29,10 @@ def _csv_rows(
     )
     return f"""
 WITH files AS (
-  SELECT path, regexp_extract(path, '{path}', 1) AS name_part, {_LINES} AS lines FROM landed_files
-  WHERE regexp_full_match(path, '{path}') AND lines[1] IN {list(headers)}),
+  SELECT * EXCLUDE (content), regexp_extract(path, '{path}', 1) AS name_part, {_LINES} AS lines
+  FROM {source} WHERE regexp_full_match(path, '{path}') AND lines[1] IN {list(headers)}),
 lines AS (
-  SELECT path, name_part, lines[1] AS header, unnest(lines) AS line,
+  SELECT * EXCLUDE (lines), lines[1] AS header, unnest(lines) AS line,
          generate_subscripts(lines, 1)::INT AS line_no
   FROM files),
 fields AS (
@@ -42,11 +46,8 @@ def _in_order(**types: str) -> dict[str, tuple[str, str]]:
     return {name: (f"f[{place}]", to) for place, (name, to) in enumerate(types.items(), start=1)}
 
 
-BAR_FILES_IMPORT = _csv_rows(
-    r"bars/([^/]+)_yearly\.csv",
-    [layouts.BAR_HEADER, layouts.OLD_BAR_HEADER],
-    "name_part AS symbol,",
-    {
+def _bar_lines(leading: str = "", source: str = "landed_files") -> str:
+    fields = {
         "date": ("f[1][:10]", "date"),
         "open": ("f[2]", "double"),
         "high": ("f[3]", "double"),
@@ -56,14 +57,15 @@ BAR_FILES_IMPORT = _csv_rows(
         "dividends": ("if(len(f) = 8, f[7], '0')", "double"),
         "splits": ("if(len(f) = 8, f[8], '0')", "double"),
         "adj_close": ("if(len(f) = 8, '', f[6])", "double"),
-    },
-)
+    }
+    headers = [layouts.BAR_HEADER, layouts.OLD_BAR_HEADER]
+    leading = f"{leading} name_part AS symbol,"
+    return _csv_rows(r"bars/([^/]+)_yearly\.csv", headers, leading, fields, source)
 
-TRADE_LOG_FILES_IMPORT = _csv_rows(
-    r"trade_logs/([^/]+)\.csv",
-    [layouts.TRADE_LOG_HEADER],
-    "name_part AS account,",
-    _in_order(
+
+def trade_log_lines(leading: str = "", source: str = "landed_files") -> str:
+    """The good lines of the order logs in ``source``, after the ``leading`` columns of it."""
+    fields = _in_order(
         ts="timestamp",
         symbol="string",
         prob_up="double",
@@ -72,15 +74,45 @@ TRADE_LOG_FILES_IMPORT = _csv_rows(
         stop_loss="double",
         take_profit="double",
         order_id="string",
-    ),
-)
+    )
+    leading = f"{leading} name_part AS account,"
+    headers = [layouts.TRADE_LOG_HEADER]
+    return _csv_rows(r"trade_logs/([^/]+)\.csv", headers, leading, fields, source)
 
-PREDICTION_FILES_IMPORT = _csv_rows(
-    r"predictions/([^/]+)\.csv",
-    [layouts.PREDICTION_HEADER, layouts.RUN_PREDICTION_HEADER],
-    "name_part AS account,",
-    _in_order(ts="timestamp", symbol="string", prob_up="double", close="double", mode="string"),
-)
+
+def prediction_lines(leading: str = "", source: str = "landed_files") -> str:
+    """The good lines of the prediction logs in ``source``, after the ``leading`` columns of it."""
+    fields = _in_order(
+        ts="timestamp", symbol="string", prob_up="double", close="double", mode="string"
+    )
+    headers = [layouts.PREDICTION_HEADER, layouts.RUN_PREDICTION_HEADER]
+    leading = f"{leading} name_part AS account,"
+    return _csv_rows(r"predictions/([^/]+)\.csv", headers, leading, fields, source)
+
+
+BAR_FILES_IMPORT = _bar_lines()
+TRADE_LOG_FILES_IMPORT = trade_log_lines()
+PREDICTION_FILES_IMPORT = prediction_lines()
+
+BAR_FILES_SYNC = f"""
+WITH loaded AS MATERIALIZED (
+  SELECT * EXCLUDE (path, line_no) FROM ({_bar_lines("version_id,", "file_versions")})
+  WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY version_id, date ORDER BY line_no DESC) = 1),
+versions AS (
+  SELECT *, lead(version_id) OVER (PARTITION BY symbol ORDER BY version_id) AS next_id
+  FROM (SELECT DISTINCT symbol, version_id FROM loaded)),
+changes AS (
+  SELECT * FROM loaded
+  EXCEPT
+  SELECT * EXCLUDE (next_id) REPLACE (next_id AS version_id)
+  FROM loaded JOIN versions USING (symbol, version_id))
+SELECT loaded.* EXCLUDE (version_id), version_id, changed_in
+FROM loaded JOIN versions USING (symbol, version_id)
+JOIN (SELECT symbol, date, max(version_id) AS changed_in FROM changes GROUP BY ALL)
+  USING (symbol, date)
+WHERE next_id IS NULL
+"""
 
 _RESULT_LINES = _csv_rows(
     r"results/([^/]+)\.csv",

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.jobs import reporting
-from wickmill.operators import performance
+from wickmill.operators import exits, performance
+from wickmill.operators.bars import usable_bars
 from wickmill.operators.sketches import approximate_quantiles
 from wickmill.operators.trades import activity_by_day, reconcile
 from wickmill.sources.scratch import scratch_folder
@@ -78,5 +79,16 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_day(predictions, _results(spark, data_dir), fills)
 
 
+def bracket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exit leg of each filled order later prices reached first, and what that exit earned."""
+    trade_log, updates, bars = read_tables(spark, data_dir, "trade_log", "broker_orders", "bars")
+    return exits.bracket_exits(trade_log, updates, usable_bars(bars))
+
+
+def realised_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily profit from fills matched first in, first out, and the position left."""
+    return exits.realised_by_day(read_table(spark, data_dir, "fills"))
+
+
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*read_tables(spark, data_dir, "trade_log", "broker_orders"))

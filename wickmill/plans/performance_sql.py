@@ -1,6 +1,6 @@
 """The reconciliation and dashboard queries in DuckDB SQL."""
 
-from wickmill.plans.shared_sql import cents, finite, new_york_date
+from wickmill.plans.shared_sql import USABLE_VALUES, cents, finite, new_york_date
 
 _TIER = "CASE WHEN entry_price <= 5 THEN 5 WHEN entry_price <= 15 THEN 3 ELSE 2 END"
 EXACT_PNL = "coalesce(pnl::DECIMAL(18, 2), 0)"
@@ -114,3 +114,53 @@ SELECT symbol, day, coalesce(scores, 0) AS scores, coalesce(signals, 0) AS signa
        coalesce(fill_count, 0) AS fill_count
 FROM scored FULL JOIN ordered USING (symbol, day) FULL JOIN filled USING (symbol, day)
 """
+
+BRACKET_OUTCOMES = f"""
+WITH filled AS (
+  SELECT order_id, symbol, filled_price, pnl, qty, take_profit, stop_loss, day,
+         greatest(take_profit, stop_loss) AS top, least(take_profit, stop_loss) AS bottom,
+         CASE WHEN isfinite(take_profit) AND isfinite(stop_loss) AND take_profit <> stop_loss
+              THEN if(take_profit > stop_loss, 'buy', 'short') END AS side
+  FROM ({TRADE_RECONCILIATION})
+  JOIN (SELECT order_id, take_profit, stop_loss FROM trade_log) USING (order_id)
+  JOIN (SELECT order_id, {new_york_date("arg_max(updated_at, update_id)")} AS day
+        FROM broker_orders GROUP BY order_id) USING (order_id)
+  WHERE pnl IS NOT NULL),
+exits AS (
+  SELECT order_id, min(date) AS exit_date, arg_min(high >= top, date) AS up,
+         arg_min(low <= bottom, date) AS down
+  FROM filled JOIN bars USING (symbol)
+  WHERE side IS NOT NULL AND {USABLE_VALUES} AND date > day AND (high >= top OR low <= bottom)
+  GROUP BY order_id)
+SELECT order_id, symbol, filled_price, pnl AS slippage, side,
+       CASE WHEN side IS NULL THEN 'no_legs' WHEN exit_date IS NULL THEN 'open'
+            WHEN up AND down THEN 'both'
+            WHEN if(up, top, bottom) = take_profit THEN 'take_profit'
+            ELSE 'stop_loss' END AS outcome,
+       exit_date,
+       CASE WHEN up <> down
+            THEN (if(up, top, bottom) - filled_price) * qty * if(side = 'buy', 1, -1)
+            END AS exit_pnl
+FROM filled LEFT JOIN exits USING (order_id)
+"""
+
+REALISED_PROFIT = f"""
+WITH lots AS MATERIALIZED (
+  SELECT symbol, side = 'buy' AS bought, qty, price, {new_york_date("ts")} AS day,
+         sum(qty) OVER (PARTITION BY symbol, side = 'buy' ORDER BY ts, price
+                        ROWS UNBOUNDED PRECEDING) AS through
+  FROM fills
+  WHERE side IN ('buy', 'sell', 'sell_short')
+    AND isfinite(qty) AND qty > 0 AND isfinite(price) AND price > 0),
+pairs AS (
+  SELECT b.symbol, greatest(b.day, s.day) AS day, s.price - b.price AS gain,
+         least(b.through, s.through) - greatest(b.through - b.qty, s.through - s.qty) AS shares
+  FROM lots b JOIN lots s USING (symbol) WHERE b.bought AND NOT s.bought AND shares > 0),
+closed AS (
+  SELECT symbol, day, sum(shares) AS shares, sum(shares * gain) AS profit FROM pairs GROUP BY ALL),
+days AS (SELECT symbol, day, sum(if(bought, qty, -qty)) AS net FROM lots GROUP BY ALL)
+SELECT symbol, day, coalesce(shares, 0) AS closed_qty, coalesce(profit, 0) AS realised_pnl,
+       sum(coalesce(profit, 0)) OVER so_far AS cumulative_pnl, sum(net) OVER so_far AS position
+FROM days LEFT JOIN closed USING (symbol, day)
+WINDOW so_far AS (PARTITION BY symbol ORDER BY day)
+"""

@@ -1,11 +1,12 @@
 """The logs, order states and option contracts, stored batch by batch or summarised."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickmill.jobs import records
+from wickmill.jobs import log_export, records
 from wickmill.operators import options
 from wickmill.operators.sketches import approximate_distinct
 from wickmill.session import run_together
@@ -24,8 +25,7 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark)
 
     def deliver(name: str, log: AppendLog) -> None:
-        batches = list(enumerate(in_batches(read_table(spark, data_dir, name), day_number("ts"))))
-        for number, rows in [*batches, batches[-1]]:
+        for number, rows in _deliveries(read_table(spark, data_dir, name)):
             log.append(rows, number)
 
     run_together(
@@ -36,6 +36,22 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.summarize_logs(spark, output)
 
 
+def log_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logs as read back from CSV files that grew batch by batch. The last one comes twice."""
+    output = scratch_folder(spark)
+
+    def deliver(name: str, export: Callable[[DataFrame, str, int], None]) -> None:
+        for number, rows in _deliveries(read_table(spark, data_dir, name)):
+            export(rows, output, number)
+
+    run_together(
+        spark,
+        partial(deliver, "prediction_log", log_export.export_predictions),
+        partial(deliver, "trade_log", log_export.export_trades),
+    )
+    return log_export.exported_lines(spark, output)
+
+
 def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's stored state after applying the broker's updates in batches."""
     output = scratch_folder(spark)
@@ -71,5 +87,10 @@ def distinct_contracts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _deliveries(log: DataFrame) -> list[tuple[int, DataFrame]]:
+    batches = list(enumerate(in_batches(log, day_number("ts"))))
+    return [*batches, batches[-1]]
+
+
 def _contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "option_contracts")

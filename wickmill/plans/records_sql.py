@@ -1,5 +1,7 @@
 """The log, order-state and option queries in DuckDB SQL."""
 
+from wickmill.plans.shared_sql import finite
+
 LOG_APPEND = """
 SELECT log_name, ts::DATE AS day, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
        min(ts) AS first_ts, max(ts) AS last_ts
@@ -42,3 +44,16 @@ SELECT underlying_symbol, snapshot_ts, previous_ts, len(ids) - in_both AS added,
        previous_size - in_both AS removed, in_both - unchanged AS changed, unchanged
 FROM compared
 """
+
+LOG_FILES_EXPORT = f"""
+SELECT 'predictions' AS log_name, strftime(ts, '%Y-%m-%d %H:%M:%S') AS date_time,
+       nullif(symbol, '') AS symbol, printf('%.6f', {finite("prob_up")}) AS prob_up,
+       {finite("close")} AS close, nullif(mode, '') AS mode
+FROM prediction_log
+UNION ALL BY NAME
+SELECT 'trades' AS log_name, strftime(ts, '%Y-%m-%d %H:%M:%S') AS date_time,
+       nullif(symbol, '') AS symbol, {finite("prob_up")} AS prediction, qty,
+       {finite("entry_price")} AS price, {finite("stop_loss")} AS stop_loss,
+       {finite("take_profit")} AS take_profit, nullif(order_id, '') AS order_id
+FROM trade_log
+"""

@@ -15,7 +15,7 @@ from wickmill.session import run_together
 from wickmill.sources.replay import Replay, day_number
 from wickmill.sources.scratch import scratch_folder
 from wickmill.sources.tables import read_table
-from wickmill.streaming import indicators, intake, options, trades
+from wickmill.streaming import growing_logs, indicators, intake, options, trades
 
 
 def stream_bar_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,13 @@ def stream_option_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return options.newest_chains(spark, _backfill(contracts, options.follow_option_chains)).read()
 
 
+def stream_growing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished line of the accounts' order and prediction logs, loaded once as they grow."""
+    versions = Replay(read_table(spark, data_dir, "file_versions"), F.col("version_id"))
+    output = _backfill(versions, growing_logs.follow_log_versions)
+    return growing_logs.loaded_lines(spark, output, *growing_logs.LOG_KINDS)
+
+
 def _bars(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(read_table(spark, data_dir, "bars"), day_number("date"))
 

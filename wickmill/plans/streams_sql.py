@@ -1,6 +1,7 @@
 """The final results of the streaming jobs in DuckDB SQL."""
 
 from wickmill.plans.features_sql import FEATURES_FULL28_SERVING
+from wickmill.plans.imports_sql import prediction_lines, trade_log_lines
 from wickmill.plans.performance_sql import EXACT_PNL, TRADE_RECONCILIATION
 from wickmill.plans.shared_sql import VENDOR_ROWS, new_york_date
 from wickmill.plans.trading_sql import bracket_prices, rsi_actions, scored_bars
@@ -51,3 +52,20 @@ FROM (SELECT DISTINCT * FROM option_contracts
       QUALIFY snapshot_ts = max(snapshot_ts) OVER (PARTITION BY underlying_symbol))
 GROUP BY underlying_symbol, expiration_date, type, snapshot_ts
 """
+
+STREAM_GROWING_LOGS = rf"""
+WITH texts AS (
+  SELECT path, version_id, regexp_extract(content, '(?s)^.*\n') AS content FROM file_versions),
+restarts AS (
+  SELECT *, NOT coalesce(starts_with(content, lag(content) OVER in_turn), false) AS begins
+  FROM texts WINDOW in_turn AS (PARTITION BY path ORDER BY version_id)),
+generations AS MATERIALIZED (
+  SELECT *, (sum(begins::INT) OVER (PARTITION BY path ORDER BY version_id))::INT AS generation
+  FROM restarts),
+loaded AS (
+  SELECT * FROM ({prediction_lines("generation, version_id,", "generations")})
+  UNION ALL BY NAME
+  SELECT * FROM ({trade_log_lines("generation, version_id,", "generations")}))
+SELECT path, generation, * EXCLUDE (path, generation) FROM loaded
+QUALIFY row_number() OVER (PARTITION BY path, generation, line_no ORDER BY version_id) = 1
+"""

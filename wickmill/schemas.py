@@ -90,10 +90,13 @@ MODELS = (
 
 LANDED_FILES = "path string, modified_at timestamp_ntz, content string"
 
+FILE_VERSIONS = f"version_id bigint, {LANDED_FILES}"
+
 TABLES = {
     "assets": ASSETS,
     "bars": BARS,
     "broker_orders": BROKER_ORDERS,
+    "file_versions": FILE_VERSIONS,
     "fills": FILLS,
     "landed_files": LANDED_FILES,
     "models": MODELS,
