@@ -65,9 +65,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_to
     "query",
     [
         corpus_pipeline.run,
+        queries.near_duplicates,
         queries.license_scan,
         queries.quality_verdicts,
         queries.page_texts,
+        queries.token_round_trip,
+        queries.benchmark_contamination,
+        queries.personal_data_spans,
         queries.archive_round_trip,
         queries.toxicity_scores,
         queries.language_predictions,

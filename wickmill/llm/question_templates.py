@@ -60,6 +60,7 @@ def typed_tokens(texts: Sequence[str]) -> Tokens:
     digits = np.flatnonzero(kinds[:-2] == _DIGIT)
     between = digits[kinds[digits + 2] == _DIGIT] + 1
     kinds[between[np.isin(block.points[between], [ord(c) for c in ".,/:"])]] = _DIGIT
+    # Alternating kinds keep neighbouring ideographs from forming one run.
     kinds[::2] += kinds[::2] == _IDEOGRAPH
     starts, ends, owners = block.runs(kinds)
     values = SpanHasher(block, str.lower)(starts, ends)
