@@ -22,6 +22,7 @@ MENU = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(30))
         f'<div class="has-sidebar"><div>{STORY}</div></div><div id="userComments"><p>{REMARK}',
         f"<main><article>{STORY}<section class=comments><article>{REMARK}</article></section>",
         f"<article>{STORY}</article><div><p>{REMARK}</p></div><aside><article>{REMARK}</aside>",
+        f"<article>{STORY}<ul>{MENU}</ul></article>",
         f"<form><header><h1>Site</h1></header><div>{STORY}</div></form>",
         f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<td>Buy now</table>",
         "<div>" + STORY.replace("<ul>", '<div class="promo-box"><div><p>Buy</div></div><ul>'),

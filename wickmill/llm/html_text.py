@@ -17,6 +17,8 @@ from wickmill.llm.html_lines import Line, page_lines
 _STORY_SHARE = 0.25
 # A line outside a marked story with this share of link text is a menu entry.
 _LINK_SHARE = 0.6
+# So many lines of nothing but links are a menu wherever they stand.
+_MENU_LINES = 3
 
 
 def with_main_text(
@@ -45,7 +47,8 @@ def with_main_text(
 
 def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: float = 0.3) -> str:
     """The article of one page, as :func:`with_main_text` finds it."""
-    texts, lengths = _distribution(_story_lines(page_lines(html)), gap=window - 1)
+    lines = _story_lines(_without_menus(page_lines(html)))
+    texts, lengths = _distribution(lines, gap=window - 1)
     totals = [0, *accumulate(lengths + [0] * window)]
     sums = [totals[line + window] - totals[line] for line in range(len(lengths))]
     peak = max(sums, default=0)
@@ -65,6 +68,14 @@ def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: fl
     return "\n\n".join(texts[line] for line in sorted(kept) if texts[line])
 
 
+def _without_menus(lines: list[Line]) -> list[Line]:
+    def is_link(line: Line) -> bool:
+        return line.link_chars >= len(line.text) and line.place.block != "h1"
+
+    runs = ((links, list(run)) for links, run in groupby(lines, is_link))
+    return [line for links, run in runs if not links or len(run) < _MENU_LINES for line in run]
+
+
 def _story_lines(lines: list[Line]) -> list[Line]:
     """Narrow a page to the articles, or else the main area, that its markup points out."""
     marked = [line for line in lines if line.place.story]
