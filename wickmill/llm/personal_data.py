@@ -10,9 +10,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.functions.numeric import holds
 from wickmill.llm import identifiers
 from wickmill.llm.frames import (
     Columns,
@@ -50,8 +51,7 @@ class Bootstrap:
 
 def find_mentions(documents: DataFrame) -> DataFrame:
     """Every seed and candidate in the whole texts, with its string and its patterns."""
-    promising = documents.where(F.col("text").rlike(r"[\p{Nd}@_]"))
-    return map_batches(keyed_texts(promising), _MENTIONS, _mentions)
+    return map_batches(keyed_texts(documents.where(_may_identify())), _MENTIONS, _mentions)
 
 
 def known_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -109,12 +109,18 @@ def with_personal_spans(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()
 def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Replace each span of :func:`with_personal_spans` in ``text`` by a tag such as ``[EMAIL]``.
 
-    Overlapping spans get the tag of the first. A null text stays null; nothing else changes.
+    Overlapping spans get the tag of the first. A null text stays null; nothing else changes. Only
+    texts that could hold an identifier are joined with the spans.
     """
-    spans = unused_name()
-    found = attach(documents, _spans(documents, bootstrap).withColumnRenamed("spans", spans))
-    sources = [whole_text(), F.col(spans), F.isnull("text")]
-    return with_computed(found, sources, "text string", _redact).drop(spans)
+    name = unused_name()
+    spans = _spans(documents, bootstrap).withColumnRenamed("spans", name)
+    found = attach(documents.where(_may_identify()), spans)
+    redacted = with_computed(found, [whole_text(), F.col(name)], "text string", _redact)
+    return redacted.drop(name).union(documents.where(~_may_identify()))
+
+
+def _may_identify() -> Column:
+    return holds(F.col("text").rlike(r"[\p{Nd}@_]"))
 
 
 def _spans(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -144,7 +150,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield dict(zip(_MENTION_COLUMNS, map(list, zip(*found))))
 
 
-def _redact(texts: list[str], spans: list[list[dict] | None], missing: list[bool]) -> Columns:
+def _redact(texts: list[str], spans: list[list[dict] | None]) -> Columns:
     def redacted(text: str, own: list[dict]) -> str:
         pieces, position = [], 0
         for span in own:
@@ -153,5 +159,4 @@ def _redact(texts: list[str], spans: list[list[dict] | None], missing: list[bool
             position = max(position, span["end"])
         return "".join([*pieces, text[position:]])
 
-    rows = zip(texts, spans, missing)
-    return {"text": [None if null else redacted(text, own or []) for text, own, null in rows]}
+    return {"text": [redacted(text, own or []) for text, own in zip(texts, spans)]}
