@@ -18,6 +18,7 @@ Columns = Mapping[str, Any]
 
 MOST_BROADCAST_IDS = 1_000_000
 _UNKNOWN_SIZE = (1 << 63) - 1
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,6 +39,7 @@ def with_computed(
     ``compute`` gets a list of values per source and returns one value per row for each column.
     The first source, text or bytes and never null, sets how many rows it gets at a time.
     """
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -47,6 +49,7 @@ def with_computed(
             for part in block_slices(arrays[0], block_bytes):
                 columns = compute(*(array[part].to_pylist() for array in arrays))
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # The optimizer would repeat a deterministic function in every filter on its result.
     function = F.arrow_udf(run, fields).asNondeterministic()
@@ -66,15 +69,23 @@ def map_batches(
     rows: DataFrame, schema: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """Replace each partition by the columns that ``compute`` yields for its batches."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Executors hold several copies of an Arrow batch outside the heap, and texts fill it up."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches with a ``text`` column into small blocks: their rows, and their texts."""
     for batch in batches:
