@@ -42,7 +42,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     while True:
         neighbours = links.groupBy("node").agg(F.collect_set("root").alias("roots"))
         forest = settle(map_batches(neighbours.coalesce(tasks), LINKS, contract))
-        if _is_flat(forest):
+        if tasks == 1 or _is_flat(forest):
             return forest
         above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
         links = forest.join(above, "root", "left").select(
