@@ -45,7 +45,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
         if tasks == 1 or _is_flat(forest):
             return forest
         above = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = forest.join(above, "root", "left").select(
+        links = forest.join(settle(above), "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
 

@@ -147,12 +147,14 @@ def _spanning_links(
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum("load") / block_size).alias("blocks")
     )
-    shared = settle(members.join(sizes.where("size > 1").drop("size"), "group"))
-    links = link(_seats_by_block(shared))
-    split = shared.where("blocks > 1")
-    if split.isEmpty():
+    # Spark can split a hot key only in a join with stored rows, not in one with an aggregate.
+    shared = settle(sizes.where("size > 1").drop("size"))
+    links = link(_seats_by_block(members.join(shared, "group")))
+    large = shared.where("blocks > 1").select("group")
+    if large.isEmpty():
         return links
     forest = connected_components(links)
+    split = members.join(broadcast_if_few(large), "group")
     labelled = split.join(forest.toDF("doc_id", "root"), "doc_id", "left").select(
         "group", "doc_id", "load", F.coalesce("root", "doc_id").alias("node")
     )
@@ -187,7 +189,7 @@ def _seats_across_components(members: DataFrame, block_size: int) -> DataFrame:
     in_main = F.col("node") == F.col("main")
     block = F.when(in_main, F.col("outside") + _dealt("inside")).otherwise(_dealt("outside"))
     partners = F.col("outside") + F.when(in_main, 0).otherwise(F.col("inside"))
-    seats = members.join(layouts.where("outside > 0"), "group").select(
+    seats = members.join(settle(layouts.where("outside > 0")), "group").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
     )
     tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
