@@ -18,6 +18,8 @@ Columns = Mapping[str, Any]
 
 MOST_BROADCAST_IDS = 1_000_000
 _UNKNOWN_SIZE = (1 << 63) - 1
+_ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 256 << 10
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -134,6 +136,18 @@ def source_bytes(rows: DataFrame) -> int | None:
     return sum(sizes) if max(sizes) < _UNKNOWN_SIZE else None
 
 
+def spread_lone_file(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is one file no larger than a row group, which one task would read.
+
+    Any other table is left to the splits of its files, and is not shuffled.
+    """
+    size = source_bytes(scan) or 0
+    tasks = min(size // _LEAST_TASK_BYTES, scan.sparkSession.sparkContext.defaultParallelism)
+    if tasks > 1 and size <= _ROW_GROUP_BYTES and len(scan.inputFiles()) == 1:
+        return scan.repartition(tasks)
+    return scan
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store the rows in the shared folder, and free the shuffle files that led to them.
 

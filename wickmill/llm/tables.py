@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.llm.bpe import Tokenizer, load_tokenizer
+from wickmill.llm.frames import spread_lone_file
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -17,7 +18,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with the table's declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spread_lone_file(spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
 def standard_tokenizer(folder: str | None = None) -> Tokenizer:
