@@ -37,6 +37,16 @@ def test_the_whole_text_counts_and_texts_without_letters_have_no_language(spark,
     assert records(kept, "doc_id") == [(3,), (901,), (901,), (902,), (None,)]
 
 
+def test_letters_of_a_script_that_was_not_learned_count_for_no_language(spark, model):
+    known, greek = prose(30, 1, "aa"), "καλημέρα κόσμε " * 40
+    texts = [greek, "你好世界" * 50, f"{known} {greek}", f"{known} κόσμε", f"“{known}” {'😀' * 9}"]
+    corpus = documents(spark, enumerate(texts))
+    found = by_id(with_language(corpus, model), "lang_pred", "score")
+    assert found[0] == found[1] == ("aa", 0)
+    assert found[2][0] == "aa" and 0.1 < found[2][1] < 0.3
+    assert records(keep_identified(corpus, model), "doc_id") == [(3,), (4,)]
+
+
 def test_row_order_does_not_change_the_model(spark):
     rows = labelled(0, 60)
     orders = documents(spark, rows), documents(spark, rows[::-1])

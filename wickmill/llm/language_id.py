@@ -12,15 +12,25 @@ from wickmill.llm.byte_network import ByteNetwork, train_network
 from wickmill.llm.frames import Columns, balanced_sample, unused_name, whole_text, with_computed
 
 UNDETERMINED = "und"
+# A character's first byte roughly tells its script. ASCII letters share one; other bytes get 0.
+_SCRIPT_OF = np.array([ord("a") if b in range(0x61, 0x7B) else b * (b >= 0xC0) for b in range(256)])
+# The first bytes of most punctuation, symbols and emoji, which are at home in any language.
+_SYMBOL_BYTES = [0xC2, 0xE2, 0xEF, 0xF0]
+# A script is learned if it has this share of the letters of some language.
+_LEAST_SCRIPT_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages that were learned, and the network; none if there was nothing to learn."""
+    """The languages that were learned, and the network; none if there was nothing to learn.
+
+    ``foreign`` marks the bytes that begin a letter of a script that none of the languages uses.
+    """
 
     languages: tuple[str, ...]
     window_bytes: int
-    network: ByteNetwork | None
+    network: ByteNetwork | None = None
+    foreign: np.ndarray | None = None
 
 
 def fit_language_model(
@@ -49,22 +59,23 @@ def fit_language_model(
     )
     examples = [row for row in sample.collect() if _has_letter(row.excerpt)]
     if not examples:
-        return LanguageModel((), window_bytes, None)
+        return LanguageModel((), window_bytes)
     languages = sorted({row.lang for row in examples})
     numbers = {language: number for number, language in enumerate(languages)}
     windows, owners = _windows([row.excerpt for row in examples], window_bytes)
     labels = np.array([numbers[row.lang] for row in examples])[owners]
     network = train_network(windows, labels, widths, filters_per_width, steps)
-    return LanguageModel(tuple(languages), window_bytes, network)
+    return LanguageModel(tuple(languages), window_bytes, network, _foreign_bytes(windows, labels))
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, which depend on each whole text alone.
 
     Every window is classified, and the probabilities are averaged by the windows' letters, so the
-    score is about the share of the text that is in the language. Ties go to the first language in
-    alphabetical order. A null text, one without a letter, and any text under a model that learned
-    nothing are ``und`` with a score of 0.
+    score is about the share of the text that is in the language. Letters of a script that was not
+    learned count for no language, and a text of only those scores 0. Ties go to the first language
+    in alphabetical order. A null text, one without a letter, and any text under a model that
+    learned nothing are ``und`` with a score of 0.
     """
     schema = "lang_pred string, score double"
     return with_computed(documents, [whole_text()], schema, partial(_predict, model=model))
@@ -99,15 +110,25 @@ def _windows(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, size), np.repeat(range(len(texts)), counts)
 
 
+def _foreign_bytes(windows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    learned = np.isin(np.arange(256), [0, *_SYMBOL_BYTES])
+    for label in np.unique(labels):
+        byte_counts = np.bincount(windows[labels == label].ravel(), minlength=256)
+        letters = np.bincount(_SCRIPT_OF, byte_counts)
+        learned |= letters > _LEAST_SCRIPT_SHARE * letters[1:].sum()
+    return ~learned[_SCRIPT_OF]
+
+
 def _predict(texts: list[str], model: LanguageModel) -> Columns:
     if model.network is None:
         return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
     lettered = [text if _has_letter(text) else "" for text in texts]
     windows, owners = _windows(lettered, model.window_bytes)
-    letters = np.count_nonzero((windows - ord("a") < 26) | (windows >= 0x80), axis=1)
+    letters = (_SCRIPT_OF > 0)[windows].sum(axis=1)
+    familiar = letters - model.foreign[windows].sum(axis=1)
     votes = np.zeros((len(texts), len(model.languages)))
-    np.add.at(votes, owners, model.network.probabilities(windows) * letters[:, None])
-    scores = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
+    np.add.at(votes, owners, model.network.probabilities(windows) * familiar[:, None])
+    scores = votes.max(axis=1) / np.maximum(np.bincount(owners, letters, len(texts)), 1)
     winners = zip(votes.argmax(axis=1), lettered)
     return {
         "lang_pred": [model.languages[best] if text else UNDETERMINED for best, text in winners],
