@@ -45,6 +45,26 @@ def test_equal_peaks_are_both_kept_and_furniture_alone_gives_nothing():
     assert main_text(f"<ul>{MENU}</ul><footer>{REMARK}</footer>") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{STORY}</div><div><h2>Comments</h2><div><h4>Kim</h4><p>{REMARK}</div></div>",
+        f"<article>{STORY}<section><h3>12 Responses</h3><p>{REMARK}</section></article>",
+        f"<div>{STORY}<h2>Comments (2)</h2><p>{REMARK}<h2>Leave a reply</h2><p>{REMARK}</div>",
+    ],
+)
+def test_comments_that_only_a_heading_marks_are_dropped(page):
+    assert main_text(page) == EXPECTED
+
+
+def test_an_article_about_comments_or_with_their_count_stays_whole():
+    about = f"<article>{STORY}<h2>Comments</h2><p>{REMARK}</article>"
+    assert main_text(about) == f"{EXPECTED}\n\nComments\n\n{REMARK}"
+    counted = f"<article><h1>Title</h1><h4>3 comments</h4><p>{FIRST}<p>{SECOND}</article>"
+    assert main_text(counted).endswith(f"{FIRST}\n\n{SECOND}")
+    assert main_text(f"<div><p>{FIRST}</div>{counted}").endswith(f"{FIRST}\n\n{SECOND}")
+
+
 def test_any_soup_of_tags_gives_trimmed_blocks():
     tags = "<p> </p> <div> </div> <b> </b> <li> <td> <nav> <main> <![x <!-- < > & <svg> </svg> a"
 

@@ -5,6 +5,7 @@ lengths are summed over a sliding window; the article begins where the sum surge
 dives to nothing.
 """
 
+import re
 from functools import partial
 from itertools import accumulate, groupby
 
@@ -19,6 +20,13 @@ _STORY_SHARE = 0.25
 _LINK_SHARE = 0.6
 # So many lines of nothing but links are a menu wherever they stand.
 _MENU_LINES = 3
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# English headings over readers' comments. The bare word may also head a section of the article.
+_COMMENTS_HEADING = re.compile(
+    r"(?P<bare>comments)|\d+ (comments?|responses?|repl(y|ies))|(comments|responses) ?\(\d+\)"
+    r"|(reader|user)s?['’]? comments|(leave|add|post) a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def with_main_text(
@@ -47,7 +55,7 @@ def with_main_text(
 
 def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: float = 0.3) -> str:
     """The article of one page, as :func:`with_main_text` finds it."""
-    lines = _story_lines(_without_menus(page_lines(html)))
+    lines = _story_lines(_without_comments(_without_menus(page_lines(html)), surge_chars))
     texts, lengths = _distribution(lines, gap=window - 1)
     totals = [0, *accumulate(lengths + [0] * window)]
     sums = [totals[line + window] - totals[line] for line in range(len(lengths))]
@@ -76,6 +84,24 @@ def _without_menus(lines: list[Line]) -> list[Line]:
     return [line for links, run in runs if not links or len(run) < _MENU_LINES for line in run]
 
 
+def _without_comments(lines: list[Line], least_chars: int) -> list[Line]:
+    """Drop the sections that a heading announces as comments, up to the next heading as high.
+
+    They must follow ``least_chars`` of text after the title, and the bare word a new container.
+    """
+    kept, chars, dropping = [], 0, None
+    for line in lines:
+        block = line.place.block
+        if block in _HEADINGS and (dropping is None or block <= dropping):
+            match = block != "h1" and _COMMENTS_HEADING.fullmatch(line.text.rstrip(":"))
+            announced = match and chars >= least_chars and (line.steps or not match["bare"])
+            dropping = block if announced else None
+        if dropping is None:
+            kept.append(line)
+            chars = 0 if block == "h1" else chars + _length(line)
+    return kept
+
+
 def _story_lines(lines: list[Line]) -> list[Line]:
     """Narrow a page to the articles, or else the main area, that its markup points out."""
     marked = [line for line in lines if line.place.story]
