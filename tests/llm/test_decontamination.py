@@ -44,6 +44,23 @@ def test_copies_and_consistent_substitutions_are_caught_and_nothing_else(spark,
     assert found == {number: expected for number, (_, expected) in enumerate(cases)}
 
 
+def test_a_slot_takes_names_and_numbers_of_any_number_of_words(spark):
+    def question(first, near, second, far, *again):
+        again = again or (first, second)
+        return QUESTION.format(first, near, "miles", second, far, "miles", *again)
+
+    wordy = question("Mary Lou", "twenty-five", "Jean-Luc Roy", "one hundred six")
+    confused = question("Mary Lou", "twenty-five", "Jean-Luc Roy", 9, "Mary Roy", "Lou Mary")
+    corpus = documents(spark, enumerate([ORIGINAL, wordy, wordy.lower(), confused]))
+
+    def judged(item):
+        rows = with_contamination(corpus, frame(spark, TABLES["benchmark"], [(0, item)]))
+        return by_id(rows.where("contaminated"), "n_items", "coverage", "changed_slots")
+
+    assert judged(ORIGINAL) == {0: (1, 1, 0), 1: (1, 1, 6)}
+    assert judged(wordy).items() >= {0: (1, 1, 6), 1: (1, 1, 0), 2: (1, 1, 0)}.items()
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, benchmark):
     rows = [*odd_rows(ORIGINAL), (901, "clean"), (None, "clean")]
     corpus = with_clashes(documents(spark, rows), "item_id", "hash")

@@ -7,6 +7,7 @@ join and loses none that would match.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from wickmill.llm.frames import (
     unused_name,
     whole_text,
 )
-from wickmill.llm.question_templates import WORD, template_windows, typed_tokens
+from wickmill.llm.question_templates import WORD, readings, template_windows
 
 # The fewest ordinary words of a template window, and the fewest tokens of an item that is sought.
 MIN_WORDS = 4
@@ -35,10 +36,10 @@ _MOST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 32)
 
 _ITEM_WINDOWS = (
-    "item_id long, item_key long, item_tokens long, item_position long, hash long, "
+    "item_id long, item_key long, item_tokens long, item_position long, reading long, hash long, "
     "item_values array<long>, types array<long>"
 )
-_TEXT_WINDOWS = "row_key string, position long, hash long, values array<long>"
+_TEXT_WINDOWS = "row_key string, position long, reading long, hash long, values array<long>"
 
 
 def benchmark_matches(
@@ -55,20 +56,23 @@ def benchmark_matches(
     number, name or unit, the document must repeat its own substitute: an alignment counts if at
     least ``min_consistency`` of the repeats do. An item is found when such alignments cover
     ``min_coverage`` of its tokens or copy ``min_copied`` of them unchanged, limits included.
-    ``changed_slots`` tells how many placeholders got another value. An item shorter than a window
-    must match whole; a null one, or one of fewer than four tokens, matches nothing.
+    ``changed_slots`` tells how many placeholders got another value, of however many words. An item
+    shorter than a window must match whole; a null one, or one of fewer than four tokens, matches
+    nothing. Of the two :func:`readings` of a pair, the better one is reported.
     """
     if window < MIN_WORDS:
         raise ValueError(f"a window needs at least {MIN_WORDS} tokens")
     texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     texts = texts.withColumn("item_key", F.xxhash64("text"))
     items = settle(map_batches(texts, _ITEM_WINDOWS, partial(_item_windows, window=window)))
-    count, widths = items.agg(F.count("*"), F.collect_set(F.size("types"))).first()
+    shape = F.struct("reading", F.size("types"))
+    count, shapes = items.agg(F.count("*"), F.collect_set(shape)).first()
     bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(items, count))
-    probe = partial(_text_windows, widths=sorted(widths), bitmap=bitmap)
-    joined = map_batches(keyed_texts(documents), _TEXT_WINDOWS, probe).join(items, "hash")
+    probe = partial(_text_windows, shapes=sorted(map(tuple, shapes)), bitmap=bitmap)
+    windows = map_batches(keyed_texts(documents), _TEXT_WINDOWS, probe)
+    joined = windows.join(items, ["reading", "hash"])
 
-    pair = ["row_key", "item_id", "item_key", "item_tokens"]
+    pair = ["row_key", "item_id", "item_key", "reading", "item_tokens"]
     token = F.col("token")
     tokens = joined.select(
         "*", F.posexplode(F.arrays_zip("item_values", "values", "types")).alias("step", "token")
@@ -100,7 +104,13 @@ def benchmark_matches(
         F.count_if(~F.col("unchanged")).alias("changed_slots"),
     )
     enough = (F.col("coverage") >= min_coverage) | (F.col("copied") >= min_copied)
-    return found.where(enough).select("row_key", "item_id", "coverage", "changed_slots")
+    best = F.min(F.struct((-F.col("coverage")).alias("rank"), "changed_slots"))
+    return (
+        found.where(enough)
+        .groupBy("row_key", "item_id", "item_key")
+        .agg((-best["rank"]).alias("coverage"), best["changed_slots"].alias("changed_slots"))
+        .drop("item_key")
+    )
 
 
 def with_contamination(documents: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
@@ -159,9 +169,9 @@ def _window_lists(values: np.ndarray, starts: np.ndarray, width: int) -> pa.List
 
 def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
     for rows, texts in text_blocks(batches):
-        tokens = typed_tokens(texts)
-        lengths = np.bincount(tokens.owners, minlength=len(texts))
-        for width in range(MIN_WORDS, window + 1):
+        widths = range(MIN_WORDS, window + 1)
+        for (reading, tokens), width in product(enumerate(readings(texts)), widths):
+            lengths = np.bincount(tokens.owners, minlength=len(texts))
             for starts, hashes in template_windows(tokens, width, MIN_WORDS):
                 fitting = np.minimum(lengths[tokens.owners[starts]], window) == width
                 starts = starts[fitting]
@@ -171,6 +181,7 @@ def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
                     "item_key": rows["item_key"].take(owners),
                     "item_tokens": lengths[owners],
                     "item_position": tokens.positions[starts],
+                    "reading": np.full(len(starts), reading),
                     "hash": hashes[fitting].view(np.int64),
                     "item_values": _window_lists(tokens.values, starts, width),
                     "types": _window_lists(tokens.types, starts, width),
@@ -178,12 +189,13 @@ def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
 
 
 def _text_windows(
-    batches: Iterator[pa.RecordBatch], widths: list[int], bitmap: Broadcast
+    batches: Iterator[pa.RecordBatch], shapes: list[tuple[int, int]], bitmap: Broadcast
 ) -> Iterator[Columns]:
     words = bitmap.value
     for rows, texts in text_blocks(batches):
-        tokens = typed_tokens(texts)
-        for width in widths:
+        read = readings(texts)
+        for reading, width in shapes:
+            tokens = read[reading]
             for starts, hashes in template_windows(tokens, width, MIN_WORDS):
                 hashes = hashes.view(np.int64)
                 for shift in _PROBE_SHIFTS:
@@ -193,6 +205,7 @@ def _text_windows(
                 yield {
                     "row_key": rows["row_key"].take(tokens.owners[starts]),
                     "position": tokens.positions[starts],
+                    "reading": np.full(len(starts), reading),
                     "hash": hashes,
                     "values": _window_lists(tokens.values, starts, width),
                 }

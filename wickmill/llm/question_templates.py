@@ -9,6 +9,7 @@ import numpy as np
 from wickmill.llm.blocks import (
     SpanHasher,
     TextBlock,
+    mix,
     offsets_of,
     positions_in,
     window_hashes,
@@ -80,25 +81,48 @@ def typed_tokens(texts: Sequence[str]) -> Tokens:
     return Tokens(owners, positions, values, types)
 
 
+def readings(texts: Sequence[str]) -> tuple[Tokens, Tokens]:
+    """The texts word by word without slots, and with one slot per name, number or unit.
+
+    Capitals decide where a name ends, so a copy in other capitals agrees only in the first.
+    """
+    tokens = typed_tokens(texts)
+    return tokens._replace(types=np.full_like(tokens.types, WORD)), _with_whole_slots(tokens)
+
+
 def template_windows(
     tokens: Tokens, width: int, min_words: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """First tokens and hashes of the windows of ``width`` tokens: as templates, then literally.
 
     A template needs ``min_words`` tokens that are no placeholder, lest it match any list of names.
-    The literal form finds such lists too, and copies whose capitals were changed.
+    The literal form finds such lists too.
     """
     is_slot = tokens.types != WORD
-    placeholders = word_hashes(["<word>", "<number>", "<unit>", "<name>"])
-    canonical = np.where(is_slot, placeholders[tokens.types], tokens.values)
-    starts, templates = window_hashes(canonical, tokens.owners, width)
-    slots_before = offsets_of(is_slot)
-    slots = slots_before[starts + width] - slots_before[starts]
-    usable = (slots > 0) & (width - slots >= min_words)
-    yield starts[usable], templates[usable]
+    if is_slot.any():
+        placeholders = word_hashes(["<word>", "<number>", "<unit>", "<name>"])
+        canonical = np.where(is_slot, placeholders[tokens.types], tokens.values)
+        starts, templates = window_hashes(canonical, tokens.owners, width)
+        slots_before = offsets_of(is_slot)
+        slots = slots_before[starts + width] - slots_before[starts]
+        usable = (slots > 0) & (width - slots >= min_words)
+        yield starts[usable], templates[usable]
     yield window_hashes(tokens.values, tokens.owners, width)
 
 
+def _with_whole_slots(tokens: Tokens) -> Tokens:
+    """Make one token of neighbouring slots of a type, such as "Mary Lou" or "twenty-five"."""
+    owners, positions, values, types = tokens
+    continues = (positions > 0) & (types != WORD) & (types == np.roll(types, 1))
+    firsts, rest = np.flatnonzero(~continues), np.flatnonzero(continues)
+    slots = np.searchsorted(firsts, rest) - 1
+    joined = values[firsts]
+    np.add.at(joined, slots, mix(values[rest] + (rest - firsts[slots]).astype(np.uint64)))
+    owners = owners[firsts]
+    positions = np.arange(len(owners)) - offsets_of(np.bincount(owners))[owners]
+    return Tokens(owners, positions, joined, types[firsts])
+
+
 def _character_kind(character: str) -> int:
     category = unicodedata.category(character)
     if category[0] in "LM":
