@@ -43,6 +43,19 @@ def test_notices_are_found_as_lines_sentences_and_wrapped_paragraphs(spark):
     assert by_id(scanned, "license_matches.license") == dict(enumerate(cases.values()))
 
 
+def test_notices_are_found_in_wrapped_sentences_credits_and_footers(spark):
+    gnu = "licensed under the GNU General Public License"
+    cases = {
+        f"{prose(30)}. Released under\nthe MIT License. {prose(30)}": ["MIT"],
+        "Photo by Kim Doe, licensed under CC BY-SA 4.0, cropped to fit": ["CC-BY-SA-4.0"],
+        "Home | Shop | All rights reserved | Contact us": ["LicenseRef-All-Rights-Reserved"],
+        f"{prose(20)}; {gnu}, version 3, {prose(20)}": ["GPL-3.0"],
+        f"{prose(20)}, {gnu}, either version 3 or {prose(20)}": [],
+    }
+    scanned = with_licenses(documents(spark, enumerate(cases)))
+    assert by_id(scanned, "license_matches.license") == dict(enumerate(cases.values()))
+
+
 def test_odd_rows_are_scanned_in_one_native_projection(spark, capsys):
     corpus = documents(spark, odd_rows("All rights reserved."))
     scanned = with_licenses(with_clashes(corpus, "license", "license_matches"))

@@ -18,7 +18,16 @@ from wickmill.llm.license_templates import TEMPLATES
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # A line without a word ends a paragraph, unless the next line is an item of a list.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n(?![^\p{L}\p{N}\n]*+\d[.)] |(?<=\n\n) *+[*-] )"
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
+_SENTENCE_END = r"(?<=[.!?])\s+"
+# A comma before a version belongs to the licence's name.
+_CLAUSE_END = r"[;|·•]|,(?!\s*+(?i:(?:either\s++)?v(?:ersion|\.)?)\s*+\d)"
+_PASSAGE_ENDS = (
+    _PARAGRAPH_END,
+    r"\n",
+    _SENTENCE_END,
+    rf"{_SENTENCE_END}|\n",
+    rf"{_SENTENCE_END}|\n|{_CLAUSE_END}",
+)
 # Words so frequent that looking for them would rule out no text.
 _FUNCTION_WORDS = frozenset("a and by for in is it of or that the this to under with".split())
 _TEMPLATE_TYPE = "array<struct<license string, bigrams array<string>, least int, most int>>"
@@ -29,10 +38,11 @@ def with_licenses(
 ) -> DataFrame:
     """Add the licences that each text states, given pairs of a licence and one wording of it.
 
-    The whole text and each of its paragraphs, lines and sentences is put in lower case, stripped of
-    punctuation and compared with the templates whose number of distinct bigrams can reach the
-    threshold. Each passage takes its best template, if that reaches it. ``license_matches`` lists
-    the licences found with their best ``dice``, best first; ``license`` and ``dice`` are its head.
+    The whole text and each of its paragraphs, lines, sentences and clauses is put in lower case,
+    stripped of punctuation and compared with the templates whose number of distinct bigrams can
+    reach the threshold. Each passage takes its best template, if that reaches it.
+    ``license_matches`` lists the licences found with their best ``dice``, best first; ``license``
+    and ``dice`` are its head.
 
     Ties go to the larger overlap, then to the first name. Null, empty and unlicensed texts get an
     empty list, a null licence and a ``dice`` of 0. Every row is judged alone, whatever its length.
@@ -93,7 +103,7 @@ def _anchor_words(template: dict) -> list[str]:
 
 
 def _passages(text: Column) -> Column:
-    splits = (F.split(text, pattern) for pattern in (_PARAGRAPH_END, r"\n", _SENTENCE_END))
+    splits = (F.split(text, pattern) for pattern in _PASSAGE_ENDS)
     return F.array_distinct(F.concat(F.array(text), *splits))
 
 
