@@ -105,3 +105,13 @@ def test_each_language_has_its_own_band(spark):
 def test_packed_arrays_read_back(values):
     ascending = np.array(values, np.int64)
     assert hash_arrays.unpack_sorted(hash_arrays.pack_sorted(ascending)).tolist() == list(values)
+
+
+def test_masses_of_copies_do_not_drag_a_band_away_from_ordinary_texts(spark):
+    ordinary = [(n, prose(60, n, "bb"), "bb") for n in range(100)]
+    others = [(n, prose(60, n), "aa") for n in range(100, 2000)]
+    original = prose(300, -1, "bb")
+    copies = [(n, f"{original} {n if n % 2 else ''}", "bb") for n in range(2000, 3000)]
+    judged = judge_quality(documents(spark, ordinary + others + copies))
+    assert by_id(judged.where("doc_id < 100"), "reason") == dict.fromkeys(range(100))
+    assert judged.where("reason = 'low_perplexity'").count() <= 0.005 * 3000

@@ -13,6 +13,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 # Quantiles are exact to one step of the natural logarithm of perplexity.
 _STEP = 0.01
+_STATISTICS_SCHEMA = ", ".join(f"{name} long" for name in STATISTICS)
 
 
 def with_text_statistics(documents: DataFrame) -> DataFrame:
@@ -23,8 +24,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     that equal an earlier line, and ``n_repeat_words`` the words that lie in any eight-word window
     that the text has more than once.
     """
-    schema = ", ".join(f"{name} long" for name in STATISTICS)
-    return with_computed(documents, [whole_text()], schema, _statistics)
+    return with_computed(documents, [whole_text()], _STATISTICS_SCHEMA, _statistics)
 
 
 def judge_quality(
@@ -50,12 +50,13 @@ def judge_quality(
     too_short = F.col("n_words") < max(min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = settle(
-        with_text_statistics(documents)
-        .select("doc_id", "lang", *STATISTICS, row_key().alias("row_key"))
+        with_computed(documents, [whole_text()], f"{_STATISTICS_SCHEMA}, family long", _statistics)
+        .select("doc_id", "lang", *STATISTICS, "family", row_key().alias("row_key"))
         .join(scores, "row_key", "left")
         .withColumn("base_failed", too_short | repetitive)
     )
-    bands = settle(perplexity_bands(measured.where("NOT base_failed"), **band_limits))
+    candidates = measured.where("NOT base_failed")
+    bands = settle(perplexity_bands(candidates, family="family", **band_limits))
     bands = bands.withColumnRenamed("lang", "band_lang")
     reason = (
         F.when(too_short, "too_short")
@@ -77,7 +78,11 @@ def judge_quality(
 
 
 def perplexity_bands(
-    scored: DataFrame, low_share: float = 0.005, fence: float = 5.0, least_factor: float = 4.0
+    scored: DataFrame,
+    low_share: float = 0.005,
+    fence: float = 5.0,
+    least_factor: float = 4.0,
+    family: str | None = None,
 ) -> DataFrame:
     """The ``lower`` and ``upper`` limit of ``perplexity`` for each ``lang``.
 
@@ -86,22 +91,37 @@ def perplexity_bands(
     without a gap, so it begins above the lowest ``low_share`` of the rows. Both limits keep a
     factor of ``least_factor`` from the median, so a corpus without such texts loses nothing.
 
-    The quantiles come from a histogram of all rows, so a dominant language sends only its few
-    hundred bins through one task.
+    For the median and the quartile, rows that agree in the column ``family`` count once, at their
+    mean, so that masses of copies cannot pass for what is usual in a language. The quantiles come
+    from a histogram of all rows, so a dominant language sends only its few hundred bins through
+    one task.
     """
-    step = F.floor(F.log("perplexity") / _STEP).alias("step")
-    histogram = scored.where("perplexity IS NOT NULL").groupBy("lang", step).count()
+    step = F.floor(F.log("perplexity") / _STEP)
+    scored = scored.where("perplexity IS NOT NULL")
+    rows = families = scored.select("lang", step.alias("step"))
+    if family:
+        means = scored.groupBy("lang", family).agg(F.floor(F.avg(step)).alias("step"))
+        families = means.select("lang", "step")
+    histogram = (
+        rows.withColumns({"rows": F.lit(1), "families": F.lit(0)})
+        .unionByName(families.withColumns({"rows": F.lit(0), "families": F.lit(1)}))
+        .groupBy("lang", "step")
+        .agg(F.sum("rows").alias("rows"), F.sum("families").alias("families"))
+    )
     language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+    shares = {
+        unit: F.sum(unit).over(language.orderBy("step")) / F.sum(unit).over(language)
+        for unit in ("rows", "families")
+    }
 
-    def quantile(level: float) -> Column:
-        return F.min(F.when(F.col("share") >= level, F.col("step"))) * _STEP
+    def quantile(level: float, unit: str) -> Column:
+        return F.min(F.when(F.col(unit) >= level, F.col("step"))) * _STEP
 
-    median, margin = quantile(0.5), F.log(F.lit(least_factor))
-    lower = F.least(quantile(low_share), median - margin)
-    upper = median + F.greatest(fence * (quantile(0.75) - median), margin)
+    median, margin = quantile(0.5, "families"), F.log(F.lit(least_factor))
+    lower = F.least(quantile(low_share, "rows"), median - margin)
+    upper = median + F.greatest(fence * (quantile(0.75, "families") - median), margin)
     return (
-        histogram.withColumn("share", share)
+        histogram.withColumns(shares)
         .groupBy("lang")
         .agg(F.exp(lower).alias("lower"), F.exp(upper).alias("upper"))
     )
@@ -120,6 +140,9 @@ def _statistics(texts: list[str]) -> Columns:
     _, firsts = np.unique(line_hashes[worded], return_index=True)
 
     starts, windows = window_hashes(hasher(words.starts, words.ends), words.owners, REPEAT_WINDOW)
+    # Copies, and most near copies, share the smallest hash of their windows.
+    families = np.full(block.size, np.iinfo(np.int64).max)
+    np.minimum.at(families, words.owners[starts], windows.view(np.int64))
     windows += salts[words.owners[starts]]
     ascending = np.sort(windows)
     repeats = starts[positions_in(ascending[1:][ascending[1:] == ascending[:-1]], windows) >= 0]
@@ -133,4 +156,5 @@ def _statistics(texts: list[str]) -> Columns:
         "n_symbols": np.diff(np.searchsorted(symbols, block.offsets)),
         "n_dup_lines": block.per_text(np.delete(lines.owners[worded], firsts)),
         "n_repeat_words": block.per_text(words.owners[covered]),
+        "family": families,
     }
