@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.jobs import reporting
-from wickmill.operators import exits, performance
+from wickmill.operators import exits, hindsight, performance
 from wickmill.operators.bars import usable_bars
 from wickmill.operators.sketches import approximate_quantiles
 from wickmill.operators.trades import activity_by_day, reconcile
@@ -90,5 +90,16 @@ def realised_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return exits.realised_by_day(read_table(spark, data_dir, "fills"))
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether logged probabilities came true as often as they said, in bands of a tenth."""
+    predictions, bars = read_tables(spark, data_dir, "prediction_log", "bars")
+    return hindsight.calibration(predictions, usable_bars(bars))
+
+
+def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most that a holder of each symbol could have lost, and when the price recovered."""
+    return hindsight.deepest_drawdowns(usable_bars(read_table(spark, data_dir, "bars")))
+
+
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(*read_tables(spark, data_dir, "trade_log", "broker_orders"))

@@ -164,3 +164,35 @@ SELECT symbol, day, coalesce(shares, 0) AS closed_qty, coalesce(profit, 0) AS re
 FROM days LEFT JOIN closed USING (symbol, day)
 WINDOW so_far AS (PARTITION BY symbol ORDER BY day)
 """
+
+_CLOSES = f"SELECT DISTINCT symbol, date, close FROM bars WHERE {USABLE_VALUES}"
+
+PREDICTION_CALIBRATION = f"""
+WITH logged AS (
+  SELECT DISTINCT symbol, ts, ts::DATE AS day, prob_up FROM prediction_log
+  WHERE prob_up BETWEEN 0 AND 1),
+ahead AS (
+  SELECT symbol, date,
+         lead(close, 7) OVER (PARTITION BY symbol ORDER BY date) / nullif(close, 0) - 1 AS change
+  FROM ({_CLOSES})),
+paired AS (
+  SELECT prob_up, CASE WHEN day - date <= 5 THEN change END AS gain, (gain > 0.001e0)::INT AS up
+  FROM logged ASOF LEFT JOIN ahead ON logged.symbol = ahead.symbol AND day > date)
+SELECT least(floor(prob_up * 10), 9)::BIGINT AS band, count(*) AS scores, count(up) AS judged,
+       avg(prob_up) FILTER (up IS NOT NULL) AS mean_prob_up, avg(up) AS gain_rate,
+       avg(gain) AS mean_return, avg((prob_up - up) ** 2) AS brier
+FROM paired GROUP BY band
+"""
+
+PRICE_DRAWDOWNS = f"""
+WITH falls AS (
+  SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY date) AS peak
+  FROM ({_CLOSES}) WHERE close > 0),
+worst AS (
+  SELECT symbol, peak AS top, 1 - close / peak AS drawdown,
+         CASE WHEN close < peak THEN date END AS trough_date
+  FROM falls QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY close / peak, date) = 1)
+SELECT symbol, drawdown, max(date) FILTER (date < trough_date AND close = top) AS peak_date,
+       trough_date, min(date) FILTER (date > trough_date AND close >= top) AS recovery_date
+FROM worst JOIN falls USING (symbol) GROUP BY symbol, drawdown, trough_date
+"""
