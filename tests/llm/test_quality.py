@@ -115,3 +115,23 @@ def test_masses_of_copies_do_not_drag_a_band_away_from_ordinary_texts(spark):
     judged = judge_quality(documents(spark, ordinary + others + copies))
     assert by_id(judged.where("doc_id < 100"), "reason") == dict.fromkeys(range(100))
     assert judged.where("reason = 'low_perplexity'").count() <= 0.005 * 3000
+
+
+@pytest.mark.parametrize("copies", [2, 2000])
+def test_junk_stays_rejected_however_often_it_is_copied(spark, copies):
+    # The gibberish and the footers are made up for the test.
+    exact, near, repeated = (" ".join(f"{letter}#{n}" for n in range(60)) for letter in "xyz")
+    footers = [f"the same old footer, part {n}" for n in "abcdefgh"]
+    rows = [(n, f"{prose(150, n)} {footers[n % 8]}") for n in range(400)]
+    expected = {}
+    for n in range(copies):
+        junk = {10_000 + n: exact, 20_000 + n: f"{near} {n}", 30_000: repeated}
+        rows += [*junk.items(), (40_000 + n, " ".join(footers))]
+        expected |= dict.fromkeys(junk, "high_perplexity") | {40_000 + n: "low_perplexity"}
+    assert by_id(judge_quality(documents(spark, rows)).where("NOT kept"), "reason") == expected
+
+
+def test_the_lower_limit_is_no_share_of_the_rows(spark):
+    rows = [("aa", 100.0)] * 90 + [("aa", 2.0)] * 10
+    bands = perplexity_bands(frame(spark, "lang string, perplexity double", rows))
+    assert by_id(bands, "lower") == pytest.approx({"aa": 25}, rel=0.011)

@@ -1,12 +1,23 @@
 """Quality rules: length and repetition, then each language's band of plausible perplexities."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.llm.blocks import SpanHasher, TextBlock, mix, positions_in, window_hashes
-from wickmill.llm.frames import Columns, row_key, settle, whole_text, with_computed
+from wickmill.llm.families import MARKS, copy_families, copy_marks, one_per_family, text_key
+from wickmill.llm.frames import (
+    Columns,
+    freeing_shuffles,
+    row_key,
+    settle,
+    whole_text,
+    with_computed,
+)
 from wickmill.llm.kneser_ney import BigramModel, fit_bigram_model, perplexities
+from wickmill.sources.scratch import materialized
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = "#*$%&|<>"
@@ -39,20 +50,28 @@ def judge_quality(
     ``base_failed`` marks a text that is too short or too repetitive. Any other is ``kept`` if its
     perplexity lies in the band of its ``lang``, limits included (see :func:`perplexity_bands`).
     ``reason`` names the first rule that rejects it. Unless a model is given, one is counted from
-    these documents.
+    these documents, with one text for each family of copies, so that none vouches for another.
 
     Null and blank texts have no perplexity and are too short. Documents without a language share
-    a band. Null and repeated ids are judged like any other, repeated rows count each time, other
+    a band. Null and repeated ids are judged like any other, repeated rows are copies, other
     columns are ignored, and no rows give no rows.
     """
     documents = documents.select("doc_id", "text", "lang")
-    scores = perplexities(documents, model or fit_bigram_model(documents))
+    spark, schema = documents.sparkSession, f"{_STATISTICS_SCHEMA}, {MARKS}"
+    described = (
+        with_computed(documents, [whole_text()], schema, partial(_statistics, with_marks=True))
+        .withColumns({"row_key": row_key(), "text_key": text_key()})
+        .drop("text")
+    )
+    with freeing_shuffles(spark), materialized(described, spark) as marked:
+        families, statistics = copy_families(marked), settle(marked.drop("bands", "passages"))
+    scores = perplexities(documents, model or fit_bigram_model(one_per_family(documents, families)))
     too_short = F.col("n_words") < max(min_words, 1)
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     measured = settle(
-        with_computed(documents, [whole_text()], f"{_STATISTICS_SCHEMA}, family long", _statistics)
-        .select("doc_id", "lang", *STATISTICS, "family", row_key().alias("row_key"))
+        statistics.join(families, "text_key", "left")
         .join(scores, "row_key", "left")
+        .withColumn("family", F.coalesce("family", "text_key"))
         .withColumn("base_failed", too_short | repetitive)
     )
     candidates = measured.where("NOT base_failed")
@@ -78,56 +97,42 @@ def judge_quality(
 
 
 def perplexity_bands(
-    scored: DataFrame,
-    low_share: float = 0.005,
-    fence: float = 5.0,
-    least_factor: float = 4.0,
-    family: str | None = None,
+    scored: DataFrame, fence: float = 5.0, least_factor: float = 4.0, family: str | None = None
 ) -> DataFrame:
     """The ``lower`` and ``upper`` limit of ``perplexity`` for each ``lang``.
 
-    Gibberish falls above the band: on a logarithmic scale, it ends ``fence`` times as far above
-    the median as the third quartile is. Boilerplate and mass copies fall below it; they trail off
-    without a gap, so it begins above the lowest ``low_share`` of the rows. Both limits keep a
-    factor of ``least_factor`` from the median, so a corpus without such texts loses nothing.
+    Gibberish falls above the band and boilerplate below it, however many rows they are. On a
+    logarithmic scale, each limit is ``fence`` times as far from the median as the quartile on its
+    side. Both keep a factor of ``least_factor`` from the median, so a corpus without such texts
+    loses nothing.
 
-    For the median and the quartile, rows that agree in the column ``family`` count once, at their
-    mean, so that masses of copies cannot pass for what is usual in a language. The quantiles come
-    from a histogram of all rows, so a dominant language sends only its few hundred bins through
-    one task.
+    Rows that agree in the column ``family`` count once, at their mean, so that masses of copies
+    move neither limit. The quantiles come from a histogram of all families, so a dominant language
+    sends only its few hundred bins through one task.
     """
     step = F.floor(F.log("perplexity") / _STEP)
-    scored = scored.where("perplexity IS NOT NULL")
-    rows = families = scored.select("lang", step.alias("step"))
+    steps = scored.where("perplexity IS NOT NULL").withColumn("step", step)
     if family:
-        means = scored.groupBy("lang", family).agg(F.floor(F.avg(step)).alias("step"))
-        families = means.select("lang", "step")
-    histogram = (
-        rows.withColumns({"rows": F.lit(1), "families": F.lit(0)})
-        .unionByName(families.withColumns({"rows": F.lit(0), "families": F.lit(1)}))
-        .groupBy("lang", "step")
-        .agg(F.sum("rows").alias("rows"), F.sum("families").alias("families"))
-    )
+        steps = steps.groupBy("lang", family).agg(F.floor(F.avg("step")).alias("step"))
     language = Window.partitionBy("lang")
-    shares = {
-        unit: F.sum(unit).over(language.orderBy("step")) / F.sum(unit).over(language)
-        for unit in ("rows", "families")
-    }
+    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
 
-    def quantile(level: float, unit: str) -> Column:
-        return F.min(F.when(F.col(unit) >= level, F.col("step"))) * _STEP
+    def quantile(level: float) -> Column:
+        return F.min(F.when(F.col("share") >= level, F.col("step"))) * _STEP
 
-    median, margin = quantile(0.5, "families"), F.log(F.lit(least_factor))
-    lower = F.least(quantile(low_share, "rows"), median - margin)
-    upper = median + F.greatest(fence * (quantile(0.75, "families") - median), margin)
+    median, margin = quantile(0.5), F.log(F.lit(least_factor))
+    lower = median - F.greatest(fence * (median - quantile(0.25)), margin)
+    upper = median + F.greatest(fence * (quantile(0.75) - median), margin)
     return (
-        histogram.withColumns(shares)
+        steps.groupBy("lang", "step")
+        .count()
+        .withColumn("share", share)
         .groupBy("lang")
         .agg(F.exp(lower).alias("lower"), F.exp(upper).alias("upper"))
     )
 
 
-def _statistics(texts: list[str]) -> Columns:
+def _statistics(texts: list[str], with_marks: bool = False) -> Columns:
     block = TextBlock(texts)
     words, hasher = block.words(), SpanHasher(block)
     symbols = np.flatnonzero(block.per_character(lambda c: c in SYMBOLS, bool))
@@ -140,9 +145,6 @@ def _statistics(texts: list[str]) -> Columns:
     _, firsts = np.unique(line_hashes[worded], return_index=True)
 
     starts, windows = window_hashes(hasher(words.starts, words.ends), words.owners, REPEAT_WINDOW)
-    # Copies, and most near copies, share the smallest hash of their windows.
-    families = np.full(block.size, np.iinfo(np.int64).max)
-    np.minimum.at(families, words.owners[starts], windows.view(np.int64))
     windows += salts[words.owners[starts]]
     ascending = np.sort(windows)
     repeats = starts[positions_in(ascending[1:][ascending[1:] == ascending[:-1]], windows) >= 0]
@@ -156,5 +158,5 @@ def _statistics(texts: list[str]) -> Columns:
         "n_symbols": np.diff(np.searchsorted(symbols, block.offsets)),
         "n_dup_lines": block.per_text(np.delete(lines.owners[worded], firsts)),
         "n_repeat_words": block.per_text(words.owners[covered]),
-        "family": families,
+        **(copy_marks(block, words) if with_marks else {}),
     }
