@@ -8,7 +8,8 @@ import pytest
 
 from tests.builders import frame
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashes
-from wickmill.llm import hash_arrays
+from wickmill.llm import hash_arrays, kneser_ney
+from wickmill.llm.blocks import word_hashes
 from wickmill.llm.kneser_ney import fit_bigram_model, with_perplexity
 from wickmill.llm.quality import STATISTICS, judge_quality, perplexity_bands, with_text_statistics
 
@@ -76,6 +77,29 @@ def test_perplexities_equal_the_textbook_formulas(spark, min_count, shards):
     assert found == pytest.approx({key: perplexity(text) for key, text in scored}, rel=1e-4)
 
 
+@pytest.mark.parametrize("size", [0, 1 << 30])
+def test_words_with_similar_hashes_do_not_share_their_counts(spark, monkeypatch, size):
+    monkeypatch.setattr(kneser_ney, "source_bytes", lambda _: size)
+    names, first_with = [f"v{n}" for n in range(20_000)], {}
+    prefixes = (word_hashes(names) >> 40).tolist()
+    pairs = [(first_with.setdefault(prefix, name), name) for prefix, name in zip(prefixes, names)]
+    known, stranger = next(pair for pair in pairs if pair[0] != pair[1])
+    draw = random.Random(1)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.5))}" for _ in range(60)) for _ in range(120)]
+    texts = [f"{known} {text}" for text in texts]
+    scored = dict(enumerate([f"{known} w1", f"{stranger} w1", *texts[:20]]))
+    model = fit_bigram_model(documents(spark, enumerate(texts)), shards=7)
+    found = by_id(with_perplexity(documents(spark, scored.items()), model), "perplexity")
+    perplexity = textbook_model(texts, 2)
+    assert found == pytest.approx({key: perplexity(text) for key, text in scored.items()}, rel=1e-4)
+
+
+def test_corpora_without_words_are_judged(spark):
+    blank = documents(spark, [(0, None), (1, " ")])
+    assert by_id(judge_quality(blank), "reason") == {0: "too_short", 1: "too_short"}
+    assert judge_quality(blank.limit(0)).count() == 0
+
+
 def test_each_rule_rejects_its_kind_of_text(spark):
     clean = [(n, prose(150, n), "aa") for n in range(400)]
     boilerplate = [f"the same old footer, part {n}" for n in "abcdefgh"]

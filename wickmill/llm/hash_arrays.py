@@ -65,7 +65,7 @@ def look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndar
 
 def shard_slices(keys: np.ndarray, key_bits: int, shards: int) -> dict[int, slice]:
     """The part of some ascending keys that falls into each shard's range, if any does."""
-    numbers = keys // -(-(1 << key_bits) // shards)
+    numbers = keys.view(np.uint64) // -(-(1 << key_bits) // shards)
     cuts = [*run_starts(numbers).tolist(), len(keys)]
     return {int(numbers[start]): slice(start, end) for start, end in zip(cuts, cuts[1:])}
 

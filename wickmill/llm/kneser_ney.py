@@ -1,25 +1,30 @@
 """A word bigram model with modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark counts the bigrams of all documents into sorted hash arrays, one per shard. The shards grow
-with the corpus and are never gathered: to score, a block of documents sends its bigrams to their
-shards and gets back one partial sum per document. Only two things are broadcast, both of a fixed
-size: three numbers per word slot, and the few bigrams frequent enough to overload a shard.
+Every word of a text is predicted once and is a context once, so the text's log probability is a
+sum of gains over that of as many unknown words. A word's gain comes from its continuation
+probability and back-off weight, and a bigram's from what its count adds to the back-off.
+
+The gains of words and bigrams lie in sorted hash arrays, one per shard. The shards grow with the
+corpus and are never gathered: to score, a block of documents sends its keys to their shards and
+gets back one partial sum per document. Only the few keys frequent enough to overload a shard are
+broadcast.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.llm import hash_arrays as arrays
-from wickmill.llm.blocks import MULTIPLIER, SpanHasher, TextBlock, offsets_of, run_starts
+from wickmill.llm.blocks import MULTIPLIER, SpanHasher, TextBlock, mix, offsets_of, run_starts
 from wickmill.llm.frames import (
     Columns,
     attach,
@@ -32,130 +37,149 @@ from wickmill.llm.frames import (
 )
 from wickmill.sources.scratch import materialized
 
-# A bigram with this share of all occurrences is scored in place. At most 1 / share of them exist.
+# A word or bigram with this share of all occurrences is scored in place. At most 2 / share exist.
 _FREQUENT_SHARE = 1e-6
 _BIGRAMS_PER_BLOCK = 1 << 21
 _DOCUMENTS_PER_BLOCK = 1 << 16
 _INPUT_BYTES_PER_SHARD = 16 << 20
+_BIGRAMS_BEFORE_MERGING = 1 << 20
 # Used for counts of 1, 2 and more when a small corpus has too few counts to estimate them.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
-# Partial sums are whole multiples of this, so that their order cannot change the total.
-_LOG_UNIT = -(2.0**-16)
-
-# What is summed per word slot: its occurrences as a context (0), its followers that were seen
-# one, two, three, four, or five and more times (1 to 5), and its distinct predecessors (6).
-_TOTAL, _MANY, _PREDECESSORS, _FIGURE_BITS = 0, 5, 6, 3
-
+# Gains are whole multiples of this, so that their order cannot change a sum.
+_LOG_UNIT = 2.0**-16
+# Counts from this on are discounted alike.
+_MANY = 5
+# Keys are 64-bit hashes without their sign. Word 0 stands for the start or end of a text.
+_KEY_BITS = 63
+# The spare mass is spread over at least so many words, so that an unknown word is improbable
+# even under a small corpus.
+_LEAST_VOCABULARY = 1 << 22
+# A large corpus is read once for each range of keys, so that only one range's shuffle is on disk.
+_PASSES = 3
+
+# ``keys`` are contexts, each with ``counts`` followers among ``words``.
+_BIGRAMS = f"{arrays.COUNTS}, words binary, occurrences binary"
+_DESCRIBED = f"{_BIGRAMS}, totals binary, followers binary, summary array<long>"
+_CONTINUATIONS = f"{arrays.COUNTS}, summary array<long>"
+_WEIGHTS = "shard int, keys binary, bigrams binary, weights binary"
 _REQUESTS = "shard int, block long, keys binary, counts binary, owners binary, rows array<string>"
 _REPLIES = "block long, keys binary, counts binary, owners binary, rows array<string>"
 
+Arrays = tuple[np.ndarray, ...]
+
 
 @dataclass(frozen=True)
 class KeySpace:
-    """How bigrams map to keys and shards. Slot 0 stands for the start or end of a text."""
+    """How keys map to shards, and to the passes over a corpus."""
 
-    word_bits: int
     shards: int
-
-    def keys(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Spread pairs of word slots evenly over the keys, one to one."""
-        return self._times(contexts << self.word_bits | words, MULTIPLIER)
-
-    def slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The context and word of each key."""
-        pairs = self._times(keys, pow(MULTIPLIER, -1, 1 << 64))
-        return pairs >> self.word_bits, pairs & ((1 << self.word_bits) - 1)
+    passes: int
 
     def parts(self, keys: np.ndarray) -> dict[int, slice]:
         """Cut ascending keys by shard."""
-        return arrays.shard_slices(keys, 2 * self.word_bits, self.shards)
-
-    def _times(self, values: np.ndarray, factor: int) -> np.ndarray:
-        mask = (1 << 2 * self.word_bits) - 1
-        return values * (factor & mask) & mask
-
-
-@dataclass(frozen=True)
-class Smoothing:
-    """The part of a model that has a fixed size."""
-
-    discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
+        return arrays.shard_slices(keys, _KEY_BITS, self.shards)
 
-    def packed(self) -> list[tuple[bytes, int]]:
-        """The fields compressed, with their sizes. Most slots repeat a few values."""
-        fields = (values.astype(np.float32, copy=False) for values in vars(self).values())
-        return [(pa.compress(values, "zstd", asbytes=True), values.nbytes) for values in fields]
+    def turns(self) -> list[range]:
+        """The shards of each pass."""
+        cuts = sorted({self.shards * n // self.passes for n in range(self.passes + 1)})
+        return list(map(range, cuts, cuts[1:]))
 
-    @classmethod
-    def unpacked(cls, packed: list[tuple[bytes, int]]) -> "Smoothing":
-        """The inverse of :meth:`packed`."""
-        return cls(*(np.frombuffer(pa.decompress(*field, "zstd"), np.float32) for field in packed))
-
-    def probabilities(
-        self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray
-    ) -> np.ndarray:
-        """P(word | context), given each bigram's stored count."""
-        own = (counts - self.discounts[np.minimum(counts, _MANY)]) / self.totals[contexts]
-        return own + self.backoffs[contexts].astype(np.float64) * self.unigrams[words]
+    def within(self, keys: np.ndarray, turn: range) -> np.ndarray:
+        """The positions of the keys that belong to these shards."""
+        width = -(-(1 << _KEY_BITS) // self.shards)
+        return np.flatnonzero((keys >= turn.start * width) & (keys <= turn.stop * width - 1))
 
 
 @dataclass(frozen=True)
 class BigramModel:
-    """A fitted model. ``shards`` is a stored table with one sorted hash array per row."""
+    """A fitted model. ``shards`` is a stored table with one sorted hash array per row.
+
+    ``unknown`` is the continuation probability of a word that was never counted.
+    """
 
     space: KeySpace
     shards: DataFrame
-    smoothing: Broadcast
+    unknown: float
     frequent: Broadcast
 
 
 def fit_bigram_model(
-    documents: DataFrame, min_count: int = 2, word_bits: int = 22, shards: int | None = None
+    documents: DataFrame, min_count: int = 2, shards: int | None = None
 ) -> BigramModel:
     """Count the word bigrams of every whole text, and estimate discounts and back-off weights.
 
-    Words lie between ASCII white space and are hashed, in lower case, into ``2 ** word_bits``
-    slots. All bigrams enter the statistics, but one seen fewer than ``min_count`` times gives its
-    whole mass to the back-off. With 2, a counted document cannot vouch for its own gibberish; 1 is
-    the textbook model. By default there is a shard per 16 MB of input files, and at least one per
-    shuffle partition. Null and blank texts add nothing, and no text gives the uniform model.
+    Words lie between ASCII white space and are told apart, in lower case, by their hashes; there
+    may be any number of them. All bigrams enter the statistics, but one seen fewer than
+    ``min_count`` times gives its whole mass to the back-off. With 2, a counted document cannot
+    vouch for its own gibberish; 1 is the textbook model. By default there is a shard per 16 MB of
+    input files, and at least one per shuffle partition. Null and blank texts add nothing, and no
+    text gives the uniform model.
     """
-    if not 1 <= min_count <= _MANY or not 8 <= word_bits <= 23:
-        raise ValueError(f"need 1 <= min_count <= {_MANY} and 8 <= word_bits <= 23")
-    space = KeySpace(word_bits, shards or _default_shards(documents))
+    if not 1 <= min_count <= _MANY:
+        raise ValueError(f"need 1 <= min_count <= {_MANY}")
+    size = source_bytes(documents)
+    small = size is not None and size <= _PASSES * _INPUT_BYTES_PER_SHARD
+    space = KeySpace(shards or _default_shards(documents), 1 if small else _PASSES)
     spark, texts = documents.sparkSession, keyed_texts(documents)
-    counted = map_batches(texts, arrays.COUNTS, partial(_count, space=space))
-    describe = partial(_describe_shards, space=space, min_count=min_count)
-    schema = f"{arrays.COUNTS}, per_word boolean"
-    described = map_batches(arrays.by_shard(counted, space.shards), schema, describe)
-    with freeing_shuffles(spark), materialized(described, spark) as stored:
-        bigrams = settle(stored.where("NOT per_word").drop("per_word"))
-        # At most seven figures per word slot.
-        figures = arrays.summed(stored.where("per_word"), space.shards).collect()
-
-    smoothing, occurrences = _smoothing(figures, word_bits, min_count)
-    least = max(occurrences * _FREQUENT_SHARE, _MANY)
-    frequent = map_batches(bigrams, "key long, count long", partial(_frequent, least=least))
-    frequent = frequent.toArrow().sort_by("key")
-    lookup = [column.to_numpy() for column in frequent.columns]
+
+    def described(turn: range) -> DataFrame:
+        counted = map_batches(texts, _BIGRAMS, partial(_count, space=space, turn=turn))
+        describe = partial(_describe_shards, space=space, min_count=min_count)
+        return map_batches(arrays.by_shard(counted, len(turn)), _DESCRIBED, describe)
+
+    with freeing_shuffles(spark), ExitStack() as later, ExitStack() as sooner:
+        tables = [sooner.enter_context(materialized(described(t), spark)) for t in space.turns()]
+        stored = reduce(DataFrame.unionByName, tables)
+        contexts = stored.where("summary IS NOT NULL")
+        words = stored.where("summary IS NULL").select("shard", "keys", "counts")
+        words = map_batches(arrays.by_shard(words, space.shards), _CONTINUATIONS, _continuations)
+        words = later.enter_context(materialized(words, spark))
+
+        occurrences, _, *seen = _summary(contexts)
+        least = max(occurrences * _FREQUENT_SHARE, _MANY)
+        frequent = map_batches(contexts, "key long", partial(_frequent, least=least)).toArrow()
+        weigh = partial(_weigh, space=space, discounts=discounts_from(seen), min_count=min_count)
+        weights = later.enter_context(materialized(map_batches(contexts, _WEIGHTS, weigh), spark))
+        sooner.close()
+
+        bigrams, vocabulary, *seen = _summary(words)
+        cuts = discounts_from(seen)
+        spare = cuts[1:] @ [*seen, vocabulary - sum(seen)] / bigrams if bigrams else 1
+        unknown = float(spare / max(vocabulary + 1, _LEAST_VOCABULARY))
+        at_words = weights.unionByName(words.drop("summary"), allowMissingColumns=True)
+        at_words = arrays.by_shard(at_words, space.shards, F.isnull("counts"))
+        gain = partial(_gains, space=space, cuts=cuts, bigrams=bigrams, unknown=unknown)
+        unsorted = sooner.enter_context(
+            materialized(map_batches(at_words, arrays.COUNTS, gain), spark)
+        )
+        later.close()
+        gains = settle(arrays.summed(unsorted, space.shards))
+
     broadcast = spark.sparkContext.broadcast
-    return BigramModel(space, bigrams, broadcast(smoothing.packed()), broadcast(lookup))
+    select = partial(_selected, wanted=broadcast(np.sort(frequent["key"].to_numpy())))
+    lookup = map_batches(gains, "key long, gain long", select).toArrow().sort_by("key")
+    return BigramModel(space, gains, unknown, broadcast([c.to_numpy() for c in lookup.columns]))
 
 
 def perplexities(documents: DataFrame, model: BigramModel) -> DataFrame:
     """``perplexity`` per word, the end of the text included, by ``row_key`` of texts with words."""
-    tables = {"space": model.space, "smoothing": model.smoothing}
     # The sort makes a repeated task form the same blocks as its first attempt.
     texts = keyed_texts(documents).sortWithinPartitions("row_key")
-    requests = map_batches(texts, _REQUESTS, partial(_request, frequent=model.frequent, **tables))
-    at_shards = requests.unionByName(model.shards, allowMissingColumns=True)
-    at_shards = arrays.by_shard(at_shards, model.space.shards, F.asc_nulls_first("block"))
-    replies = map_batches(at_shards, _REPLIES, partial(_reply, **tables))
-    at_blocks = replies.repartition("block").sortWithinPartitions("block", F.isnull("rows"))
-    return settle(map_batches(at_blocks, "row_key string, perplexity double", _add_up).distinct())
+
+    def sums(turn: range) -> DataFrame:
+        request = partial(_request, space=model.space, turn=turn, frequent=model.frequent)
+        shards = model.shards.where(F.col("shard").between(turn[0], turn[-1]))
+        at_shards = map_batches(texts, _REQUESTS, request).unionByName(shards, True)
+        at_shards = arrays.by_shard(at_shards, len(turn), F.asc_nulls_first("block"))
+        replies = map_batches(at_shards, _REPLIES, _reply)
+        at_blocks = replies.repartition("block").sortWithinPartitions("block", F.isnull("rows"))
+        return settle(map_batches(at_blocks, "row_key string, gain long, length long", _add_up))
+
+    # Repeated rows add to the gain and the length alike, and every pass gives the whole length.
+    passes = list(map(sums, model.space.turns()))
+    gain = F.sum("gain") * len(passes) / F.sum("length")
+    perplexity = (F.exp(-_LOG_UNIT * gain) / model.unknown).alias("perplexity")
+    return settle(reduce(DataFrame.unionByName, passes).groupBy("row_key").agg(perplexity))
 
 
 def with_perplexity(documents: DataFrame, model: BigramModel) -> DataFrame:
@@ -168,143 +192,263 @@ def _default_shards(documents: DataFrame) -> int:
     return max(partitions, (source_bytes(documents) or 0) // _INPUT_BYTES_PER_SHARD)
 
 
-def _bigrams(texts: Sequence[str], space: KeySpace) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every bigram, and the index of its text."""
+def discounts_from(seen: Sequence[float]) -> np.ndarray:
+    """What counts of 0 to 5 give up, from how many n-grams were seen one to four times."""
+    estimates = _USUAL_DISCOUNTS
+    if all(seen):
+        ratio = seen[0] / (seen[0] + 2 * seen[1])
+        found = [k - (k + 1) * ratio * seen[k] / seen[k - 1] for k in (1, 2, 3)]
+        estimates = found if min(found) > 0 else estimates
+    return np.array([0, *estimates, estimates[2], estimates[2]])
+
+
+def _bigrams(texts: Sequence[str]) -> Arrays:
+    """The context and word of every bigram, and the index of its text."""
     block = TextBlock(texts)
     words = block.words()
-    hashes = SpanHasher(block, str.lower)(words.starts, words.ends)
-    slots = np.maximum(hashes >> (64 - space.word_bits), 1).astype(np.int64)
+    keys = (SpanHasher(block, str.lower)(words.starts, words.ends) >> 1).view(np.int64)
     firsts = run_starts(words.owners)
-    lasts = np.append(firsts, len(slots))[1:] - 1
-    contexts = np.roll(slots, 1)
+    lasts = np.append(firsts, len(keys))[1:] - 1
+    contexts = np.roll(keys, 1)
     contexts[firsts] = 0
-    keys = np.concatenate((space.keys(contexts, slots), space.keys(slots[lasts], np.int64(0))))
-    return keys, np.concatenate((words.owners, words.owners[lasts]))
+    return (
+        np.concatenate((contexts, keys[lasts])),
+        np.concatenate((keys, np.zeros_like(lasts))),
+        np.concatenate((words.owners, words.owners[lasts]), dtype=np.int32),
+    )
+
+
+def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    pairs = contexts.view(np.uint64) * np.uint64(MULTIPLIER) + words.view(np.uint64)
+    return (mix(pairs) >> 1).view(np.int64)
 
 
 def _bigram_blocks(
-    batches: Iterator[pa.RecordBatch], space: KeySpace
-) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-    """For each large block of documents: their row keys, ascending bigram keys, and owners."""
-    owner_bits = 63 - 2 * space.word_bits
+    batches: Iterator[pa.RecordBatch], select: Callable[..., Arrays]
+) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """For each large block of documents: row keys, then lengths and what ``select`` takes."""
 
-    def finished() -> tuple[list[str], np.ndarray, np.ndarray]:
-        entries = np.concatenate(pieces)
+    def finished() -> tuple[list[str], list[np.ndarray]]:
+        columns = list(map(np.concatenate, zip(*pieces)))
         pieces.clear()
-        entries.sort()
-        return row_keys, entries >> owner_bits, (entries & (1 << owner_bits) - 1).astype(np.int32)
+        return row_keys, columns
 
-    row_keys, pieces = [], []
+    row_keys, pieces, size = [], [], 0
     for rows, texts in text_blocks(batches):
-        keys, owners = _bigrams(texts, space)
-        pieces.append(keys << owner_bits | owners + len(row_keys))
+        contexts, words, owners = _bigrams(texts)
+        lengths = np.bincount(owners, minlength=len(texts))
+        pieces.append((lengths, *select(contexts, words, owners + len(row_keys))))
         row_keys += rows["row_key"].to_pylist()
-        if sum(map(len, pieces)) >= _BIGRAMS_PER_BLOCK or len(row_keys) >= _DOCUMENTS_PER_BLOCK:
+        size += len(words)
+        if size >= _BIGRAMS_PER_BLOCK or len(row_keys) >= _DOCUMENTS_PER_BLOCK:
             yield finished()
-            row_keys = []
+            row_keys, size = [], 0
     if pieces:
         yield finished()
 
 
-def _count(batches: Iterator[pa.RecordBatch], space: KeySpace) -> Iterator[Columns]:
-    for _, occurrences, _ in _bigram_blocks(batches, space):
-        keys, counts = arrays.tally(occurrences)
-        yield arrays.count_rows(keys, counts, space.parts(keys))
+def _merged(runs: list[Arrays]) -> Arrays:
+    """Use up runs of contexts, words and counts, and give each bigram's total, by context."""
+    contexts, words, counts = map(np.concatenate, zip(*runs))
+    runs.clear()
+    keys = _bigram_keys(contexts, words)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    firsts, counts = order[starts], np.add.reduceat(counts[order], starts)
+    del keys, starts
+    order = np.argsort(contexts[firsts])
+    firsts = firsts[order]
+    return contexts[firsts], words[firsts], counts[order]
+
+
+def _bigram_row(shard: int, keys: np.ndarray, followers: np.ndarray, *bigrams: np.ndarray) -> dict:
+    words, counts = bigrams
+    return {
+        **arrays.count_rows(keys, followers, {shard: slice(None)}),
+        "words": [pa.compress(words.tobytes(), "zstd", asbytes=True)],
+        "occurrences": [arrays.pack(counts)],
+    }
+
+
+def _bigrams_of(row: Columns) -> Arrays:
+    """The contexts, words and counts of one row of ``_BIGRAMS``."""
+    counts = arrays.unpack(row["occurrences"])
+    words = pa.decompress(row["words"], counts.nbytes, "zstd", asbytes=True)
+    return np.repeat(*arrays.counts_of(row)), np.frombuffer(words, np.int64), counts
+
+
+def _count(batches: Iterator[pa.RecordBatch], space: KeySpace, turn: range) -> Iterator[Columns]:
+    def select(contexts: np.ndarray, words: np.ndarray, _: np.ndarray) -> Arrays:
+        wanted = space.within(contexts, turn)
+        return contexts[wanted], words[wanted]
+
+    for _, (_, contexts, words) in _bigram_blocks(batches, select):
+        contexts, words, counts = _merged([(contexts, words, np.ones_like(words))])
+        for shard, part in space.parts(contexts).items():
+            yield _bigram_row(shard, *arrays.tally(contexts[part]), words[part], counts[part])
+
+
+def _summarised(counts: np.ndarray) -> list[int]:
+    """The sum and the number of some counts, and how many of them are one to four."""
+    seen = np.bincount(np.minimum(counts, _MANY), minlength=_MANY)[1:_MANY]
+    return [int(counts.sum()), len(counts), *seen.tolist()]
+
+
+def _summary(shards: DataFrame) -> list[int]:
+    """What :func:`_summarised` gives for all shards together."""
+    sums = shards.agg(*(F.sum(F.col("summary")[n]) for n in range(_MANY + 1))).first()
+    return [total or 0 for total in sums]
 
 
 def _describe_shards(
     batches: Iterator[pa.RecordBatch], space: KeySpace, min_count: int
 ) -> Iterator[Columns]:
-    """For each shard, the bigrams to store and its share of the figures of the word slots."""
-    for shard, keys, counts in arrays.shard_totals(batches):
-        stored, whole = counts >= min_count, {shard: slice(None)}
-        yield {**arrays.count_rows(keys[stored], counts[stored], whole), "per_word": [False]}
-
-        contexts, words = (slots << _FIGURE_BITS for slots in space.slots(keys))
-        many = counts >= _MANY
-        # The totals of rarer followers follow from how many there are of each count.
-        for figures, amounts in (
-            arrays.merge([(contexts[many] | _TOTAL, counts[many])]),
-            arrays.tally(np.sort(contexts | np.minimum(counts, _MANY))),
-            arrays.tally(np.sort(words | _PREDECESSORS)),
-        ):
-            parts = arrays.shard_slices(figures, space.word_bits + _FIGURE_BITS, space.shards)
-            yield {**arrays.count_rows(figures, amounts, parts), "per_word": [True] * len(parts)}
+    """For each shard, a row with its contexts and stored bigrams, then the words' predecessors."""
+    for shard, rows in groupby(arrays.each_row(batches), itemgetter("shard")):
+        runs, waiting = [], 0
+        for row in rows:
+            runs.append(_bigrams_of(row))
+            waiting += len(runs[-1][0])
+            if waiting > max(_BIGRAMS_BEFORE_MERGING, len(runs[0][0])):
+                runs, waiting = [_merged(runs)], 0
+        contexts, words, counts = _merged(runs)
+
+        starts, stored, levels = run_starts(contexts), counts >= min_count, counts.clip(max=_MANY)
+        per_context = partial(np.add.reduceat, indices=starts, dtype=np.int64)
+        followers = np.concatenate([per_context(levels == k) for k in range(1, _MANY + 1)])
+        keys = contexts[starts]
+        yield {
+            **_bigram_row(shard, keys, per_context(stored), words[stored], counts[stored]),
+            "totals": [arrays.pack(per_context(counts))],
+            "followers": [arrays.pack(followers)],
+            "summary": [_summarised(counts)],
+        }
+        keys, predecessors = arrays.tally(np.sort(words))
+        parts = space.parts(keys)
+        unused = ("words", "occurrences", "totals", "followers", "summary")
+        blanks = dict.fromkeys(unused, [None] * len(parts))
+        yield {**arrays.count_rows(keys, predecessors, parts), **blanks}
+
+
+def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for shard, keys, predecessors in arrays.shard_totals(batches):
+        row = arrays.count_rows(keys, predecessors, {shard: slice(None)})
+        yield {**row, "summary": [_summarised(predecessors)]}
 
 
 def _frequent(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[Columns]:
-    for keys, counts in map(arrays.counts_of, arrays.each_row(batches)):
-        yield {"key": keys[counts >= least], "count": counts[counts >= least]}
+    for row in arrays.each_row(batches):
+        contexts, words, counts = _bigrams_of(row)
+        yield {"key": _bigram_keys(contexts[counts >= least], words[counts >= least])}
+        yield {"key": arrays.unpack_sorted(row["keys"])[arrays.unpack(row["totals"]) >= least]}
 
 
-def discounts_from(seen: Sequence[float]) -> np.ndarray:
-    """What counts of 0 to 5 give up, from how many n-grams were seen one to four times."""
-    estimates = _USUAL_DISCOUNTS
-    if all(seen):
-        ratio = seen[0] / (seen[0] + 2 * seen[1])
-        found = [k - (k + 1) * ratio * seen[k] / seen[k - 1] for k in (1, 2, 3)]
-        estimates = found if min(found) > 0 else estimates
-    return np.array([0, *estimates, estimates[2], estimates[2]])
+def _selected(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[Columns]:
+    for keys, gains in map(arrays.counts_of, arrays.each_row(batches)):
+        gains = arrays.look_up(keys, gains, wanted.value)
+        yield {"key": wanted.value[gains > 0], "gain": gains[gains > 0]}
 
 
-def _smoothing(rows: list[Row], word_bits: int, min_count: int) -> tuple[Smoothing, float]:
-    """The weights of all word slots, and how many bigram occurrences were counted."""
-    figures = np.zeros((_PREDECESSORS + 1, 1 << word_bits), np.float32)
-    for keys, amounts in map(arrays.counts_of, rows):
-        figures[keys & (1 << _FIGURE_BITS) - 1, keys >> _FIGURE_BITS] = amounts
-
-    counts = np.arange(_MANY + 1, dtype=np.float32)
-    discounts = discounts_from(figures[1:_MANY].sum(axis=1, dtype=np.float64))
-    totals = figures[_TOTAL] + counts[1:_MANY] @ figures[1:_MANY]
-    released = np.where(counts < min_count, counts, discounts).astype(np.float32)
-    divisors = np.maximum(totals, 1)
-    backoffs = np.where(totals > 0, released[1:] @ figures[1 : _MANY + 1] / divisors, 1)
-
-    predecessors = figures[_PREDECESSORS]
-    levels = np.minimum(predecessors, _MANY).astype(np.uint8)
-    cuts = discounts_from([np.count_nonzero(levels == k) for k in range(1, _MANY)])
-    unigrams = predecessors - cuts.astype(np.float32)[levels]
-    unigrams /= max(predecessors.sum(dtype=np.float64), 1)
-    unigrams += (1 - unigrams.sum(dtype=np.float64)) / len(unigrams)
-    return Smoothing(discounts, divisors, backoffs, unigrams), totals.sum(dtype=np.float64)
-
-
-def _partial_sums(
-    smoothing: Smoothing,
-    slots: tuple[np.ndarray, np.ndarray],
-    counts: np.ndarray,
-    repeats: np.ndarray,
-    owners: np.ndarray,
-) -> Columns:
-    """The documents that own some bigrams, as ``keys``, and their summed costs, as ``counts``."""
-    costs = np.rint(np.log(smoothing.probabilities(*slots, counts)) / _LOG_UNIT)
-    sums = np.bincount(owners, np.repeat(np.maximum(costs, 0), repeats))
+def _weigh(
+    batches: Iterator[pa.RecordBatch], space: KeySpace, discounts: np.ndarray, min_count: int
+) -> Iterator[Columns]:
+    """Each shard's back-off weights, and by word its bigrams' own mass over the released one."""
+    levels = np.arange(_MANY + 1)
+    given_up = np.where(levels < min_count, levels, discounts)[1:]
+    for row in arrays.each_row(batches):
+        released = given_up @ arrays.unpack(row["followers"]).reshape(_MANY, -1)
+        backoffs = (released / arrays.unpack(row["totals"])).astype(np.float32).tobytes()
+        yield {"shard": [row["shard"]], "keys": [None], "bigrams": [None], "weights": [backoffs]}
+
+        contexts, words, counts = _bigrams_of(row)
+        own = counts - discounts[np.minimum(counts, _MANY)]
+        own = (own / np.repeat(released, arrays.unpack(row["counts"]))).astype(np.float32)
+        order = np.argsort(words)
+        keys, words, own = _bigram_keys(contexts, words)[order], words[order], own[order]
+        parts = space.parts(words)
+        yield {
+            "shard": list(parts),
+            "keys": [arrays.pack_sorted(words[part]) for part in parts.values()],
+            "bigrams": [keys[part].tobytes() for part in parts.values()],
+            "weights": [own[part].tobytes() for part in parts.values()],
+        }
+
+
+def _gains(
+    batches: Iterator[pa.RecordBatch],
+    space: KeySpace,
+    cuts: np.ndarray,
+    bigrams: int,
+    unknown: float,
+) -> Iterator[Columns]:
+    """The gains of each shard's words and of the bigrams that end in them, cut by their keys.
+
+    The words' predecessors come first. Every counted word is also a context, so the back-off
+    weights are in the same order.
+    """
+
+    def rows_of(keys: np.ndarray, factors: np.ndarray) -> Columns:
+        order = np.argsort(keys)
+        keys, gains = keys[order], np.rint(np.log(factors[order]) / _LOG_UNIT)
+        return arrays.count_rows(keys, _folded(gains), space.parts(keys))
+
+    for _, rows in groupby(arrays.each_row(batches), itemgetter("shard")):
+        words, predecessors = arrays.counts_of(next(rows))
+        unigrams = (predecessors - cuts[np.minimum(predecessors, _MANY)]) / bigrams + unknown
+        runs = []
+        for row in rows:
+            weights = np.frombuffer(row["weights"], np.float32)
+            if row["keys"] is None:
+                yield rows_of(words, weights * unigrams / unknown)
+            else:
+                lower = unigrams[np.searchsorted(words, arrays.unpack_sorted(row["keys"]))]
+                runs.append((np.frombuffer(row["bigrams"], np.int64), 1 + weights / lower))
+        if runs:
+            yield rows_of(*map(np.concatenate, zip(*runs)))
+
+
+def _folded(gains: np.ndarray) -> np.ndarray:
+    """Whole numbers with their sign as the lowest bit, so that they can be packed."""
+    gains = gains.astype(np.int64)
+    return (gains << 1) ^ (gains >> 63)
+
+
+def _unfolded(folded: np.ndarray) -> np.ndarray:
+    return (folded >> 1) ^ -(folded & 1)
+
+
+def _partial_sums(gains: np.ndarray, repeats: np.ndarray, owners: np.ndarray) -> Columns:
+    """The documents that own some folded gains, as ``keys``, and their sums, as ``counts``."""
+    sums = np.bincount(owners, np.repeat(_unfolded(gains), repeats))
     present = np.flatnonzero(sums)
-    return {"keys": [arrays.pack_sorted(present)], "counts": [arrays.pack(sums[present])]}
+    return {"keys": [arrays.pack_sorted(present)], "counts": [arrays.pack(_folded(sums[present]))]}
 
 
 def _request(
-    batches: Iterator[pa.RecordBatch], space: KeySpace, smoothing: Broadcast, frequent: Broadcast
+    batches: Iterator[pa.RecordBatch], space: KeySpace, turn: range, frequent: Broadcast
 ) -> Iterator[Columns]:
     """Per block, a request to each shard, and a cover row that passes through any one of them.
 
-    The cover row has the block's row keys, their lengths and the sums of their frequent bigrams.
+    The cover row has the block's row keys, their lengths and the sums of their frequent keys.
     """
-    weights = Smoothing.unpacked(smoothing.value)
-    for number, (row_keys, occurrences, owners) in enumerate(_bigram_blocks(batches, space)):
-        block = number << 32 | TaskContext.get().partitionId()
-        keys, repeats = arrays.tally(occurrences)
-        counts = arrays.look_up(*frequent.value, keys)
-        here = counts > 0
+
+    def select(contexts: np.ndarray, words: np.ndarray, owners: np.ndarray) -> Arrays:
+        keys = np.concatenate((words, _bigram_keys(contexts, words)))
+        wanted = space.within(keys, turn)
+        return keys[wanted], np.tile(owners, 2)[wanted]
+
+    for number, (row_keys, (lengths, keys, owners)) in enumerate(_bigram_blocks(batches, select)):
+        block, order = number << 32 | TaskContext.get().partitionId(), np.argsort(keys)
+        (keys, repeats), owners = arrays.tally(keys[order]), owners[order]
+        gains = arrays.look_up(*frequent.value, keys)
+        here = gains > 0
         owned_here = np.repeat(here, repeats)
         yield {
-            "shard": [block % space.shards],
+            "shard": [turn[block % len(turn)]],
             "block": [block],
             "rows": [row_keys],
-            "owners": [arrays.pack(np.bincount(owners, minlength=len(row_keys)))],
-            **_partial_sums(
-                weights, space.slots(keys[here]), counts[here], repeats[here], owners[owned_here]
-            ),
+            "owners": [arrays.pack(lengths)],
+            **_partial_sums(gains[here], repeats[here], owners[owned_here]),
         }
         keys, repeats, owners = keys[~here], repeats[~here], owners[~owned_here]
         parts, bounds = space.parts(keys), offsets_of(repeats)
@@ -317,11 +461,8 @@ def _request(
         }
 
 
-def _reply(
-    batches: Iterator[pa.RecordBatch], space: KeySpace, smoothing: Broadcast
-) -> Iterator[Columns]:
+def _reply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Answer each shard's requests one by one, from the stored array that precedes them."""
-    weights = Smoothing.unpacked(smoothing.value)
     for _, rows in groupby(arrays.each_row(batches), itemgetter("shard")):
         stored = np.zeros((2, 0), np.int64)
         for row in rows:
@@ -331,8 +472,8 @@ def _reply(
                 yield {name: [value] for name, value in row.items()}
             else:
                 keys, repeats = arrays.counts_of(row)
-                counts, owners = arrays.look_up(*stored, keys), arrays.unpack(row["owners"])
-                sums = _partial_sums(weights, space.slots(keys), counts, repeats, owners)
+                gains, owners = arrays.look_up(*stored, keys), arrays.unpack(row["owners"])
+                sums = _partial_sums(gains, repeats, owners)
                 yield {"block": [row["block"]], "owners": [None], "rows": [None], **sums}
 
 
@@ -342,9 +483,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in rows:
             if row["rows"] is not None:
                 row_keys, lengths = pa.array(row["rows"]), arrays.unpack(row["owners"])
-                costs = np.zeros(len(lengths), np.int64)
+                gains = np.zeros(len(lengths), np.int64)
             owners, sums = arrays.counts_of(row)
-            costs[owners] += sums
+            gains[owners] += _unfolded(sums)
         scored = np.flatnonzero(lengths)
-        perplexity = np.exp(-_LOG_UNIT * costs[scored] / lengths[scored])
-        yield {"row_key": row_keys.take(scored), "perplexity": perplexity}
+        yield {"row_key": row_keys.take(scored), "gain": gains[scored], "length": lengths[scored]}
