@@ -61,6 +61,22 @@ def test_a_slot_takes_names_and_numbers_of_any_number_of_words(spark):
     assert judged(wordy).items() >= {0: (1, 1, 6), 1: (1, 1, 0), 2: (1, 1, 0)}.items()
 
 
+def test_short_and_slot_dense_items_are_found_with_other_values(spark):
+    race = "{} drove {} miles in {} hours and {} drove {} miles in {} hours. Who won?"
+    scores = "Tom 1, Ann 2, Kim 3, Lee 4, Max 5"
+    items = ["What is 12 plus 7?", race.format("Tom", 120, 3, "Ann", 80, 2), scores]
+    cases = {
+        "What is 30 plus 9?": (0, 1),
+        "What is 30 minus 9?": (None, 0),
+        race.format("Raj", 90, 5, "Eve", 60, 4): (1, 1),
+        scores: (2, 1),
+        "Raj 6, Eve 7, Ben 8, Sam 9, Ida 10": (None, 0),
+    }
+    corpus = documents(spark, enumerate(f"{prose(9)} {text} {prose(9)}" for text in cases))
+    judged = with_contamination(corpus, frame(spark, TABLES["benchmark"], enumerate(items)))
+    assert by_id(judged, "item_id", "coverage") == dict(enumerate(cases.values()))
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, benchmark):
     rows = [*odd_rows(ORIGINAL), (901, "clean"), (None, "clean")]
     corpus = with_clashes(documents(spark, rows), "item_id", "hash")

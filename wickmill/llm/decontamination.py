@@ -29,8 +29,10 @@ from wickmill.llm.frames import (
 )
 from wickmill.llm.question_templates import WORD, readings, template_windows
 
-# The fewest ordinary words of a template window, and the fewest tokens of an item that is sought.
+# The fewest ordinary words of an alignment, and the fewest tokens of an item that is sought.
 MIN_WORDS = 4
+# An alignment that spans its whole item needs only so many.
+MIN_WORDS_OF_WHOLE = 2
 _BITS_PER_WINDOW = 512
 _MOST_FILTER_BITS = 1 << 28
 _PROBE_SHIFTS = (0, 32)
@@ -59,6 +61,10 @@ def benchmark_matches(
     ``changed_slots`` tells how many placeholders got another value, of however many words. An item
     shorter than a window must match whole; a null one, or one of fewer than four tokens, matches
     nothing. Of the two :func:`readings` of a pair, the better one is reported.
+
+    Other values are accepted in an alignment with four ordinary words, however far apart, or with
+    two if it spans the whole item. Of any other only the unchanged windows count, lest a list of
+    names and numbers match every such list.
     """
     if window < MIN_WORDS:
         raise ValueError(f"a window needs at least {MIN_WORDS} tokens")
@@ -82,10 +88,19 @@ def benchmark_matches(
         (F.col("item_position") + F.col("step")).alias("place"),
         F.when(token["types"] != WORD, token["item_values"]).alias("original"),
         F.when(token["types"] != WORD, token["values"]).alias("substitute"),
+        (F.col("item_values") == F.col("values")).alias("literal"),
     )
     # An alignment has at most one entry per token of its item.
+    aligned = F.struct("place", "original", "substitute")
     alignments = tokens.groupBy(*pair, "offset").agg(
-        F.collect_set(F.struct("place", "original", "substitute")).alias("tokens")
+        F.collect_set(aligned).alias("tokens"),
+        F.collect_set(F.when(F.col("literal"), aligned)).alias("literal_tokens"),
+    )
+    words = F.size(F.filter("tokens", lambda entry: entry["original"].isNull()))
+    whole = F.size("tokens") == F.col("item_tokens")
+    telling = words >= F.when(whole, MIN_WORDS_OF_WHOLE).otherwise(MIN_WORDS)
+    alignments = alignments.withColumn(
+        "tokens", F.when(telling, F.col("tokens")).otherwise(F.col("literal_tokens"))
     )
     slots = F.filter("tokens", lambda entry: entry["original"].isNotNull())
     originals = F.size(F.array_distinct(slots["original"]))
@@ -172,7 +187,7 @@ def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
         widths = range(MIN_WORDS, window + 1)
         for (reading, tokens), width in product(enumerate(readings(texts)), widths):
             lengths = np.bincount(tokens.owners, minlength=len(texts))
-            for starts, hashes in template_windows(tokens, width, MIN_WORDS):
+            for starts, hashes in template_windows(tokens, width):
                 fitting = np.minimum(lengths[tokens.owners[starts]], window) == width
                 starts = starts[fitting]
                 owners = tokens.owners[starts]
@@ -196,7 +211,7 @@ def _text_windows(
         read = readings(texts)
         for reading, width in shapes:
             tokens = read[reading]
-            for starts, hashes in template_windows(tokens, width, MIN_WORDS):
+            for starts, hashes in template_windows(tokens, width):
                 hashes = hashes.view(np.int64)
                 for shift in _PROBE_SHIFTS:
                     bits = hashes >> shift & (64 * len(words) - 1)

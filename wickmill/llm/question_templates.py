@@ -90,13 +90,10 @@ def readings(texts: Sequence[str]) -> tuple[Tokens, Tokens]:
     return tokens._replace(types=np.full_like(tokens.types, WORD)), _with_whole_slots(tokens)
 
 
-def template_windows(
-    tokens: Tokens, width: int, min_words: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def template_windows(tokens: Tokens, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """First tokens and hashes of the windows of ``width`` tokens: as templates, then literally.
 
-    A template needs ``min_words`` tokens that are no placeholder, lest it match any list of names.
-    The literal form finds such lists too.
+    A window without a placeholder has only its literal form.
     """
     is_slot = tokens.types != WORD
     if is_slot.any():
@@ -104,8 +101,7 @@ def template_windows(
         canonical = np.where(is_slot, placeholders[tokens.types], tokens.values)
         starts, templates = window_hashes(canonical, tokens.owners, width)
         slots_before = offsets_of(is_slot)
-        slots = slots_before[starts + width] - slots_before[starts]
-        usable = (slots > 0) & (width - slots >= min_words)
+        usable = slots_before[starts + width] > slots_before[starts]
         yield starts[usable], templates[usable]
     yield window_hashes(tokens.values, tokens.owners, width)
 
