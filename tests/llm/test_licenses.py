@@ -56,6 +56,18 @@ def test_notices_are_found_in_wrapped_sentences_credits_and_footers(spark):
     assert by_id(scanned, "license_matches.license") == dict(enumerate(cases.values()))
 
 
+def test_notices_are_found_inside_longer_clauses(spark):
+    cases = {
+        "This software is released under the MIT License.": ["MIT"],
+        f"{prose(40)} licensed under CC BY-NC-SA 4.0 {prose(40)}": ["CC-BY-NC-SA-4.0"],
+        "It is released under the MIT License or licensed under the ISC License": ["ISC", "MIT"],
+        f"This project is licensed under the terms of the {prose(9)}": [],
+        f"{prose(40)} she read about the MIT License {prose(40)}": [],
+    }
+    scanned = with_licenses(documents(spark, enumerate(cases)))
+    assert by_id(scanned, "license_matches.license") == dict(enumerate(cases.values()))
+
+
 def test_odd_rows_are_scanned_in_one_native_projection(spark, capsys):
     corpus = documents(spark, odd_rows("All rights reserved."))
     scanned = with_licenses(with_clashes(corpus, "license", "license_matches"))

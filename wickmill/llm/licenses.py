@@ -30,7 +30,9 @@ _PASSAGE_ENDS = (
 )
 # Words so frequent that looking for them would rule out no text.
 _FUNCTION_WORDS = frozenset("a and by for in is it of or that the this to under with".split())
-_TEMPLATE_TYPE = "array<struct<license string, bigrams array<string>, least int, most int>>"
+_TEMPLATE_TYPE = (
+    "array<struct<license string, phrase string, bigrams array<string>, least int, most int>>"
+)
 
 
 def with_licenses(
@@ -40,7 +42,9 @@ def with_licenses(
 
     The whole text and each of its paragraphs, lines, sentences and clauses is put in lower case,
     stripped of punctuation and compared with the templates whose number of distinct bigrams can
-    reach the threshold. Each passage takes its best template, if that reaches it.
+    reach the threshold. Each passage takes its best template, if that reaches it. A licence that
+    no passage gives is added, with a ``dice`` of 1, if one of its templates stands word for word
+    anywhere in the text.
     ``license_matches`` lists the licences found with their best ``dice``, best first; ``license``
     and ``dice`` are its head.
 
@@ -57,10 +61,18 @@ def with_licenses(
         return F.arrays_overlap(words, F.split(F.lit(" ".join(anchors)), " "))
 
     text = whole_text()
-    passages = F.when(has_anchor(_words(text)), _passages(text)).otherwise(F.array())
-    bigram_sets = F.transform(F.filter(F.transform(passages, _words), has_anchor), _bigrams)
+    bigram_sets = F.transform(F.filter(F.transform(_passages(text), _words), has_anchor), _bigrams)
     best = F.transform(bigram_sets, lambda bigrams: _best_template(bigrams, table))
-    ranked = F.sort_array(F.filter(best, lambda match: -match["rank"] >= threshold))
+    close = F.filter(best, lambda match: -match["rank"] >= threshold)
+
+    def with_quoted(known: Column) -> Column:
+        def is_new(match: Column) -> Column:
+            return ~F.array_contains(known["license"], match["license"])
+
+        return F.concat(known, F.filter(_quoted_templates(text, table), is_new))
+
+    ranked = F.sort_array(F.flatten(F.transform(F.array(close), with_quoted)))
+    ranked = F.when(has_anchor(_words(text)), ranked).otherwise(F.array())
 
     found = F.col("license_matches")
     firsts = F.filter(found, lambda m, n: F.array_position(found["license"], m["license"]) == n + 1)
@@ -85,6 +97,7 @@ def _prepare(name: str, wording: str, threshold: float) -> dict:
     ratio = dice / (2 - dice)
     return {
         "license": name,
+        "phrase": " ".join(["", *words, ""]),
         "bigrams": bigrams,
         "least": math.ceil(len(bigrams) * ratio),
         "most": math.floor(len(bigrams) / ratio),
@@ -118,6 +131,30 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.filter(pairs, F.isnotnull))
 
 
+def _quoted_templates(text: Column, table: Column) -> Column:
+    """Matches of the templates that equal a window of the words and are no part of another."""
+
+    def quoted(phrase: Column) -> Column:
+        return F.filter(table, lambda template: phrase.contains(template["phrase"]))
+
+    def outermost(found: Column) -> Column:
+        def is_part(phrase: Column) -> Column:
+            return F.exists(found["phrase"], lambda own: (own != phrase) & own.contains(phrase))
+
+        return F.filter(found, lambda template: ~is_part(template["phrase"]))
+
+    # As the only element of an array, each step is evaluated once and not for every template.
+    phrase = F.array(F.concat(F.lit(" "), F.array_join(_words(text), " "), F.lit(" ")))
+    return F.transform(
+        F.flatten(F.transform(F.transform(phrase, quoted), outermost)),
+        lambda template: F.struct(
+            F.lit(-1.0).alias("rank"),
+            (-F.size(template["bigrams"])).alias("tie_rank"),
+            template["license"].alias("license"),
+        ),
+    )
+
+
 def _best_template(bigrams: Column, table: Column) -> Column:
     """The negated Dice coefficient and overlap, and the licence, of the closest template."""
     size = F.size(bigrams)
