@@ -34,6 +34,17 @@ def test_the_whole_article_and_nothing_else_is_kept(body):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>x</p> -->{body}") == EXPECTED
 
 
+def test_a_marked_teaser_does_not_displace_the_story():
+    teaser = "<article><h1>Also today</h1><p>{}</p></article>"
+    assert main_text(f"{teaser.format('Read on.')}<div>{STORY}</div>") == EXPECTED
+    assert EXPECTED in main_text(f"{teaser.format(prose(70))}<div>{STORY}</div>")
+
+
+def test_a_short_article_with_the_only_title_stays_beside_longer_text():
+    page = f"<article><h1>Title</h1><p>Short.</p></article><div><p>{REMARK}</p></div>"
+    assert main_text(page) == f"Title\n\nShort.\n\n{REMARK}"
+
+
 def test_references_and_white_space_within_blocks():
     html = '<p title="a>b"> a&amp;b\n &lt;i&gt;<b>c</b>&nbsp;&#233; 1 < 2<br>d<br> <br>e</p>'
     assert main_text(html) == "a&b <i>c é 1 < 2 d\n\ne"

@@ -55,14 +55,31 @@ def with_main_text(
 
 def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: float = 0.3) -> str:
     """The article of one page, as :func:`with_main_text` finds it."""
-    lines = _story_lines(_without_comments(_without_menus(page_lines(html)), surge_chars))
-    texts, lengths = _distribution(lines, gap=window - 1)
+    lines = _without_comments(_without_menus(page_lines(html)), surge_chars)
+    search = partial(_stretches, window=window, surge_chars=surge_chars, surge_share=surge_share)
+    story = _story_lines(lines)
+    stretches = search(story)
+    if len(story) < len(lines):
+        # Markup does not outweigh a longer stretch with a title of its own.
+        marked = sum(map(_length, story))
+        stretches += [s for s in search(lines) if _has_title(s) and sum(map(_length, s)) > marked]
+    if not any(map(_has_title, stretches)):
+        stretches += search(_titled_articles(lines))
+    kept = {id(line) for stretch in stretches for line in stretch}
+    return "\n\n".join(line.text for line in lines if id(line) in kept)
+
+
+def _stretches(
+    lines: list[Line], window: int, surge_chars: int, surge_share: float
+) -> list[list[Line]]:
+    """The lines from each surge to its dive."""
+    spaced, lengths = _distribution(lines, gap=window - 1)
     totals = [0, *accumulate(lengths + [0] * window)]
     sums = [totals[line + window] - totals[line] for line in range(len(lengths))]
     peak = max(sums, default=0)
     level = min(peak, max(surge_chars, surge_share * peak))
 
-    kept = set()
+    kept = []
     for has_text, stretch in groupby(range(len(sums)), lambda line: sums[line] > 0):
         surges = [line for line in stretch if has_text and lengths[line] and sums[line] >= level]
         if surges:
@@ -72,8 +89,12 @@ def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: fl
                 start -= 1
             while dive < len(lengths) and lengths[dive]:
                 dive += 1
-            kept.update(range(start, dive))
-    return "\n\n".join(texts[line] for line in sorted(kept) if texts[line])
+            kept.append([line for line in spaced[start:dive] if line])
+    return kept
+
+
+def _has_title(lines: list[Line]) -> bool:
+    return any(line.place.block == "h1" for line in lines)
 
 
 def _without_menus(lines: list[Line]) -> list[Line]:
@@ -106,15 +127,19 @@ def _story_lines(lines: list[Line]) -> list[Line]:
     """Narrow a page to the articles, or else the main area, that its markup points out."""
     marked = [line for line in lines if line.place.story]
     articles = [line for line in marked if line.place.story.tag == "article"]
-    if titled := [line for line in articles if line.place.story.leading]:
-        return titled
     least = _STORY_SHARE * sum(map(_length, lines))
-    return next((part for part in (articles, marked) if sum(map(_length, part)) > least), lines)
+    parts = (_titled_articles(lines), articles, marked)
+    return next((part for part in parts if sum(map(_length, part)) > least), lines)
+
+
+def _titled_articles(lines: list[Line]) -> list[Line]:
+    stories = ((line, line.place.story) for line in lines)
+    return [line for line, story in stories if story and story.tag == "article" and story.leading]
 
 
-def _distribution(lines: list[Line], gap: int) -> tuple[list[str], list[int]]:
-    """The text and length of each line, with ``gap`` blank ones for each change of container."""
-    texts, lengths = [], []
+def _distribution(lines: list[Line], gap: int) -> tuple[list[Line | None], list[int]]:
+    """Each line and its length, with ``gap`` blank ones for each change of container."""
+    spaced, lengths = [], []
     for before, line in zip([None, *lines], lines):
         if before is None or (line.place.story and line.place.story is before.place.story):
             blanks = 0
@@ -123,9 +148,9 @@ def _distribution(lines: list[Line], gap: int) -> tuple[list[str], list[int]]:
         else:
             # Two changes already empty a whole window.
             blanks = gap * min(line.steps, 2)
-        texts += [""] * blanks + [line.text]
+        spaced += [None] * blanks + [line]
         lengths += [0] * blanks + [_length(line)]
-    return texts, lengths
+    return spaced, lengths
 
 
 def _length(line: Line) -> int:
