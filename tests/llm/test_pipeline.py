@@ -75,6 +75,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_to
         queries.archive_round_trip,
         queries.toxicity_scores,
         queries.language_predictions,
+        queries.source_mix,
+        queries.token_alignment,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_tables, query):

@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickmill.llm import warc
+from wickmill.llm.alignment import with_alignment, with_link_statistics
 from wickmill.llm.bpe import with_token_ids
 from wickmill.llm.decontamination import with_contamination
 from wickmill.llm.html_text import with_main_text
 from wickmill.llm.identifiers import DISCOVERED_KIND, SEED_KINDS
 from wickmill.llm.language_id import fit_language_model, with_language
 from wickmill.llm.licenses import with_licenses
+from wickmill.llm.mixing import Recipe, cyclic_weights, mix_sources
 from wickmill.llm.near_duplicates import near_duplicate_groups
 from wickmill.llm.odd_sketches import Similarity
 from wickmill.llm.personal_data import with_personal_spans
 from wickmill.llm.quality import judge_quality
-from wickmill.llm.tables import read_corpus_table, standard_tokenizer
+from wickmill.llm.tables import read_corpus_table, standard_pair, standard_tokenizer
 from wickmill.llm.toxicity import fit_toxicity, with_toxicity
 from wickmill.sources.scratch import scratch_folder
 
@@ -126,6 +128,22 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix as large as the corpus takes, at weights of 5, 2 and 1."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    weights = cyclic_weights(documents, (5, 2, 1))
+    return mix_sources(documents, weights, Recipe(share=1.0, max_epochs=3)).per_document()
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's tokens in two vocabularies, and tell how usual its links are."""
+    aligned = with_alignment(read_corpus_table(spark, data_dir, "documents"), standard_pair())
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = with_link_statistics(aligned.select(*sizes, "id_pairs", digest.alias("groups_sha256")))
+    return scored.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
 def _held_out() -> Column:
     """A fixed third of the documents, whose labels no model sees."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))

@@ -1,9 +1,10 @@
-"""Typed scans of a corpus folder, and the vocabulary that goes with it."""
+"""Typed scans of a corpus folder, and the vocabularies that go with it."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickmill.llm.alignment import TokenizerPair, load_pair
 from wickmill.llm.bpe import Tokenizer, load_tokenizer
 from wickmill.llm.frames import spread_lone_file
 
@@ -14,6 +15,7 @@ TABLES = {
     "labels": "doc_id long, quality long, toxic long",
 }
 VOCABULARY_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,7 +25,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def standard_tokenizer(folder: str | None = None) -> Tokenizer:
     """The word-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return load_tokenizer(_vocabulary_path(folder, VOCABULARY_FILE))
+
+
+def standard_pair(folder: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece vocabulary in such a folder."""
+    return load_pair(*(_vocabulary_path(folder, name) for name in ALIGNED_FILES))
+
+
+def _vocabulary_path(folder: str | None, name: str) -> str:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
-    return load_tokenizer(os.path.join(folder, VOCABULARY_FILE))
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
