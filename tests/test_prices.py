@@ -134,6 +134,17 @@ def test_later_bars_are_added_and_do_not_undo_a_revision(spark, output):
     assert records(table.read().where("change <> 'kept'"), "close") == [(8.0,)]
 
 
+def test_a_merge_of_recent_days_opens_no_earlier_year(spark, output):
+    bars = [bar for name in "ABCDEF" for bar in bars_from(name, [1.0] * 400)]
+    prices.store_bars(frame(spark, "bars", bars), output)
+    spoil(Path(output, "bars/changes/version=0/year=2020").rglob("part-*"))
+    recent = vendor(spark, *(answer(s, 1, day(n), 2.0) for s in "ABCDEF" for n in range(380, 410)))
+    prices.merge_vendor_bars(recent, output)
+
+    changes = prices.bar_table(spark, output).written_after(0).groupBy("change").count()
+    assert dict(changes.collect()) == {"updated": 120, "inserted": 60}
+
+
 def test_stored_features_carry_their_ordered_list(spark, output):
     bars = frame(spark, "bars", wandering_bars("A", 21))
     assert feature_store.store_features(bars, output, BASE13).count() == 2
@@ -163,7 +174,7 @@ def test_a_correction_back_to_the_original_reads_only_its_symbols_bucket(spark,
     prices.merge_vendor_bars(vendor(spark, answer("A", 1, day(20), 55.0)), output)
     feature_store.update_features(spark, output)
 
-    (own,) = Path(output, "bars/changes/version=1").glob("bucket=*")
+    (own,) = Path(output, "bars/changes/version=1").glob("year=2020/bucket=*")
     spoil(file for file in Path(output, "bars").rglob("part-*") if file.parent.name != own.name)
     restored = {**bars[20], "date": str(day(20))}
     prices.merge_vendor_bars(vendor(spark, answer("A", 2, None, **restored)), output)

@@ -38,18 +38,19 @@ def update_features(spark: SparkSession, output: str) -> DataFrame:
 
     The table carries the version number of the bars that it reflects, so a rerun knows what is
     left to do. A changed bar alters all later features of its symbol, and only those are written.
-    Incomplete rows are stored as well, which is how a correction withdraws a row.
+    Incomplete rows are stored as well, which is how a correction withdraws a row. If the changes
+    since then have expired, all features are computed anew.
     """
     bars = bar_table(spark, output)
     table = KeyedTable(spark, f"{output}/features", FULL28_ROWS, BAR_KEY, bucketed=True)
     reflected, due = table.version(), bars.version()
     if reflected < due:
-        if reflected < 0:
+        if not bars.reaches_back_to(reflected):
             rows = with_features(_usable(bars.read(due)))
         else:
             changed = bars.written_after(reflected).where("altered")
             since = changed.groupBy("symbol").agg(F.min("date").alias("since"))
-            affected = with_features(_usable(bars.near(changed, due)).join(since, "symbol"))
+            affected = with_features(_usable(bars.near(since, due)).join(since, "symbol"))
             rows = affected.where(F.col("date") >= F.col("since"))
         table.upsert(rows, due)
     return table.read().where(is_complete(FULL28))

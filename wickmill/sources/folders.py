@@ -2,11 +2,15 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has published and not withdrawn.
+_PUBLISHED: set[PurePosixPath] = set()
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
@@ -32,10 +36,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of its entries, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self.file_system.listStatus(self.location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        """Like :meth:`names`, without the files."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+
+    def modified_at(self) -> float:
+        """When an entry was last added or removed, in Unix time."""
+        return self.file_system.getFileStatus(self.location).getModificationTime() / 1000
 
     def move_to(self, path: str) -> None:
         """Rename the folder to a path that is still free."""
@@ -45,6 +54,9 @@ class Folder:
         if not self.file_system.rename(self.location, target.location):
             raise OSError(f"cannot move {self.path} to {path}")
 
+    def _entries(self) -> Sequence:
+        return self.file_system.listStatus(self.location) if self.exists() else []
+
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
@@ -56,3 +68,18 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     draft = f"{posixpath.dirname(target)}/_draft-{uuid.uuid4().hex}"
     yield draft
     Folder(spark, draft).move_to(target)
+    _PUBLISHED.add(_plain(target))
+
+
+def withdraw(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process published, or one inside it. Any other stays: false."""
+    if _PUBLISHED.isdisjoint([_plain(path), *_plain(path).parents]):
+        return False
+    folder = Folder(spark, path)
+    folder.file_system.delete(folder.location, True)
+    _PUBLISHED.discard(_plain(path))
+    return True
+
+
+def _plain(path: str) -> PurePosixPath:
+    return PurePosixPath(posixpath.normpath(path))

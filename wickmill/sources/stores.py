@@ -1,13 +1,14 @@
 """The three ways in which jobs store output: append a batch, replace a whole, replace by key.
 
 Every write publishes one new folder and touches no earlier one. A stop therefore never leaves
-half a write visible, and running readers keep their files. Each store has one writer at a time.
+half a write visible, and running readers keep their files until what has replaced those is older
+than the retention period (see :mod:`wickmill.sources.retention`). A store has one writer at a time.
 A store with a schema takes its columns from the rows by name; those that the rows lack are null.
 """
 
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wickmill.sources.folders import Folder, publishing
+from wickmill.sources.retention import count_aged, release
 
 CSV_OPTIONS = {
     "header": "true",
@@ -28,7 +30,7 @@ CSV_OPTIONS = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "text": {}, "csv": CSV_OPTIONS}
 # Columns that a keyed table keeps for itself.
-_BUCKET, _CLEARED = "bucket", "cleared"
+_YEAR, _BUCKET, _CLEARED = "year", "bucket", "cleared"
 
 
 @dataclass(frozen=True)
@@ -86,9 +88,14 @@ class Snapshot:
         options = _FORMAT_OPTIONS[file_format]
         return self.spark.read.load(self.current(), file_format, schema, **options)
 
-    def next_version(self) -> AbstractContextManager[str]:
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
         """A folder to fill with any files; they become current together when the block ends."""
-        return publishing(self.spark, f"{self.path}/version={self.version() + 1}")
+        earlier = _versions(self.spark, self.path)
+        folders = [f"{self.path}/version={n}" for n in (*earlier, max(earlier, default=-1) + 1)]
+        with publishing(self.spark, folders[-1]) as draft:
+            yield draft
+        release(self.spark, folders[: count_aged(self.spark, folders[1:])])
 
     def version(self) -> int:
         """The number of the current version, -1 before the first."""
@@ -110,8 +117,9 @@ class KeyedTable:
     Keys are never null.
 
     A ``bucketed`` table is partitioned by a hash of its first key, into as many buckets as its
-    first writer had shuffle partitions. Lookups read, and compactions rewrite, only the buckets
-    that they touch.
+    first writer had shuffle partitions. ``by_year`` names a date among the keys by which it is
+    partitioned as well, with fewer buckets in each year. Lookups read, and compactions rewrite,
+    only the partitions that they touch. ``partition_by`` may only name keys.
     """
 
     spark: SparkSession
@@ -123,6 +131,7 @@ class KeyedTable:
     sort_by: Sequence[Column | str] = ()
     compact_after: int = 16
     bucketed: bool = False
+    by_year: str | None = None
 
     @classmethod
     def of_sheets(
@@ -151,22 +160,29 @@ class KeyedTable:
             marks = clearing.select(*self.keys, F.lit(True).alias(_CLEARED))
             rows = rows.unionByName(marks, allowMissingColumns=True)
         self._publish(rows, "changes", version)
-        pending = self._pending(version)
-        if len(pending) >= self.compact_after:
-            touched = set().union(*map(self._buckets_in, pending)) if self.bucketed else None
-            self._publish(self._current(version, touched), "compacted", version)
+        if len(pending := self._pending(version)) >= self.compact_after:
+            touched = set().union(*map(self._partitions_in, pending))
+            old = [folder for name, folder in self._compacted(version).items() if name in touched]
+            self._publish(self._merged(old, pending), "compacted", version, touched)
+        self._expire(version)
         return True
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood after the given version."""
-        return self._visible(self._current(version, None))
+        """The current rows, or the rows as they stood after a version that has not expired."""
+        return self._current(version, F.lit(True))
 
     def near(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """Like :meth:`read`, but only the buckets with a first key that ``wanted`` has too."""
+        """Like :meth:`read`, but only the partitions in which the rows of ``wanted`` would lie.
+
+        That is in all years if they lack the column ``by_year``.
+        """
         if not self.bucketed or self.version() < 0:
             return self.read(version)
-        buckets = wanted.agg(F.collect_set(self._bucket())).first()[0]
-        return self._visible(self._current(version, set(buckets)))
+        places = self._places()
+        if self.by_year not in wanted.columns:
+            places.pop(_YEAR, None)
+        touched = wanted.agg(F.collect_set(F.concat_ws("/", *places.values()))).first()[0]
+        return self._current(version, F.concat_ws("/", *places).isin(touched))
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows of the keys in ``wanted``."""
@@ -179,11 +195,15 @@ class KeyedTable:
         outdated = [*self._same_key(), own < other if or_same else own <= other]
         return rows.alias("own").join(self.lookup(rows).alias("other"), outdated, "left_anti")
 
+    def reaches_back_to(self, version: int) -> bool:
+        """Whether this write is still stored, and with it all that followed."""
+        return version in _versions(self.spark, f"{self.path}/changes")
+
     def written_after(self, version: int) -> DataFrame:
         """Every row of the writes that followed the given version, replaced since or not."""
-        versions = _versions(self.spark, f"{self.path}/changes")
-        if version >= 0 and version not in versions:
+        if version >= 0 and not self.reaches_back_to(version):
             raise FileNotFoundError(f"the changes of {self.path} do not reach back to {version}")
+        versions = _versions(self.spark, f"{self.path}/changes")
         later = [self._folder("changes", n) for n in versions if n > version]
         return self._visible(self._scan("changes", later))
 
@@ -202,62 +222,91 @@ class KeyedTable:
         changes = _versions(self.spark, f"{self.path}/changes")
         return [self._folder("changes", n) for n in changes if base < n <= version]
 
-    def _compacted(self, version: int) -> list[str]:
-        """The folder of the last compaction or, bucket by bucket, of the last that rewrote it."""
+    def _compacted(self, version: int) -> dict[str, str]:
+        """By partition, its folder in the last compaction up to ``version`` that rewrote it."""
         folders = [self._folder("compacted", n) for n in self._compactions(version)]
-        if not self.bucketed:
-            return folders[-1:]
-        newest = {bucket: folder for folder in folders for bucket in self._buckets_in(folder)}
-        return [f"{folder}/{_BUCKET}={bucket}" for bucket, folder in newest.items()]
-
-    def _current(self, version: int | None, buckets: set[int] | None) -> DataFrame:
-        """The rows that no write up to ``version`` has replaced, marks of cleared keys included."""
-        version = self.version() if version is None else version
-        compacted, pending = self._compacted(version), self._pending(version)
+        return {name: folder + name for folder in folders for name in self._partitions_in(folder)}
+
+    def _current(self, version: int | None, wanted: Column) -> DataFrame:
+        changes = _versions(self.spark, f"{self.path}/changes") or [-1]
+        version = changes[-1] if version is None else version
+        if 0 <= version < changes[0] and self._compactions(changes[0]):
+            raise FileNotFoundError(f"version {version} of {self.path} has expired")
+        return self._merged([*self._compacted(version).values()], self._pending(version), wanted)
+
+    def _merged(
+        self, compacted: list[str], pending: list[str], wanted: Column | str = "true"
+    ) -> DataFrame:
+        """The rows of the ``wanted`` partitions that no pending write has replaced or cleared."""
         if compacted:
-            rows = self._scan("compacted", compacted, buckets)
+            rows = self._scan("compacted", compacted).where(wanted)
         else:
-            rows, pending = self._scan("changes", pending[:1], buckets), pending[1:]
+            rows, pending = self._scan("changes", pending[:1]).where(wanted), pending[1:]
         if not pending:
-            return rows
-        changes = self._scan("changes", pending, buckets)
+            return self._visible(rows)
+        changes = self._scan("changes", pending).where(wanted)
         newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
         replaced = [*self._same_key(), F.col("own.version") < F.col("other.version")]
         rows = rows.unionByName(changes).alias("own")
-        return rows.join(newest.alias("other"), replaced, "left_anti")
+        return self._visible(rows.join(newest.alias("other"), replaced, "left_anti"))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         kept = rows.where(F.isnull(_CLEARED)) if _CLEARED in rows.columns else rows
         return kept.select(*_as_struct(self.schema).names)
 
-    def _scan(self, part: str, folders: list[str], buckets: set[int] | None = None) -> DataFrame:
+    def _scan(self, part: str, folders: list[str]) -> DataFrame:
         schema = StructType([*_as_struct(self.schema), StructField("version", LongType())])
         if self.file_format == "parquet":
             schema.add(_CLEARED, "boolean")
-        if self.bucketed:
-            schema.add(_BUCKET, "long")
+        for label in self._labels():
+            schema.add(label, "long")
         if not folders:
             return no_rows(self.spark, schema)
         options = {"basePath": f"{self.path}/{part}", **_FORMAT_OPTIONS[self.file_format]}
-        rows = self.spark.read.load(folders, self.file_format, schema, **options)
-        return rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))
+        return self.spark.read.load(folders, self.file_format, schema, **options)
 
-    def _buckets_in(self, folder: str) -> list[int]:
-        return _numbered(self.spark, folder, _BUCKET)
+    def _labels(self) -> list[str]:
+        return [label for label, used in ((_YEAR, self.by_year), (_BUCKET, self.bucketed)) if used]
+
+    def _places(self) -> dict[str, Column]:
+        return {n: F.year(self.by_year) if n == _YEAR else self._bucket() for n in self._labels()}
 
     def _bucket(self) -> Column:
         """A row's bucket. The first call fixes their number, in the name of an empty folder."""
         if not (counts := _numbered(self.spark, self.path, "buckets")):
-            counts = [int(self.spark.conf.get("spark.sql.shuffle.partitions"))]
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            counts = [tasks // 8 + 1 if self.by_year else tasks]
             Folder(self.spark, f"{self.path}/buckets={counts[0]}").create()
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(counts[0]))
 
-    def _publish(self, rows: DataFrame, part: str, version: int) -> None:
-        rows, partition_by = rows.drop("version"), self.partition_by
-        if self.bucketed:
-            rows, partition_by = rows.withColumn(_BUCKET, self._bucket()), [_BUCKET, *partition_by]
+    def _partitions_in(self, folder: str) -> list[str]:
+        """Their paths below the folder of one version; only the empty one if there are none."""
+        paths = [""]
+        for label in (*self._labels(), *self.partition_by):
+            below = ((path, n) for path in paths for n in Folder(self.spark, folder + path).names())
+            paths = [f"{path}/{name}" for path, name in below if name.startswith(f"{label}=")]
+        return paths
+
+    def _publish(self, rows: DataFrame, part: str, version: int, even_empty: Iterable = ()) -> None:
+        partition_by = [*self._labels(), *self.partition_by]
         with publishing(self.spark, self._folder(part, version)) as draft:
+            rows = rows.select("*", *(place.alias(name) for name, place in self._places().items()))
             _write(rows, draft, self.file_format, partition_by, self.sort_by)
+            for partition in even_empty:
+                Folder(self.spark, draft + partition).create()
+
+    def _expire(self, latest: int) -> None:
+        """Release what an aged compaction has replaced, but nothing that a replay would read."""
+        numbers = self._compactions(latest - 1)
+        folders = [self._folder("compacted", n) for n in numbers]
+        if not (aged := count_aged(self.spark, folders)):
+            return
+        base, changes = numbers[aged - 1], _versions(self.spark, f"{self.path}/changes")
+        release(self.spark, (self._folder("changes", n) for n in changes if n < base))
+        needed = set(self._compacted(base).values())
+        for folder in folders[: aged - 1]:
+            partitions = {folder + name for name in self._partitions_in(folder)}
+            release(self.spark, partitions - needed if partitions & needed else [folder])
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
