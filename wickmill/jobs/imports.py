@@ -10,6 +10,7 @@ from wickmill.operators.broker_pages import FILL_PAGES, OPTION_PAGES
 from wickmill.operators.options import SNAPSHOT_KEY
 from wickmill.schemas import FILLS, OPTION_CONTRACTS
 from wickmill.session import run_together
+from wickmill.sources.archive import Archive, by_day
 from wickmill.sources.csv_files import QUARANTINED_LINES, parse_lines, scan_lines
 from wickmill.sources.landing import folder_name
 from wickmill.sources.layouts import FILL_FILES, FILL_HEADER, FileKind
@@ -18,10 +19,10 @@ from wickmill.sources.scratch import materialize, materialized
 from wickmill.sources.stores import KeyedTable
 
 
-def imported_rows(spark: SparkSession, output: str, kind: FileKind) -> KeyedTable:
-    """The typed rows of one kind of file."""
+def imported_rows(spark: SparkSession, output: str, kind: FileKind) -> Archive:
+    """The typed rows of one kind of file, by day or year."""
     path = f"{output}/imported/{kind.folder}/rows"
-    return KeyedTable(spark, path, kind.schema(), ["path"], partition_by=list(kind.partitions))
+    return Archive(spark, path, kind.schema(), ["path"], kind.period(), ["line_no"])
 
 
 def quarantined_lines(spark: SparkSession, output: str, kind: FileKind) -> KeyedTable:
@@ -36,10 +37,11 @@ def quarantined_pages(spark: SparkSession, output: str, subfolder: str) -> Keyed
     return KeyedTable(spark, path, "path string, reason string", ["path"])
 
 
-def option_snapshots(spark: SparkSession, output: str) -> KeyedTable:
-    """The contracts of each fetch run."""
+def option_snapshots(spark: SparkSession, output: str) -> Archive:
+    """The contracts of each fetch run, by day."""
     schema = f"{OPTION_CONTRACTS}, position int, complete boolean"
-    return KeyedTable(spark, f"{output}/option_snapshots", schema, SNAPSHOT_KEY)
+    path = f"{output}/option_snapshots"
+    return Archive(spark, path, schema, SNAPSHOT_KEY, by_day("snapshot_ts"), ["position"])
 
 
 def option_runs(spark: SparkSession, output: str) -> KeyedTable:
@@ -96,8 +98,11 @@ def ingest_option_pages(spark: SparkSession, landing: str, output: str) -> DataF
     runs = broker_pages.run_outcomes(order)
     saved = runs.where(F.col("contracts") > 0)
     empty = runs.where(F.col("contracts") == 0).join(report.read(), SNAPSHOT_KEY, "left_anti")
-    snapshots.upsert(broker_pages.page_contracts(pages, order, saved))
-    report.upsert(saved.unionByName(empty))
+    run_together(
+        spark,
+        lambda: snapshots.upsert(broker_pages.page_contracts(pages, order, saved)),
+        lambda: report.upsert(saved.unionByName(empty)),
+    )
     ledger.record(changed)
     return snapshots.read()
 
@@ -113,7 +118,7 @@ def export_daily_fills(
     """
     key = ["account", "day"]
     schema = f"account string, day date, position int, {FILLS}, fetched_at timestamp_ntz"
-    table = KeyedTable(spark, f"{output}/daily_fills", schema, key)
+    table = Archive(spark, f"{output}/daily_fills", schema, key, by_day("day"), ["position"])
     ledger = _ledger(spark, landing, output, FILL_PAGES, f"{day}_*.json" if day else "*.json")
     changed = ledger.changes()
     if changed.isEmpty():

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from wickmill.functions.market_time import trading_day
 from wickmill.functions.parsing import STAMP_PATTERN, parse_stamp
 from wickmill.schemas import OHLCV, OPTION_FIELDS, PRICES
+from wickmill.sources.archive import by_day, by_year
 
 # Header lines, exactly as the programs that write the files spell them.
 BAR_HEADER = "Date,Open,High,Low,Close,Volume,Dividends,Stock Splits"
@@ -43,7 +45,8 @@ class FileKind:
         from_name: Columns computed from the first group of ``file_name``.
         absent: Text that stands in for a field which a layout lacks; empty unless listed.
         tidy: Changes to a field's text before it is converted.
-        partitions: Columns computed from ``ts``, by which the table is kept.
+        partitions: Columns computed from ``ts``.
+        period: The period of time by which the table is kept.
     """
 
     folder: str
@@ -54,6 +57,7 @@ class FileKind:
     absent: Mapping[str, str] = field(default_factory=dict)
     tidy: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     partitions: Mapping[str, Derived] = field(default_factory=dict)
+    period: Callable[[], Column] = partial(by_year, "ts")
 
     def path_pattern(self) -> str:
         """What the whole path of such a file, relative to the landing folder, must match."""
@@ -99,6 +103,7 @@ BAR_FILES = FileKind(
     from_name={"symbol": Derived()},
     absent={"dividends": "0", "splits": "0"},
     tidy={"date": lambda text: F.substring(text, 1, 10)},
+    period=partial(by_year, "date"),
 )
 
 _TRADE_TYPES = {
@@ -162,6 +167,7 @@ FILL_FILES = FileKind(
     types=FILL_TYPES,
     layouts=dict.fromkeys((FILL_HEADER, OLD_FILL_HEADER), tuple(FILL_TYPES)),
     partitions={"day": Derived("date", trading_day)},
+    period=partial(by_day, "day"),
 )
 
 OPTION_FILES = FileKind(
@@ -170,6 +176,7 @@ OPTION_FILES = FileKind(
     types=OPTION_FIELDS,
     layouts={OPTION_HEADER: tuple(OPTION_FIELDS)},
     from_name={"snapshot_ts": Derived("timestamp_ntz", parse_stamp)},
+    period=partial(by_day, "snapshot_ts"),
 )
 
 FILE_KINDS = {

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickmill.sources.archive import Archive
 from wickmill.sources.landing import landed_path, read_files
 from wickmill.sources.scratch import materialize
 from wickmill.sources.stores import KeyedTable, Snapshot
@@ -27,10 +28,11 @@ class FileLedger:
     names: str = "*"
 
     def listing(self) -> DataFrame:
-        """``path``, ``length`` and ``modified_at`` of the matching files that are not empty."""
+        """``path``, full ``location``, ``length`` and ``modified_at`` of the non-empty files."""
         reader = self.spark.read.options(pathGlobFilter=self.names, recursiveFileLookup=True)
         return reader.load(f"{self.landing}/{self.subfolder}", "binaryFile").select(
             landed_path(self.spark, self.landing).alias("path"),
+            F.col("path").alias("location"),
             "length",
             F.col("modificationTime").alias("modified_at"),
         )
@@ -76,6 +78,6 @@ def as_recent(files: DataFrame) -> Column:
     return F.col("_metadata.file_modification_time") >= since
 
 
-def replace_by_path(table: KeyedTable, rows: DataFrame, changes: DataFrame) -> None:
+def replace_by_path(table: KeyedTable | Archive, rows: DataFrame, changes: DataFrame) -> None:
     """Store the rows of changed files, dropping the earlier ones also where there are none now."""
     table.upsert(rows, clearing=changes.where("known"))
