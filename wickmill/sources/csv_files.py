@@ -47,14 +47,19 @@ def content_lines(files: DataFrame, kind: FileKind) -> DataFrame:
 
     Blank and stray files are dropped, and the files' other columns are kept.
     """
-    header = _without_return(F.substring_index("content", "\n", 1))
-    with_text = files.where(F.col("content").rlike(r"[^\r\n]"))
+    start = {"header": F.substring_index("content", "\n", 1), "lines_before": F.lit(0)}
+    return piece_lines(files.where(F.col("content").rlike(r"[^\r\n]")).withColumns(start), kind)
+
+
+def piece_lines(pieces: DataFrame, kind: FileKind) -> DataFrame:
+    """Like :func:`content_lines`, for a ``content`` after ``lines_before`` under a ``header``."""
+    line_no = F.col("lines_before") + F.col("line_no") + 1
     return (
-        _with_name_columns(with_text, kind)
-        .withColumn("layout", _layout_number(header, kind))
+        _with_name_columns(pieces, kind)
+        .withColumn("layout", _layout_number(_without_return("header"), kind))
         .select("*", F.posexplode(F.split("content", "\n")).alias("line_no", "line"))
-        .withColumns({"line_no": F.col("line_no") + 1, "line": _without_return("line")})
-        .drop("content")
+        .withColumns({"line_no": line_no, "line": _without_return("line")})
+        .drop("content", "header", "lines_before")
     )
 
 

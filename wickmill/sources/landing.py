@@ -53,6 +53,11 @@ def folder_name(value: str) -> Column:
     return F.when(F.length(encoded) < _LONGEST_ENCODED_NAME, encoded).otherwise(shortened)
 
 
+def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system by which a task reaches a qualified Hadoop path, and the path on it."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+
+
 def restore_files(archive: DataFrame, landing: str, subfolder: str) -> None:
     """Have the executors write an archive's files of one subfolder back below ``landing``."""
     spark = archive.sparkSession
@@ -62,7 +67,7 @@ def restore_files(archive: DataFrame, landing: str, subfolder: str) -> None:
     ascii_only = spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(_arrow_uri(root))
+        file_system, base = task_file_system(root)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 target = f"{base}/{_name_on_disk(path, ascii_only)}"
@@ -112,7 +117,3 @@ def _name_on_disk(path: str, ascii_only: bool) -> str:
     """Encoding a leading dot or underscore keeps a name visible to Spark, and ``..`` harmless."""
     name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", path)
     return quote(name, safe="/%") if ascii_only else name
-
-
-def _arrow_uri(hadoop_uri: str) -> str:
-    return quote(re.sub(r"^s3[an]:", "s3:", hadoop_uri), safe=":/@")

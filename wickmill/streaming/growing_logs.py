@@ -1,32 +1,35 @@
 """Following order and prediction logs that grow in place, so that each finished line loads once.
 
-Of each file only a length, a digest and a line count are remembered. A version that does not
-begin with the text seen before is a log that began again, and starts the file's next generation.
+Of each file only an outline is remembered: a byte offset, digests, a line count and the header.
+Only what follows the offset is parsed. A version that does not begin with the text seen before is
+a log that began again, and starts the file's next generation.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.functions.numeric import any_of, flag, holds
-from wickmill.sources.csv_files import content_lines, typed_rows
+from wickmill.sources import tailing
+from wickmill.sources.csv_files import piece_lines, typed_rows
 from wickmill.sources.folders import Folder
 from wickmill.sources.layouts import PREDICTION_FILES, TRADE_LOG_FILES, FileKind
 from wickmill.sources.ledger import FileLedger
 from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import AppendLog, KeyedTable
+from wickmill.sources.tailing import OUTLINE, Tailing
 from wickmill.streaming.sinks import for_each_batch, on_stored_rows
 
 LOG_KINDS = (TRADE_LOG_FILES, PREDICTION_FILES)
 
 _PLACE = ["path", "generation", "line_no", "version_id"]
 _VALUES = {"account": "string", **PREDICTION_FILES.types, **TRADE_LOG_FILES.types}
-_PROGRESS = "path string, generation int, version_id bigint, size int, digest string, lines int"
+_PROGRESS = f"path string, generation int, version_id bigint, {OUTLINE}"
 _INCREMENTS = ", ".join(
     [
-        f"{_PROGRESS}, line_no int, line string, reason string",
+        f"{_PROGRESS}, line_no bigint, line string, reason string",
         *(f"{name} {data_type}" for name, data_type in _VALUES.items()),
         "part string",
     ]
@@ -53,14 +56,17 @@ def follow_log_versions(
 
     A line waits until it has its line feed. A version no newer than the last one seen is ignored.
     """
-    load = on_stored_rows(versions.sparkSession, partial(_load, output=output))
+    load = on_stored_rows(versions.sparkSession, partial(_load_versions, output=output))
     return for_each_batch(_finished_texts(versions), f"{output}/growing_logs", load, every)
 
 
-def follow_log_folder(spark: SparkSession, landing: str, output: str) -> DataFrame:
+def follow_log_folder(
+    spark: SparkSession, landing: str, output: str, how: Tailing = Tailing()
+) -> DataFrame:
     """Load what was appended to a landing folder's logs since the last call; return all lines.
 
-    An output folder is fed either by this function or by :func:`follow_log_versions`.
+    Unchanged files are not opened, and changed ones are read in blocks from where the last call
+    stopped. An output folder is fed either by this function or by :func:`follow_log_versions`.
     """
     progress = _progress(spark, output)
     if _increments(spark, output).has(progress.version() + 1):
@@ -71,8 +77,7 @@ def follow_log_folder(spark: SparkSession, landing: str, output: str) -> DataFra
             ledger = FileLedger(spark, landing, kind.folder, place, "*.csv")
             changed = ledger.changes(with_vanished=True)
             if not changed.isEmpty():
-                with materialized(_finished_texts(ledger.versions(changed)), spark) as texts:
-                    _load(texts, progress.version() + 1, output)
+                _load_tails(changed, kind, output, how)
                 ledger.record(changed)
     return loaded_lines(spark, output, *LOG_KINDS)
 
@@ -91,67 +96,104 @@ def _advance(spark: SparkSession, output: str, batch: int) -> None:
     _progress(spark, output).upsert(reached, batch)
 
 
+def _publish(
+    pieces: DataFrame, reached: DataFrame, batch: int, output: str, *kinds: FileKind
+) -> None:
+    """Parse the new pieces of files, and store their lines with the outlines ``reached``."""
+    parts = [reached.withColumn("part", F.lit("progress"))]
+    for kind in kinds:
+        typed = typed_rows(piece_lines(pieces, kind), kind, "generation", "version_id")
+        part = F.when(F.isnull("reason"), kind.folder).otherwise("quarantine")
+        parts.append(typed.withColumn("part", part))
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    _increments(rows.sparkSession, output).append(rows, batch)
+    _advance(rows.sparkSession, output, batch)
+
+
+def _load_tails(changed: DataFrame, kind: FileKind, output: str, how: Tailing) -> None:
+    spark = changed.sparkSession
+    progress = _progress(spark, output)
+    batch = progress.version() + 1
+    turn = {
+        "generation": F.coalesce("generation", F.lit(0)) + flag(~F.col("continues")),
+        "version_id": F.lit(batch),
+    }
+    files = changed.join(progress.read(), "path", "left")
+    with (
+        materialized(tailing.resume_points(files, how).withColumns(turn), spark) as points,
+        materialized(tailing.read_blocks(points), spark) as blocks,
+        materialized(tailing.new_outlines(points, blocks), spark) as reached,
+    ):
+        _publish(tailing.numbered_pieces(blocks, reached, *turn), reached, batch, output, kind)
+
+
 def _finished_texts(versions: DataFrame) -> DataFrame:
-    """Each log's ``content`` through its last line feed, with what is remembered of it."""
+    """Each log's bytes through its last line feed as ``content``, with its outline."""
     content = F.col("content")
     finished = F.left(content, F.length(content) - F.length(F.substring_index(content, "\n", -1)))
     # The first line of a blank file is judged only once there is text.
     lines = F.when(content.rlike(r"[^\r\n]"), F.regexp_count(content, F.lit(r"\n"))).otherwise(0)
+    outline = {
+        "size": F.octet_length(content).cast("bigint"),
+        "lines": lines.cast("bigint"),
+        "header": F.substring_index(content, "\n", 1),
+        "digests": F.array(F.sha2(content, 256)),
+    }
     return (
         versions.where(any_of(F.col("path").rlike(kind.path_pattern()) for kind in LOG_KINDS))
         .select("path", "version_id", finished.alias("content"))
-        .withColumns({"size": F.length(content), "digest": F.sha2(content, 256), "lines": lines})
+        .withColumns({**outline, "content": content.cast("binary")})
     )
 
 
-def _load(texts: DataFrame, batch: int, output: str) -> None:
-    spark = texts.sparkSession
+def _load_versions(texts: DataFrame, batch: int, output: str) -> None:
+    """Only the outlines of a file's versions meet in a window, never their texts."""
+    spark, key = texts.sparkSession, ["path", "version_id"]
     known = _progress(spark, output).lookup(texts, batch - 1)
-    with materialized(_steps(texts, known), spark) as steps:
-        due = steps.where("lines > loaded").select("path", "version_id", "generation", "loaded")
-        due = texts.dropDuplicates(["path", "version_id"]).join(due, ["path", "version_id"])
-        parts = [steps.where("is_last").withColumn("part", F.lit("progress"))]
-        for kind in LOG_KINDS:
-            lines = content_lines(due, kind).where("line_no > loaded")
-            part = F.when(F.isnull("reason"), kind.folder).otherwise("quarantine")
-            typed = typed_rows(lines, kind, "generation", "version_id")
-            parts.append(typed.withColumn("part", part))
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        _increments(spark, output).append(rows, batch)
-    _advance(spark, output, batch)
-
-
-def _steps(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """Per new version its generation, and how many of its lines are ``loaded`` already.
-
-    Only the short outlines of a file's versions meet in a window, never their texts.
-    """
-    key, outline = ["path", "version_id"], F.struct("size", "digest", "lines")
-    in_turn = Window.partitionBy("path").orderBy("version_id")
+    with (
+        materialized(_predecessors(texts, known), spark) as predecessors,
+        materialized(_additions(texts.join(predecessors, key)).dropDuplicates(key), spark) as added,
+    ):
+        restarts = F.sum(flag(~F.col("continues"))).over(_in_turn())
+        steps = added.drop("content").withColumns(
+            {
+                "generation": (F.coalesce("generation", F.lit(0)) + restarts).cast("int"),
+                "is_last": F.lead("version_id").over(_in_turn()).isNull(),
+            }
+        )
+        pieces = added.where("lines > lines_before").select(*key, "content").join(steps, key)
+        _publish(pieces, steps.where("is_last"), batch, output, *LOG_KINDS)
+
+
+def _in_turn() -> WindowSpec:
+    return Window.partitionBy("path").orderBy("version_id")
+
+
+def _predecessors(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per new version the outline that came ``last`` before it, and the stored generation."""
+    outline = F.struct("size", "digests", "lines")
     last_seen = known.select(
         "path", "generation", F.col("version_id").alias("seen"), outline.alias("stored")
     )
-    predecessors = (
+    last = F.coalesce(F.lag(outline).over(_in_turn()), "stored")
+    return (
         texts.drop("content")
-        .dropDuplicates(key)
+        .distinct()
         .join(last_seen, "path", "left")
         .where("seen IS NULL OR version_id > seen")
-        .withColumn("last", F.coalesce(F.lag(outline).over(in_turn), "stored"))
-        .select(*key, "generation", "last")
+        .select("path", "version_id", "generation", last.alias("last"))
     )
-    last = F.col("last")
-    continues = holds(F.sha2(F.left("content", last["size"]), 256) == last["digest"])
-    restarts = F.sum(flag(~F.col("continues"))).over(in_turn)
+
+
+def _additions(texts: DataFrame) -> DataFrame:
+    """Cut each ``content`` that ``continues`` its predecessor down to what it adds."""
+    content, last = F.col("content"), F.col("last")
+    seen = last["size"].cast("int")
+    continues = holds(F.sha2(F.substr(content, F.lit(1), seen), 256) == last["digests"][0])
+    addition = F.when(F.col("lines_before") > 0, F.substr(content, seen + 1)).otherwise(content)
     return (
-        texts.join(predecessors, key)
-        .withColumn("continues", continues)
-        .drop("content")
-        .dropDuplicates(key)
-        .withColumns(
-            {
-                "generation": (F.coalesce("generation", F.lit(0)) + restarts).cast("int"),
-                "loaded": F.when(F.col("continues"), last["lines"]).otherwise(0),
-                "is_last": F.lead("version_id").over(in_turn).isNull(),
-            }
-        )
+        texts.withColumn("continues", continues)
+        .withColumn("lines_before", F.when(F.col("continues"), last["lines"]).otherwise(0))
+        .withColumn("content", addition.cast("string"))
+        .drop("last")
     )
