@@ -18,15 +18,17 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows
 from wickmill.learning.scoring import score_history
+from wickmill.operators.arrivals import Patience
 from wickmill.operators.bars import usable_bars
 from wickmill.operators.features import FULL28, SERVING, feature_rows
 from wickmill.operators.series import sequenced
 from wickmill.operators.signals import with_rsi_action
 from wickmill.operators.smoothing import with_wilder_rsi
+from wickmill.operators.trades import reconcile
 from wickmill.schemas import TABLES
 from wickmill.sources.logs import order_intents, prediction_log
 from wickmill.sources.replay import read_inbox
-from wickmill.streaming import indicators, intake, options, trades
+from wickmill.streaming import indicators, intake, options, order_book, reordering, trades
 
 MONDAY = datetime(2025, 8, 4, 10)
 
@@ -110,6 +112,33 @@ def test_intake_accepts_only_ever_later_dates(spark, deliver, output):
     assert reasons == {1: "bad_value", 2: "late", 4: "late", 5: "late"}
 
 
+def test_bars_shuffled_within_the_delay_give_the_batch_result(spark, deliver, output):
+    bars = wandering_bars("A", 100, swing=0.2)[::2]
+    order = [n ^ 3 for n in range(48)] + [49, 48]
+    strays = [{**bars[n], "close": close} for n, close in ((3, 1.0), (47, 1.0), (48, NAN))]
+    rows = [
+        {**bar, "row_id": n, "requested_symbol": "A", "date": str(bar["date"])}
+        for n, bar in enumerate([bars[n] for n in order] + strays)
+    ]
+    models = frame(spark, "models", [stump_model("A", "direction_7", 52.0, below=0.0, above=1.0)])
+
+    def follow(vendor, output):
+        return reordering.follow_unordered_feed(vendor, models, output, Patience(delay_days=6))
+
+    feed = reordering.ordered_signals(spark, output)
+    for batch, newest in ((rows[:29], 54), (rows[29:], 92)):
+        run_twice(follow, deliver("vendor_history", batch), output=output)
+        assert records(feed.read(), "date")[-1] == (day(newest),)
+    streamed = feed.read().union(reordering.waiting_signals(models, output))
+    usable = usable_bars(frame(spark, "bars", bars))
+    expected = feature_rows(usable, FULL28, SERVING)
+    assert_same_rows(streamed.select(expected.columns), expected)
+    scores = records(score_history(usable, models), "date", "score")
+    assert records(streamed, "date", "prob_up") == scores
+    counts = reordering.arrival_counts(spark, output).read().groupBy("status").sum("rows").collect()
+    assert dict(counts) == {"accepted": 50, "late": 1, "repeat": 1, "invalid": 1}
+
+
 def trade(order_id):
     return (order_id, MONDAY, "A", 0.9, 2, 10.0)
 
@@ -129,6 +158,27 @@ def test_updates_may_precede_their_trade_or_come_late(spark, deliver, output):
     ]
 
 
+def test_settled_orders_leave_the_book_and_can_still_be_corrected(spark, deliver, output):
+    done = [f"done{n}" for n in range(50)]
+    filled = [(10 + n, name, None, "filled", 11.0) for n, name in enumerate([*done, "early"])]
+    batches = [
+        ([*map(trade, done), trade("silent")], filled),
+        ([trade("early")], [(1, "done0", None, "new"), (70, "stranger", None, "filled", 1.0)]),
+        ([], [(71, "done1", None, "filled", 12.0), (72, "done2", None, "accepted")]),
+        ([trade("done3")], [filled[2]]),
+    ]
+    for logged, updates in batches:
+        streams = deliver("trade_log", logged), deliver("broker_orders", updates)
+        run_twice(order_book.follow_open_orders, *streams, output=output)
+    book = order_book.open_book(spark, output)
+    reasons = {"done2": "working", "silent": "unconfirmed", "stranger": "unlogged"}
+    assert dict(records(book.read(), "order_id", "reason")) == reasons
+    assert spark.read.parquet(*book.read().inputFiles()).count() == 3
+    logged, updates = (sum(side, []) for side in zip(*batches))
+    tables = frame(spark, "trade_log", set(logged)), frame(spark, "broker_orders", updates)
+    assert_same_rows(order_book.all_results(spark, output), reconcile(*tables))
+
+
 def test_a_correction_withdraws_the_earlier_profit(spark, deliver, output, tmp_path):
     write_table(tmp_path / "log.parquet", "trade_log", [trade("a"), trade("b"), trade("silent")])
     log = spark.read.parquet(str(tmp_path / "log.parquet"))

@@ -1,8 +1,9 @@
 """Extending indicators, scores and signals bar by bar, without rereading history.
 
-Bars must arrive in date order from one micro-batch to the next. A symbol's state is its last few
-bars with the running values at the first of them. It is kept in a table and put in front of the
-new bars, so the batch formulas run unchanged, in the JVM, and copies collapse before any shuffle.
+Bars must arrive in date order from one micro-batch to the next; :mod:`.reordering` serves feeds
+that don't. A symbol's state is its last few bars with the running values at the first of them.
+It is kept in a table and put in front of the new bars, so the batch formulas run unchanged, in
+the JVM, and copies collapse before any shuffle.
 State never expires: running totals depend on all history, however long a symbol is silent.
 """
 
@@ -44,7 +45,7 @@ _RSI_SIGNALS = "symbol string, date date, close double, rsi double, action strin
 
 
 @dataclass(frozen=True)
-class _Resumable:
+class Resumable:
     """A computation over usable bars, its results, and the bars and values that it resumes from."""
 
     compute: Callable[[DataFrame], DataFrame]
@@ -53,10 +54,10 @@ class _Resumable:
     state: str
 
 
-_FEATURES = _Resumable(
+SERVING_FEATURES = Resumable(
     lambda bars: with_features(bars, SERVING), FULL28, LOOKBACK_BARS, FEATURE_STATE
 )
-_WILDER_RSI = _Resumable(lambda bars: with_wilder_rsi(sequenced(bars)), ["rsi"], 1, WILDER_STATE)
+_WILDER_RSI = Resumable(lambda bars: with_wilder_rsi(sequenced(bars)), ["rsi"], 1, WILDER_STATE)
 
 
 def feature_feed(spark: SparkSession, output: str) -> AppendLog:
@@ -86,7 +87,7 @@ def extend_features(bars: DataFrame, output: str, every: str | None = None) -> S
     def append(rows: DataFrame, batch: int) -> None:
         feed.append(rows.where(is_complete(FULL28)), batch)
 
-    return _follow_bars(bars, f"{output}/feature_feed", _FEATURES, append, every)
+    return _follow_bars(bars, f"{output}/feature_feed", SERVING_FEATURES, append, every)
 
 
 def raise_model_signals(
@@ -123,7 +124,7 @@ def raise_model_signals(
             lambda: order_intents(spark, output).append(intents, f"stream_{batch}"),
         )
 
-    return _follow_bars(bars, f"{output}/model_signals", _FEATURES, score, every)
+    return _follow_bars(bars, f"{output}/model_signals", SERVING_FEATURES, score, every)
 
 
 def raise_rsi_signals(
@@ -138,34 +139,14 @@ def raise_rsi_signals(
     return _follow_bars(bars, f"{output}/rsi_signals", _WILDER_RSI, append, every)
 
 
-def _follow_bars(
-    bars: DataFrame,
-    folder: str,
-    job: _Resumable,
-    emit: Callable[[DataFrame, int], None],
-    every: str | None,
-) -> StreamingQuery:
-    spark = bars.sparkSession
+def series_state(spark: SparkSession, folder: str, job: Resumable) -> KeyedTable:
+    """Each symbol's last bars, from which :func:`extend_series` resumes."""
     schema = f"symbol string, date date, {OHLCV_FIELDS}, {CARRIED} struct<{job.state}>"
     # A daily batch replaces nearly every symbol's state, so earlier versions are soon dead weight.
-    state = KeyedTable(spark, f"{folder}/state", schema, ["symbol"], compact_after=4)
+    return KeyedTable(spark, f"{folder}/state", schema, ["symbol"], compact_after=4)
 
-    def advance(arrived: DataFrame, batch: int) -> None:
-        # Reading the state as the batch before left it makes a replay repeat the first attempt.
-        kept = state.lookup(arrived.select("symbol").distinct(), batch - 1)
-        with materialized(_extend(kept, usable_bars(arrived), job), spark) as rows:
-            run_together(
-                spark,
-                lambda: emit(rows.where("is_new"), batch),
-                lambda: state.upsert(rows.where("is_kept"), batch),
-                lambda: late_bars(spark, folder).append(_count_late(kept, arrived), batch),
-            )
 
-    usable = bars.where(has_usable_values()).select(*BAR_KEY, *OHLCV)
-    return for_each_batch(usable, folder, on_stored_rows(spark, advance), every)
-
-
-def _extend(kept: DataFrame, arrived: DataFrame, job: _Resumable) -> DataFrame:
+def extend_series(kept: DataFrame, arrived: DataFrame, job: Resumable, *keep: str) -> DataFrame:
     """Results for kept and new bars, flagged ``is_new`` and, for the next state, ``is_kept``."""
     is_new, row = F.col("is_new"), F.col("frame_row")
     last_kept = F.max(F.when(~is_new, F.col("date"))).over(whole_history())
@@ -181,6 +162,7 @@ def _extend(kept: DataFrame, arrived: DataFrame, job: _Resumable) -> DataFrame:
     return job.compute(series).select(
         *BAR_KEY,
         *OHLCV,
+        *keep,
         *job.results,
         "is_new",
         (row >= first_kept).alias("is_kept"),
@@ -188,6 +170,31 @@ def _extend(kept: DataFrame, arrived: DataFrame, job: _Resumable) -> DataFrame:
     )
 
 
+def _follow_bars(
+    bars: DataFrame,
+    folder: str,
+    job: Resumable,
+    emit: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    spark = bars.sparkSession
+    state = series_state(spark, folder, job)
+
+    def advance(arrived: DataFrame, batch: int) -> None:
+        # Reading the state as the batch before left it makes a replay repeat the first attempt.
+        kept = state.lookup(arrived.select("symbol").distinct(), batch - 1)
+        with materialized(extend_series(kept, usable_bars(arrived), job), spark) as rows:
+            run_together(
+                spark,
+                lambda: emit(rows.where("is_new"), batch),
+                lambda: state.upsert(rows.where("is_kept"), batch),
+                lambda: late_bars(spark, folder).append(_count_late(kept, arrived), batch),
+            )
+
+    usable = bars.where(has_usable_values()).select(*BAR_KEY, *OHLCV)
+    return for_each_batch(usable, folder, on_stored_rows(spark, advance), every)
+
+
 def _count_late(kept: DataFrame, arrived: DataFrame) -> DataFrame:
     last_dates = kept.groupBy("symbol").agg(F.max("date").alias("last_date"))
     return (
