@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.operators.features import BASE13, CORE19, FULL28, feature_rows, linear_feature_rows
-from wickmill.operators.labels import forward_return, gain_label, rise_label
-from wickmill.operators.series import whole_history
+from wickmill.operators.labels import GAIN_LABELS, forward_return, gain_label, rise_label
+from wickmill.operators.series import later, whole_history
 from wickmill.operators.splits import is_train, time_split
 
 TRAIN_SHARE = 0.8
@@ -35,6 +35,23 @@ def seven_bar_examples(usable: DataFrame) -> DataFrame:
     return rows.withColumn("split", time_split(TRAIN_SHARE))
 
 
+def timed_examples(usable: DataFrame) -> DataFrame:
+    """``FULL28`` against the seven-bar gain, with the bars that each label rests on.
+
+    Those run from ``position`` through ``last_position``, whose date is ``known_on``. Without
+    that bar the label is null, and ``target`` is the return behind it.
+    """
+    horizon, _ = GAIN_LABELS["gain_7"]
+    known_on = later("date", horizon)
+    outcome = {
+        "known_on": known_on,
+        "label": F.when(known_on.isNotNull(), gain_label("gain_7")),
+        "target": forward_return(horizon),
+    }
+    rows = feature_rows(usable.withColumns(outcome), FULL28, keep=["position", *outcome])
+    return rows.withColumn("last_position", F.col("position") + horizon)
+
+
 def return_examples(usable: DataFrame) -> DataFrame:
     """``CORE19`` against the seven-bar return, where that is known."""
     rows = feature_rows(usable.withColumn("target", forward_return(7)), CORE19, keep=["target"])

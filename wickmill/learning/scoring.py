@@ -73,14 +73,18 @@ def rejected_models(models: DataFrame) -> DataFrame:
 
 
 def with_margins(
-    rows: DataFrame, models: DataFrame, features: Sequence[str], keep: Sequence[str]
+    rows: DataFrame,
+    models: DataFrame,
+    features: Sequence[str],
+    keep: Sequence[str],
+    by: Sequence[str] = ("symbol",),
 ) -> DataFrame:
-    """Symbol, the ``keep`` columns, ``model_name`` and ``margin`` per row and model of its symbol.
+    """``by``, ``keep``, ``model_name`` and ``margin`` per row and model that agree in ``by``.
 
     A model may use any of ``features``, and skips the rows that lack one of its own. The two
     sides are grouped together instead of joined, so a model moves once and not once per row.
     """
-    kept = ["symbol", *keep]
+    kept = [*by, *keep]
 
     def score_symbol(history: pa.Table, own_models: pa.Table) -> pa.Table:
         scored = [_with_scores(history.select(kept).slice(0, 0), "", np.empty(0))]
@@ -96,8 +100,10 @@ def with_margins(
         return pa.concat_tables(scored)
 
     schema = f"{rows.select(*kept).schema.toNullable().toDDL()}, model_name string, margin double"
-    histories = rows.select(*kept, model_inputs(features)).groupBy("symbol")
-    ensembles = models.select(*MODEL_KEY, "features", "base_score", "nodes").groupBy("symbol")
+    histories = rows.select(*kept, model_inputs(features)).groupBy(*by)
+    # Aliases make the models' columns distinct even if the rows were joined with the same table.
+    needed = (F.col(n).alias(n) for n in (*by, "model_name", "features", "base_score", "nodes"))
+    ensembles = models.select(*needed).groupBy(*by)
     return histories.cogroup(ensembles).applyInArrow(score_symbol, schema)
 
 

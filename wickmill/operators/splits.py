@@ -1,6 +1,6 @@
 """Dividing each symbol's rows for training, testing and cross-validation."""
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.operators.series import history, whole_history
@@ -30,8 +30,51 @@ def stratified_fold(folds: int = FOLDS, seed: int = SEED) -> Column:
     return (F.row_number().over(deck) - 1) % folds
 
 
-def class_weight() -> Column:
-    """1 for ``label`` 0, and the symbol's ratio of 0s to 1s for ``label`` 1."""
-    ups = F.sum("label").over(whole_history())
-    downs = F.sum(1 - F.col("label")).over(whole_history())
+def purged_folds(rows: DataFrame, folds: int, embargo_bars: int) -> DataFrame:
+    """Each row once per ``fold`` with its ``role`` there (López de Prado, 2018).
+
+    A label rests on the bars from its row's ``position`` through its ``last_position``. A fold's
+    'test' rows are one of a history's equal blocks. Rows whose labels share a bar with theirs are
+    'purged', those in the next ``embargo_bars`` bars are under 'embargo', and the rest 'train'.
+    """
+    first, last, span = F.col("position"), F.col("last_position"), F.col("span")
+    place, count = F.row_number().over(history()) - 1, F.count("*").over(whole_history())
+
+    def tested_bars(fold: int) -> Column:
+        start = F.min(F.when(F.col("block") == fold, first)).over(whole_history())
+        end = F.max(F.when(F.col("block") == fold, last)).over(whole_history())
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    role = (
+        F.when(F.col("block") == F.col("fold"), "test")
+        .when((last >= span["start"]) & (first <= span["end"]), "purged")
+        .when((first - span["end"]).between(1, embargo_bars), "embargo")
+        .otherwise("train")
+    )
+    return (
+        rows.withColumn("block", F.floor(folds * place / count))
+        .withColumn("spans", F.array(*map(tested_bars, range(folds))))
+        .select("*", F.posexplode("spans").alias("fold", "span"))
+        .select(*rows.columns, "fold", role.alias("role"))
+    )
+
+
+def yearly_periods(rows: DataFrame) -> DataFrame:
+    """Each row as ``split`` 'test' of its own year, which starts on ``valid_from``.
+
+    It is repeated as 'train' of every year of its symbol that began after its label's ``known_on``.
+    """
+    own = F.trunc("date", "year")
+    relevant = F.filter("years", lambda start: (start == own) | (start > F.col("known_on")))
+    return (
+        rows.withColumn("years", F.collect_set(own).over(whole_history()))
+        .select(*rows.columns, F.explode(relevant).alias("valid_from"))
+        .withColumn("split", F.when(F.col("valid_from") == own, "test").otherwise("train"))
+    )
+
+
+def class_weight(*by: str) -> Column:
+    """1 for ``label`` 0, and for ``label`` 1 the ratio of 0s to 1s in its symbol or other group."""
+    group = Window.partitionBy(*by) if by else whole_history()
+    ups, downs = F.sum("label").over(group), F.sum(1 - F.col("label")).over(group)
     return F.when(F.col("label") == 1, F.try_divide(downs, ups)).otherwise(1.0)
