@@ -72,6 +72,15 @@ def test_each_finished_line_of_a_growing_log_loads_once(spark, landing, output,
     assert records(growing_logs.rejected_lines(spark, output), "line_no") == [(3,)]
 
 
+def test_huge_probabilities_are_written_with_their_exact_digits(spark, output):
+    values = [1e23, -1.7976931348623157e308, 2.0**63, 2.0**63 - 1024, 2**33 + 0.1, -1e15 - 0.125]
+    values += [2**40 + 2**-7, 2**33 - 2**-20, 123456789012345678901.0, -0.25]
+    scores = frame(spark, "prediction_log", [(datetime(2025, 1, 1), "A", v) for v in values])
+    log_export.export_predictions(scores, output, 0)
+    written = log_export.prediction_sheet(spark, output).read()
+    assert records(written, "ProbUp") == sorted((f"{value:.6f}",) for value in values)
+
+
 def test_exported_logs_keep_text_and_round_exactly(spark, output):
     # The clock time is one that daylight saving skips in New York.
     moment, awkward = datetime(2025, 3, 9, 2, 30, 0, 999_999), ' é,"a"\r\nb\nc\r'

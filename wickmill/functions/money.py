@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickmill.functions.numeric import is_finite
+
 # Multiplying by this splits a double into two halves of 26 bits (Dekker, 1971).
 _SPLITTER = 2.0**27 + 1
 
@@ -29,6 +31,18 @@ def round_scaled(value: Column, places: int = 2) -> Column:
     return F.rint(value * scale) / scale
 
 
+def six_places(value: Column) -> Column:
+    """Any finite double as text with six decimals, by its exact binary value; else null.
+
+    Spark's formatting pads the shortest digits with zeros, which is only right for small numbers.
+    """
+    size = F.abs(value)
+    decimals = F.right(F.format_string("%.6f", round_exact(size % 1, 6)), F.lit(7))
+    exact = F.concat(F.when(value < 0, "-").otherwise(""), _whole_digits(size), decimals)
+    small = F.format_string("%.6f", round_exact(value, 6))
+    return F.when(size < 2**33, small).when(is_finite(value), exact)
+
+
 def as_percent(fraction: Column) -> Column:
     """A fraction in percent, to two places."""
     return round_scaled(fraction * 100)
@@ -42,3 +56,23 @@ def in_cents(amount: Column) -> Column:
 def money_sum(amount: Column) -> Column:
     """Aggregate: the sum of amounts, exact in cents whatever their order, and 0 without any."""
     return F.coalesce(F.sum(in_cents(amount)), F.lit(0.0)) / 100
+
+
+def _whole_digits(size: Column) -> Column:
+    """The digits before the point: the leading 62 bits, doubled in limbs of 18 digits."""
+    base, limb_count = 10**18, 18
+    doublings = F.greatest(F.floor(F.log2(size)) - 60, F.lit(0)).cast("int")
+    leading = F.floor(size / F.pow(2.0, doublings))
+
+    def carry(limb: Column) -> Column:
+        return F.call_function("div", limb, F.lit(base))
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        lower = F.slice(F.array_append(limbs, F.lit(0).cast("long")), 2, limb_count)
+        return F.zip_with(limbs, lower, lambda own, below: own * 2 % base + carry(below * 2))
+
+    zeros = F.array_repeat(F.lit(0).cast("long"), limb_count - 2)
+    start = F.concat(zeros, F.array(carry(leading), leading % base))
+    limbs = F.aggregate(F.array_repeat(F.lit(0), doublings), start, doubled)
+    digits = F.array_join(F.transform(limbs, lambda limb: F.format_string("%018d", limb)), "")
+    return F.ltrim(digits, F.lit("0"))

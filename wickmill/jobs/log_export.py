@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickmill.functions.money import round_exact
-from wickmill.functions.numeric import finite_or_null, is_finite
+from wickmill.functions.money import six_places
+from wickmill.functions.numeric import finite_or_null
 from wickmill.sources.csv_logs import CsvLog
 from wickmill.sources.layouts import (
     PREDICTION_FILES,
@@ -27,7 +27,7 @@ def trade_sheet(spark: SparkSession, output: str) -> CsvLog:
 
 def export_predictions(predictions: DataFrame, output: str, batch: int | str) -> None:
     """Append a batch of scores, with probabilities to six places. A repeated batch is skipped."""
-    texts = _as_text(PREDICTION_FILES) | {"prob_up": _six_places(F.col("prob_up"))}
+    texts = _as_text(PREDICTION_FILES) | {"prob_up": six_places(F.col("prob_up"))}
     titled = PREDICTION_FILES.export_columns(PREDICTION_HEADER)
     fields = predictions.withColumns(texts).select(titled)
     prediction_sheet(predictions.sparkSession, output).append(fields, batch)
@@ -74,9 +74,3 @@ def _as_text(kind: FileKind) -> dict[str, Column]:
         return (finite_or_null(value) if data_type == "double" else value).cast("string")
 
     return {name: text(F.col(name), data_type) for name, data_type in kind.types.items()}
-
-
-def _six_places(value: Column) -> Column:
-    # Scaling would blur a number that is too large to have more than six places.
-    rounded = F.when(F.abs(value) < 2**33, round_exact(value, 6)).otherwise(value)
-    return F.when(is_finite(value), F.format_string("%.6f", rounded))
