@@ -3,26 +3,34 @@
 import argparse
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.jobs import (
+    backtest,
     bar_sync,
     feature_store,
+    file_history,
+    forests,
+    importance,
     imports,
     log_export,
+    option_history,
     pooled_training,
     prices,
     reporting,
     trading,
     training,
+    validation,
 )
 from wickmill.jobs.daily_cycle import CYCLE_TABLES, run_daily_cycle
 from wickmill.learning.boosting import Candidate
 from wickmill.operators import signals
+from wickmill.operators.arrivals import Patience
 from wickmill.operators.broker_pages import FILL_PAGES, OPTION_PAGES
 from wickmill.operators.features import SERVING, TRAINING, Formulas
+from wickmill.operators.splits import FOLDS
 from wickmill.operators.trades import reconcile
 from wickmill.operators.universe import HISTORY_DAYS, only_symbols
 from wickmill.plans.catalog import all_queries
@@ -32,9 +40,19 @@ from wickmill.sources import logs
 from wickmill.sources.landing import restore_files
 from wickmill.sources.layouts import BAR_FILES, FILE_KINDS
 from wickmill.sources.replay import read_inbox
+from wickmill.sources.retention import DEFAULT_RETENTION, RETENTION_SETTING, expired_folders
 from wickmill.sources.stores import Snapshot
 from wickmill.sources.tables import read_table
-from wickmill.streaming import growing_logs, indicators, intake, options, trades
+from wickmill.sources.tailing import Tailing
+from wickmill.streaming import (
+    growing_logs,
+    indicators,
+    intake,
+    options,
+    order_book,
+    reordering,
+    trades,
+)
 
 # What earlier jobs may have left in the output folder: the table it stands for, and its reader.
 _STORED = {
@@ -56,12 +74,22 @@ _STREAMS = {
     "intake": ([intake.take_in_bars], ["vendor_history"], {"vendor_history"}),
     "features": ([indicators.extend_features], ["bars"], {"bars"}),
     "signals": ([indicators.raise_model_signals], ["bars", "models"], {"bars"}),
+    "late_bars": (
+        [reordering.follow_unordered_feed],
+        ["vendor_history", "models"],
+        {"vendor_history"},
+    ),
     "rsi": ([indicators.raise_rsi_signals], ["bars", "positions"], {"bars"}),
     "results": (
         [trades.follow_orders],
         ["trade_log", "broker_orders"],
         {"trade_log", "broker_orders"},
     ),
+    "open_orders": (
+        [order_book.follow_open_orders],
+        ["trade_log", "broker_orders"],
+        {"trade_log", "broker_orders"},
+    ),
     "daily_pnl": ([trades.follow_daily_pnl], ["trade_log", "broker_orders"], {"broker_orders"}),
     "fills": ([trades.archive_fills, trades.follow_fill_totals], ["fills"], {"fills"}),
     "options": ([options.follow_option_chains], ["option_contracts"], {"option_contracts"}),
@@ -130,7 +158,33 @@ def _sync_bars(call: _Call) -> DataFrame:
 
 def _follow_logs(call: _Call) -> DataFrame:
     """Load the lines that were appended to the order and prediction logs."""
-    return growing_logs.follow_log_folder(call.spark, call.args.landing, call.args.output)
+    args, how = call.args, Tailing(thorough=not call.args.ends_only)
+    return growing_logs.follow_log_folder(call.spark, args.landing, args.output, how)
+
+
+def _keep_versions(call: _Call) -> DataFrame:
+    """Store new versions of price files and result sheets, and expire the replaced ones."""
+    output, hours = call.args.output, call.args.retention_hours
+    retention = DEFAULT_RETENTION if hours is None else timedelta(hours=hours)
+    file_history.store_versions(call.table("file_versions"), output, retention)
+    return file_history.kept_versions(call.spark, output)
+
+
+def _list_expired(call: _Call) -> None:
+    """Print the expired folders that earlier runs wrote, one per line. They may be deleted."""
+    for folder in expired_folders(call.spark, call.args.output):
+        print(folder)
+
+
+def _archive_options(call: _Call) -> None:
+    """Add option snapshots to the archive."""
+    option_history.archive_snapshots(call.table("option_contracts"), call.args.output)
+
+
+def _order_chains(call: _Call) -> DataFrame:
+    """Find each logged order's archived option chain, and its nearest call and put."""
+    found = option_history.chains_at_orders(call.table("trade_log"), call.args.output)
+    return Snapshot(call.spark, f"{call.args.output}/order_chains").replace(found)
 
 
 def _export_logs(call: _Call) -> DataFrame:
@@ -179,6 +233,42 @@ def _train(call: _Call) -> DataFrame:
     return _PER_SYMBOL_TRAINERS[args.model](bars, args.output, args.symbols)
 
 
+def _walk_forward(call: _Call) -> DataFrame:
+    """Add the missing yearly models, and score every bar with the one in force."""
+    return validation.walk_forward(call.table("bars"), call.args.output, call.args.symbols)
+
+
+def _cross_validate(call: _Call) -> DataFrame:
+    """Cross-validate the trading model on purged folds."""
+    args = call.args
+    return validation.cross_validate_purged(
+        call.table("bars"), args.output, args.symbols, folds=args.folds, embargo_bars=args.embargo
+    )
+
+
+def _save_forests(call: _Call) -> DataFrame:
+    """Fit and keep a random forest per symbol."""
+    return forests.save_forests(call.table("bars"), call.args.output, call.args.symbols)
+
+
+def _score_forests(call: _Call) -> DataFrame:
+    """Score bars with the kept forests."""
+    args, bars = call.args, only_symbols(call.table("bars"), call.args.symbols)
+    scored = forests.score_with_forests(bars, args.model_folder or args.output, args.output)
+    return Snapshot(call.spark, f"{args.output}/forest/scores").replace(scored)
+
+
+def _importance(call: _Call) -> DataFrame:
+    """Rank the features of saved models by shuffling them."""
+    return importance.report_importance(call.table("bars"), call.args.output, call.args.model)
+
+
+def _backtest(call: _Call) -> DataFrame:
+    """Replay the bracket strategy and the strength rule over all prices."""
+    inputs, rules = call.tables("bars", "models"), call.rules(signals.BUFFERED)
+    return backtest.run_backtest(*inputs, call.args.output, rules, call.formulas())
+
+
 def _orders(call: _Call) -> DataFrame:
     """Score the watched symbols and price bracket orders."""
     args, inputs = call.args, call.tables("watchlist", "bars", "models")
@@ -231,7 +321,10 @@ def _stream(call: _Call) -> None:
         else call.table(name)
         for name in names
     ]
-    queries = [job(*inputs, args.output, every=args.every) for job in jobs]
+    settings = {"every": args.every}
+    if args.name == "late_bars":
+        settings["patience"] = Patience(args.delay_days, args.idle_days)
+    queries = [job(*inputs, args.output, **settings) for job in jobs]
     run_together(spark, *(query.awaitTermination for query in queries))
 
 
@@ -267,6 +360,9 @@ def build_parser() -> argparse.ArgumentParser:
         default=[],
         help="read one table as earlier jobs left it in the output folder",
     )
+    common.add_argument(
+        "--retention-hours", type=float, help="how long a replaced version lasts; default: a week"
+    )
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
     chosen.add_argument("--symbols", nargs="+", help="default: all")
     priced.add_argument("--buy-at", type=float)
@@ -291,7 +387,13 @@ def build_parser() -> argparse.ArgumentParser:
     files.add_argument("--landing", required=True)
     files.add_argument("--day", type=date.fromisoformat, help=f"only this day of {FILL_PAGES}")
     command("sync-bars", _sync_bars).add_argument("--landing", required=True)
-    command("follow-logs", _follow_logs).add_argument("--landing", required=True)
+    follow = command("follow-logs", _follow_logs)
+    follow.add_argument("--landing", required=True)
+    follow.add_argument("--ends-only", action="store_true", help="trust a log's middle blocks")
+    command("keep-versions", _keep_versions)
+    command("expired", _list_expired)
+    command("archive-options", _archive_options)
+    command("order-chains", _order_chains)
     command("export-logs", _export_logs).add_argument("--batch", required=True)
     refresh = command("refresh-history", _refresh_history, chosen)
     refresh.add_argument("--days", type=int, default=HISTORY_DAYS, help="the downloads' look-back")
@@ -308,6 +410,14 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="DEPTH,RATE,ROWS,COLUMNS,TREES",
         help="settings to try for a per-symbol boosted model",
     )
+    command("walk-forward", _walk_forward, chosen)
+    purged = command("cross-validate", _cross_validate, chosen)
+    purged.add_argument("--folds", type=int, default=FOLDS)
+    purged.add_argument("--embargo", type=int, default=validation.EMBARGO_BARS, metavar="BARS")
+    command("save-forests", _save_forests, chosen)
+    command("score-forests", _score_forests, chosen).add_argument("--model-folder")
+    command("importance", _importance).add_argument("model", choices=importance.MODEL_KINDS)
+    command("backtest", _backtest, priced)
     orders = command("orders", _orders, timed, priced)
     orders.add_argument("--strict", action="store_true", help="three-bar models, no entry buffer")
     command("rsi-orders", _rsi_orders, chosen).add_argument("--as-of", type=date.fromisoformat)
@@ -320,12 +430,17 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--delay-days", type=int, default=Patience.delay_days, help="for late_bars")
+    stream.add_argument("--idle-days", type=int, help="for late_bars: time out silent symbols")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = build_parser().parse_args(argv)
-    result = args.run(_Call(build_session(), args))
+    spark = build_session()
+    if args.retention_hours is not None:
+        spark.conf.set(RETENTION_SETTING, str(args.retention_hours))
+    result = args.run(_Call(spark, args))
     if result is not None:
         result.show(truncate=40)

@@ -28,6 +28,11 @@ def _feature_rows(names: Sequence[str], sources: Mapping[str, str], bars: str =
     return f"SELECT * FROM ({rows}) WHERE COLUMNS(*) IS NOT NULL"
 
 
+def serving_features(names: Sequence[str], bars: str) -> str:
+    """The complete rows of these features, by the serving formulas, for a table or subquery."""
+    return _feature_rows(names, _SERVING, bars)
+
+
 FEATURES_BASE13 = _feature_rows(BASE13, _TRAINING)
 FEATURES_CORE19 = _feature_rows(CORE19, _TRAINING)
 FEATURES_FULL28 = _feature_rows(FULL28, _TRAINING)

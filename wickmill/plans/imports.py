@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickmill.jobs import bar_sync, imports
+from wickmill.jobs import bar_sync, file_history, imports
 from wickmill.operators import broker_pages
 from wickmill.operators.performance import headline_figures
 from wickmill.operators.trades import with_pnl
@@ -34,6 +34,14 @@ def bar_files_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_sync.synced_bars(spark, output).read()
 
 
+def stored_version_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of price files and result sheets that remain if replaced ones last a week."""
+    output = scratch_folder(spark)
+    for batch in in_batches(read_table(spark, data_dir, "file_versions"), F.col("version_id")):
+        file_history.store_versions(batch, output)
+    return file_history.summarize_versions(spark, output)
+
+
 def trade_log_files_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts' order logs as one table."""
     return _import(spark, data_dir, layouts.TRADE_LOG_FILES)

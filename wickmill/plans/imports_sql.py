@@ -114,11 +114,9 @@ JOIN (SELECT symbol, date, max(version_id) AS changed_in FROM changes GROUP BY A
 WHERE next_id IS NULL
 """
 
-_RESULT_LINES = _csv_rows(
-    r"results/([^/]+)\.csv",
-    [layouts.RESULT_HEADER, layouts.OLD_RESULT_HEADER],
-    "name_part AS account,",
-    _in_order(
+
+def _result_lines(leading: str = "", source: str = "landed_files") -> str:
+    fields = _in_order(
         ts="timestamp",
         symbol="string",
         qty="double",
@@ -126,11 +124,26 @@ _RESULT_LINES = _csv_rows(
         filled_price="double",
         status="string",
         pnl="double",
-    ),
-)
+    )
+    headers = [layouts.RESULT_HEADER, layouts.OLD_RESULT_HEADER]
+    leading = f"{leading} name_part AS account,"
+    return _csv_rows(r"results/([^/]+)\.csv", headers, leading, fields, source)
+
+
+STORED_VERSION_EXPIRY = f"""
+WITH lines AS (
+  SELECT version_id, close AS value FROM ({_bar_lines("version_id,", "file_versions")})
+  UNION ALL SELECT version_id, pnl FROM ({_result_lines("version_id,", "file_versions")}))
+SELECT version_id, path, modified_at,
+       lead(modified_at) OVER (PARTITION BY path ORDER BY version_id) AS superseded_at,
+       count(*) AS row_count, coalesce(sum(value) FILTER (isfinite(value)), 0) AS value_sum
+FROM lines JOIN file_versions USING (version_id) GROUP BY version_id, path, modified_at
+QUALIFY superseded_at IS NULL OR superseded_at >= max(modified_at) OVER () - INTERVAL 168 HOURS
+"""
+
 RESULT_FILES_IMPORT = f"""
 SELECT * REPLACE (if(starts_with(status, 'OrderStatus.'), lower(status[13:]), status) AS status)
-FROM ({_RESULT_LINES})
+FROM ({_result_lines()})
 """
 
 ACCOUNT_PERFORMANCE = f"""

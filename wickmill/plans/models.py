@@ -1,21 +1,24 @@
 """Training models, and evaluating saved models and logged predictions."""
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickmill.jobs import pooled_training, reporting, trading, training
+from wickmill.jobs import forests, pooled_training, prices, reporting, trading, training, validation
+from wickmill.jobs.importance import report_importance
 from wickmill.learning import scoring
 from wickmill.learning.examples import TRAIN_SHARE, linear_examples
 from wickmill.learning.linear import fit_linear, predict_linear
 from wickmill.learning.metrics import regression_metrics
 from wickmill.learning.per_symbol import cross_validate
-from wickmill.operators.bars import usable_bars
+from wickmill.operators.bars import BAR_KEY, usable_bars
 from wickmill.operators.features import CORE19, LINEAR4, SERVING, feature_rows
 from wickmill.operators.labels import forward_return
 from wickmill.operators.series import history
 from wickmill.operators.splits import is_train, time_split
+from wickmill.session import run_together
 from wickmill.sources.scratch import materialize, scratch_folder
 from wickmill.sources.tables import read_table, read_tables
 
@@ -81,6 +84,61 @@ def pooled_return_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_training.train_pooled_returns(_bars(spark, data_dir), scratch_folder(spark))
 
 
+def walk_forward_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar scored by the yearly model in force on its date, and each model's training rows."""
+    return validation.walk_forward(_bars(spark, data_dir), scratch_folder(spark))
+
+
+def purged_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled bar's role and score in five folds whose labels do not overlap in time."""
+    return validation.cross_validate_purged(_bars(spark, data_dir), scratch_folder(spark))
+
+
+def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars after the vendor's revisions, scored by forests that were saved before them.
+
+    A score is 'fresh' from its symbol's first new or revised bar on, and 'unchanged' before.
+    """
+    bars, vendor = read_tables(spark, data_dir, "bars", "vendor_history")
+    output = scratch_folder(spark)
+
+    def merge_prices() -> DataFrame:
+        prices.store_bars(bars, output)
+        return prices.merge_vendor_bars(vendor, output)
+
+    merged, _ = run_together(spark, merge_prices, lambda: forests.save_forests(bars, output))
+    revised = merged.where("change <> 'kept'").groupBy("symbol").agg(F.min("date").alias("since"))
+    status = (
+        F.when(F.isnull("prob_up"), "no_model")
+        .when(F.col("date") >= F.col("since"), "fresh")
+        .otherwise("unchanged")
+    )
+    scored = forests.score_with_forests(merged, output, output).join(revised, "symbol", "left")
+    return scored.select(
+        *BAR_KEY, "close", status.alias("status"), "trained_through", "prob_up", "prediction"
+    )
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of newly trained forests and pooled models, ranked by what shuffling costs."""
+    bars, output = _bars(spark, data_dir), scratch_folder(spark)
+    trainings = {
+        "forest_training": ("forest", forests.save_forests),
+        "pooled_direction_training": ("pooled_direction", pooled_training.train_pooled_direction),
+        "pooled_return_boosting": ("pooled_return", pooled_training.train_pooled_returns),
+        "pooled_linear_training": ("pooled_linear", None),
+    }
+
+    def train_and_rank(name: str) -> DataFrame:
+        kind, train = trainings[name]
+        if train:
+            train(bars, output)
+        return report_importance(bars, output, kind).select(F.lit(name).alias("model_name"), "*")
+
+    ranked = run_together(spark, *(partial(train_and_rank, name) for name in trainings))
+    return reduce(DataFrame.union, ranked)
+
+
 def history_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's whole history scored by its own saved models."""
     bars, models = read_tables(spark, data_dir, "bars", "models")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickmill.jobs import log_export, records
+from wickmill.jobs import log_export, option_history, records
 from wickmill.operators import options
 from wickmill.operators.sketches import approximate_distinct
 from wickmill.session import run_together
@@ -69,6 +69,14 @@ def option_contracts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.current_contracts(spark, output)
 
 
+def option_archive_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged order with the archived option chain known then, and its nearest call and put."""
+    output = scratch_folder(spark)
+    for batch in in_batches(_contracts(spark, data_dir), day_number("snapshot_ts")):
+        option_history.archive_snapshots(batch, output)
+    return option_history.chains_at_orders(read_table(spark, data_dir, "trade_log"), output)
+
+
 def option_contract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every option snapshot, and how many of its contracts lack quotes."""
     return options.contract_counts(_contracts(spark, data_dir))

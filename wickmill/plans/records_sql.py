@@ -57,3 +57,28 @@ SELECT 'trades' AS log_name, strftime(ts, '%Y-%m-%d %H:%M:%S') AS date_time,
        {finite("take_profit")} AS take_profit, nullif(order_id, '') AS order_id
 FROM trade_log
 """
+
+
+def _nearest(kind: str) -> str:
+    return f"""
+SELECT order_id, id AS {kind}_id, {finite("close_price")} AS {kind}_price
+FROM known JOIN option_contracts USING (underlying_symbol, snapshot_ts)
+WHERE type = '{kind}' AND tradable AND expiration_date > ts::DATE
+  AND isfinite(strike_price) AND isfinite(entry_price)
+QUALIFY row_number() OVER (
+  PARTITION BY order_id
+  ORDER BY expiration_date, abs(strike_price - entry_price), strike_price, id) = 1
+"""
+
+
+OPTION_ARCHIVE_LOOKUP = f"""
+WITH snapshots AS (
+  SELECT underlying_symbol, snapshot_ts, count(DISTINCT id) AS contracts
+  FROM option_contracts GROUP BY ALL),
+known AS (
+  SELECT * FROM trade_log
+  ASOF LEFT JOIN snapshots ON symbol = underlying_symbol AND ts >= snapshot_ts)
+SELECT order_id, ts, symbol, snapshot_ts, contracts, call_id, call_price, put_id, put_price
+FROM known LEFT JOIN ({_nearest("call")}) USING (order_id)
+LEFT JOIN ({_nearest("put")}) USING (order_id)
+"""

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.session import run_together
-from wickmill.sources.replay import Replay, day_number
-from wickmill.sources.scratch import scratch_folder
+from wickmill.sources.landing import restore_files
+from wickmill.sources.replay import DELIVERIES, Replay, day_number
+from wickmill.sources.scratch import materialize, scratch_folder
 from wickmill.sources.tables import read_table
-from wickmill.streaming import growing_logs, indicators, intake, options, trades
+from wickmill.streaming import (
+    growing_logs,
+    indicators,
+    intake,
+    options,
+    order_book,
+    reordering,
+    trades,
+)
 
 
 def stream_bar_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +46,20 @@ def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.model_signals(spark, output).read().drop("close")
 
 
+def stream_late_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each vendor row if bars wait 14 days for stragglers, and its signal if any."""
+    models = read_table(spark, data_dir, "models")
+    vendor = Replay(read_table(spark, data_dir, "vendor_history"), F.col("row_id"))
+    output = _backfill(vendor, partial(reordering.follow_unordered_feed, models=models))
+    signals = reordering.ordered_signals(spark, output).read()
+    signals = signals.union(reordering.waiting_signals(models, output))
+    day = F.when(F.isnull("reason"), F.col("bar_date")).alias("date")
+    rows = reordering.arrivals(spark, output).read()
+    return rows.select("row_id", "requested_symbol", "status", day).join(
+        signals.select("row_id", "ema20", "macd", "obv", "prob_up", "action"), "row_id", "left"
+    )
+
+
 def stream_rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A buy or sell for each arriving bar that leaves its symbol oversold or overbought."""
     job = partial(indicators.raise_rsi_signals, positions=read_table(spark, data_dir, "positions"))
@@ -45,14 +68,16 @@ def stream_rsi_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade results, revised as orders are logged and the broker reports on them."""
-    output = scratch_folder(spark)
-    logged = Replay(read_table(spark, data_dir, "trade_log"), day_number("ts"))
-    updates = _updates(spark, data_dir)
-    for _ in zip(logged.deliveries(), updates.deliveries(), strict=True):
-        trades.follow_orders(logged.stream, updates.stream, output).awaitTermination()
+    output = _backfill_orders(spark, data_dir, trades.follow_orders)
     return trades.live_results(spark, output).read()
 
 
+def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that are still working, or known to only one of the log and the broker."""
+    output = _backfill_orders(spark, data_dir, order_book.follow_open_orders)
+    return order_book.open_book(spark, output).read().drop("filled_avg_price")
+
+
 def stream_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily profit, revised as the broker fills, corrects and cancels orders."""
     job = partial(trades.follow_daily_pnl, read_table(spark, data_dir, "trade_log"))
@@ -76,7 +101,23 @@ def stream_growing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finished line of the accounts' order and prediction logs, loaded once as they grow."""
     versions = Replay(read_table(spark, data_dir, "file_versions"), F.col("version_id"))
     output = _backfill(versions, growing_logs.follow_log_versions)
-    return growing_logs.loaded_lines(spark, output, *growing_logs.LOG_KINDS)
+    lines = growing_logs.loaded_lines(spark, output, *growing_logs.LOG_KINDS)
+    return lines.withColumn("line_no", F.col("line_no").cast("int"))
+
+
+def tailed_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines found by tailing the logs as files, after each third of their versions' ids."""
+    landing, output = scratch_folder(spark), scratch_folder(spark)
+    versions, number = read_table(spark, data_dir, "file_versions"), F.col("version_id")
+    first, last = (bound or 0 for bound in versions.agg(F.min(number), F.max(number)).first())
+    visit = F.floor((number - first) * DELIVERIES / (last - first + 1)).alias("visit")
+    content = F.max_by("content", number).alias("content")
+    states = materialize(versions.groupBy(visit, "path").agg(content))
+    for turn in range(DELIVERIES):
+        for kind in growing_logs.LOG_KINDS:
+            restore_files(states.where(F.col("visit") == turn), landing, kind.folder)
+        growing_logs.follow_log_folder(spark, landing, output)
+    return growing_logs.loaded_lines(spark, output, *growing_logs.LOG_KINDS).drop("version_id")
 
 
 def _bars(spark: SparkSession, data_dir: str) -> Replay:
@@ -87,6 +128,16 @@ def _updates(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(read_table(spark, data_dir, "broker_orders"), F.unix_seconds("updated_at"))
 
 
+def _backfill_orders(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> str:
+    """Like :func:`_backfill`, for a job on both the trade log and the broker's updates."""
+    output = scratch_folder(spark)
+    logged = Replay(read_table(spark, data_dir, "trade_log"), day_number("ts"))
+    updates = _updates(spark, data_dir)
+    for _ in zip(logged.deliveries(), updates.deliveries(), strict=True):
+        job(logged.stream, updates.stream, output).awaitTermination()
+    return output
+
+
 def _backfill(replay: Replay, *jobs: Callable[..., StreamingQuery]) -> str:
     """Run the jobs after each delivery, and return their output folder."""
     spark = replay.stream.sparkSession

@@ -1,7 +1,9 @@
 """The final results of the streaming jobs in DuckDB SQL."""
 
-from wickmill.plans.features_sql import FEATURES_FULL28_SERVING
+from wickmill.operators.features import CORE19, FULL28
+from wickmill.plans.features_sql import FEATURES_FULL28_SERVING, serving_features
 from wickmill.plans.imports_sql import prediction_lines, trade_log_lines
+from wickmill.plans.models_sql import model_scores
 from wickmill.plans.performance_sql import EXACT_PNL, TRADE_RECONCILIATION
 from wickmill.plans.shared_sql import VENDOR_ROWS, new_york_date
 from wickmill.plans.trading_sql import bracket_prices, rsi_actions, scored_bars
@@ -27,6 +29,40 @@ SELECT symbol, date, prob_up, action, entry_price, take_profit, stop_loss
 FROM ({bracket_prices(scored_bars("direction_7"))})
 """
 
+_ACCEPTED_SCORES = f"""
+SELECT *, score AS prob_up
+FROM ({model_scores("FROM served", serving_features(CORE19, "accepted"))})
+JOIN served USING (symbol, date) WHERE model_name = 'direction_7'
+"""
+STREAM_LATE_BARS = f"""
+WITH judged AS MATERIALIZED (
+  SELECT * REPLACE (CASE WHEN valid THEN day END AS date),
+         CASE WHEN NOT valid THEN 'invalid'
+              WHEN day < max(day) FILTER (valid) OVER so_far - 14 THEN 'late'
+              WHEN row_id > min(row_id) OVER (PARTITION BY valid, symbol, day) THEN 'repeat'
+              ELSE 'accepted' END AS status
+  FROM ({VENDOR_ROWS}) WINDOW so_far AS (PARTITION BY requested_symbol ORDER BY row_id)),
+accepted AS (SELECT * FROM judged WHERE status = 'accepted'),
+served AS MATERIALIZED ({serving_features(FULL28, "accepted")}),
+signals AS (
+  SELECT row_id, served.ema20, served.macd, served.obv, prob_up, action
+  FROM accepted JOIN served USING (symbol, date)
+  LEFT JOIN ({bracket_prices(_ACCEPTED_SCORES)}) USING (symbol, date))
+SELECT row_id, requested_symbol, status, date, ema20, macd, obv, prob_up, action
+FROM judged LEFT JOIN signals USING (row_id)
+"""
+
+STREAM_OPEN_ORDERS = """
+SELECT order_id,
+       CASE WHEN ts IS NULL THEN 'unlogged' WHEN status IS NULL THEN 'unconfirmed'
+            ELSE 'working' END AS reason,
+       ts, symbol, qty, entry_price, update_id, updated_at, status
+FROM trade_log FULL JOIN (
+  SELECT * FROM broker_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY update_id DESC) = 1) USING (order_id)
+WHERE reason <> 'working' OR status NOT IN ('filled', 'canceled', 'expired', 'rejected')
+"""
+
 STREAM_RSI_SIGNALS = f"""
 SELECT symbol, date, close, rsi, action FROM ({rsi_actions("bars")}) WHERE action <> 'hold'
 """
@@ -53,9 +89,11 @@ FROM (SELECT DISTINCT * FROM option_contracts
 GROUP BY underlying_symbol, expiration_date, type, snapshot_ts
 """
 
-STREAM_GROWING_LOGS = rf"""
+
+def _followed_lines(versions: str) -> str:
+    return rf"""
 WITH texts AS (
-  SELECT path, version_id, regexp_extract(content, '(?s)^.*\n') AS content FROM file_versions),
+  SELECT path, version_id, regexp_extract(content, '(?s)^.*\n') AS content FROM {versions}),
 restarts AS (
   SELECT *, NOT coalesce(starts_with(content, lag(content) OVER in_turn), false) AS begins
   FROM texts WINDOW in_turn AS (PARTITION BY path ORDER BY version_id)),
@@ -69,3 +107,18 @@ loaded AS (
 SELECT path, generation, * EXCLUDE (path, generation) FROM loaded
 QUALIFY row_number() OVER (PARTITION BY path, generation, line_no ORDER BY version_id) = 1
 """
+
+
+STREAM_GROWING_LOGS = _followed_lines("file_versions")
+
+_VISITED_STATES = """
+(SELECT path, visit AS version_id, arg_max(content, version_id) AS content
+ FROM (SELECT *, (version_id - min(version_id) OVER ()) * 3
+                 // (max(version_id) OVER () - min(version_id) OVER () + 1) AS visit
+       FROM file_versions)
+ GROUP BY path, visit)
+"""
+TAILED_LOG_FILES = f"""
+SELECT * EXCLUDE (version_id) REPLACE (line_no::BIGINT AS line_no)
+FROM ({_followed_lines(_VISITED_STATES)})
+"""

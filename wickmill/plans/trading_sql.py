@@ -125,3 +125,35 @@ SELECT ts, symbol, 3 AS qty, CASE action WHEN 'buy' THEN 'buy' ELSE 'sell' END A
 FROM ({bracket_prices(_LOGGED, buffer=_LOGGED_BUFFER)})
 WHERE action <> 'hold' AND isfinite(close) AND close > 0
 """
+
+STRATEGY_BACKTEST = f"""
+WITH RECURSIVE readings AS MATERIALIZED (
+  SELECT symbol, date, high, low, close, {SMOOTHED_RSI} AS rsi FROM ({all_indicators()})),
+entries AS MATERIALIZED (
+  SELECT 'bracket' AS strategy, symbol, date AS entry_date, action AS side, 3 AS qty, entry_price,
+         take_profit, stop_loss
+  FROM ({bracket_prices(scored_bars("direction_7"))}) WHERE action <> 'hold'
+  UNION ALL SELECT 'rsi', symbol, date, 'buy', 1, close, NULL, NULL FROM readings WHERE rsi < 30),
+exits AS (
+  SELECT strategy, symbol, entry_date,
+         CASE WHEN strategy = 'rsi' AND rsi > 70 THEN 'signal'
+              WHEN if(side = 'buy', low <= stop_loss, high >= stop_loss) THEN 'stop_loss'
+              WHEN if(side = 'buy', high >= take_profit, low <= take_profit) THEN 'take_profit'
+         END AS outcome,
+         date AS exit_date,
+         CASE outcome WHEN 'signal' THEN close WHEN 'stop_loss' THEN stop_loss
+                      ELSE take_profit END AS exit_price
+  FROM entries JOIN readings USING (symbol) WHERE date > entry_date AND outcome IS NOT NULL
+  QUALIFY date = min(date) OVER (PARTITION BY strategy, symbol, entry_date)),
+possible AS MATERIALIZED (FROM entries LEFT JOIN exits USING (strategy, symbol, entry_date)),
+taken AS (
+  SELECT strategy, symbol, min(entry_date) AS entry_date FROM possible GROUP BY ALL
+  UNION ALL
+  SELECT strategy, symbol, min(next.entry_date)
+  FROM taken JOIN possible AS held USING (strategy, symbol, entry_date)
+  JOIN possible AS next USING (strategy, symbol)
+  WHERE next.entry_date >= held.exit_date GROUP BY ALL)
+SELECT strategy, symbol, entry_date, side, qty, entry_price, coalesce(outcome, 'open') AS outcome,
+       exit_date, exit_price, (exit_price - entry_price) * if(side = 'buy', qty, -qty) AS pnl
+FROM taken JOIN possible USING (strategy, symbol, entry_date)
+"""
