@@ -47,6 +47,27 @@ def test_letters_of_a_script_that_was_not_learned_count_for_no_language(spark, m
     assert records(keep_identified(corpus, model), "doc_id") == [(3,), (4,)]
 
 
+def test_all_parts_of_a_sampled_text_are_learned(spark):
+    two_scripts = f"{prose(3000, 1, 'aa')} {prose(300, 1, 'cc')}"
+    rows = [(1, two_scripts, "xx"), (2, prose(900, 1, "bb"), "bb")]
+    whole = fit_language_model(documents(spark, rows), steps=100)
+    unseen = documents(spark, enumerate(prose(40, 2, lang) for lang in ("aa", "cc", "bb")))
+    found = by_id(with_language(unseen, whole).where("score > 0.9"), "lang_pred")
+    assert found == {0: "xx", 1: "xx", 2: "bb"}
+
+
+def test_the_network_equals_a_plain_convolution():
+    windows = np.random.default_rng(0).integers(1, 256, (4, 9), np.uint8)
+    network = train_network(windows, np.arange(4) % 2, (1, 3), filters_per_width=2, steps=3)
+    for window, found in zip(windows.tolist(), network.probabilities(windows)):
+        embedded, features = network.embedding[[*window, 0, 0]], []
+        for taps, bias, width in zip(network.filters.T, network.filter_bias, (1, 1, 3, 3)):
+            best = max(embedded[n : n + width].ravel() @ taps[: 8 * width] for n in range(9))
+            features.append(max(best + bias, 0))
+        powers = np.exp(features @ network.output + network.output_bias)
+        assert found == pytest.approx(powers / powers.sum(), rel=1e-4)
+
+
 def test_row_order_does_not_change_the_model(spark):
     rows = labelled(0, 60)
     orders = documents(spark, rows), documents(spark, rows[::-1])

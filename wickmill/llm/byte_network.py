@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+BATCH_SIZE = 64
 _WINDOWS_AT_ONCE = 32
 
 
@@ -79,7 +80,7 @@ def train_network(
     filters_per_width: int,
     steps: int,
     dimensions: int = 8,
-    batch_size: int = 64,
+    batch_size: int = BATCH_SIZE,
     rate: float = 0.02,
     seed: int = 0,
 ) -> ByteNetwork:

@@ -1,15 +1,26 @@
 """Language identification by a byte convolutional network over all windows of a text."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.llm.byte_network import ByteNetwork, train_network
-from wickmill.llm.frames import Columns, balanced_sample, unused_name, whole_text, with_computed
+from wickmill.llm.byte_network import BATCH_SIZE, ByteNetwork, train_network
+from wickmill.llm.frames import (
+    Columns,
+    balanced_sample,
+    map_batches,
+    settle,
+    unused_name,
+    whole_text,
+    with_computed,
+)
 
 UNDETERMINED = "und"
 # A character's first byte roughly tells its script. ASCII letters share one; other bytes get 0.
@@ -36,36 +47,37 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     max_examples: int = 12_000,
-    excerpt_chars: int = 512,
     window_bytes: int = 64,
     widths: Sequence[int] = (2, 3, 5),
     filters_per_width: int = 16,
     steps: int = 600,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, on a sample of at most ``max_examples`` documents.
+    """Learn ``lang`` from the whole texts of a sample of at most ``max_examples`` documents.
 
-    The sample is shared equally by the languages. Each of its documents gives one excerpt of
-    ``excerpt_chars`` from a place chosen by its hash, which bounds the memory of the fit. Rows
-    without a language or a letter are ignored. The same rows give the same model in any order.
+    The sample is shared equally by the languages, and stays with the executors. They count its
+    scripts, and draw the windows for the ``steps`` of gradient descent evenly from all windows of
+    all its texts. Rows without a language or a letter are ignored, and repeated rows count once.
+    The same rows give the same model in any order, and no rows a model that has learned nothing.
     """
     rows = labelled.select("doc_id", whole_text().alias("text"), "lang")
-    places = F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text"), places).cast("int") + 1
-    sample = (
-        balanced_sample(rows, "lang", max_examples)
-        .select("draw", "lang", F.col("text").substr(start, F.lit(excerpt_chars)).alias("excerpt"))
-        .orderBy("draw", "lang", "excerpt")
-        .limit(max_examples)
-    )
-    examples = [row for row in sample.collect() if _has_letter(row.excerpt)]
-    if not examples:
+    sample = settle(balanced_sample(rows, "lang", max_examples).drop("doc_id").distinct())
+    if surplus := sample.select("draw").orderBy("draw").offset(max_examples).head(1):
+        sample = sample.where(F.col("draw") < surplus[0].draw)
+    sizes = sample.groupBy("lang").agg(F.sum(F.octet_length("text")) + 1).collect()
+    shares = {lang: steps * BATCH_SIZE * window_bytes / len(sizes) / size for lang, size in sizes}
+    draw = partial(_draw_windows, shares=shares, size=window_bytes)
+    drawn = map_batches(sample, "lang string, windows binary, bytes array<long>", draw).collect()
+    if not drawn:
         return LanguageModel((), window_bytes)
-    languages = sorted({row.lang for row in examples})
-    numbers = {language: number for number, language in enumerate(languages)}
-    windows, owners = _windows([row.excerpt for row in examples], window_bytes)
-    labels = np.array([numbers[row.lang] for row in examples])[owners]
-    network = train_network(windows, labels, widths, filters_per_width, steps)
-    return LanguageModel(tuple(languages), window_bytes, network, _foreign_bytes(windows, labels))
+
+    languages, windows, byte_counts = sorted({row.lang for row in drawn}), [], []
+    for own in ([row for row in drawn if row.lang == language] for language in languages):
+        content = np.frombuffer(b"".join(row.windows for row in own), f"S{window_bytes}")
+        windows.append(np.sort(content).view(np.uint8).reshape(-1, window_bytes))
+        byte_counts.append(np.sum([row.bytes for row in own], axis=0))
+    labels = np.repeat(range(len(languages)), [len(own) for own in windows])
+    network = train_network(np.vstack(windows), labels, widths, filters_per_width, steps)
+    return LanguageModel(tuple(languages), window_bytes, network, _foreign_bytes(byte_counts))
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -75,7 +87,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     score is about the share of the text that is in the language. Letters of a script that was not
     learned count for no language, and a text of only those scores 0. Ties go to the first language
     in alphabetical order. A null text, one without a letter, and any text under a model that
-    learned nothing are ``und`` with a score of 0.
+    learned nothing are ``und`` with a score of 0. Repeated rows agree, no rows give none, and
+    columns with the added names are replaced.
     """
     schema = "lang_pred string, score double"
     return with_computed(documents, [whole_text()], schema, partial(_predict, model=model))
@@ -110,11 +123,25 @@ def _windows(texts: Sequence[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded, np.uint8).reshape(-1, size), np.repeat(range(len(texts)), counts)
 
 
-def _foreign_bytes(windows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _draw_windows(
+    batches: Iterator[pa.RecordBatch], shares: Mapping[str, float], size: int
+) -> Iterator[Columns]:
+    """Per language its share of each text's windows, and the counts of all its texts' bytes."""
+    drawn, counts = defaultdict(bytearray), defaultdict(int)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        if _has_letter(row["text"]):
+            windows, lang = _windows([row["text"]], size)[0], row["lang"]
+            order = np.random.default_rng(int(row["draw"] * 2**53)).permutation(len(windows))
+            drawn[lang] += windows[order[: math.ceil(shares[lang] * len(windows))]].tobytes()
+            counts[lang] += np.bincount(windows.ravel(), minlength=256)
+    for lang, windows in drawn.items():
+        yield {"lang": [lang], "windows": [bytes(windows)], "bytes": [counts[lang]]}
+
+
+def _foreign_bytes(byte_counts: Sequence[np.ndarray]) -> np.ndarray:
     learned = np.isin(np.arange(256), [0, *_SYMBOL_BYTES])
-    for label in np.unique(labels):
-        byte_counts = np.bincount(windows[labels == label].ravel(), minlength=256)
-        letters = np.bincount(_SCRIPT_OF, byte_counts)
+    for own in byte_counts:
+        letters = np.bincount(_SCRIPT_OF, own)
         learned |= letters > _LEAST_SCRIPT_SHARE * letters[1:].sum()
     return ~learned[_SCRIPT_OF]
 
