@@ -1,5 +1,7 @@
 """The pages here are made up, and the markup of some is broken on purpose."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -34,6 +36,28 @@ def test_the_whole_article_and_nothing_else_is_kept(body):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>x</p> -->{body}") == EXPECTED
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<X>{STORY}<section id="discussion"><p>{REMARK}</section><p id="side-effects">None.</X>',
+        f'<div class="content-sidebar-wrap"><X>{STORY}</X><div class="sidebar">{{}}</div></div>',
+        "<X>" + "".join(f"<div><p>{t}</p></div>" for t in ("A", FIRST, "Short.", "B", SECOND, "C")),
+        f"<X>{STORY}<ul>{MENU}</ul><p>That is all.</p></X>",
+        f"<X><div>{STORY}</div><div><p>A<p>B</div><div><p>{SECOND}<p>C</div></X>",
+    ],
+)
+def test_nothing_between_surge_and_dive_is_lost_whatever_the_tag(page, tag):
+    blocks = [text for text in re.split("<[^>]*>", page.format("")) if text]
+    assert main_text(page.format(REMARK).replace("X>", f"{tag}>")) == "\n\n".join(blocks)
+
+
+def test_the_surge_decides_on_a_marked_page_too():
+    page = f"<article>{STORY}</article><article><h1>Next</h1><p>{prose(9)}</p></article>"
+    assert main_text(page) == EXPECTED
+    assert main_text(page, surge_chars=10, surge_share=0.01).endswith(prose(9))
+
+
 def test_a_marked_teaser_does_not_displace_the_story():
     teaser = "<article><h1>Also today</h1><p>{}</p></article>"
     assert main_text(f"{teaser.format('Read on.')}<div>{STORY}</div>") == EXPECTED
@@ -54,6 +78,7 @@ def test_equal_peaks_are_both_kept_and_furniture_alone_gives_nothing():
     page = f"<div><p>{FIRST}</p></div><div><p>Buy now</p></div><div><p>{FIRST}</p></div>"
     assert main_text(page) == f"{FIRST}\n\n{FIRST}"
     assert main_text(f"<ul>{MENU}</ul><footer>{REMARK}</footer>") == ""
+    assert main_text(f'<div class="ad">{FIRST}</div><div id="comments">{REMARK * 9}</div>') == ""
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
@@ -16,20 +17,21 @@ FURNITURE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search form dialog alert "
     "alertdialog".split()
 )
-FURNITURE_WORDS = frozenset(
+COMMENT_WORDS = frozenset("comment comments reply replies".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header "
-    "masthead footer foot sidebar side aside widget related recommended notice alert cookie "
+    "masthead footer foot sidebar aside widget related recommended notice alert cookie "
     "cookies consent popup modal banner ad ads advert adverts advertisement advertising sponsor "
-    "sponsored promo newsletter subscribe signup login share sharing social comment comments "
-    "reply replies discussion".split()
+    "sponsored promo newsletter subscribe signup login share sharing social discussion".split()
 )
 # A class that starts with one of these describes an element and does not name it.
 MODIFIERS = frozenset("has with no is tag category".split())
 # Elements that lay out the page, others that end a block of text, and those without an end tag.
-CONTAINERS = frozenset("body main article div center td".split()) | FURNITURE_TAGS
+CONTAINERS = frozenset("main article div center td".split()) | FURNITURE_TAGS
 BLOCKS = CONTAINERS | frozenset(
-    "html section p h1 h2 h3 h4 h5 h6 hgroup hr pre blockquote address figure figcaption details "
-    "summary fieldset legend ul ol li dl dt dd table caption thead tbody tfoot tr th".split()
+    "html body section p h1 h2 h3 h4 h5 h6 hgroup hr pre blockquote address figure figcaption "
+    "details summary fieldset legend ul ol li dl dt dd table caption thead tbody tfoot "
+    "tr th".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The start tags that end an element whose end tag may be left out.
@@ -43,15 +45,30 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Other spellings of "sidebar", as against "side-effects".
+_SIDE = re.compile(r"\bside(?:[-_](?:bar|col|column|panel))?$")
+_PAGE_TAGS = ("html", "body", "main")
 
 
 @dataclass(eq=False)
 class Section:
-    """An article, a main area or a piece of furniture. ``leading`` if the story is inside it."""
+    """An article, a main area or a piece of furniture. ``leading`` if the story is inside it.
+
+    ``words`` are those by which a class or id made it furniture, if its tag or role did not.
+    """
 
     tag: str
     outer: "Section | None" = None
+    words: frozenset[str] = frozenset()
     leading: bool = False
+    titled: bool = False
+
+    def outwards(self) -> Iterator["Section"]:
+        """This section and those around it."""
+        section = self
+        while section:
+            yield section
+            section = section.outer
 
 
 @dataclass(slots=True)
@@ -64,44 +81,74 @@ class Place:
     unread: bool = False
     link: bool = False
     furniture: Section | None = None
+    #: The innermost furniture by tag or role, and the number of pieces by name.
+    fixture: Section | None = None
+    suspicions: int = 0
     story: Section | None = None
 
 
 @dataclass(slots=True)
 class Line:
-    """A block of text. ``steps`` counts the containers left and entered since the last one."""
+    """A block of text. ``shared`` counts the containers that also hold the line before."""
 
     text: str
     link_chars: int
-    steps: int
+    shared: int
     place: Place
 
+    @property
+    def depth(self) -> int:
+        """Its containers. One that holds text itself serves as a paragraph of the one around it."""
+        return self.place.depth - (self.place.block in CONTAINERS)
+
+    @property
+    def is_furniture(self) -> bool:
+        """Whether it is in a piece of furniture that does not hold the story."""
+        return bool(self.place.furniture) and not self.place.furniture.leading
+
 
 def page_lines(html: str) -> list[Line]:
-    """A page's blocks of text in order, without its furniture. Broken markup is tolerated."""
+    """A page's blocks of text, without the furniture that tags and roles declare.
+
+    Broken markup is tolerated.
+    """
     parser = _LineParser()
     # The parser knows only a few kinds of marked section; browsers read them all as comments.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
     parser.end_line()
-    return [
-        line for line in parser.lines if not line.place.furniture or line.place.furniture.leading
-    ]
-
-
-def _is_furniture(tag: str, attributes: dict[str, str | None], in_story: bool) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
-    marks = {tag} & FURNITURE_TAGS
-    if attributes:
-        if attributes.get("role") in FURNITURE_ROLES:
-            return True
-        for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
-            words = [word.lower() for word in _NAME_WORD.findall(name)]
-            if MODIFIERS.isdisjoint(words[:1]):
-                marks.update(FURNITURE_WORDS.intersection(words))
+    fixtures = (line.place.fixture for line in parser.lines)
+    return selected(parser.lines, (not fixture or fixture.leading for fixture in fixtures))
+
+
+def selected(lines: list[Line], wanted: Iterable[bool]) -> list[Line]:
+    """Some of the lines, each with what it has ``shared`` with the one now before it."""
+    kept, shared = [], 0
+    for line, is_wanted in zip(lines, wanted):
+        shared = min(shared, line.shared)
+        if is_wanted:
+            kept.append(line if shared == line.shared else replace(line, shared=shared))
+            shared = line.place.depth
+    return kept
+
+
+def _is_fixture(tag: str, attributes: dict[str, str | None], in_story: bool) -> bool:
     # An article's own header holds its title.
-    return bool(marks - {"header"} if in_story else marks)
+    by_tag = tag in FURNITURE_TAGS and not (in_story and tag == "header")
+    return by_tag or (attributes.get("role") in FURNITURE_ROLES and tag not in _PAGE_TAGS)
+
+
+def _furniture_words(tag: str, attributes: dict[str, str | None], in_story: bool) -> frozenset[str]:
+    # The id of a heading or a section repeats the heading's words, whatever these are.
+    in_id = () if tag[1:].isdigit() else COMMENT_WORDS if tag == "section" else FURNITURE_WORDS
+    found = set()
+    if attributes and tag not in _PAGE_TAGS:
+        for attribute, telling in (("class", FURNITURE_WORDS), ("id", in_id)):
+            for name in (attributes.get(attribute) or "").split():
+                words = [word.lower() for word in _NAME_WORD.findall(_SIDE.sub("sidebar", name))]
+                if MODIFIERS.isdisjoint(words[:1]):
+                    found.update(word for word in words if word in telling)
+    return frozenset(found - {"header"} if in_story else found)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -118,7 +165,7 @@ class _LineParser(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._after_break = False
-        self._last_depth = self._lowest_depth = 0
+        self._lowest_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or (tag == "br" and self._after_break):
@@ -157,12 +204,8 @@ class _LineParser(HTMLParser):
         """Close the block of text that is being read, if there is one."""
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             place = self._places[-1]
-            # A container that holds text itself serves as a paragraph of the one around it.
-            depth = place.depth - (place.block in CONTAINERS)
-            steps = self._last_depth + depth - 2 * min(self._lowest_depth, depth)
-            self.lines.append(Line(text, self._link_chars, steps, place))
-            if not place.furniture or place.furniture.leading:
-                self._last_depth = self._lowest_depth = depth
+            self.lines.append(Line(text, self._link_chars, self._lowest_depth, place))
+            self._lowest_depth = place.depth
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> Place:
@@ -172,15 +215,16 @@ class _LineParser(HTMLParser):
         if tag not in BLOCKS:
             # Highlighted code has classes such as "comment".
             in_code = self._open["pre"] or self._open["code"]
-            place.unread |= not in_code and _is_furniture(tag, attributes, in_story=True)
+            marked = _is_fixture(tag, attributes, True) or _furniture_words(tag, attributes, True)
+            place.unread |= bool(marked) and not in_code
             return place
-        place.block = tag
+        place.block, in_story = tag, place.story is not None
         place.depth += tag in CONTAINERS
-        if tag[1:].isdigit():
-            # The id of a heading repeats its words.
-            attributes.pop("id", None)
-        if _is_furniture(tag, attributes, place.story is not None):
-            place.furniture = Section(tag, place.furniture)
+        if _is_fixture(tag, attributes, in_story):
+            place.furniture = place.fixture = Section(tag, place.furniture)
+        elif words := _furniture_words(tag, attributes, in_story):
+            place.furniture = Section(tag, place.furniture, words)
+            place.suspicions += 1
         elif tag == "main" or attributes.get("role") == "main":
             place.story = Section("main")
             _mark_leading(place.furniture)
@@ -191,6 +235,8 @@ class _LineParser(HTMLParser):
         elif tag == "h1" and place.furniture and place.furniture.tag == "form":
             # Some sites wrap the whole page in one form.
             _mark_leading(place.furniture)
+        elif tag == "h1" and place.furniture:
+            place.furniture.titled = True
         return place
 
 

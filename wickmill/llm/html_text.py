@@ -2,23 +2,25 @@
 
 With its markup stripped, a page is a series of lines, most of them blank or short. The text
 lengths are summed over a sliding window; the article begins where the sum surges and ends where it
-dives to nothing.
+dives to nothing. On every page these points set the bounds: tags such as ``article``, and the words
+in classes and ids, only change what lines weigh and how many blanks lie between them.
 """
 
 import re
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame
 
 from wickmill.llm.frames import Columns, whole_text, with_computed
-from wickmill.llm.html_lines import Line, page_lines
+from wickmill.llm.html_lines import COMMENT_WORDS, Line, page_lines, selected
 
-# Marked articles are trusted to hold the story if they have this share of the text.
-_STORY_SHARE = 0.25
-# A line outside a marked story with this share of link text is a menu entry.
+# What a line weighs for each class or id around it that names furniture, and in a stretch without
+# a title on a page that marks its story elsewhere.
+_DOUBTFUL = 0.1
+# A line with this share of link text weighs nothing outside a marked story. Within one, only so
+# many lines in a row of nothing but links do.
 _LINK_SHARE = 0.6
-# So many lines of nothing but links are a menu wherever they stand.
 _MENU_LINES = 3
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # English headings over readers' comments. The bare word may also head a section of the article.
@@ -40,7 +42,8 @@ def with_main_text(
     and equal peaks are all kept.
 
     A null or empty page, or one with only furniture, gives the empty text. Every row is handled
-    alone, in time proportional to its length.
+    alone, in time proportional to its length. No rows give none, and columns with the added names
+    are replaced.
     """
     if window < 2:
         raise ValueError("the window must have at least two lines")
@@ -55,54 +58,64 @@ def with_main_text(
 
 def main_text(html: str, window: int = 3, surge_chars: int = 80, surge_share: float = 0.3) -> str:
     """The article of one page, as :func:`with_main_text` finds it."""
-    lines = _without_comments(_without_menus(page_lines(html)), surge_chars)
-    search = partial(_stretches, window=window, surge_chars=surge_chars, surge_share=surge_share)
-    story = _story_lines(lines)
-    stretches = search(story)
-    if len(story) < len(lines):
-        # Markup does not outweigh a longer stretch with a title of its own.
-        marked = sum(map(_length, story))
-        stretches += [s for s in search(lines) if _has_title(s) and sum(map(_length, s)) > marked]
-    if not any(map(_has_title, stretches)):
-        stretches += search(_titled_articles(lines))
-    kept = {id(line) for stretch in stretches for line in stretch}
-    return "\n\n".join(line.text for line in lines if id(line) in kept)
-
-
-def _stretches(
-    lines: list[Line], window: int, surge_chars: int, surge_share: float
-) -> list[list[Line]]:
-    """The lines from each surge to its dive."""
-    spaced, lengths = _distribution(lines, gap=window - 1)
-    totals = [0, *accumulate(lengths + [0] * window)]
-    sums = [totals[line + window] - totals[line] for line in range(len(lengths))]
+    lines = _without_furniture(page_lines(html), window, surge_chars)
+    spaced, lengths = _distribution(_without_comments(lines, surge_chars), gap=window - 1)
+    sums = _window_sums(lengths, window)
     peak = max(sums, default=0)
     level = min(peak, max(surge_chars, surge_share * peak))
+    stretches = _stretches(lengths, [total >= level for total in sums])
+    if not any(_has_title(spaced[stretch]) for stretch in stretches):
+        # The title of a marked story is a surge too, if no other stretch has a title.
+        titles = (bool(line and line.place.story and _has_title([line])) for line in spaced)
+        stretches = _stretches(lengths, [t or total >= level for t, total in zip(titles, sums)])
+    kept = (line for stretch in _bridged(stretches, spaced) for line in spaced[stretch] if line)
+    return "\n\n".join(line.text for line in kept)
 
-    kept = []
-    for has_text, stretch in groupby(range(len(sums)), lambda line: sums[line] > 0):
-        surges = [line for line in stretch if has_text and lengths[line] and sums[line] >= level]
-        if surges:
-            # The slopes belong to the article: its title, and its short last lines.
-            start, dive = surges[0], surges[-1]
-            while start > 0 and lengths[start - 1]:
-                start -= 1
-            while dive < len(lengths) and lengths[dive]:
-                dive += 1
-            kept.append([line for line in spaced[start:dive] if line])
-    return kept
+
+def _window_sums(lengths: list[float], window: int) -> list[float]:
+    return [sum(lengths[line : line + window]) for line in range(len(lengths))]
+
+
+def _stretches(lengths: list[float], surges: list[bool]) -> list[slice]:
+    """From each surge to its dive. The slopes belong to it: a title, and short last lines."""
+    parts = groupby(range(len(lengths)), lambda line: lengths[line] > 0)
+    runs = (list(run) for has_text, run in parts if has_text)
+    return [slice(run[0], run[-1] + 1) for run in runs if any(surges[line] for line in run)]
+
+
+def _bridged(stretches: list[slice], spaced: list[Line | None]) -> list[slice]:
+    """A dip between two surges within one container is no dive."""
+    joined = stretches[:1]
+    for stretch in stretches[1:]:
+        between = spaced[joined[-1].stop : stretch.start + 1]
+        together = all(line.shared for line in between if line)
+        joined.append(slice(joined.pop().start, stretch.stop) if together else stretch)
+    return joined
 
 
 def _has_title(lines: list[Line]) -> bool:
     return any(line.place.block == "h1" for line in lines)
 
 
-def _without_menus(lines: list[Line]) -> list[Line]:
-    def is_link(line: Line) -> bool:
-        return line.link_chars >= len(line.text) and line.place.block != "h1"
+def _without_furniture(lines: list[Line], window: int, surge_chars: int) -> list[Line]:
+    """Drop what a class or id calls furniture, unless it holds the peak at its lowered weight.
 
-    runs = ((links, list(run)) for links, run in groupby(lines, is_link))
-    return [line for links, run in runs if not links or len(run) < _MENU_LINES for line in run]
+    That peak must be a surge even so or, in a container with a title, at its full weight.
+    """
+    lengths = [_length(line) for line in lines]
+    doubts = (_DOUBTFUL ** (line.place.suspicions * line.is_furniture) for line in lines)
+    weights = [length * doubt for length, doubt in zip(lengths, doubts)]
+    if lines:
+        sums = _window_sums(weights, window)
+        peak = range(len(lines))[sums.index(max(sums)) :][:window]
+        heaviest = lines[max(peak, key=weights.__getitem__)]
+        around = list(heaviest.place.furniture.outwards()) if heaviest.is_furniture else []
+        is_comment = any(part.words & COMMENT_WORDS and not part.titled for part in around)
+        measured = lengths if around and around[0].titled else weights
+        if sum(measured[line] for line in peak) >= surge_chars and not is_comment:
+            for section in around:
+                section.leading = True
+    return selected(lines, (not line.is_furniture for line in lines))
 
 
 def _without_comments(lines: list[Line], least_chars: int) -> list[Line]:
@@ -110,51 +123,65 @@ def _without_comments(lines: list[Line], least_chars: int) -> list[Line]:
 
     They must follow ``least_chars`` of text after the title, and the bare word a new container.
     """
-    kept, chars, dropping = [], 0, None
-    for line in lines:
+    wanted, chars, dropping = [], 0, None
+    for before, line in zip(lines[:1] + lines, lines):
         block = line.place.block
         if block in _HEADINGS and (dropping is None or block <= dropping):
             match = block != "h1" and _COMMENTS_HEADING.fullmatch(line.text.rstrip(":"))
-            announced = match and chars >= least_chars and (line.steps or not match["bare"])
+            moved = line.shared < max(before.depth, line.depth)
+            announced = match and chars >= least_chars and (moved or not match["bare"])
             dropping = block if announced else None
+        wanted.append(dropping is None)
         if dropping is None:
-            kept.append(line)
             chars = 0 if block == "h1" else chars + _length(line)
-    return kept
-
+    return selected(lines, wanted)
 
-def _story_lines(lines: list[Line]) -> list[Line]:
-    """Narrow a page to the articles, or else the main area, that its markup points out."""
-    marked = [line for line in lines if line.place.story]
-    articles = [line for line in marked if line.place.story.tag == "article"]
-    least = _STORY_SHARE * sum(map(_length, lines))
-    parts = (_titled_articles(lines), articles, marked)
-    return next((part for part in parts if sum(map(_length, part)) > least), lines)
 
+def _distribution(lines: list[Line], gap: int) -> tuple[list[Line | None], list[float]]:
+    """Each line and its weight, with ``gap`` blank ones for each change of container.
 
-def _titled_articles(lines: list[Line]) -> list[Line]:
-    stories = ((line, line.place.story) for line in lines)
-    return [line for line, story in stories if story and story.tag == "article" and story.leading]
-
-
-def _distribution(lines: list[Line], gap: int) -> tuple[list[Line | None], list[int]]:
-    """Each line and its length, with ``gap`` blank ones for each change of container."""
+    A container around a single line does not count, unless it stands alone on the page.
+    """
+    shared = [line.shared for line in lines]
+    depths = [max(pair) or line.depth for line, pair in zip(lines, pairwise([*shared, 0]))]
     spaced, lengths = [], []
-    for before, line in zip([None, *lines], lines):
-        if before is None or (line.place.story and line.place.story is before.place.story):
-            blanks = 0
-        elif before.place.block == "h1" and line.steps <= 1:
-            blanks = 0
-        else:
-            # Two changes already empty a whole window.
-            blanks = gap * min(line.steps, 2)
+    for number, (line, length) in enumerate(zip(lines, _lengths_between_menus(lines))):
+        before = lines[number - 1].place
+        steps = depths[number - 1] + depths[number] - 2 * line.shared
+        joined = (before.story and before.story is line.place.story) or not number
+        # Two changes already empty a whole window.
+        blanks = 0 if joined or (before.block == "h1" and steps <= 1) else gap * min(steps, 2)
         spaced += [None] * blanks + [line]
-        lengths += [0] * blanks + [_length(line)]
+        lengths += [0] * blanks + [length]
+
+    kinds = {line.place.story.tag for line in lines if line.place.story}
+    for run in _stretches(lengths, [bool(kinds)] * len(lengths)):
+        own = {line.place.story.tag for line in spaced[run] if line.place.story}
+        if not (own & (kinds & {"article"} or kinds) or _has_title(spaced[run])):
+            lengths[run] = [length * _DOUBTFUL for length in lengths[run]]
     return spaced, lengths
 
 
+def _lengths_between_menus(lines: list[Line]) -> list[int]:
+    """Links weigh nothing, unless their own container has text both before and after them."""
+
+    def is_link(line: Line) -> bool:
+        if line.place.story:
+            return line.link_chars >= len(line.text) and line.place.block != "h1"
+        return line.link_chars >= _LINK_SHARE * len(line.text)
+
+    lengths = []
+    for links, run in ((links, list(run)) for links, run in groupby(lines, is_link)):
+        start, end = len(lengths), len(lengths) + len(run)
+        enclosed = start > 0 and end < len(lines)
+        if enclosed:
+            common = min(line.shared for line in lines[start : end + 1])
+            enclosed = common >= max(lines[start - 1].depth, lines[end].depth, 1)
+        is_menu = links and not enclosed and (len(run) >= _MENU_LINES or not run[0].place.story)
+        lengths += [0 if is_menu else _length(line) for line in run]
+    return lengths
+
+
 def _length(line: Line) -> int:
-    """The characters outside links; 0 for a menu entry."""
-    if not line.place.story and line.link_chars >= _LINK_SHARE * len(line.text):
-        return 0
+    """The characters outside links, and at least one."""
     return max(len(line.text) - line.link_chars, 1)
