@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import frame, records
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashes
-from wickmill.llm.decontamination import drop_contaminated, with_contamination
+from wickmill.llm.decontamination import drop_contaminated, unsought_items, with_contamination
 from wickmill.llm.tables import TABLES
 
 QUESTION = (
@@ -77,6 +77,23 @@ def test_short_and_slot_dense_items_are_found_with_other_values(spark):
     assert by_id(judged, "item_id", "coverage") == dict(enumerate(cases.values()))
 
 
+def test_an_instruction_that_many_items_share_is_no_evidence(spark):
+    instruction, closing = prose(17, seed=1), prose(9, seed=2)
+    items = [f"{instruction} {prose(6, n, 'bb')} {closing}" for n in range(300)]
+    items += [f"{instruction} {closing}"]
+    texts = [items[5], items[300], instruction, " ".join(items[7].split()[:18])]
+    judged = with_contamination(
+        documents(spark, enumerate(texts)), frame(spark, TABLES["benchmark"], enumerate(items))
+    )
+    assert by_id(judged.where("contaminated"), "item_id", "n_items") == {0: (5, 1), 1: (300, 1)}
+
+
+def test_very_short_items_are_reported_or_sought_on_request(spark, benchmark):
+    assert records(unsought_items(benchmark), "item_id", "n_tokens") == [(4, 2), (5, 0), (6, 0)]
+    judged = with_contamination(documents(spark, [(1, "So why not?")]), benchmark, min_tokens=1)
+    assert by_id(judged, "item_id") == {1: 4}
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, benchmark):
     rows = [*odd_rows(ORIGINAL), (901, "clean"), (None, "clean")]
     corpus = with_clashes(documents(spark, rows), "item_id", "hash")

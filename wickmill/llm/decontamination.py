@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.llm.bloom import bloom_filter, passing
 from wickmill.llm.frames import (
     Columns,
     attach,
@@ -26,20 +27,18 @@ from wickmill.llm.frames import (
     text_blocks,
     unused_name,
     whole_text,
+    with_computed,
 )
-from wickmill.llm.question_templates import WORD, readings, template_windows
+from wickmill.llm.question_templates import WORD, readings, template_windows, whole_templates
 
-# The fewest ordinary words of an alignment, and the fewest tokens of an item that is sought.
+# The fewest ordinary words of an alignment and, by default, tokens of an item that is sought.
 MIN_WORDS = 4
 # An alignment that spans its whole item needs only so many.
 MIN_WORDS_OF_WHOLE = 2
-_BITS_PER_WINDOW = 512
-_MOST_FILTER_BITS = 1 << 28
-_PROBE_SHIFTS = (0, 32)
 
 _ITEM_WINDOWS = (
     "item_id long, item_key long, item_tokens long, item_position long, reading long, hash long, "
-    "item_values array<long>, types array<long>"
+    "item_values array<long>, types array<long>, template long"
 )
 _TEXT_WINDOWS = "row_key string, position long, reading long, hash long, values array<long>"
 
@@ -51,6 +50,8 @@ def benchmark_matches(
     min_coverage: float = 0.5,
     min_copied: int = 13,
     min_consistency: float = 0.5,
+    min_tokens: int = MIN_WORDS,
+    max_sharing: int = 10,
 ) -> DataFrame:
     """The items (``item_id``, ``text``) that each document holds, by ``row_key``.
 
@@ -59,31 +60,37 @@ def benchmark_matches(
     least ``min_consistency`` of the repeats do. An item is found when such alignments cover
     ``min_coverage`` of its tokens or copy ``min_copied`` of them unchanged, limits included.
     ``changed_slots`` tells how many placeholders got another value, of however many words. An item
-    shorter than a window must match whole; a null one, or one of fewer than four tokens, matches
-    nothing. Of the two :func:`readings` of a pair, the better one is reported.
+    shorter than a window must match whole. One of fewer than ``min_tokens`` would match clean texts
+    by chance, and is among the :func:`unsought_items`. Of the two :func:`readings` of a pair, the
+    better one is reported.
+
+    Wording that items of more than ``max_sharing`` different templates share, such as their
+    instruction, is no evidence and is not joined: only an item's other tokens count. An item that
+    has no others is found where it stands whole.
 
     Other values are accepted in an alignment with four ordinary words, however far apart, or with
     two if it spans the whole item. Of any other only the unchanged windows count, lest a list of
     names and numbers match every such list.
     """
-    if window < MIN_WORDS:
-        raise ValueError(f"a window needs at least {MIN_WORDS} tokens")
+    if window < MIN_WORDS or not 1 <= min_tokens <= window:
+        raise ValueError(f"need a window of at least {MIN_WORDS} and 1 <= min_tokens <= window")
     texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     texts = texts.withColumn("item_key", F.xxhash64("text"))
-    items = settle(map_batches(texts, _ITEM_WINDOWS, partial(_item_windows, window=window)))
+    cut = partial(_item_windows, widths=range(min_tokens, window + 1))
+    items = settle(map_batches(texts, _ITEM_WINDOWS, cut))
+    items = settle(_without_boilerplate(items, max_sharing))
     shape = F.struct("reading", F.size("types"))
     count, shapes = items.agg(F.count("*"), F.collect_set(shape)).first()
-    bitmap = documents.sparkSession.sparkContext.broadcast(_bitmap(items, count))
+    bitmap = bloom_filter(items, count)
     probe = partial(_text_windows, shapes=sorted(map(tuple, shapes)), bitmap=bitmap)
     windows = map_batches(keyed_texts(documents), _TEXT_WINDOWS, probe)
     joined = windows.join(items, ["reading", "hash"])
 
-    pair = ["row_key", "item_id", "item_key", "reading", "item_tokens"]
-    token = F.col("token")
-    tokens = joined.select(
-        "*", F.posexplode(F.arrays_zip("item_values", "values", "types")).alias("step", "token")
-    ).select(
+    pair = ["row_key", "item_id", "item_key", "reading", "item_tokens", "only_whole"]
+    token, zipped = F.col("token"), F.arrays_zip("item_values", "values", "types", "own")
+    tokens = joined.select("*", F.posexplode(zipped).alias("step", "token")).select(
         *pair,
+        token["own"].alias("own"),
         (F.col("position") - F.col("item_position")).alias("offset"),
         (F.col("item_position") + F.col("step")).alias("place"),
         F.when(token["types"] != WORD, token["item_values"]).alias("original"),
@@ -91,13 +98,13 @@ def benchmark_matches(
         (F.col("item_values") == F.col("values")).alias("literal"),
     )
     # An alignment has at most one entry per token of its item.
-    aligned = F.struct("place", "original", "substitute")
+    aligned = F.struct("place", "original", "substitute", "own")
     alignments = tokens.groupBy(*pair, "offset").agg(
         F.collect_set(aligned).alias("tokens"),
         F.collect_set(F.when(F.col("literal"), aligned)).alias("literal_tokens"),
     )
     words = F.size(F.filter("tokens", lambda entry: entry["original"].isNull()))
-    whole = F.size("tokens") == F.col("item_tokens")
+    whole = F.size(F.filter("tokens", lambda entry: entry["own"])) == F.col("item_tokens")
     telling = words >= F.when(whole, MIN_WORDS_OF_WHOLE).otherwise(MIN_WORDS)
     alignments = alignments.withColumn(
         "tokens", F.when(telling, F.col("tokens")).otherwise(F.col("literal_tokens"))
@@ -108,8 +115,9 @@ def benchmark_matches(
     consistent = F.size(slots) - mappings >= min_consistency * (F.size(slots) - originals)
 
     places = (
-        alignments.where(consistent)
+        alignments.where(consistent & (whole | ~F.col("only_whole")))
         .select(*pair, F.inline("tokens"))
+        .where("own")
         .groupBy(*pair, "place")
         .agg(F.bool_or(F.col("original").eqNullSafe(F.col("substitute"))).alias("unchanged"))
     )
@@ -128,12 +136,23 @@ def benchmark_matches(
     )
 
 
+def unsought_items(benchmark: DataFrame, min_tokens: int = MIN_WORDS) -> DataFrame:
+    """The items that are too short to be looked for, null and empty ones too, with ``n_tokens``."""
+
+    def count(texts: list[str]) -> Columns:
+        return {"n_tokens": np.bincount(readings(texts)[0].owners, minlength=len(texts))}
+
+    counted = with_computed(benchmark, [whole_text()], "n_tokens long", count)
+    return counted.where(F.col("n_tokens") < min_tokens)
+
+
 def with_contamination(documents: DataFrame, benchmark: DataFrame, **limits: float) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the best of the :func:`benchmark_matches`.
 
     The best match has the highest ``coverage``, then the fewest ``changed_slots``, then the lowest
     ``item_id``. Clean, null and empty texts have no item and zeros, as all do if the benchmark is
     empty. Whole texts are searched, and rows with null or repeated ids are judged by their own.
+    No rows give none, and columns with the added names are replaced.
     """
     matches = benchmark_matches(documents, benchmark, **limits)
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "changed_slots", "item_id"))
@@ -162,19 +181,27 @@ def _both(original: Column, substitute: Column) -> Column:
     return F.xxhash64(original, substitute)
 
 
-def _bitmap(items: DataFrame, windows: int) -> np.ndarray:
-    """A Bloom filter of the windows' hashes, of 32 MB at most however large the benchmark is."""
-    bits = min(_BITS_PER_WINDOW << windows.bit_length(), _MOST_FILTER_BITS)
-    probes = (F.shiftrightunsigned("hash", shift).bitwiseAND(bits - 1) for shift in _PROBE_SHIFTS)
-    words = (
-        items.select(F.explode(F.array(*probes)).alias("bit"))
-        .groupBy(F.shiftright("bit", 6).alias("word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits"))
-        .toArrow()
+def _without_boilerplate(windows: DataFrame, max_sharing: int) -> DataFrame:
+    """Drop the windows that many templates share, and mark which tokens of the rest are ``own``.
+
+    An item that has no tokens of its own keeps all, and is ``only_whole``.
+    """
+    window, item = ["reading", "hash"], ["item_key", "reading"]
+    sharing = windows.groupBy(window).agg(F.count_distinct("template").alias("templates"))
+    shared = settle(sharing.where(F.col("templates") > max_sharing))
+    first, common = F.col("item_position"), F.col("common")
+    places = F.sequence(first, first + F.size("types") - 1)
+    covered = windows.join(shared, window).select(*item, F.explode(places).alias("place"))
+    return (
+        windows.join(shared, window, "left")
+        .join(covered.groupBy(item).agg(F.collect_set("place").alias("common")), item, "left")
+        .withColumn("only_whole", F.array_size(common).eqNullSafe(F.col("item_tokens")))
+        .where("only_whole OR templates IS NULL")
+        .withColumn("common", F.coalesce(F.when(~F.col("only_whole"), common), F.array()))
+        .withColumn("own", F.transform(places, lambda place: ~F.array_contains(common, place)))
+        .withColumn("item_tokens", F.col("item_tokens") - F.size(common))
+        .drop("common", "template", "templates")
     )
-    bitmap = np.zeros(bits // 64, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bitmap
 
 
 def _window_lists(values: np.ndarray, starts: np.ndarray, width: int) -> pa.ListArray:
@@ -182,13 +209,14 @@ def _window_lists(values: np.ndarray, starts: np.ndarray, width: int) -> pa.List
     return pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * width, flat)
 
 
-def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+def _item_windows(batches: Iterator[pa.RecordBatch], widths: range) -> Iterator[Columns]:
     for rows, texts in text_blocks(batches):
-        widths = range(MIN_WORDS, window + 1)
-        for (reading, tokens), width in product(enumerate(readings(texts)), widths):
+        read = readings(texts)
+        templates = whole_templates(read[-1], len(texts)).view(np.int64)
+        for (reading, tokens), width in product(enumerate(read), widths):
             lengths = np.bincount(tokens.owners, minlength=len(texts))
             for starts, hashes in template_windows(tokens, width):
-                fitting = np.minimum(lengths[tokens.owners[starts]], window) == width
+                fitting = np.minimum(lengths[tokens.owners[starts]], widths[-1]) == width
                 starts = starts[fitting]
                 owners = tokens.owners[starts]
                 yield {
@@ -200,23 +228,20 @@ def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Co
                     "hash": hashes[fitting].view(np.int64),
                     "item_values": _window_lists(tokens.values, starts, width),
                     "types": _window_lists(tokens.types, starts, width),
+                    "template": templates[owners],
                 }
 
 
 def _text_windows(
     batches: Iterator[pa.RecordBatch], shapes: list[tuple[int, int]], bitmap: Broadcast
 ) -> Iterator[Columns]:
-    words = bitmap.value
     for rows, texts in text_blocks(batches):
         read = readings(texts)
         for reading, width in shapes:
             tokens = read[reading]
             for starts, hashes in template_windows(tokens, width):
-                hashes = hashes.view(np.int64)
-                for shift in _PROBE_SHIFTS:
-                    bits = hashes >> shift & (64 * len(words) - 1)
-                    passed = np.flatnonzero(words[bits >> 6] >> (bits & 63) & 1)
-                    starts, hashes = starts[passed], hashes[passed]
+                passed = passing(bitmap, hashes.view(np.int64))
+                starts, hashes = starts[passed], hashes.view(np.int64)[passed]
                 yield {
                     "row_key": rows["row_key"].take(tokens.owners[starts]),
                     "position": tokens.positions[starts],

@@ -97,15 +97,25 @@ def template_windows(tokens: Tokens, width: int) -> Iterator[tuple[np.ndarray, n
     """
     is_slot = tokens.types != WORD
     if is_slot.any():
-        placeholders = word_hashes(["<word>", "<number>", "<unit>", "<name>"])
-        canonical = np.where(is_slot, placeholders[tokens.types], tokens.values)
-        starts, templates = window_hashes(canonical, tokens.owners, width)
+        starts, templates = window_hashes(_canonical(tokens), tokens.owners, width)
         slots_before = offsets_of(is_slot)
         usable = slots_before[starts + width] > slots_before[starts]
         yield starts[usable], templates[usable]
     yield window_hashes(tokens.values, tokens.owners, width)
 
 
+def whole_templates(tokens: Tokens, texts: int) -> np.ndarray:
+    """A hash of each text that its numbers, names and units do not change."""
+    hashes = np.zeros(texts, np.uint64)
+    np.add.at(hashes, tokens.owners, mix(_canonical(tokens) + tokens.positions.astype(np.uint64)))
+    return hashes
+
+
+def _canonical(tokens: Tokens) -> np.ndarray:
+    placeholders = word_hashes(["<word>", "<number>", "<unit>", "<name>"])
+    return np.where(tokens.types != WORD, placeholders[tokens.types], tokens.values)
+
+
 def _with_whole_slots(tokens: Tokens) -> Tokens:
     """Make one token of neighbouring slots of a type, such as "Mary Lou" or "twenty-five"."""
     owners, positions, values, types = tokens
