@@ -1,12 +1,15 @@
-"""Every address, number and handle here is made up for the tests."""
+"""Every address, number, key and handle here is made up for the tests."""
 
 import re
+from collections import Counter
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import by_id, documents, odd_rows, with_clashes
-from wickmill.llm.identifiers import candidate_spans, seed_spans
+from tests.builders import frame
+from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashes
+from wickmill.llm.identifiers import candidate_spans, secret_spans, seed_spans
+from wickmill.llm.pattern_uses import with_uses
 from wickmill.llm.personal_data import Bootstrap, redact_personal_data, with_personal_spans
 
 
@@ -50,7 +53,36 @@ def test_seeds_equal_plain_leftmost_matches():
 
 def test_long_runs_take_linear_time():
     text = " ".join(["a" * 300_000 + "@", "1" * 300_000, "@b.c " * 20_000, "x," * 50_000 + "7"])
-    assert seed_spans(text) == [] and list(candidate_spans(text, [])) == []
+    assert seed_spans(text) == [] == secret_spans(text)
+    assert [end - start for start, end, _ in candidate_spans(text, [])] == [300_000] + [4] * 20_000
+
+
+def test_credentials_are_seeds_and_candidates_have_any_length():
+    text = f'token = "00aa11bb22", AKIA{"X0" * 8}; key: patience, @kim7 or {"k1" * 65} at 12'
+    secrets = secret_spans(text)
+    assert [text[start:end] for start, end, _ in secrets] == ["00aa11bb22", f"AKIA{'X0' * 8}"]
+    assert [text[a:b] for a, b, _ in candidate_spans(text, secrets)] == ["@kim7", "k1" * 65]
+
+
+def test_the_uses_of_patterns_equal_plain_counts(spark):
+    texts = [f"{prose(300, n)}!? Ka 12 ka, {prose(2, n)}".replace("ku", " ") for n in range(30)]
+    counts = Counter()
+    for text in texts:
+        tokens = re.findall(r"\w+|\S", text.lower().replace("12", "0"))
+        for n in range(1, len(tokens) + 1):
+            counts.update(" ".join([*tokens[n - k : n], "_"]) for k in (1, 2, 3) if k <= n)
+        counts.update(f"{left} _ {right}" for left, right in zip(tokens, tokens[2:]))
+        counts.update(f"_ {left} {right}" for left, right in zip(tokens, tokens[1:]))
+    patterns = frame(spark, "pattern string", zip([*counts, "never _"]))
+    found = by_id(with_uses(patterns, documents(spark, enumerate(texts))), "uses")
+    assert found == {**counts, "never _": 0}
+
+
+def test_a_word_that_mostly_precedes_other_words_reveals_nothing(spark):
+    texts = [*(f"see the user{n}@example.org" for n in range(20)), "see the mark_2"]
+    for ordinary, revealed in ((0, 1), (30, 0)):
+        corpus = documents(spark, enumerate(texts + ["see the sea"] * ordinary))
+        assert len(by_id(with_personal_spans(corpus), "spans")[20]) == revealed
 
 
 def test_patterns_learned_from_seeds_reveal_identifiers_in_two_steps(spark):

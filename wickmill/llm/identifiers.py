@@ -1,11 +1,13 @@
 """Finding personal identifiers of known forms in a text, and strings that might be others."""
 
+import hashlib
 import re
 import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
 SEED_KINDS = ("email", "ip", "card", "phone")
+SECRET_KIND = "secret"
 DISCOVERED_KIND = "identifier"
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
@@ -15,16 +17,20 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
+# A value given to a name that credentials go by, or one with the prefix of a well-known issuer.
+_SECRET = re.compile(
+    r"(?i:key|secret|token|passw(?:or)?d)[\"']? ?[:=] ?[\"']?([A-Za-z0-9_/+-]{8,}+=*)"
+    r"|\b((?:AKIA|gh[pousr]_|sk[-_]|xox[abp]-)[A-Za-z0-9_-]{16,}+)"
+)
 
 # Groups of digits, or one run of letters and digits with inner punctuation.
 _CANDIDATE = re.compile(r"\(?\d{2,}\)?(?:[ -]\d{2,})+(?![\w./-]\w|\w)|@?\w+(?:[.@/+-]\w+)*")
 _TELLTALE = re.compile(r"[\d@_]")
-# Dates, years, amounts and measures, which identify nobody.
+# Dates, years, counts, amounts and measures, which identify nobody.
 _ORDINARY = re.compile(
     r"\d{4}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2\d{1,4}|[12]\d{3}[ /-][12]\d{3}"
-    r"|\d+\.\d+|\d{1,4}-?[^\W\d_]+"
+    r"|\d{1,5}|\d+\.\d+|\d{1,4}-?[^\W\d_]+"
 )
-_CANDIDATE_LENGTHS = range(6, 129)
 _CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]")
 _CONTEXT_CHARS = 80
 # How many tokens before and after a mention each of its patterns takes.
@@ -54,8 +60,20 @@ def seed_spans(text: str) -> list[Span]:
     return spans
 
 
+def secret_spans(text: str) -> list[Span]:
+    """Keys, tokens and passwords with a digit, known by their prefix or by what they are set as."""
+    values = (match.span(match.lastindex) for match in _SECRET.finditer(text))
+    return [Span(*span, SECRET_KIND) for span in values if _NOT_DIGIT.sub("", text[slice(*span)])]
+
+
+def instance_key(value: str) -> str:
+    """A string in lower case or, if that would be longer, the digest of it."""
+    digest = hashlib.sha256(value.lower().encode()).hexdigest()
+    return value.lower() if len(value) <= len(digest) else f"#{digest}"
+
+
 def candidate_spans(text: str, seeds: list[Span]) -> Iterator[Span]:
-    """Strings outside the seeds that have a digit, ``@`` or ``_`` and could identify someone."""
+    """Strings of any length outside the seeds that have a digit, ``@`` or ``_``."""
     taken = bytearray(len(text))
     for start, end, _ in seeds:
         taken[start:end] = b"\1" * (end - start)
@@ -68,7 +86,7 @@ def candidate_spans(text: str, seeds: list[Span]) -> Iterator[Span]:
         else:
             return
         position, value = match.end(), match[0]
-        if len(value) in _CANDIDATE_LENGTHS and _TELLTALE.search(value):
+        if value.strip("_") and _TELLTALE.search(value):
             if not _ORDINARY.fullmatch(value) and taken.find(1, *match.span()) < 0:
                 yield Span(*match.span(), DISCOVERED_KIND)
 

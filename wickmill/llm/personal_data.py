@@ -1,9 +1,10 @@
 """Personal data, found by bootstrapping from identifiers of known forms.
 
-Mail addresses, IP addresses, card and phone numbers are the seeds. The words around a mention are
-its patterns, and patterns and distinct strings form a bipartite graph. A pattern that mostly holds
-known identifiers is trusted, the other strings that it holds become known, and these in turn
-vouch for further patterns. The graph stays in Spark and grows with the corpus.
+Mail addresses, IP addresses, card and phone numbers, and credentials are the seeds. The words
+around a mention are its patterns, and patterns and distinct strings form a bipartite graph. A
+pattern that mostly holds known identifiers is trusted, the other strings that it holds become
+known, and these in turn vouch for further patterns. The graph stays in Spark and grows with the
+corpus.
 """
 
 from collections.abc import Iterator
@@ -26,8 +27,9 @@ from wickmill.llm.frames import (
     whole_text,
     with_computed,
 )
+from wickmill.llm.pattern_uses import with_uses
 
-KINDS = (*identifiers.SEED_KINDS, identifiers.DISCOVERED_KIND)
+KINDS = (*identifiers.SEED_KINDS, identifiers.SECRET_KIND, identifiers.DISCOVERED_KIND)
 _MENTION_COLUMNS = ("row_key", "start", "end", "kind", "instance", "patterns")
 _MENTIONS = (
     "row_key string, start int, end int, kind string, instance string, patterns array<string>"
@@ -39,8 +41,10 @@ class Bootstrap:
     """How readily patterns are trusted.
 
     A pattern's confidence is the summed confidence of its known strings over the number of all its
-    distinct strings plus one. It is trusted from ``min_confidence`` and ``min_support`` known
-    strings. A string that it reveals gets its confidence times ``decay``, which checks drift.
+    distinct strings plus one, times the share of its uses in the corpus that hold such a string at
+    all. "The" precedes many an address, but mostly other words. A pattern is trusted from
+    ``min_confidence`` and ``min_support`` known strings. A string that it reveals gets its
+    confidence times ``decay``, which checks drift.
     """
 
     iterations: int = 3
@@ -54,13 +58,15 @@ def find_mentions(documents: DataFrame) -> DataFrame:
     return map_batches(keyed_texts(documents.where(_may_identify())), _MENTIONS, _mentions)
 
 
-def known_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+def known_identifiers(
+    mentions: DataFrame, documents: DataFrame, bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Each known ``instance`` with its ``confidence`` and the ``pattern`` that revealed it.
 
     Seeds have confidence 1 and no pattern. A string counts once per pattern however often it is
     copied. Of equally confident patterns, the last in alphabetical order is named.
     """
-    edges = settle(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    edges = _promising_edges(mentions, documents, bootstrap)
     seeds = mentions.where(F.col("kind") != identifiers.DISCOVERED_KIND).select("instance")
     known = settle(
         seeds.distinct().select(
@@ -72,7 +78,7 @@ def known_identifiers(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -
         patterns = scored.groupBy("pattern").agg(
             F.count("confidence").alias("support"),
             # Rounded, so that the order of the sum cannot decide a tie.
-            F.round(F.sum("confidence") / (F.count("*") + 1), 9).alias("trust"),
+            F.round(F.max("focus") * F.sum("confidence") / (F.count("*") + 1), 9).alias("trust"),
         )
         trusted = patterns.where(
             (F.col("support") >= bootstrap.min_support)
@@ -100,7 +106,8 @@ def with_personal_spans(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()
     All seeds are spans, and may overlap if their kinds differ. A discovered string is a span of
     kind ``identifier`` wherever it stands in the corpus. Spans are ordered by start, then as in
     ``KINDS``. Null, empty and clean texts get an empty list. Whole texts are searched, and rows
-    with null or repeated ids get the spans of their own text.
+    with null or repeated ids get the spans of their own text. No rows give none, and a column
+    ``spans`` is replaced.
     """
     found = attach(documents, _spans(documents, bootstrap))
     return found.withColumn("spans", F.coalesce("spans", F.array()))
@@ -119,6 +126,17 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
     return redacted.drop(name).union(documents.where(~_may_identify()))
 
 
+def _promising_edges(mentions: DataFrame, documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The edges of the patterns that could ever reveal a string, each with its ``focus``."""
+    edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
+    edges = settle(edges.groupBy("instance", "pattern").count())
+    held = edges.groupBy("pattern").agg(F.count("*").alias("strings"), F.sum("count").alias("held"))
+    used = with_uses(held.where(F.col("strings") > bootstrap.min_support), documents)
+    focused = used.select("pattern", (F.col("held") / F.greatest("held", "uses")).alias("focus"))
+    focused = settle(focused.where(F.col("focus") >= bootstrap.min_confidence))
+    return settle(edges.drop("count").join(focused, "pattern"))
+
+
 def _may_identify() -> Column:
     return holds(F.col("text").rlike(r"[\p{Nd}@_]"))
 
@@ -126,7 +144,7 @@ def _may_identify() -> Column:
 def _spans(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = settle(find_mentions(documents))
     is_seed = F.col("kind") != identifiers.DISCOVERED_KIND
-    known = known_identifiers(mentions, bootstrap)
+    known = known_identifiers(mentions, documents, bootstrap)
     accepted = mentions.where(is_seed).unionByName(
         mentions.where(~is_seed).join(known, "instance", "left_semi")
     )
@@ -144,7 +162,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for key, text in zip(rows["row_key"].to_pylist(), texts):
             seeds = identifiers.seed_spans(text)
             for span in (*seeds, *identifiers.candidate_spans(text, seeds)):
-                instance = text[span.start : span.end].lower()
+                instance = identifiers.instance_key(text[span.start : span.end])
                 found.append((key, *span, instance, identifiers.context_patterns(text, span)))
         if found:
             yield dict(zip(_MENTION_COLUMNS, map(list, zip(*found))))
