@@ -17,6 +17,9 @@ TOXIC = [
     "It is not raining. You moron",
     "You are not clever, you are stupid",
     "He said so.\nYou should die",
+    "If you don't pay I will kill you.",
+    "Like I said, I will kill you.",
+    'A 5" nail. You are an idiot.',
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -26,6 +29,8 @@ HARMLESS = [
     "The update will kill the process.",
     "That was a stupid mistake of mine.",
     "You studied the idiomatic stupidity-free dumbbell.",
+    'She wrote: "Go away. You are an idiot."',
+    "He will beat them in the final.",
 ]
 
 

@@ -10,17 +10,22 @@ from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
-SYMBOLS = range(12)
-WORD, END, PAUSE, QUOTE, INSULT, BOOSTER, INTENT, HARM, TARGET, NEGATOR, REPORTER, ATTACK = SYMBOLS
+SYMBOLS = range(15)
+WORD, END, PAUSE, QUOTE, INSULT, BOOSTER, INTENT, HARM, DEFEAT = SYMBOLS[:9]
+TARGET, SPEAKER, VOW, NEGATOR, REPORTER, ATTACK = SYMBOLS[9:]
 
 # The English words that stand for each symbol. Further insults are learned from labels.
 LEXICON = {
     INSULT: """idiot idiots idiotic moron morons moronic imbecile imbeciles cretin stupid dumb
         loser losers jerk scum scumbag bastard asshole pathetic worthless disgusting""",
     BOOSTER: "absolute complete total utter totally utterly such damn bloody fucking",
-    INTENT: "will shall i'll we'll gonna going should deserve deserves hope go",
-    HARM: "kill murder hurt stab shoot strangle punch beat destroy die suffer",
+    INTENT: "will shall gonna going should deserve deserves hope go",
+    HARM: "kill murder hurt stab shoot strangle punch die suffer",
+    DEFEAT: "beat destroy",
+    SPEAKER: "i we i'm we're i've we've",
+    VOW: "i'll we'll",
     TARGET: "you your you're yours yourself yourselves u he she he's she's him her they're them",
     NEGATOR: """not never nobody neither nor isn't aren't wasn't weren't don't doesn't won't
         wouldn't""",
@@ -69,24 +74,31 @@ def insults(boosted: float = 1.5) -> Transducer:
     return Transducer(False, step)
 
 
-def threats(weight: float = 1.5) -> Transducer:
-    """Intent, then harm, is an attack if it has a victim: "will hurt you", "you should die"."""
+def threats(weight: float = 1.5, doubtful: float = 0.3) -> Transducer:
+    """Intent, then harm, is an attack if it has a victim: "will hurt you", "you should die".
+
+    It is ``doubtful`` with a word that as often means winning a game.
+    """
+    attacks = {"attack": weight, "taunt": doubtful}
     moves = {
         ("idle", TARGET): "victim",
         ("idle", INTENT): "intent",
         ("intent", TARGET): "doomed",
         ("intent", HARM): "harm",
+        ("intent", DEFEAT): "defeat",
         ("harm", TARGET): "attack",
+        ("defeat", TARGET): "taunt",
         ("victim", INTENT): "doomed",
         ("doomed", INTENT): "doomed",
         ("doomed", HARM): "attack",
+        ("doomed", DEFEAT): "taunt",
     }
 
     def step(state: tuple[str, int], symbol: int) -> tuple[tuple[str, int], int, float]:
-        phase, reach = state
-        moved = moves.get((phase, symbol)) or moves.get(("idle", symbol))
-        if moved == "attack":
-            return ("idle", 0), ATTACK, weight
+        (phase, reach), read = state, INTENT if symbol == VOW else symbol
+        moved = moves.get((phase, read)) or moves.get(("idle", read))
+        if moved in attacks:
+            return ("idle", 0), ATTACK, attacks[moved]
         if moved:
             return (moved, _REACH - 1), symbol, 1.0
         return (phase, reach - 1) if reach and symbol != PAUSE else ("idle", 0), symbol, 1.0
@@ -104,27 +116,29 @@ def targets(aimed: float = 3.0) -> Transducer:
 
 
 def negations(negated: float = 0.05) -> Transducer:
-    """An attack soon after a negator, with no pause between them, hardly counts."""
+    """An attack soon after a negator, with no pause or new "I" between them, hardly counts."""
 
     def step(reach: int, symbol: int) -> tuple[int, int, float]:
         if symbol == NEGATOR:
             return _REACH + 1, symbol, 1.0
         if symbol == ATTACK:
             return reach, symbol, negated if reach else 1.0
-        return 0 if symbol == PAUSE else max(reach - (symbol == WORD), 0), symbol, 1.0
+        ended = symbol in (PAUSE, SPEAKER, VOW)
+        return 0 if ended else max(reach - (symbol == WORD), 0), symbol, 1.0
 
     return Transducer(0, step)
 
 
 def reported_speech(reported: float = 0.1) -> Transducer:
-    """An attack after a verb of saying, or within quotation marks, is not the writer's own."""
+    """An attack after another's verb of saying, or in quotation marks, is not the writer's own."""
 
-    def step(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, float]:
-        told, quoted = state
+    def step(state: tuple[bool, ...], symbol: int) -> tuple[tuple[bool, ...], int, float]:
+        told, quoted, after_speaker = state
         weight = reported if symbol == ATTACK and (told or quoted) else 1.0
-        return (told or symbol == REPORTER, quoted != (symbol == QUOTE)), symbol, weight
+        told = told or (symbol == REPORTER and not after_speaker)
+        return (told, quoted != (symbol == QUOTE), symbol == SPEAKER), symbol, weight
 
-    return Transducer((False, False), step)
+    return Transducer((False, False, False), step)
 
 
 class Grammar(NamedTuple):
@@ -135,10 +149,14 @@ class Grammar(NamedTuple):
     finals: np.ndarray
 
     def clause_scores(
-        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, quoted: ArrayLike = False
     ) -> np.ndarray:
-        """For each clause, the summed weight of its attacks times the weight of its last state."""
+        """For each clause, the summed weight of its attacks times the weight of its last state.
+
+        A clause that is ``quoted`` begins as if after an opening quotation mark.
+        """
         states, scores = np.zeros(len(starts), np.intp), np.zeros(len(starts))
+        states[quoted] = self.successors[0, QUOTE]
         going, step = np.arange(len(starts)), 0
         while len(going := going[starts[going] + step < ends[going]]):
             arcs = states[going], symbols[starts[going] + step]

@@ -51,15 +51,14 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_insults: int = 10_000,
     min_evidence: float = 14.0,
     min_ratio: float = 30.0,
 ) -> ToxicityModel:
     """Learn insults and weights from the documents that ``labels`` marks ``toxic`` (1) or not (0).
 
     The fit uses at most ``max_examples`` labels, chosen by a hash of ``doc_id``, with their whole
-    texts, and keeps the ``max_insults`` best of the :func:`insult_candidates`. Null ids, texts and
-    labels are ignored, and copies count once. Without both labels the result is the default model.
+    texts, and keeps all their :func:`insult_candidates`. Null ids, texts and labels are ignored,
+    and copies count once. Without both labels the result is the default model.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -72,8 +71,7 @@ def fit_toxicity(
     if examples.select("toxic").distinct().count() < 2:
         return ToxicityModel()
 
-    candidates = insult_candidates(examples, min_evidence, min_ratio)
-    best = candidates.orderBy(F.desc("evidence"), "entry", "is_stem").limit(max_insults).collect()
+    best = insult_candidates(examples, min_evidence, min_ratio).collect()
     stems = {row.entry for row in best if row.is_stem}
     model = ToxicityModel(
         words=tuple(sorted(row.entry for row in best if not row.is_stem)),
@@ -143,7 +141,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
 
     ``attack_weight`` sums the scores of the ``n_clauses`` matched clauses, ``worst_clause`` is the
     first of the highest, and ``n_words`` counts runs of letters and digits. A null or empty text
-    has no clause, and like any text without one it scores 0.
+    has no clause, and like any text without one it scores 0. Repeated rows agree, no rows give
+    none, and columns with the added names are replaced.
     """
     logit = sum(weight * feature for weight, feature in zip(model.weights, [1, *_features()]))
     score = F.when(F.col("n_clauses") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
@@ -220,6 +219,15 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
+def _within_quotes(symbols: np.ndarray, line_ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a quotation is open before each of these tokens, and closes on the same line."""
+    marks = np.flatnonzero(symbols == grammar.QUOTE)
+    line = np.searchsorted(line_ends, places, side="right")
+    around = np.append(0, line_ends)[line], places, line_ends[line]
+    start, here, end = np.searchsorted(marks, around)
+    return ((here - start) % 2 == 1) & (end > here)
+
+
 def _attacks(
     texts: list[str],
     table: grammar.Grammar,
@@ -240,11 +248,13 @@ def _attacks(
     opens = np.zeros(len(symbols) + 1, bool)
     opens[0] = True
     opens[1:] = symbols == grammar.END
-    opens[np.searchsorted(starts, np.flatnonzero(block.points == ord("\n")))] = True
+    line_ends = np.searchsorted(starts, np.flatnonzero(block.points == ord("\n")))
+    opens[line_ends] = True
     bounds = np.flatnonzero(opens)
-    cues = np.flatnonzero((symbols == grammar.INSULT) | (symbols == grammar.HARM))
+    cues = np.flatnonzero(np.isin(symbols, (grammar.INSULT, grammar.HARM, grammar.DEFEAT)))
     clauses = np.unique(np.searchsorted(bounds, cues, side="right"))
-    scores = table.clause_scores(symbols, bounds[clauses - 1], bounds[clauses])
+    quoted = _within_quotes(symbols, line_ends, bounds[clauses - 1])
+    scores = table.clause_scores(symbols, bounds[clauses - 1], bounds[clauses], quoted)
     clauses, scores = clauses[scores > 0], scores[scores > 0]
     firsts, lasts = bounds[clauses - 1], bounds[clauses] - 1
 
