@@ -3,7 +3,7 @@ import re
 import pytest
 
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashes
-from wickmill.llm.license_templates import TEMPLATES
+from wickmill.llm.license_templates import TEMPLATES, UNKNOWN_LICENSE
 from wickmill.llm.licenses import with_licenses
 
 
@@ -68,6 +68,19 @@ def test_notices_are_found_inside_longer_clauses(spark):
     assert by_id(scanned, "license_matches.license") == dict(enumerate(cases.values()))
 
 
+def test_a_licence_is_named_only_by_its_own_name_and_not_when_denied(spark):
+    lead_in = "This project is licensed under the terms of"
+    others = ("the proprietary license", "the GPL license", "the EULA", "CC BY 3.0")
+    cases = {f"{lead_in} {name}.": [UNKNOWN_LICENSE] for name in others} | {
+        "This code is not released under the MIT License.": [],
+        "It isn't licensed under CC BY 4.0 but released under the ISC License": ["ISC"],
+        "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "Our project is licensed under the terms of the MIT License": ["MIT"],
+    }
+    scanned = with_licenses(documents(spark, enumerate(cases)))
+    assert by_id(scanned, "license_matches.license") == dict(enumerate(cases.values()))
+
+
 def test_odd_rows_are_scanned_in_one_native_projection(spark, capsys):
     corpus = documents(spark, odd_rows("All rights reserved."))
     scanned = with_licenses(with_clashes(corpus, "license", "license_matches"))

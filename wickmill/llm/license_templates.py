@@ -3,6 +3,7 @@
 # The names under which a licence appears in a one-line notice.
 LICENSE_NAMES = {
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT-0 License"],
     "ISC": ["the ISC License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
@@ -38,6 +39,14 @@ LICENSE_NAMES = {
     ],
 }
 
+# The words by which those names differ, besides numbers. A notice must have all of its template's.
+NAMING_WORDS = frozenset(
+    "mit isc bsd apache mozilla mpl gpl lgpl agpl gfdl general lesser affero documentation "
+    "cc cc0 by sa nd nc attribution sharealike noderivatives noncommercial".split()
+)
+#: A notice in a usual form that names none of the licences above.
+UNKNOWN_LICENSE = "LicenseRef-Unknown"
+
 # The ways in which a one-line notice leads up to the name.
 NOTICE_FORMS = (
     "Licensed under {}",

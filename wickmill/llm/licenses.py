@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.llm.frames import whole_text
-from wickmill.llm.license_templates import TEMPLATES
+from wickmill.llm.license_templates import NAMING_WORDS, TEMPLATES, UNKNOWN_LICENSE
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 # A line without a word ends a paragraph, unless the next line is an item of a list.
@@ -31,7 +31,14 @@ _PASSAGE_ENDS = (
 # Words so frequent that looking for them would rule out no text.
 _FUNCTION_WORDS = frozenset("a and by for in is it of or that the this to under with".split())
 _TEMPLATE_TYPE = (
-    "array<struct<license string, phrase string, bigrams array<string>, least int, most int>>"
+    "array<struct<license string, phrase string, bigrams array<string>, least int, most int, "
+    "names array<string>>>"
+)
+# A longer template is a paragraph of the licence itself, and is known without its name.
+_MOST_NOTICE_WORDS = 20
+_DENIED_NOTICE = (
+    r"(?i)(?:\b(?:not|never|no longer)|n['’]t)\s+(?:be(?:en)?\s+)?"
+    r"(?:licen[sc]ed|released|distributed)\s+under\b.*?(?=[,;\r\n]|[.!?]\s|\bbut\b|$)"
 )
 
 
@@ -44,12 +51,14 @@ def with_licenses(
     stripped of punctuation and compared with the templates whose number of distinct bigrams can
     reach the threshold. Each passage takes its best template, if that reaches it. A licence that
     no passage gives is added, with a ``dice`` of 1, if one of its templates stands word for word
-    anywhere in the text.
+    anywhere in the text. A notice that lacks a word or number of its template's name states the
+    ``UNKNOWN_LICENSE``, and one that is denied ("not released under") states none.
     ``license_matches`` lists the licences found with their best ``dice``, best first; ``license``
     and ``dice`` are its head.
 
     Ties go to the larger overlap, then to the first name. Null, empty and unlicensed texts get an
     empty list, a null licence and a ``dice`` of 0. Every row is judged alone, whatever its length.
+    No rows give none, and columns with the added names are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -60,7 +69,7 @@ def with_licenses(
     def has_anchor(words: Column) -> Column:
         return F.arrays_overlap(words, F.split(F.lit(" ".join(anchors)), " "))
 
-    text = whole_text()
+    text = F.regexp_replace(whole_text(), _DENIED_NOTICE, "not")
     bigram_sets = F.transform(F.filter(F.transform(_passages(text), _words), has_anchor), _bigrams)
     best = F.transform(bigram_sets, lambda bigrams: _best_template(bigrams, table))
     close = F.filter(best, lambda match: -match["rank"] >= threshold)
@@ -72,7 +81,7 @@ def with_licenses(
         return F.concat(known, F.filter(_quoted_templates(text, table), is_new))
 
     ranked = F.sort_array(F.flatten(F.transform(F.array(close), with_quoted)))
-    ranked = F.when(has_anchor(_words(text)), ranked).otherwise(F.array())
+    ranked = F.when(has_anchor(_words(whole_text())), ranked).otherwise(F.array())
 
     found = F.col("license_matches")
     firsts = F.filter(found, lambda m, n: F.array_position(found["license"], m["license"]) == n + 1)
@@ -95,12 +104,14 @@ def _prepare(name: str, wording: str, threshold: float) -> dict:
         raise ValueError(f"a template of {name} has fewer than two words")
     dice = Fraction(threshold).limit_denominator(1_000_000)
     ratio = dice / (2 - dice)
+    names = [word for word in words if word in NAMING_WORDS or word[-1].isdigit()]
     return {
         "license": name,
         "phrase": " ".join(["", *words, ""]),
         "bigrams": bigrams,
         "least": math.ceil(len(bigrams) * ratio),
         "most": math.floor(len(bigrams) / ratio),
+        "names": names if len(words) <= _MOST_NOTICE_WORDS else [],
     }
 
 
@@ -165,15 +176,24 @@ def _best_template(bigrams: Column, table: Column) -> Column:
             F.size(F.array_intersect(bigrams, template["bigrams"])).alias("common"),
             (size + F.size(template["bigrams"])).alias("sizes"),
             template["license"].alias("license"),
+            template["names"].alias("names"),
         ),
     )
-    return F.array_min(
+    closest = F.array_min(
         F.transform(
             overlaps,
             lambda overlap: F.struct(
                 (-2 * overlap["common"] / overlap["sizes"]).alias("rank"),
                 (-overlap["common"]).alias("tie_rank"),
                 overlap["license"].alias("license"),
+                overlap["names"].alias("names"),
             ),
         )
     )
+
+    def named(match: Column) -> Column:
+        missing = F.array_except(match["names"], F.split(F.array_join(bigrams, " "), " "))
+        name = F.when(F.size(missing) > 0, UNKNOWN_LICENSE).otherwise(match["license"])
+        return match.withField("license", name).dropFields("names")
+
+    return F.transform(F.array(closest), named)[0]
