@@ -81,6 +81,13 @@ def test_damaged_archives_are_not_read_in_silence(content):
         list(read_records(io.BytesIO(content), 2))
 
 
+def test_an_overlong_http_head_is_not_cut_in_silence():
+    content = record(b"x" * (17 << 20))
+    content = content.replace(b"warc-type: resource", b"Content-Type: application/http")
+    with pytest.raises(ValueError, match="header is longer"):
+        list(read_records(io.BytesIO(content), warc.CHUNK_BYTES))
+
+
 def test_missing_and_altered_chunks_are_not_written_in_silence():
     first, second, third = read_records(io.BytesIO(record(b"abcdef")), 2)
     for chunks in ([first, third], [first, second], [first, second | {"data": b"??"}, third]):

@@ -9,10 +9,9 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from wickmill.llm.blocks import block_slices
 from wickmill.llm.frames import Columns, map_batches, settle
 from wickmill.llm.warc_format import read_records, write_records
 from wickmill.sources.folders import Folder, publishing
+from wickmill.sources.landing import task_file_system
 
 CHUNK_BYTES = 64 << 10
 #: ``payload_digest`` is the SHA-1 that a record declares, ``stored_bytes`` the payload that it
@@ -119,9 +119,8 @@ def write_archives(chunks: DataFrame, folder: str, level: int = 1) -> int:
     with publishing(spark, folder.rstrip("/")) as path:
         draft = Folder(spark, path)
         draft.create()
-        uri = draft.file_system.makeQualified(draft.location).toUri().toASCIIString()
-        written = map_batches(chunks, "records long", partial(_write, folder=uri, level=level))
-        return written.agg(F.sum("records")).first()[0] or 0
+        write = partial(_write, folder=draft.qualified(), level=level)
+        return map_batches(chunks, "records long", write).agg(F.sum("records")).first()[0] or 0
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -185,7 +184,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterat
     first = next(chunks, None)
     if first is None:
         return
-    files, path = FileSystem.from_uri(folder)
+    files, path = task_file_system(folder)
     attempt = f"{path}/_attempt-{task.taskAttemptId()}"
     with files.open_output_stream(attempt, compression=None, buffer_size=_BATCH_BYTES) as sink:
         records = write_records(chain([first], chunks), sink, level)
@@ -207,7 +206,7 @@ def _read(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Colum
 
 
 def _file_chunks(uri: str, chunk_bytes: int) -> Iterator[dict]:
-    files, path = FileSystem.from_uri(quote(uri, safe="%/:@"))
+    files, path = task_file_system(unquote(uri))
     with files.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES) as source:
         try:
             yield from read_records(source, chunk_bytes)

@@ -76,19 +76,20 @@ def _record_head(chunk: dict) -> bytes:
     return "".join(["WARC/1.1\r\n", *lines, "\r\n"]).encode() + http
 
 
-def _head(stream: BinaryIO, limit: int) -> bytes:
-    """Lines up to and including an empty one, or ``limit`` bytes."""
-    lines = []
-    while line := stream.readline(limit):
-        lines.append(line)
-        limit -= len(line)
+def _head(stream: BinaryIO, available: int = _MOST_HEADER_BYTES + 1) -> bytes:
+    """Lines up to and including an empty one, or all the bytes that are ``available``."""
+    head, limit = bytearray(), min(available, _MOST_HEADER_BYTES + 1)
+    while line := stream.readline(limit - len(head)):
+        head += line
         if line in (b"\r\n", b"\n"):
             break
-    return b"".join(lines)
+    if len(head) > _MOST_HEADER_BYTES:
+        raise ValueError(f"a header is longer than {_MOST_HEADER_BYTES} bytes")
+    return bytes(head)
 
 
 def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    head = _head(stream, _MOST_HEADER_BYTES).decode(errors="replace")
+    head = _head(stream).decode(errors="replace")
     unfolded = re.sub(r"\r?\n[ \t]+", " ", head)
     pairs = (line.partition(":") for line in unfolded.split("\n"))
     fields = {name.lower(): value.strip(" \t\r") for name, _, value in pairs}
@@ -97,7 +98,7 @@ def _record_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     remaining, content_type = int(fields["content-length"]), fields.get("content-type")
     http = None
     if content_type and content_type.startswith("application/http"):
-        http = _head(stream, min(remaining, _MOST_HEADER_BYTES))
+        http = _head(stream, remaining)
         remaining -= len(http)
     page = fields.get(PAGE_FIELD.lower(), "")
     record = {
