@@ -30,12 +30,15 @@ def test_statistics_equal_plain_loops(spark):
     draw = random.Random(0)
     pieces = ["a ", "a ", "a ", "a\n", "A ", "\n", "\r\n", "é😀 ", " ", "\x1c", "#|", "\v", "\0"]
     texts = ["".join(draw.choices(pieces[: 4 + n % 10], k=n)) for n in range(200)]
+    # A Thue-Morse word and its complement, which plain rolling hashes confuse.
+    twins = ("".join(pair[n.bit_count() % 2] for n in range(1024)) for pair in ("ab", "ba"))
+    texts += ["\n".join(twins)]
     rows = [*enumerate(texts), *odd_rows("b c d e f g h i " * 2)]
     found = by_id(with_text_statistics(documents(spark, rows)), *STATISTICS)
     assert found == {key: statistics_by_loops(text or "") for key, text in rows}
 
 
-def textbook_model(texts, min_count):
+def textbook_model(texts, min_count, least_vocabulary=2**22):
     def bigrams(text):
         words = [None, *text.lower().split(), None]
         return list(zip(words, words[1:]))
@@ -49,7 +52,8 @@ def textbook_model(texts, min_count):
     counts = Counter(pair for text in texts for pair in bigrams(text))
     predecessors = Counter(word for _, word in counts)
     cut, lower_cut = discounting(counts.values()), discounting(predecessors.values())
-    spare = sum(map(lower_cut, predecessors.values())) / 2**22
+    vocabulary = max(len(predecessors) + 1, least_vocabulary)
+    spare = sum(map(lower_cut, predecessors.values())) / vocabulary
     totals, kept, kept_totals = Counter(), Counter(), Counter()
     for pair, count in counts.items():
         kept[pair] = count - cut(count) if count >= min_count else 0
@@ -64,15 +68,15 @@ def textbook_model(texts, min_count):
     return lambda text: math.exp(-np.mean([math.log(probability(*pair)) for pair in bigrams(text)]))
 
 
-@pytest.mark.parametrize("min_count, shards", [(1, 1), (2, 7)])
-def test_perplexities_equal_the_textbook_formulas(spark, min_count, shards):
+@pytest.mark.parametrize("min_count, shards, vocabulary", [(1, 1, 0), (2, 7, 2**22)])
+def test_perplexities_equal_the_textbook_formulas(spark, min_count, shards, vocabulary):
     draw = random.Random(1)
     texts = [" ".join(f"W{int(draw.paretovariate(0.5))}" for _ in range(60)) for _ in range(150)]
     counted = documents(spark, [*enumerate(texts[:120]), (-1, None)])
     scored = [*enumerate(texts[100:]), (-1, "never seen"), (-2, "w1")]
-    model = fit_bigram_model(counted, min_count, shards=shards)
+    model = fit_bigram_model(counted, min_count, shards, vocabulary)
     found = by_id(with_perplexity(documents(spark, [*scored, (-3, " ")]), model), "perplexity")
-    perplexity = textbook_model(texts[:120], min_count)
+    perplexity = textbook_model(texts[:120], min_count, vocabulary)
     assert found.pop(-3) is None
     assert found == pytest.approx({key: perplexity(text) for key, text in scored}, rel=1e-4)
 

@@ -6,12 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 BLOCK_BYTES = 1 << 19
 # What a row weighs besides its text, so that blocks of short texts stay small too.
 _BYTES_PER_ROW = 128
 # The odd 64-bit multiplier of the rolling hashes: 2^64 over the golden ratio.
 MULTIPLIER = 0x9E3779B97F4A7C15
+# Whatever its multiplier, such a hash confuses some regular patterns of a few hundred characters.
+_LONGEST_ROLLED = 200
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -88,7 +91,7 @@ class SpanHasher:
     """64-bit hashes of any ranges of a block, equal wherever the folded characters are equal."""
 
     def __init__(self, block: TextBlock, fold: Callable[[str], str] = str):
-        codes = block.per_character(lambda c: ord(fold(c)[0]) + 1, np.uint64)
+        self._codes = codes = block.per_character(lambda c: ord(fold(c)[0]) + 1, np.uint64)
         self._powers = np.cumprod(np.full(len(codes), MULTIPLIER, np.uint64))
         self._sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * self._powers, out=self._sums[1:])
@@ -96,7 +99,11 @@ class SpanHasher:
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         shift_back = self._powers[::-1][starts] * self._inverse
-        return mix((self._sums[ends] - self._sums[starts]) * shift_back)
+        hashes = mix((self._sums[ends] - self._sums[starts]) * shift_back)
+        long = np.flatnonzero(ends - starts > _LONGEST_ROLLED)
+        spans = zip(starts[long].tolist(), ends[long].tolist())
+        hashes[long] = [xxh3_64_intdigest(self._codes[start:end]) for start, end in spans]
+        return hashes
 
 
 def word_hashes(words: Sequence[str]) -> np.ndarray:

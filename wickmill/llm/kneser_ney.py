@@ -51,9 +51,6 @@ _LOG_UNIT = 2.0**-16
 _MANY = 5
 # Keys are 64-bit hashes without their sign. Word 0 stands for the start or end of a text.
 _KEY_BITS = 63
-# The spare mass is spread over at least so many words, so that an unknown word is improbable
-# even under a small corpus.
-_LEAST_VOCABULARY = 1 << 22
 # A large corpus is read once for each range of keys, so that only one range's shuffle is on disk.
 _PASSES = 3
 
@@ -104,7 +101,10 @@ class BigramModel:
 
 
 def fit_bigram_model(
-    documents: DataFrame, min_count: int = 2, shards: int | None = None
+    documents: DataFrame,
+    min_count: int = 2,
+    shards: int | None = None,
+    least_vocabulary: int = 1 << 22,
 ) -> BigramModel:
     """Count the word bigrams of every whole text, and estimate discounts and back-off weights.
 
@@ -114,6 +114,10 @@ def fit_bigram_model(
     vouch for its own gibberish; 1 is the textbook model. By default there is a shard per 16 MB of
     input files, and at least one per shuffle partition. Null and blank texts add nothing, and no
     text gives the uniform model.
+
+    The spare mass is spread over the counted words and one unknown, or over ``least_vocabulary``
+    words if that is more. This keeps an unknown word improbable under a small corpus; with 0 the
+    probabilities sum to one over the words that exist, as in the textbook.
     """
     if not 1 <= min_count <= _MANY:
         raise ValueError(f"need 1 <= min_count <= {_MANY}")
@@ -145,7 +149,7 @@ def fit_bigram_model(
         bigrams, vocabulary, *seen = _summary(words)
         cuts = discounts_from(seen)
         spare = cuts[1:] @ [*seen, vocabulary - sum(seen)] / bigrams if bigrams else 1
-        unknown = float(spare / max(vocabulary + 1, _LEAST_VOCABULARY))
+        unknown = float(spare / max(vocabulary + 1, least_vocabulary))
         at_words = weights.unionByName(words.drop("summary"), allowMissingColumns=True)
         at_words = arrays.by_shard(at_words, space.shards, F.isnull("counts"))
         gain = partial(_gains, space=space, cuts=cuts, bigrams=bigrams, unknown=unknown)
