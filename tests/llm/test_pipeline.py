@@ -1,7 +1,9 @@
 """The pipeline and the ready-made queries, end to end. The mail address is made up."""
 
 import hashlib
+import html
 import os
+import re
 import zlib
 
 import numpy as np
@@ -12,7 +14,9 @@ import tokenizers
 import corpus_pipeline
 from tests.builders import records, write_table
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashes
+from tests.llm.test_near_duplicates import by_comparing_all_pairs
 from tests.llm.test_personal_data import seeds_by_plain_rules
+from tests.llm.test_quality import statistics_by_loops
 from wickmill.llm import queries
 from wickmill.llm.tables import TABLES, VOCABULARY_FILE
 
@@ -32,7 +36,7 @@ def empty_tables(tmp_path) -> str:
 
 def sample(data_root, table, column):
     rows = pq.read_table(f"{data_root}/sf0.01/{table}.parquet").to_pydict()
-    return dict(zip(rows["doc_id"], rows[column]))
+    return dict(zip(next(iter(rows.values())), rows[column]))
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_tokenizer):
@@ -83,6 +87,52 @@ def test_empty_tables_give_no_rows(spark, empty_tables, query):
     assert query(spark, empty_tables).collect() == []
 
 
+def test_the_last_three_stages_keep_odd_rows_and_empty_tables(spark, empty_tables):
+    for rows in (odd_rows("some words"), []):
+        docs = documents(spark, rows)
+        for _, stage in corpus_pipeline.STAGES[2:]:
+            result = stage(spark, docs, empty_tables)
+            assert records(result, "doc_id", "text") == records(docs, "doc_id", "text")
+
+
+def test_near_duplicates_of_the_sample_corpus(spark, data_root):
+    result = queries.near_duplicates(spark, f"{data_root}/sf0.01")
+    expected = by_comparing_all_pairs(sample(data_root, "documents", "text").items())
+    assert by_id(result, "n_shingles", "component_id", "kept") == expected
+
+
+def test_base_rules_of_the_sample_corpus(spark, data_root):
+    result = queries.quality_verdicts(spark, f"{data_root}/sf0.01")
+    found = {row.doc_id: row for row in result.collect()}
+    for key, text in sample(data_root, "documents", "text").items():
+        words, *_, repeated = figures = statistics_by_loops(text or "")
+        failed = words < 20 or 100 * repeated > 30 * words
+        assert found[key][1:7] == (*figures, failed) and not (failed and found[key].kept)
+
+
+def test_articles_and_archives_of_the_sample_pages(spark, data_root):
+    texts = by_id(queries.page_texts(spark, f"{data_root}/sf0.01"), "text")
+    archived = by_id(queries.archive_round_trip(spark, f"{data_root}/sf0.01"), "payload_digest")
+    for key, page in sample(data_root, "pages", "html").items():
+        parts = re.split("<p>", re.search("(?s)<article>(.*)</article>", page)[1])
+        blocks = (" ".join(html.unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
+        assert texts[key] == "\n\n".join(filter(None, blocks))
+        assert archived[key] == hashlib.sha1(page.encode()).hexdigest()
+
+
+def test_held_out_labels_reach_no_model(spark, data_root, tmp_path):
+    for folder in ("true", "flipped"):
+        for table in ("documents", "labels"):
+            rows = pq.read_table(f"{data_root}/sf0.001/{table}.parquet").to_pylist()
+            for row in rows:
+                if folder == "flipped" and zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1:
+                    row.update(lang="xx", toxic=int(not row.get("toxic")))
+            write_table(tmp_path / folder / f"{table}.parquet", TABLES[table], rows)
+    for query in (queries.language_predictions, queries.toxicity_scores):
+        true, flipped = (query(spark, str(tmp_path / name)) for name in ("true", "flipped"))
+        assert by_id(true, "score") == by_id(flipped, "score")
+
+
 def test_token_digests_of_the_sample_corpus(spark, data_root, library_tokenizer):
     result = queries.token_round_trip(spark, f"{data_root}/sf0.01")
     found = by_id(result, "n_tokens", "ids_sha256", "decoded_sha256")
