@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
 All but the last return the columns that they were given, whatever these are called, and every
-stage turns an empty table into an empty one.
+stage turns an empty table into an empty one. All read each text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep documents that are mostly in one of the languages that the corpus is labelled with.
 
     Null texts and texts without a letter go. A missing label is no reason to reject a document.
+    Repeated rows share their fate, and a score right on the limit stays.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -34,17 +35,28 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the table ``benchmark``. Null and empty texts stay."""
+    """Drop documents that hold an item of the table ``benchmark``.
+
+    Null and empty texts stay. Each row is judged by its own text, whatever its id, and a match
+    right on a limit counts.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. Null texts stay null."""
+    """Replace personal data by tags and count ``n_chars`` anew.
+
+    Null and empty texts stay as they are, repeated rows stay repeated, and spans that overlap get
+    the tag of the first.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's packed ``token_ids`` and ``n_tokens``; null and empty texts have none."""
+    """Add each text's packed ``token_ids`` and ``n_tokens``, in place of columns of those names.
+
+    Null and empty texts have no tokens, and repeated rows get the same.
+    """
     return with_token_ids(docs, standard_tokenizer())
 
 
