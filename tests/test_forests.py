@@ -64,7 +64,8 @@ def test_margin_changes_equal_scoring_the_swapped_inputs():
     changes = forest.margin_changes(inputs, np.array(others))
     for layer, feature in np.ndindex(3, 5):
         swapped = np.where(np.arange(5) == feature, others[layer], inputs)
-        assert_allclose(changes[layer, :, feature], forest.margins(swapped) - forest.margins(inputs))
+        expected = forest.margins(swapped) - forest.margins(inputs)
+        assert_allclose(changes[layer, :, feature], expected)
 
 
 def test_a_forest_ranks_a_planted_feature_first_whatever_its_symbol(spark):

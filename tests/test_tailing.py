@@ -66,8 +66,9 @@ def test_a_log_beyond_two_gigabytes_is_read_on_from_its_offset(spark, landing):
 def test_only_new_lines_of_a_long_log_are_read(spark, landing, output):
     lines = [f"2025-05-01 10:00:00,A,0.5,{number}" for number in range(2, 400)]
     text = "\r\n".join([layouts.RUN_PREDICTION_HEADER, *lines, ""])
+    how = Tailing(block_bytes=500, thorough=False)
     for content in (text[:7000], text[:1000] + "?" * 5000 + text[6000:]):
         land(landing, {"predictions/one.csv": content})
-        loaded = growing_logs.follow_log_folder(spark, landing, output, Tailing(500, thorough=False))
+        loaded = growing_logs.follow_log_folder(spark, landing, output, how)
     assert records(loaded, "generation", "line_no", "close") == [(1, n, n) for n in range(2, 400)]
     assert loaded.agg(F.sum("version_id")).first()[0] == text[7000:].count("\n")
