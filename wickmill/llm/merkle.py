@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wickmill.llm.frames import settle
 from wickmill.operators.ranking import with_rank
-from wickmill.sources.folders import publishing
+from wickmill.sources.folders import Folder, publishing
 
 _DESCRIPTION = "fields array<string>, group_by string, fanout int, forest int, crown int"
 
@@ -98,7 +98,7 @@ class Manifest:
         spark, layout = self.forest[0].sparkSession, self.layout
         heights = len(self.forest), len(self.crown)
         description = [(list(layout.fields), layout.group_by, layout.fanout, *heights)]
-        with publishing(spark, folder) as draft:
+        with publishing(spark, Folder(spark, folder).qualified()) as draft:
             spark.createDataFrame(description, _DESCRIPTION).write.parquet(f"{draft}/layout")
             for number, nodes in enumerate([*self.forest, *self.crown]):
                 nodes.write.parquet(f"{draft}/level-{number}")
