@@ -1,5 +1,6 @@
 """Counting how often the words of lexical patterns stand together anywhere in a corpus."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -47,6 +48,7 @@ def _character_kind(character: str) -> int:
 
 
 def _count(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[Columns]:
+    uses = Counter()
     for _, texts in text_blocks(batches):
         block = TextBlock(texts)
         kinds = block.per_character(_character_kind, np.uint8)
@@ -60,5 +62,6 @@ def _count(batches: Iterator[pa.RecordBatch], bitmap: Broadcast) -> Iterator[Col
         spaced[np.arange(len(hashes)) + 2 * owners + 2] = hashes
         first, second, third = _placed(spaced[:-2], spaced[1:-1], spaced[2:])
         for keys in (third, second + third, first + third, first + second + third):
-            found = np.unique(keys[passing(bitmap, keys)], return_counts=True)
-            yield dict(zip(("hash", "uses"), found))
+            found, counts = np.unique(keys[passing(bitmap, keys)], return_counts=True)
+            uses.update(dict(zip(found.tolist(), counts.tolist())))
+    yield {"hash": list(uses), "uses": list(uses.values())}

@@ -64,9 +64,11 @@ def known_identifiers(
     """Each known ``instance`` with its ``confidence`` and the ``pattern`` that revealed it.
 
     Seeds have confidence 1 and no pattern. A string counts once per pattern however often it is
-    copied. Of equally confident patterns, the last in alphabetical order is named.
+    copied. Of equally confident patterns, the last in alphabetical order is named. Uses can only
+    lower a pattern's trust, so ``documents`` are searched just for those that the graph favours.
     """
-    edges = _promising_edges(mentions, documents, bootstrap)
+    edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
+    edges = settle(edges.groupBy("instance", "pattern").count())
     seeds = mentions.where(F.col("kind") != identifiers.DISCOVERED_KIND).select("instance")
     known = settle(
         seeds.distinct().select(
@@ -77,13 +79,18 @@ def known_identifiers(
         scored = edges.join(known.drop("pattern"), "instance", "left")
         patterns = scored.groupBy("pattern").agg(
             F.count("confidence").alias("support"),
+            F.count_if(F.isnull("confidence")).alias("unknown"),
+            F.sum("count").alias("held"),
             # Rounded, so that the order of the sum cannot decide a tie.
-            F.round(F.max("focus") * F.sum("confidence") / (F.count("*") + 1), 9).alias("trust"),
-        )
-        trusted = patterns.where(
-            (F.col("support") >= bootstrap.min_support)
-            & (F.col("trust") >= bootstrap.min_confidence)
+            F.round(F.sum("confidence") / (F.count("*") + 1), 9).alias("trust"),
         )
+        confident = F.col("trust") >= bootstrap.min_confidence
+        supported = F.col("support") >= bootstrap.min_support
+        favoured = settle(patterns.where(supported & confident).where("unknown > 0"))
+        if favoured.isEmpty():
+            break
+        tempered = F.col("trust") * (F.col("held") / F.greatest("held", "uses"))
+        trusted = with_uses(favoured, documents).withColumn("trust", tempered).where(confident)
         best = F.max(F.struct("trust", "pattern"))
         revealed = settle(
             scored.where("confidence IS NULL")
@@ -126,17 +133,6 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
     return redacted.drop(name).union(documents.where(~_may_identify()))
 
 
-def _promising_edges(mentions: DataFrame, documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """The edges of the patterns that could ever reveal a string, each with its ``focus``."""
-    edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
-    edges = settle(edges.groupBy("instance", "pattern").count())
-    held = edges.groupBy("pattern").agg(F.count("*").alias("strings"), F.sum("count").alias("held"))
-    used = with_uses(held.where(F.col("strings") > bootstrap.min_support), documents)
-    focused = used.select("pattern", (F.col("held") / F.greatest("held", "uses")).alias("focus"))
-    focused = settle(focused.where(F.col("focus") >= bootstrap.min_confidence))
-    return settle(edges.drop("count").join(focused, "pattern"))
-
-
 def _may_identify() -> Column:
     return holds(F.col("text").rlike(r"[\p{Nd}@_]"))
 
