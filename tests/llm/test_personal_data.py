@@ -111,6 +111,7 @@ def test_patterns_learned_from_seeds_reveal_identifiers_in_two_steps(spark):
 
 def test_odd_rows_and_overlapping_spans_are_redacted(spark):
     secret, masked = "😀 1.2.3.4@example.org, +4111 1111 1117.", "😀 [EMAIL], [PHONE]."
+    secret, masked = f'{secret} token = "00aa11bb22"', f'{masked} token = "[SECRET]"'
     corpus = with_clashes(documents(spark, odd_rows(secret)), "spans", "kind")
     redacted = redact_personal_data(corpus)
     assert redacted.columns == corpus.columns and redacted.count() == 7

@@ -156,7 +156,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for rows, texts in text_blocks(batches):
         found = []
         for key, text in zip(rows["row_key"].to_pylist(), texts):
-            seeds = identifiers.seed_spans(text)
+            seeds = identifiers.seed_spans(text) + identifiers.secret_spans(text)
             for span in (*seeds, *identifiers.candidate_spans(text, seeds)):
                 instance = identifiers.instance_key(text[span.start : span.end])
                 found.append((key, *span, instance, identifiers.context_patterns(text, span)))
