@@ -8,10 +8,11 @@ import pytest
 
 from tests.builders import frame, records
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashes
-from wickmill.llm import odd_sketches
+from wickmill.llm import near_duplicates, odd_sketches
 from wickmill.llm.components import LINKS, connected_components
 from wickmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from wickmill.llm.odd_sketches import Similarity
+from wickmill.llm.rare_shingles import meeting_places
 
 CLOSE = Similarity(shingle_words=3, threshold=0.85)
 
@@ -60,6 +61,45 @@ def test_groups_equal_those_of_all_pairs_when_buckets_are_split_into_blocks(spar
     assert found == by_comparing_all_pairs(rows)
 
 
+def templated(page, own_words):
+    """A page with 100 shingles of a template, and so many of its own."""
+    return " ".join([*(f"t{n}" for n in range(102)), *(f"p{page}w{n}" for n in range(own_words))])
+
+
+def test_pages_of_one_template_are_not_all_compared_and_keep_their_links(spark, monkeypatch):
+    pages = [templated(page, 14) for page in range(400)]
+    rows = list(enumerate([*pages, *(f"{page} more" for page in pages[:10])]))
+    seat, counts = near_duplicates._seats_across_components, []
+
+    def counting(members, block_size):
+        counts.append((seats := seat(members, block_size)).count())
+        return seats
+
+    monkeypatch.setattr(near_duplicates, "_seats_across_components", counting)
+    groups = near_duplicate_groups(documents(spark, rows), CLOSE, block_size=16)
+    assert by_id(groups, "n_shingles", "component_id", "kept") == by_comparing_all_pairs(rows)
+    assert 0 < counts[-1] < len(rows)
+
+
+def test_every_similar_pair_shares_a_meeting_place(spark):
+    draw = random.Random(4)
+    texts = [
+        *(edited(prose(90), draw.randrange(6), draw) for _ in range(60)),
+        *(templated(page, page % 20) for page in range(60)),
+        # Exactly on the threshold: 17 of 20 shingles, and 34 of 40 with three of their own each.
+        *(" ".join(f"a{n}" for n in range(size)) for size in (19, 22)),
+        *(" ".join(f"b{n}" for n in range(start, start + 39)) for start in (0, 3)),
+    ]
+    rows = [(0, *row) for row in enumerate(texts)]
+    members, places = frame(spark, "group long, doc_id long, text string", rows), {}
+    for key, place in meeting_places(members, CLOSE).collect():
+        places.setdefault(key, set()).add(place)
+    for (first, left), (second, right) in combinations(enumerate(map(shingles, texts)), 2):
+        if 100 * len(left & right) >= 85 * len(left | right):
+            assert places[first] & places[second]
+    assert texts.index(templated(19, 19)) not in places
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(200)
     rows = [(5, text), (2, text + " more"), (2, text + " more"), (3, None), (4, None), (None, text)]

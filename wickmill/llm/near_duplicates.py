@@ -5,7 +5,8 @@
 3. Only the texts of family members are shuffled, and links are confirmed on their full sets.
 
 Steps 2 and 3 work in tiles of bounded size, and a tile returns at most one link per member, so a
-group of copies is neither held by one task nor expanded into pairs.
+group of copies is neither held by one task nor expanded into pairs. A large family whose members
+are mostly not linked, such as the pages of one template, is divided by its rarest shingles.
 """
 
 import hashlib
@@ -30,6 +31,7 @@ from wickmill.llm.frames import (
     whole_text,
 )
 from wickmill.llm.odd_sketches import Similarity
+from wickmill.llm.rare_shingles import meeting_places
 
 # A member fills one place of a block, or one for every so many shingles when its text travels.
 _SHINGLES_PER_PLACE = 2048
@@ -138,6 +140,7 @@ def _spanning_links(
 
     A large group is first linked block by block, which joins nearly all of a mass of copies into
     one component. Whoever is left outside it then meets every other member, so no link is lost.
+    Where the ``details`` have texts, it is spared those that it cannot be similar to.
     """
 
     def link(seats: DataFrame) -> DataFrame:
@@ -158,6 +161,8 @@ def _spanning_links(
     labelled = split.join(forest.toDF("doc_id", "root"), "doc_id", "left").select(
         "group", "doc_id", "load", F.coalesce("root", "doc_id").alias("node")
     )
+    if "text" in details.columns:
+        labelled = _divided_where_cheaper(settle(labelled), details, similarity, block_size)
     return forest.union(link(_seats_across_components(labelled, block_size)))
 
 
@@ -178,18 +183,47 @@ def _seats_by_block(members: DataFrame) -> DataFrame:
     )
 
 
-def _seats_across_components(members: DataFrame, block_size: int) -> DataFrame:
-    """Seat each block of the members outside a group's largest component with every block."""
-    loads = members.groupBy("group", "node").agg(F.sum("load").alias("load"))
-    layouts = loads.groupBy("group").agg(
+def _layouts(members: DataFrame, block_size: int, *keys: str) -> DataFrame:
+    """The groups with blocks ``outside`` their ``main`` component, and the ``seats`` needed."""
+    loads = members.groupBy(*keys, "group", "node").agg(F.sum("load").alias("load"))
+    main, rest = F.max("load"), F.sum("load") - F.max("load")
+    inside, outside = F.ceil(main / block_size), F.ceil(rest / block_size)
+    layouts = loads.groupBy(*keys, "group").agg(
         F.max(F.struct("load", "node"))["node"].alias("main"),
-        F.ceil(F.max("load") / block_size).alias("inside"),
-        F.ceil((F.sum("load") - F.max("load")) / block_size).alias("outside"),
+        inside.alias("inside"),
+        outside.alias("outside"),
+        (rest * (inside + outside) + main * outside).alias("seats"),
     )
+    return layouts.where("outside > 0")
+
+
+def _divided_where_cheaper(
+    members: DataFrame, details: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """Replace a family by its :func:`meeting_places` if those need fewer seats.
+
+    With one block outside the largest component, the seats are already linear in the members.
+    """
+    crowded = _layouts(members, block_size).where("outside > 1").select("group", "seats")
+    if (crowded := settle(crowded)).isEmpty():
+        return members
+    texts = members.join(crowded, "group").join(details.select("doc_id", "text"), "doc_id")
+    places = meeting_places(texts, similarity).withColumnRenamed("place", "group")
+    divided = settle(members.withColumnRenamed("group", "family").join(places, "doc_id"))
+    needed = _layouts(divided, block_size, "family").select("family", "seats")
+    saved = crowded.union(needed.withColumn("seats", -F.col("seats"))).groupBy("group")
+    cheaper = settle(saved.agg(F.sum("seats").alias("saved")).where("saved > 0").select("group"))
+    return members.join(cheaper, "group", "left_anti").unionByName(
+        divided.join(cheaper.toDF("family"), "family").drop("family")
+    )
+
+
+def _seats_across_components(members: DataFrame, block_size: int) -> DataFrame:
+    """Seat each block of the members outside a group's largest component with every block."""
     in_main = F.col("node") == F.col("main")
     block = F.when(in_main, F.col("outside") + _dealt("inside")).otherwise(_dealt("outside"))
     partners = F.col("outside") + F.when(in_main, 0).otherwise(F.col("inside"))
-    seats = members.join(settle(layouts.where("outside > 0")), "group").select(
+    seats = members.join(settle(_layouts(members, block_size)), "group").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
     )
     tile = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))

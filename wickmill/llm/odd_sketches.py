@@ -60,9 +60,13 @@ class Similarity:
         lowest = self.threshold - _MARGIN * math.sqrt(sampling + folding)
         return int(np.count_nonzero(self.estimate(np.arange(self.sketch_bits + 1)) >= lowest)) - 1
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as it was written, free of binary rounding."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def reached_by(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """Whether ``part / whole`` is at least the threshold, in whole-number arithmetic."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
+        ratio = self.exact_threshold()
         return part * ratio.denominator >= whole * ratio.numerator
 
 
