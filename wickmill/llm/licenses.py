@@ -6,7 +6,8 @@ The templates are a literal of the plan, so a scan is one projection without a s
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ _TEMPLATE_TYPE = (
     "array<struct<license string, phrase string, bigrams array<string>, least int, most int, "
     "names array<string>>>"
 )
+_ANCHORS_TYPE = "map<string, array<string>>"
 # A longer template is a paragraph of the licence itself, and is known without its name.
 _MOST_NOTICE_WORDS = 20
 _DENIED_NOTICE = (
@@ -64,10 +66,7 @@ def with_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     prepared = [_prepare(name, wording, threshold) for name, wording in templates]
     table = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATE_TYPE)
-    anchors = sorted({word for template in prepared for word in _anchor_words(template)})
-
-    def has_anchor(words: Column) -> Column:
-        return F.arrays_overlap(words, F.split(F.lit(" ".join(anchors)), " "))
+    has_anchor = _anchor_test(prepared)
 
     text = F.regexp_replace(whole_text(), _DENIED_NOTICE, "not")
     bigram_sets = F.transform(F.filter(F.transform(_passages(text), _words), has_anchor), _bigrams)
@@ -81,7 +80,8 @@ def with_licenses(
         return F.concat(known, F.filter(_quoted_templates(text, table), is_new))
 
     ranked = F.sort_array(F.flatten(F.transform(F.array(close), with_quoted)))
-    ranked = F.when(has_anchor(_words(whole_text())), ranked).otherwise(F.array())
+    may_match = F.exists(F.array(_words(whole_text())), has_anchor)
+    ranked = F.when(may_match, ranked).otherwise(F.array())
 
     found = F.col("license_matches")
     firsts = F.filter(found, lambda m, n: F.array_position(found["license"], m["license"]) == n + 1)
@@ -115,15 +115,30 @@ def _prepare(name: str, wording: str, threshold: float) -> dict:
     }
 
 
-def _anchor_words(template: dict) -> list[str]:
-    """Long words of which a match must have one, since too few bigrams do without them all."""
-    remaining = [bigram.split() for bigram in template["bigrams"]]
-    anchors = []
-    while len(remaining) >= template["least"]:
-        words = (word for pair in remaining for word in pair)
-        anchors.append(max(words, key=lambda word: (word not in _FUNCTION_WORDS, len(word))))
-        remaining = [pair for pair in remaining if anchors[-1] not in pair]
-    return anchors
+def _anchor_bigrams(templates: Sequence[dict]) -> dict[str, list[str]]:
+    """By a long word, bigrams of which a match must have one, since too few others remain."""
+    anchors = defaultdict(set)
+    for template in templates:
+        remaining = [bigram.split() for bigram in template["bigrams"]]
+        while len(remaining) >= template["least"]:
+            words = (word for pair in remaining for word in pair)
+            anchor = max(words, key=lambda word: (word not in _FUNCTION_WORDS, len(word)))
+            anchors[anchor].update(" ".join(pair) for pair in remaining if anchor in pair)
+            remaining = [pair for pair in remaining if anchor not in pair]
+    return {word: sorted(bigrams) for word, bigrams in anchors.items()}
+
+
+def _anchor_test(templates: Sequence[dict]) -> Callable[[Column], Column]:
+    """Tells whether words hold an anchor bigram. Only those of the anchors present are sought."""
+    anchors = F.from_json(F.lit(json.dumps(_anchor_bigrams(templates))), _ANCHORS_TYPE)
+
+    def has_anchor(words: Column) -> Column:
+        present = F.array_intersect(words, F.map_keys(anchors))
+        sought = F.flatten(F.transform(present, lambda word: anchors[word]))
+        phrase = F.array(F.array_join(words, " "))
+        return F.exists(phrase, lambda own: F.exists(sought, lambda bigram: own.contains(bigram)))
+
+    return has_anchor
 
 
 def _passages(text: Column) -> Column:
