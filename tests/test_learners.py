@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from wickmill.learning import split_search
 from wickmill.learning.boosting import Candidate, Objective, fit_boosted, held_out_margins
 from wickmill.learning.ensemble import LEAF, from_nodes
 from wickmill.learning.forest import fit_forest
@@ -85,6 +86,24 @@ def test_candidates_boosted_together_equal_those_fitted_alone_without_the_unseen
     assert_allclose(held_out_margins(*fitting, unseen, candidates, CLASSIFY), alone, atol=1e-5)
 
 
+def test_no_model_depends_on_how_many_nodes_are_searched_at_once(monkeypatch):
+    (inputs, label), (unseen, _) = planted(300), planted(40, seed=1)
+    arguments = inputs, label, 1.0 + label, unseen, candidate_grid(trees=(12,)), CLASSIFY
+    expected = held_out_margins(*arguments)
+    for cells in (1, 7000, 1 << 24):
+        monkeypatch.setattr(split_search, "_CELLS_AT_ONCE", cells)
+        assert_array_equal(held_out_margins(*arguments), expected)
+
+
+def test_packed_sums_keep_curvature_apart_from_gradients_of_either_sign_and_any_size():
+    random, scales = np.random.default_rng(5), np.float32([[1e-9], [1], [1e9]])
+    curvature = random.random((3, 500), np.float32) * scales
+    gradient = (random.random((3, 500), np.float32) - np.float32([[0], [0.6], [1]])) / scales
+    slopes = split_search.Slopes(curvature, gradient)
+    sums = split_search.unpacked(slopes.packed.sum(axis=1), slopes.units)
+    assert_allclose(sums, [curvature.sum(axis=1), gradient.sum(axis=1)], rtol=1e-4)
+
+
 def test_held_out_features_do_not_reach_the_model():
     (inputs, label), (unseen, _) = planted(300), planted(200, seed=1)
     shifted = np.vstack([unseen[:20], unseen[20:] + 9])

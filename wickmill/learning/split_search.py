@@ -65,9 +65,7 @@ class Slopes:
 
 def unpacked(sums: np.ndarray, units: np.ndarray) -> np.ndarray:
     """The curvatures and the gradients in sums of packed slopes, given the units of each sum."""
-    halves = np.empty((2, len(sums)), np.int32)
-    halves[0], halves[1] = sums, sums >> 32
-    values = halves.astype(np.float32)
+    values = np.array([sums, sums >> 32], np.int32).astype(np.float32)
     values *= units
     return values
 
@@ -78,6 +76,7 @@ class SplitSearch:
     def __init__(self, bins: Bins, l1: float, l2: float):
         self.bins, self.l1, self.l2 = bins, np.float32(l1), np.float32(l2)
         self._at_once = max(1, _CELLS_AT_ONCE // bins.size)
+        self._first_cells = np.arange(self._at_once + 1) * bins.size
         self._level = self._above = np.empty((0, bins.features, bins.per_feature), np.int64)
 
     def count(self, slopes: Slopes, places: np.ndarray, nodes: int) -> None:
@@ -87,13 +86,15 @@ class SplitSearch:
             self._level = np.empty((3 * nodes, bins.features, bins.per_feature), np.int64)
         places = np.where(slopes.packed, places, -1).ravel()
         (members,) = (places >= 0).nonzero()
-        parts = places.take(members) // self._at_once
-        for number, part in enumerate(self._parts(0, nodes)):
-            own = members[parts == number]
-            cells = bins.cells.take(own % bins.fitting_rows, axis=0).ravel()
-            cells += (places.take(own) * bins.size).repeat(bins.features)
+        places = places.take(members)
+        for part in self._parts(0, nodes):
+            own = (places >= part.start) & (places < part.stop) if nodes > self._at_once else ...
+            rows = members[own]
+            cells = bins.cells.take(rows % bins.fitting_rows, axis=0).ravel()
+            if nodes > 1:
+                cells += (places[own] * bins.size).repeat(bins.features)
             self._level[part].view(np.uint8).fill(0)
-            np.add.at(self._level.ravel(), cells, slopes.packed.take(own).repeat(bins.features))
+            np.add.at(self._level.ravel(), cells, slopes.packed.take(rows).repeat(bins.features))
 
     def add_siblings(self, parents: np.ndarray) -> None:
         """Append the counted nodes' siblings, given the parents' places in the level above."""
@@ -109,19 +110,18 @@ class SplitSearch:
         place. Of equal splits the first wins.
         """
         totals = unpacked(sums, units)
-        to_beat, terms = self._score(*totals) + MIN_GAIN, np.concatenate([units, totals])
+        to_beat, terms = self._score(totals) + MIN_GAIN, np.concatenate([units, totals])
         size, barred, found = self.bins.size, ~allowed, []
         for part in self._parts(first, len(sums)):
             splits, left = self._left_sums(self._level[part], sums[part], barred[part])
-            bounds = splits.searchsorted(np.arange(0, (part.stop - part.start + 1) * size, size))
-            starts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
-            spread = terms[:, part].repeat(counts, axis=1)
+            bounds = splits.searchsorted(self._first_cells[: part.stop - part.start + 1])
+            spread = terms[:, part].repeat(bounds[1:] - bounds[:-1], axis=1)
             scores = self._split_scores(unpacked(left, spread[:2]), spread[2:])
-            peaks = starts + [scores[low:high].argmax() for low, high in pairwise(bounds.tolist())]
-            (gaining,) = (scores[peaks] > to_beat[part]).nonzero()
-            peaks = peaks[gaining]
-            found.append((part.start + gaining, splits[peaks] % size, left[peaks]))
-        return np.concatenate(found, axis=1)
+            for place, (start, stop) in enumerate(pairwise(bounds.tolist()), part.start):
+                peak = start + scores[start:stop].argmax()
+                if scores[peak] > to_beat[place]:
+                    found += place, splits.item(peak) % size, left.item(peak)
+        return np.array(found, np.int64).reshape(-1, 3).T
 
     def newton_steps(self, sums: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The value as a leaf that lowers each node's penalised loss most."""
@@ -149,14 +149,14 @@ class SplitSearch:
     def _split_scores(self, left: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Both sides' scores together, or 0 where one is too light. Uses up the totals."""
         right = np.subtract(totals, left, out=totals)
-        scores = self._score(*left)
-        scores += self._score(*right)
+        scores = self._score(left)
+        scores += self._score(right)
         scores *= np.minimum(left[0], right[0]) >= MIN_CHILD_WEIGHT
         return scores
 
-    def _score(self, weight: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        scores = np.square(self._shrunk(gradient))
-        scores /= weight + self.l2
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        scores = np.square(self._shrunk(sums[1]))
+        scores /= sums[0] + self.l2
         return scores
 
     def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
