@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tests.builders import frame
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashes
 from wickmill.llm import hash_arrays, kneser_ney
 from wickmill.llm.blocks import word_hashes
-from wickmill.llm.kneser_ney import fit_bigram_model, with_perplexity
+from wickmill.llm.kneser_ney import KeySpace, crowded_words, fit_bigram_model, with_perplexity
 from wickmill.llm.quality import STATISTICS, judge_quality, perplexity_bands, with_text_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,6 +99,37 @@ def test_words_with_similar_hashes_do_not_share_their_counts(spark, monkeypatch,
     assert found == pytest.approx({key: perplexity(text) for key, text in scored.items()}, rel=1e-4)
 
 
+def texts_around_one_word():
+    draw = random.Random(2)
+    pairs = (f"the w{int(draw.paretovariate(0.2))}" for _ in range(6000))
+    return [" ".join(islice(pairs, 50)) for _ in range(120)]
+
+
+def test_the_followers_of_a_crowded_word_are_dealt_evenly_over_the_shards(spark):
+    texts = texts_around_one_word()
+    crowded = crowded_words(documents(spark, enumerate(texts)), 12)
+    followers = (word_hashes(sorted(set(" ".join(texts).split()))) >> 1).view(np.int64)
+    contexts = (word_hashes(["the"]) >> 1).view(np.int64).repeat(len(followers))
+    space, turn = KeySpace(12, 3), range(4, 8)
+    assert len(space.dealt(contexts, followers, crowded[:0], turn)) == 1
+    parts = space.dealt(contexts, followers, crowded, turn)
+    assert list(parts) == list(turn)
+    assert sorted(np.concatenate(list(parts.values()))) == list(range(len(followers)))
+    assert max(map(len, parts.values())) < 1.2 * len(followers) / len(turn)
+
+
+def test_no_score_depends_on_which_words_are_crowded(spark, monkeypatch):
+    texts = texts_around_one_word()
+    corpus = documents(spark, enumerate(texts))
+    every_word = np.union1d((word_hashes(" ".join(texts).split()) >> 1).view(np.int64), [0])
+
+    def scores(crowded):
+        monkeypatch.setattr(kneser_ney, "crowded_words", lambda *_: crowded)
+        return by_id(with_perplexity(corpus, fit_bigram_model(corpus, shards=5)), "perplexity")
+
+    assert scores(every_word) == scores(every_word[:0])
+
+
 def test_corpora_without_words_are_judged(spark):
     blank = documents(spark, [(0, None), (1, " ")])
     assert by_id(judge_quality(blank), "reason") == {0: "too_short", 1: "too_short"}

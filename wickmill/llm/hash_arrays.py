@@ -63,6 +63,13 @@ def look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndar
     return np.where(keys[places] == wanted, counts[places], 0)
 
 
+def matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the wanted keys that are among ascending keys, and their places there."""
+    places = np.searchsorted(keys, wanted)
+    found = np.flatnonzero(keys.take(places, mode="clip") == wanted) if len(keys) else places[:0]
+    return found, places[found]
+
+
 def shard_slices(keys: np.ndarray, key_bits: int, shards: int) -> dict[int, slice]:
     """The part of some ascending keys that falls into each shard's range, if any does."""
     numbers = keys.view(np.uint64) // -(-(1 << key_bits) // shards)

@@ -8,6 +8,9 @@ The gains of words and bigrams lie in sorted hash arrays, one per shard. The sha
 corpus and are never gathered: to score, a block of documents sends its keys to their shards and
 gets back one partial sum per document. Only the few keys frequent enough to overload a shard are
 broadcast.
+
+While fitting, a bigram visits the shard of its context and then that of its word. The bigrams of
+a crowded word such as "the" are dealt over many shards instead, and its own figures are broadcast.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +19,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,9 @@ from wickmill.sources.scratch import materialized
 
 # A word or bigram with this share of all occurrences is scored in place. At most 2 / share exist.
 _FREQUENT_SHARE = 1e-6
+# A word is crowded if it makes up this share of an average shard.
+_CROWDED_SHARE = 1 / 8
+_PROBED_BYTES_PER_SHARD = 128 << 10
 _BIGRAMS_PER_BLOCK = 1 << 21
 _DOCUMENTS_PER_BLOCK = 1 << 16
 _INPUT_BYTES_PER_SHARD = 16 << 20
@@ -72,6 +79,11 @@ class KeySpace:
     shards: int
     passes: int
 
+    @property
+    def width(self) -> int:
+        """How many keys the range of a shard has."""
+        return -(-(1 << _KEY_BITS) // self.shards)
+
     def parts(self, keys: np.ndarray) -> dict[int, slice]:
         """Cut ascending keys by shard."""
         return arrays.shard_slices(keys, _KEY_BITS, self.shards)
@@ -83,8 +95,28 @@ class KeySpace:
 
     def within(self, keys: np.ndarray, turn: range) -> np.ndarray:
         """The positions of the keys that belong to these shards."""
-        width = -(-(1 << _KEY_BITS) // self.shards)
-        return np.flatnonzero((keys >= turn.start * width) & (keys <= turn.stop * width - 1))
+        first, last = turn.start * self.width, turn.stop * self.width - 1
+        return np.flatnonzero((keys >= first) & (keys <= last))
+
+    def dealt(
+        self, keys: np.ndarray, salts: np.ndarray, crowded: np.ndarray, turn: range
+    ) -> dict[int, np.ndarray]:
+        """The ascending positions of each shard's keys. Crowded ones go where their salts say."""
+        shards = (keys.view(np.uint64) // self.width).astype(np.min_scalar_type(self.shards))
+        moved, _ = arrays.matches(crowded, keys)
+        shards[moved] = turn.start + (keys[moved] ^ salts[moved]) % len(turn)
+        order = np.argsort(shards, kind="stable")
+        starts = run_starts(shards[order])
+        return dict(zip(shards[order[starts]].tolist(), np.split(order, starts[1:])))
+
+
+class _Crowded(NamedTuple):
+    """The ascending crowded words, with their figures over the whole corpus."""
+
+    keys: np.ndarray
+    totals: np.ndarray
+    released: np.ndarray
+    predecessors: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -125,9 +157,12 @@ def fit_bigram_model(
     small = size is not None and size <= _PASSES * _INPUT_BYTES_PER_SHARD
     space = KeySpace(shards or _default_shards(documents), 1 if small else _PASSES)
     spark, texts = documents.sparkSession, keyed_texts(documents)
+    broadcast = spark.sparkContext.broadcast
+    crowded = broadcast(crowded_words(texts, space.shards))
 
     def described(turn: range) -> DataFrame:
-        counted = map_batches(texts, _BIGRAMS, partial(_count, space=space, turn=turn))
+        count = partial(_count, space=space, turn=turn, crowded=crowded)
+        counted = map_batches(texts, _BIGRAMS, count)
         describe = partial(_describe_shards, space=space, min_count=min_count)
         return map_batches(arrays.by_shard(counted, len(turn)), _DESCRIBED, describe)
 
@@ -142,7 +177,10 @@ def fit_bigram_model(
         occurrences, _, *seen = _summary(contexts)
         least = max(occurrences * _FREQUENT_SHARE, _MANY)
         frequent = map_batches(contexts, "key long", partial(_frequent, least=least)).toArrow()
-        weigh = partial(_weigh, space=space, discounts=discounts_from(seen), min_count=min_count)
+        levels = np.arange(_MANY + 1)
+        given_up = np.where(levels < min_count, levels, discounts_from(seen))
+        figures = broadcast(_crowded_figures(contexts, words, crowded, given_up))
+        weigh = partial(_weigh, space=space, given_up=given_up, figures=figures)
         weights = later.enter_context(materialized(map_batches(contexts, _WEIGHTS, weigh), spark))
         sooner.close()
 
@@ -152,16 +190,17 @@ def fit_bigram_model(
         unknown = float(spare / max(vocabulary + 1, least_vocabulary))
         at_words = weights.unionByName(words.drop("summary"), allowMissingColumns=True)
         at_words = arrays.by_shard(at_words, space.shards, F.isnull("counts"))
-        gain = partial(_gains, space=space, cuts=cuts, bigrams=bigrams, unknown=unknown)
+        continuation = partial(_continuation, cuts=cuts, bigrams=bigrams, unknown=unknown)
+        gain = partial(_gains, space=space, continuation=continuation, figures=figures)
         unsorted = sooner.enter_context(
             materialized(map_batches(at_words, arrays.COUNTS, gain), spark)
         )
         later.close()
         gains = settle(arrays.summed(unsorted, space.shards))
 
-    broadcast = spark.sparkContext.broadcast
-    select = partial(_selected, wanted=broadcast(np.sort(frequent["key"].to_numpy())))
-    lookup = map_batches(gains, "key long, gain long", select).toArrow().sort_by("key")
+    wanted = broadcast(np.union1d(frequent["key"].to_numpy(), crowded.value))
+    select = partial(_selected, wanted=wanted)
+    lookup = map_batches(gains, "key long, value long", select).toArrow().sort_by("key")
     return BigramModel(space, gains, unknown, broadcast([c.to_numpy() for c in lookup.columns]))
 
 
@@ -191,6 +230,25 @@ def with_perplexity(documents: DataFrame, model: BigramModel) -> DataFrame:
     return attach(documents, perplexities(documents, model))
 
 
+def crowded_words(texts: DataFrame, shards: int) -> np.ndarray:
+    """The ascending keys of the words that would overload a shard; a million at the most.
+
+    Like the bounds of a range partitioning they are estimated from a probe of the texts. They
+    decide only in which task a bigram is counted, so no count or score depends on them.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, block in text_blocks(batches):
+            keys, counts = np.unique(_bigrams(block)[0], return_counts=True)
+            yield {"key": keys, "uses": counts}
+
+    fraction = min(1.0, shards * _PROBED_BYTES_PER_SHARD / (source_bytes(texts) or 1))
+    probed = map_batches(texts.sample(fraction, 0).select("text"), "key long, uses long", tally)
+    counted = settle(probed.groupBy("key").agg(F.sum("uses").alias("uses")))
+    least = counted.agg(F.sum("uses")).scalar() * max(_CROWDED_SHARE / shards, _FREQUENT_SHARE)
+    return np.sort(counted.where(F.col("uses") >= least).toArrow()["key"].to_numpy())
+
+
 def _default_shards(documents: DataFrame) -> int:
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, (source_bytes(documents) or 0) // _INPUT_BYTES_PER_SHARD)
@@ -281,14 +339,16 @@ def _bigrams_of(row: Columns) -> Arrays:
     return np.repeat(*arrays.counts_of(row)), np.frombuffer(words, np.int64), counts
 
 
-def _count(batches: Iterator[pa.RecordBatch], space: KeySpace, turn: range) -> Iterator[Columns]:
+def _count(
+    batches: Iterator[pa.RecordBatch], space: KeySpace, turn: range, crowded: Broadcast
+) -> Iterator[Columns]:
     def select(contexts: np.ndarray, words: np.ndarray, _: np.ndarray) -> Arrays:
         wanted = space.within(contexts, turn)
         return contexts[wanted], words[wanted]
 
     for _, (_, contexts, words) in _bigram_blocks(batches, select):
         contexts, words, counts = _merged([(contexts, words, np.ones_like(words))])
-        for shard, part in space.parts(contexts).items():
+        for shard, part in space.dealt(contexts, words, crowded.value, turn).items():
             yield _bigram_row(shard, *arrays.tally(contexts[part]), words[part], counts[part])
 
 
@@ -348,28 +408,53 @@ def _frequent(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[Colum
 
 
 def _selected(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[Columns]:
-    for keys, gains in map(arrays.counts_of, arrays.each_row(batches)):
-        gains = arrays.look_up(keys, gains, wanted.value)
-        yield {"key": wanted.value[gains > 0], "gain": gains[gains > 0]}
+    for keys, values in map(arrays.counts_of, arrays.each_row(batches)):
+        values = arrays.look_up(keys, values, wanted.value)
+        yield {"key": wanted.value[values > 0], "value": values[values > 0]}
+
+
+def _crowded_figures(
+    contexts: DataFrame, words: DataFrame, crowded: Broadcast, given_up: np.ndarray
+) -> _Crowded:
+    """Add up what the shards know of the crowded words."""
+    levels = [f"seen{count}" for count in range(1, _MANY + 1)]
+    names = ["total", *levels]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for row in arrays.each_row(batches):
+            here, which = arrays.matches(crowded.value, arrays.unpack_sorted(row["keys"]))
+            followers = arrays.unpack(row["followers"]).reshape(_MANY, -1)[:, here]
+            figures = (arrays.unpack(row["totals"])[here], *followers)
+            yield {"key": crowded.value[which], **dict(zip(names, figures))}
+
+    schema = ", ".join(f"{name} long" for name in ("key", *names))
+    found = map_batches(contexts.select("keys", "totals", "followers"), schema, parts)
+    summed = found.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
+    preceded = map_batches(words, "key long, value long", partial(_selected, wanted=crowded))
+    table = summed.join(preceded, "key").toArrow().sort_by("key")
+    keys, totals, *followers, predecessors = (column.to_numpy() for column in table.columns)
+    return _Crowded(keys, totals, given_up[1:] @ followers, predecessors)
 
 
 def _weigh(
-    batches: Iterator[pa.RecordBatch], space: KeySpace, discounts: np.ndarray, min_count: int
+    batches: Iterator[pa.RecordBatch], space: KeySpace, given_up: np.ndarray, figures: Broadcast
 ) -> Iterator[Columns]:
     """Each shard's back-off weights, and by word its bigrams' own mass over the released one."""
-    levels = np.arange(_MANY + 1)
-    given_up = np.where(levels < min_count, levels, discounts)[1:]
+    crowded = figures.value
     for row in arrays.each_row(batches):
-        released = given_up @ arrays.unpack(row["followers"]).reshape(_MANY, -1)
-        backoffs = (released / arrays.unpack(row["totals"])).astype(np.float32).tobytes()
+        here, which = arrays.matches(crowded.keys, arrays.unpack_sorted(row["keys"]))
+        released = given_up[1:] @ arrays.unpack(row["followers"]).reshape(_MANY, -1)
+        released[here] = crowded.released[which]
+        backoffs = np.delete(released / arrays.unpack(row["totals"]), here)
+        backoffs = backoffs.astype(np.float32).tobytes()
         yield {"shard": [row["shard"]], "keys": [None], "bigrams": [None], "weights": [backoffs]}
 
         contexts, words, counts = _bigrams_of(row)
-        own = counts - discounts[np.minimum(counts, _MANY)]
+        own = counts - given_up[np.minimum(counts, _MANY)]
         own = (own / np.repeat(released, arrays.unpack(row["counts"]))).astype(np.float32)
         order = np.argsort(words)
         keys, words, own = _bigram_keys(contexts, words)[order], words[order], own[order]
-        parts = space.parts(words)
+        parts = space.dealt(words, keys, crowded.keys, range(space.shards))
         yield {
             "shard": list(parts),
             "keys": [arrays.pack_sorted(words[part]) for part in parts.values()],
@@ -378,35 +463,49 @@ def _weigh(
         }
 
 
+def _continuation(
+    predecessors: np.ndarray, cuts: np.ndarray, bigrams: int, unknown: float
+) -> np.ndarray:
+    """The continuation probabilities of words that follow so many different ones."""
+    return (predecessors - cuts[np.minimum(predecessors, _MANY)]) / bigrams + unknown
+
+
 def _gains(
-    batches: Iterator[pa.RecordBatch],
-    space: KeySpace,
-    cuts: np.ndarray,
-    bigrams: int,
-    unknown: float,
+    batches: Iterator[pa.RecordBatch], space: KeySpace, continuation: Callable, figures: Broadcast
 ) -> Iterator[Columns]:
-    """The gains of each shard's words and of the bigrams that end in them, cut by their keys.
+    """The gains of each shard's words and of the bigrams that were sent to it, cut by their keys.
 
     The words' predecessors come first. Every counted word is also a context, so the back-off
-    weights are in the same order.
+    weights of those that are not crowded are in the same order.
     """
+    crowded = figures.value
 
     def rows_of(keys: np.ndarray, factors: np.ndarray) -> Columns:
         order = np.argsort(keys)
         keys, gains = keys[order], np.rint(np.log(factors[order]) / _LOG_UNIT)
         return arrays.count_rows(keys, _folded(gains), space.parts(keys))
 
+    def word_rows(keys: np.ndarray, predecessors: np.ndarray, backoffs: np.ndarray) -> Columns:
+        return rows_of(keys, backoffs * continuation(predecessors) / continuation(0))
+
     for _, rows in groupby(arrays.each_row(batches), itemgetter("shard")):
-        words, predecessors = arrays.counts_of(next(rows))
-        unigrams = (predecessors - cuts[np.minimum(predecessors, _MANY)]) / bigrams + unknown
-        runs = []
+        ordinary, runs = np.zeros((2, 0), np.int64), []
         for row in rows:
-            weights = np.frombuffer(row["weights"], np.float32)
-            if row["keys"] is None:
-                yield rows_of(words, weights * unigrams / unknown)
+            if row["counts"] is not None:
+                words, predecessors = arrays.counts_of(row)
+                here, which = arrays.matches(crowded.keys, words)
+                backoffs = (crowded.released[which] / crowded.totals[which]).astype(np.float32)
+                yield word_rows(words[here], predecessors[here], backoffs)
+                ordinary = np.delete(words, here), np.delete(predecessors, here)
+            elif row["keys"] is None:
+                yield word_rows(*ordinary, np.frombuffer(row["weights"], np.float32))
             else:
-                lower = unigrams[np.searchsorted(words, arrays.unpack_sorted(row["keys"]))]
-                runs.append((np.frombuffer(row["bigrams"], np.int64), 1 + weights / lower))
+                words = arrays.unpack_sorted(row["keys"])
+                here, which = arrays.matches(crowded.keys, words)
+                predecessors = arrays.look_up(*ordinary, words)
+                predecessors[here] = crowded.predecessors[which]
+                lift = np.frombuffer(row["weights"], np.float32) / continuation(predecessors)
+                runs.append((np.frombuffer(row["bigrams"], np.int64), 1 + lift))
         if runs:
             yield rows_of(*map(np.concatenate, zip(*runs)))
 
