@@ -1,6 +1,7 @@
 """Streams are fed out of step, and each batch is handled twice, as after a stop at its end."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -179,6 +180,31 @@ def test_settled_orders_leave_the_book_and_can_still_be_corrected(spark, deliver
     assert_same_rows(order_book.all_results(spark, output), reconcile(*tables))
 
 
+def test_silent_orders_time_out_of_the_book_and_can_wake_up(spark, deliver, output):
+    def update(number, order, days, status, price=None):
+        moment = MONDAY.replace(tzinfo=timezone.utc) + timedelta(days)
+        return number, order, moment, status, price
+
+    batches = [
+        ([*map(trade, ("lost", "slow", "stuck"))], [update(1, "stranger", 0, "filled", 1.0)]),
+        ([], [update(2, "fresh", 11, "new"), update(3, "on_the_limit", 1, "new")]),
+        ([], [update(4, "slow", 0, "filled", 12.0), update(5, "stuck", 5, "accepted")]),
+    ]
+    for logged, updates in batches:
+        streams = deliver("trade_log", logged), deliver("broker_orders", updates)
+        run_twice(partial(order_book.follow_open_orders, idle_days=10), *streams, output=output)
+
+    def names(table, batch):
+        return [name for (name,) in records(table(spark, output).read(batch), "order_id")]
+
+    assert names(order_book.dormant_orders, 1) == ["lost", "slow", "stranger", "stuck"]
+    assert names(order_book.dormant_orders, 2) == ["lost", "stranger"]
+    assert names(order_book.open_book, 2) == ["fresh", "on_the_limit", "stuck"]
+    logged, updates = (sum(side, []) for side in zip(*batches))
+    tables = frame(spark, "trade_log", logged), frame(spark, "broker_orders", updates)
+    assert_same_rows(order_book.all_results(spark, output), reconcile(*tables))
+
+
 def test_a_correction_withdraws_the_earlier_profit(spark, deliver, output, tmp_path):
     write_table(tmp_path / "log.parquet", "trade_log", [trade("a"), trade("b"), trade("silent")])
     log = spark.read.parquet(str(tmp_path / "log.parquet"))

@@ -324,6 +324,8 @@ def _stream(call: _Call) -> None:
     settings = {"every": args.every}
     if args.name == "late_bars":
         settings["patience"] = Patience(args.delay_days, args.idle_days)
+    elif args.name == "open_orders":
+        settings["idle_days"] = args.idle_days
     queries = [job(*inputs, args.output, **settings) for job in jobs]
     run_together(spark, *(query.awaitTermination for query in queries))
 
@@ -431,7 +433,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--delay-days", type=int, default=Patience.delay_days, help="for late_bars")
-    stream.add_argument("--idle-days", type=int, help="for late_bars: time out silent symbols")
+    stream.add_argument("--idle-days", type=int, help="time out silent symbols or open orders")
     return parser
 
 

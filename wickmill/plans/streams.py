@@ -78,6 +78,12 @@ def stream_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_book.open_book(spark, output).read().drop("filled_avg_price")
 
 
+def stream_dormant_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unsettled orders that nothing was heard of for over 30 days, to be chased by hand."""
+    output = _backfill_orders(spark, data_dir, partial(order_book.follow_open_orders, idle_days=30))
+    return order_book.dormant_orders(spark, output).read().drop("filled_avg_price")
+
+
 def stream_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily profit, revised as the broker fills, corrects and cancels orders."""
     job = partial(trades.follow_daily_pnl, read_table(spark, data_dir, "trade_log"))

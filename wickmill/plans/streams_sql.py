@@ -63,6 +63,13 @@ FROM trade_log FULL JOIN (
 WHERE reason <> 'working' OR status NOT IN ('filled', 'canceled', 'expired', 'rejected')
 """
 
+STREAM_DORMANT_ORDERS = f"""
+SELECT *, greatest(ts::DATE, {new_york_date("updated_at")}) AS last_heard
+FROM ({STREAM_OPEN_ORDERS})
+WHERE last_heard + 30 < greatest((SELECT max(ts)::DATE FROM trade_log),
+                                 (SELECT {new_york_date("max(updated_at)")} FROM broker_orders))
+"""
+
 STREAM_RSI_SIGNALS = f"""
 SELECT symbol, date, close, rsi, action FROM ({rsi_actions("bars")}) WHERE action <> 'hold'
 """

@@ -3,12 +3,18 @@
 The book is the stream's only state. An order leaves it once it is both logged and final at the
 broker, and becomes a row of the settled results. Should the broker speak of it again, however much
 later, it is fetched from there and corrected or reopened, so no update is ever too late.
+
+Some orders never settle: the broker does not know them, or they were never logged. A timeout moves
+them to a table of dormant orders, from which they are fetched in the same way.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickmill.functions.market_time import trading_day
 from wickmill.operators.trades import trade_results
 from wickmill.schemas import TRADE_RESULTS
 from wickmill.session import run_together
@@ -38,41 +44,93 @@ def settled_results(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/order_book/settled", schema, ["order_id"], bucketed=True)
 
 
+def dormant_orders(spark: SparkSession, output: str) -> KeyedTable:
+    """The unsettled orders that timed out of the book, with the day they were ``last_heard`` of."""
+    schema = f"{_OPEN_ORDERS}, last_heard date"
+    return KeyedTable(spark, f"{output}/order_book/dormant", schema, ["order_id"], bucketed=True)
+
+
 def all_results(spark: SparkSession, output: str) -> DataFrame:
     """The result of every logged order, settled or not, as a batch reconciliation gives it."""
-    book, settled = open_book(spark, output), settled_results(spark, output)
-    batch = min(book.version(), settled.version())
-    unsettled = trade_results(book.read(batch).where("reason <> 'unlogged'"))
-    return unsettled.union(settled.read(batch).select(unsettled.columns))
+    homes = _homes(spark, output)
+    batch = min(table.version() for table in homes.values())
+    book, dormant, settled = (table.read(batch) for table in homes.values())
+    unsettled = book.union(dormant.select(book.columns))
+    unsettled = trade_results(unsettled.where("reason <> 'unlogged'"))
+    return unsettled.union(settled.select(unsettled.columns))
 
 
 def follow_open_orders(
-    trade_log: DataFrame, updates: DataFrame, output: str, every: str | None = None
+    trade_log: DataFrame,
+    updates: DataFrame,
+    output: str,
+    every: str | None = None,
+    idle_days: int | None = None,
 ) -> StreamingQuery:
-    """Keep :func:`open_book` and :func:`settled_results` from two streams in any order."""
-    spark = trade_log.sparkSession
-    book, settled = open_book(spark, output), settled_results(spark, output)
+    """Keep :func:`open_book` and :func:`settled_results` from two streams in any order.
+
+    With ``idle_days``, an open order moves to :func:`dormant_orders` when both its log entry and
+    its current update are more than so many days older than the newest row of either stream. Time
+    is the rows' own, so the cutting and order of batches do not change where an order ends up.
+    """
+    if idle_days is not None and idle_days < 0:
+        raise ValueError("an order cannot be idle for a negative number of days")
+    spark, folder = trade_log.sparkSession, f"{output}/order_book"
+    homes = _homes(spark, output)
+    book, dormant, settled = homes.values()
 
     def apply(events: DataFrame, batch: int) -> None:
         # Reading the tables as the batch before left them makes a replay repeat the first attempt.
-        named = events.select("order_id").distinct()
-        booked = book.lookup(named, batch - 1)
-        recalled = settled.lookup(named.join(booked, "order_id", "left_anti"), batch - 1)
-        with materialized(_merged(events, booked, recalled), spark) as orders:
-            still_open, done = orders.where("reason IS NOT NULL"), orders.where("reason IS NULL")
-            results = trade_results(done, "update_id", "updated_at")
-            run_together(
-                spark,
-                lambda: book.upsert(still_open, batch, done.where("came_from = 'book'")),
-                lambda: settled.upsert(results, batch, still_open.where("came_from = 'settled'")),
-            )
+        named, idle = events.select("order_id").distinct(), F.lit(False)
+        if idle_days is not None:
+            idle = F.datediff(_newest_day(events, folder, batch), _last_heard()) > idle_days
+            named = named.union(book.read(batch - 1).where(idle).select("order_id"))
+        booked = book.lookup(named, batch - 1).withColumn("came_from", F.lit("book"))
+        absent = named.join(booked, "order_id", "left_anti")
+        woken = dormant.lookup(absent, batch - 1).withColumn("came_from", F.lit("dormant"))
+        unsettled = booked.union(woken.select(booked.columns))
+        home = F.when(F.isnull("reason"), "settled").when(idle, "dormant").otherwise("book")
+        merged = _merged(events, unsettled, settled.lookup(absent, batch - 1))
+        placed = merged.withColumns({"home": home, "last_heard": _last_heard()})
+        with materialized(placed, spark) as orders:
+            run_together(spark, *(partial(_move, orders, batch, *each) for each in homes.items()))
 
     logged, reported = trade_log.select("order_id", *_TRADE), updates.select("order_id", *_UPDATE)
     events = logged.unionByName(reported, allowMissingColumns=True)
-    return for_each_batch(events, f"{output}/order_book", on_stored_rows(spark, apply), every)
+    return for_each_batch(events, folder, on_stored_rows(spark, apply), every)
+
+
+def _homes(spark: SparkSession, output: str) -> dict[str, KeyedTable]:
+    """The tables by name. Every order is in exactly one of them."""
+    return {
+        "book": open_book(spark, output),
+        "dormant": dormant_orders(spark, output),
+        "settled": settled_results(spark, output),
+    }
+
+
+def _move(orders: DataFrame, batch: int, home: str, table: KeyedTable) -> None:
+    """Store the orders that belong in this table, and clear those that have left it."""
+    belongs = F.col("home") == home
+    rows = orders.where(belongs)
+    if home == "settled":
+        rows = trade_results(rows, "update_id", "updated_at")
+    table.upsert(rows, batch, orders.where(~belongs & (F.col("came_from") == home)))
+
+
+def _last_heard() -> Column:
+    return F.greatest(F.col("ts").cast("date"), trading_day("updated_at"))
+
+
+def _newest_day(events: DataFrame, folder: str, batch: int) -> Column:
+    """Advance the stored clock by a batch, and give the newest day of all events so far."""
+    clock = KeyedTable(events.sparkSession, f"{folder}/clock", "clock int, day date", ["clock"])
+    days = clock.read(batch - 1).select("day").union(events.select(_last_heard()))
+    clock.upsert(days.agg(F.lit(0).alias("clock"), F.max("day").alias("day")), batch)
+    return F.lit(clock.read(batch).first().day).cast("date")
 
 
-def _merged(events: DataFrame, booked: DataFrame, recalled: DataFrame) -> DataFrame:
+def _merged(events: DataFrame, unsettled: DataFrame, recalled: DataFrame) -> DataFrame:
     """Each order's logged fields and newest update, where it ``came_from``, and any ``reason``."""
 
     def newest(fields: tuple[str, ...]) -> Column:
@@ -90,7 +148,7 @@ def _merged(events: DataFrame, booked: DataFrame, recalled: DataFrame) -> DataFr
         .otherwise("working")
     )
     return (
-        events.unionByName(booked.withColumn("came_from", F.lit("book")), allowMissingColumns=True)
+        events.unionByName(unsettled, allowMissingColumns=True)
         .unionByName(recalled.withColumns(as_orders), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
