@@ -107,7 +107,7 @@ def texts_around_one_word():
 
 def test_the_followers_of_a_crowded_word_are_dealt_evenly_over_the_shards(spark):
     texts = texts_around_one_word()
-    crowded = crowded_words(documents(spark, enumerate(texts)), 12)
+    crowded = crowded_words(documents(spark, enumerate(texts)), 12, probe=1.0)
     followers = (word_hashes(sorted(set(" ".join(texts).split()))) >> 1).view(np.int64)
     contexts = (word_hashes(["the"]) >> 1).view(np.int64).repeat(len(followers))
     space, turn = KeySpace(12, 3), range(4, 8)
@@ -127,7 +127,7 @@ def test_no_score_depends_on_which_words_are_crowded(spark, monkeypatch):
         monkeypatch.setattr(kneser_ney, "crowded_words", lambda *_: crowded)
         return by_id(with_perplexity(corpus, fit_bigram_model(corpus, shards=5)), "perplexity")
 
-    assert scores(every_word) == scores(every_word[:0])
+    assert scores(every_word) == scores(every_word[::2]) == scores(every_word[:0])
 
 
 def test_corpora_without_words_are_judged(spark):

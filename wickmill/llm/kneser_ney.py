@@ -45,7 +45,6 @@ from wickmill.sources.scratch import materialized
 _FREQUENT_SHARE = 1e-6
 # A word is crowded if it makes up this share of an average shard.
 _CROWDED_SHARE = 1 / 8
-_PROBED_BYTES_PER_SHARD = 128 << 10
 _BIGRAMS_PER_BLOCK = 1 << 21
 _DOCUMENTS_PER_BLOCK = 1 << 16
 _INPUT_BYTES_PER_SHARD = 16 << 20
@@ -230,11 +229,11 @@ def with_perplexity(documents: DataFrame, model: BigramModel) -> DataFrame:
     return attach(documents, perplexities(documents, model))
 
 
-def crowded_words(texts: DataFrame, shards: int) -> np.ndarray:
+def crowded_words(texts: DataFrame, shards: int, probe: float = 1 / 128) -> np.ndarray:
     """The ascending keys of the words that would overload a shard; a million at the most.
 
-    Like the bounds of a range partitioning they are estimated from a probe of the texts. They
-    decide only in which task a bigram is counted, so no count or score depends on them.
+    Like the bounds of a range partitioning they are estimated from the share ``probe`` of the
+    texts. They decide only in which task a bigram is counted, so no count or score depends on them.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -242,8 +241,7 @@ def crowded_words(texts: DataFrame, shards: int) -> np.ndarray:
             keys, counts = np.unique(_bigrams(block)[0], return_counts=True)
             yield {"key": keys, "uses": counts}
 
-    fraction = min(1.0, shards * _PROBED_BYTES_PER_SHARD / (source_bytes(texts) or 1))
-    probed = map_batches(texts.sample(fraction, 0).select("text"), "key long, uses long", tally)
+    probed = map_batches(texts.sample(probe, 0).select("text"), "key long, uses long", tally)
     counted = settle(probed.groupBy("key").agg(F.sum("uses").alias("uses")))
     least = counted.agg(F.sum("uses")).scalar() * max(_CROWDED_SHARE / shards, _FREQUENT_SHARE)
     return np.sort(counted.where(F.col("uses") >= least).toArrow()["key"].to_numpy())
