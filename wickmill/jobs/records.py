@@ -85,7 +85,8 @@ def current_contracts(spark: SparkSession, output: str) -> DataFrame:
 
 def _option_tables(spark: SparkSession, output: str) -> tuple[KeyedTable, KeyedTable]:
     newest = "underlying_symbol string, snapshot_ts timestamp_ntz"
+    contracts = f"{output}/current_contracts"
     return (
-        KeyedTable(spark, f"{output}/current_contracts", _CURRENT_CONTRACTS, ["id"]),
+        KeyedTable(spark, contracts, _CURRENT_CONTRACTS, ["id"], many_keys=True),
         KeyedTable(spark, f"{output}/newest_snapshots", newest, ["underlying_symbol"]),
     )

@@ -2,18 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def salted_join(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join a few ``facts`` per key to rows, dealing each key's rows out by ``spread_by``.
+    """Join a few ``facts`` per key to rows, dealing a hot key's rows out by ``spread_by``.
 
-    The facts are repeated once per shuffle partition, so a hot key spreads over the whole stage.
+    A key's facts are repeated once for each shuffle partition that its rows would fill. However
+    many keys there are, that adds fewer than two copies per partition. Spark's estimate of the
+    facts' size, which overlooks the copies, thus stays good enough to decide on a broadcast.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    salts = _salts(rows, key)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts(rows: DataFrame, key: Column) -> Column:
+    """How many partitions the key's rows would fill. Fewer keys than partitions fill several."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(key.alias("key")).count()
+    filled = F.ceil(F.col("count") * partitions / sizes.agg(F.sum("count")).scalar())
+    hot = sizes.select("key", filled.alias("salts")).where("salts > 1").collect()
+    known = F.create_map(*(F.lit(n) for pair in hot for n in pair)).cast("map<bigint, bigint>")
+    return F.coalesce(F.try_element_at(known, key), F.lit(1))

@@ -120,6 +120,9 @@ class KeyedTable:
     first writer had shuffle partitions. ``by_year`` names a date among the keys by which it is
     partitioned as well, with fewer buckets in each year. Lookups read, and compactions rewrite,
     only the partitions that they touch. ``partition_by`` may only name keys.
+
+    With ``many_keys`` they are never broadcast. Spark would judge their size by their share of the
+    columns, though long random keys make up most of a compressed file.
     """
 
     spark: SparkSession
@@ -132,6 +135,7 @@ class KeyedTable:
     compact_after: int = 16
     bucketed: bool = False
     by_year: str | None = None
+    many_keys: bool = False
 
     @classmethod
     def of_sheets(
@@ -187,7 +191,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The stored rows of the keys in ``wanted``."""
         keys = list(self.keys)
-        return self.near(wanted, version).join(wanted.select(keys), keys, "left_semi")
+        return self.near(wanted, version).join(self._hinted(wanted.select(keys)), keys, "left_semi")
 
     def newer_than_stored(self, rows: DataFrame, stamp: str, or_same: bool = False) -> DataFrame:
         """The rows whose key is new, or whose ``stamp`` is later than the stored one."""
@@ -207,6 +211,9 @@ class KeyedTable:
         later = [self._folder("changes", n) for n in versions if n > version]
         return self._visible(self._scan("changes", later))
 
+    def _hinted(self, keys: DataFrame) -> DataFrame:
+        return keys.hint("merge") if self.many_keys else keys
+
     def _same_key(self) -> list[Column]:
         return [F.col(f"own.{key}") == F.col(f"other.{key}") for key in self.keys]
 
@@ -246,9 +253,9 @@ class KeyedTable:
             return self._visible(rows)
         changes = self._scan("changes", pending).where(wanted)
         newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
-        replaced = [*self._same_key(), F.col("own.version") < F.col("other.version")]
+        replaced = [F.col("own.version") < F.col("other.version"), *self._same_key()]
         rows = rows.unionByName(changes).alias("own")
-        return self._visible(rows.join(newest.alias("other"), replaced, "left_anti"))
+        return self._visible(rows.join(self._hinted(newest).alias("other"), replaced, "left_anti"))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         kept = rows.where(F.isnull(_CLEARED)) if _CLEARED in rows.columns else rows
