@@ -83,3 +83,18 @@ def test_contract_ids_are_never_broadcast(spark, output, written):
     table = current_contracts(spark, output)
     assert "BroadcastHashJoin [id]" not in "".join(map(plan, [*written, table]))
     assert records(table, "id", "listed") == [("c", True)]
+
+
+def test_only_the_facts_of_hot_keys_are_repeated(spark, monkeypatch):
+    def note(left, right, *arguments):
+        sides.extend([left, right])
+        return join(left, right, *arguments)
+
+    rows = spark.range(2000).select("id", F.least("id", F.lit(1000)).alias("key"))
+    facts = spark.range(1001).select(F.col("id").cast("int").alias("key"))
+    sides, join = [], type(rows).join
+    monkeypatch.setattr(type(rows), "join", note)
+    assert records(salted_join(rows, facts, ["key"], "id"), "id") == records(rows, "id")
+    dealt, repeated = sides
+    assert dealt.where("key = 1000").select("_salt").distinct().count() == 4
+    assert repeated.count() == 1004
