@@ -98,3 +98,17 @@ def test_only_the_facts_of_hot_keys_are_repeated(spark, monkeypatch):
     dealt, repeated = sides
     assert dealt.where("key = 1000").select("_salt").distinct().count() == 4
     assert repeated.count() == 1004
+
+
+@pytest.mark.parametrize("count, classify", [(1, False), (700, False), (40, True), (700, True)])
+def test_boosting_in_the_jvm_gives_the_very_nodes_of_numpy(spark, count, classify):
+    inputs, label, rows = history(spark, count)
+    rows = rows.withColumns({"target": F.col("label") * 0.3, "weight": 1 + F.col("label") * 0.37})
+    settings, goal = QUICK._replace(max_depth=5, trees=40), Objective(classify, l1=0.5)
+    fitted = per_symbol.fit_boosted_models(rows, NAMES, [settings], goal)
+    target = label if classify else label * 0.3
+    expected = fit_boosted(inputs, target, 1 + label * 0.37, settings, goal)
+    (model,) = fitted.toArrow().to_pylist()
+    assert "InArrow" not in plan(fitted)
+    assert model["nodes"] == expected.to_nodes(NAMES).to_pylist()
+    assert model["base_score"] == pytest.approx(expected.base_score, rel=1e-15)
