@@ -112,3 +112,8 @@ def test_boosting_in_the_jvm_gives_the_very_nodes_of_numpy(spark, count, classif
     assert "InArrow" not in plan(fitted)
     assert model["nodes"] == expected.to_nodes(NAMES).to_pylist()
     assert model["base_score"] == pytest.approx(expected.base_score, rel=1e-15)
+
+
+def test_purged_folds_are_fitted_and_scored_without_shuffling_their_copies(plans_of):
+    plans = plans_of("purged_cross_validation")
+    assert not re.search(r"hashpartitioning\(symbol, fold, \d+\), REPARTITION|InArrow", plans)
