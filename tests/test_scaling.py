@@ -117,3 +117,14 @@ def test_boosting_in_the_jvm_gives_the_very_nodes_of_numpy(spark, count, classif
 def test_purged_folds_are_fitted_and_scored_without_shuffling_their_copies(plans_of):
     plans = plans_of("purged_cross_validation")
     assert not re.search(r"hashpartitioning\(symbol, fold, \d+\), REPARTITION|InArrow", plans)
+
+
+def test_a_stored_forest_takes_one_number_per_node_and_loses_nothing(spark):
+    (inputs, label, rows), (unseen, _, _) = history(spark, 300), history(spark, 200)
+    rows = rows.withColumns({name: F.col("inputs")[n] for n, name in enumerate(NAMES)})
+    chunks = fit_forests(rows, NAMES, trees=9, nodes_per_chunk=300)
+    assert dict(chunks.dtypes)["nodes"] == "array<bigint>"
+    nodes = np.concatenate([row.nodes for row in chunks.orderBy("chunk").collect()])
+    expected = fit_forest(inputs, label, 9, 42)
+    assert len(nodes) == len(expected.tree)
+    assert_array_equal(ensemble.from_packed(nodes).margins(unseen), expected.margins(unseen))
