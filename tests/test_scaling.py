@@ -128,3 +128,9 @@ def test_a_stored_forest_takes_one_number_per_node_and_loses_nothing(spark):
     expected = fit_forest(inputs, label, 9, 42)
     assert len(nodes) == len(expected.tree)
     assert_array_equal(ensemble.from_packed(nodes).margins(unseen), expected.margins(unseen))
+
+
+def test_a_large_market_is_trained_in_few_waves(spark):
+    count = 300 * spark.sparkContext.defaultParallelism
+    waves = training._in_waves(spark.range(count).toDF("symbol"), None, 32)
+    assert len(waves) == 8 and sum(wave.count() for wave in waves) == count
