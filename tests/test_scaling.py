@@ -134,3 +134,8 @@ def test_a_large_market_is_trained_in_few_waves(spark):
     count = 300 * spark.sparkContext.defaultParallelism
     waves = training._in_waves(spark.range(count).toDF("symbol"), None, 32)
     assert len(waves) == 8 and sum(wave.count() for wave in waves) == count
+
+
+def test_yearly_models_are_fitted_and_scored_without_shuffling_their_copies(plans_of):
+    plans = plans_of("walk_forward_scoring")
+    assert not re.search(r"hashpartitioning\(symbol, valid_from, \d+\), REPARTITION|InArrow", plans)
