@@ -139,3 +139,11 @@ def test_a_large_market_is_trained_in_few_waves(spark):
 def test_yearly_models_are_fitted_and_scored_without_shuffling_their_copies(plans_of):
     plans = plans_of("walk_forward_scoring")
     assert not re.search(r"hashpartitioning\(symbol, valid_from, \d+\), REPARTITION|InArrow", plans)
+
+
+def test_tuning_fits_each_fold_and_the_winner_once(spark, output, written):
+    bars = frame(spark, "bars", wandering_bars("A", 90, swing=0.2))
+    candidates = [QUICK, QUICK._replace(max_depth=1)]
+    training.train_boosted(bars, output, training.SEVEN_BAR, RUN_TIME, None, candidates)
+    plans = "".join(map(plan, written))
+    assert plans.count("wickmill_HeldOutCalls(") == plans.count("wickmill_FitBoosted(") == 1
