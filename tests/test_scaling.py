@@ -147,3 +147,7 @@ def test_tuning_fits_each_fold_and_the_winner_once(spark, output, written):
     training.train_boosted(bars, output, training.SEVEN_BAR, RUN_TIME, None, candidates)
     plans = "".join(map(plan, written))
     assert plans.count("wickmill_HeldOutCalls(") == plans.count("wickmill_FitBoosted(") == 1
+
+
+def test_boosted_three_bar_training_stays_in_the_jvm(plans_of):
+    assert "InArrow" not in plans_of("boosted_three_bar_training")
