@@ -151,3 +151,7 @@ def test_tuning_fits_each_fold_and_the_winner_once(spark, output, written):
 
 def test_boosted_three_bar_training_stays_in_the_jvm(plans_of):
     assert "InArrow" not in plans_of("boosted_three_bar_training")
+
+
+def test_grid_search_scores_stays_in_the_jvm(plans_of):
+    assert "InArrow" not in plans_of("grid_search_scores")
