@@ -155,3 +155,10 @@ def test_boosted_three_bar_training_stays_in_the_jvm(plans_of):
 
 def test_grid_search_scores_stays_in_the_jvm(plans_of):
     assert "InArrow" not in plans_of("grid_search_scores")
+
+
+def test_permutations_are_stored_without_feature_values(spark, written):
+    rows = history(spark, 20)[2].withColumn("a", F.col("inputs")[0])
+    pooled_importance(rows, ["a"], "label", lambda own: own.withColumn("prediction", F.col("a")))
+    (orders,) = (each for each in written if "repeat" in each.columns)
+    assert not re.search("float|double", orders.schema.simpleString())
