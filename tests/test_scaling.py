@@ -162,3 +162,30 @@ def test_permutations_are_stored_without_feature_values(spark, written):
     pooled_importance(rows, ["a"], "label", lambda own: own.withColumn("prediction", F.col("a")))
     (orders,) = (each for each in written if "repeat" in each.columns)
     assert not re.search("float|double", orders.schema.simpleString())
+
+
+def test_versions_share_files_which_go_once_no_reader_needs_them(spark, output):
+    def store(numbers, hour):
+        moment = datetime(2025, 3, 5) + timedelta(hours=hour)
+        rows = [(n, f"bars/S{n % 100}_yearly.csv", moment, price_file((0, 1))) for n in numbers]
+        file_history.store_versions(frame(spark, "file_versions", rows), output)
+
+    def on_disk():
+        files = map(str, Path(output, "file_history/rows/writes").rglob("part-*"))
+        return records(spark.read.parquet(*files), "version_id")
+
+    store(range(60), 0)
+    assert count_files(output, "file_history/rows/writes") <= 8
+    everything = spark.range(300).toDF("version_id")
+    reader = file_history.version_rows(everything.where("version_id >= 40"), output)
+    store(range(100, 140), 1)
+    store([299], 200)
+    kept = [(n,) for n in (*range(40, 60), *range(100, 140), 299)]
+    assert records(file_history.version_rows(everything, output), "version_id") == kept
+    assert reader.count() == 20
+    spark.conf.set(RETENTION_SETTING, "0")
+    try:
+        store([299], 200)
+    finally:
+        spark.conf.unset(RETENTION_SETTING)
+    assert on_disk() == kept

@@ -1,17 +1,20 @@
 """Keeping price files and result sheets that are overwritten, with their recent earlier versions.
 
-Each version's typed rows have a folder of their own, which is never rewritten, so neither a later
-write nor the expiry of another version can disturb its reader. A catalog says which versions are
-kept. Rows are stored before it lists them and dropped after it has stopped to, so every version
+Versions share folders, so the number of files follows the bytes and not the versions. Those that
+were superseded at about the same time lie together, and their folder goes when the last expires.
+No file is changed in place: where versions outlive their neighbours they are copied on, and the old
+folder stays for its readers through the session's retention period. A catalog says which versions
+are kept. Rows are stored before it lists them and dropped after it has stopped to, so every version
 that it lists is readable whenever a run stops.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import finite_or_null, holds
+from wickmill.operators.sizing import tasks_for
 from wickmill.sources.archive import Archive, by_year
 from wickmill.sources.csv_files import content_lines, typed_rows
 from wickmill.sources.layouts import BAR_FILES, RESULT_FILES
@@ -21,6 +24,9 @@ from wickmill.sources.stores import KeyedTable
 
 _VERSION = "version_id bigint, path string, modified_at timestamp_ntz"
 _VALUES = {"line_no": "int", "account": "string", **RESULT_FILES.types, **BAR_FILES.types}
+# Superseded versions are grouped into so many spans of a retention period: the hours of a week.
+_COHORTS = 168
+_BYTES_PER_TASK = 8 << 20
 
 
 def kept_versions(spark: SparkSession, output: str) -> DataFrame:
@@ -30,7 +36,9 @@ def kept_versions(spark: SparkSession, output: str) -> DataFrame:
 
 def version_rows(versions: DataFrame, output: str) -> DataFrame:
     """The typed rows of some :func:`kept_versions`; columns of the other kind of file are null."""
-    return _rows(versions.sparkSession, output).lookup(versions)
+    spark = versions.sparkSession
+    kept = kept_versions(spark, output).join(versions, "version_id", "left_semi")
+    return _rows(spark, output).lookup(kept).drop("cohort")
 
 
 def summarize_versions(spark: SparkSession, output: str) -> DataFrame:
@@ -57,21 +65,32 @@ def store_versions(
         raise ValueError("a retention period cannot be negative")
     spark = versions.sparkSession
     catalog, rows = _catalog(spark, output), _rows(spark, output)
+    # Parsing costs much per byte, and a batch may lie in a few files.
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(versions, _BYTES_PER_TASK))
+    dealt = versions.repartition(tasks, "version_id")
     prices, results = (
-        typed_rows(content_lines(versions, kind), kind, "version_id", "modified_at")
+        typed_rows(content_lines(dealt, kind), kind, "version_id", "modified_at")
         for kind in (BAR_FILES, RESULT_FILES)
     )
-    loadable = prices.unionByName(results, allowMissingColumns=True).where(F.isnull("reason"))
-    with (
-        materialized(loadable, spark) as offered,
-        materialized(_revised_paths(catalog.read(), offered, retention), spark) as revised,
-    ):
-        rows.add(offered.join(revised.where("is_new"), "version_id", "left_semi"))
-        catalog.upsert(revised)
-    if (expired := rows.manifest().join(catalog.read(), "version_id", "left_anti")).isEmpty():
-        rows.expire()
-    else:
-        rows.remove(expired)
+    with materialized(prices.unionByName(results, allowMissingColumns=True), spark) as parsed:
+        # Filtering before the rows are stored would have Spark parse a line again for each check.
+        offered = parsed.where(F.isnull("reason"))
+        with materialized(_revised_paths(catalog.read(), offered, retention), spark) as revised:
+            new = revised.where("is_new").select("version_id", _cohort(retention))
+            rows.add(offered.join(new, "version_id"))
+            catalog.upsert(revised)
+    expired = rows.manifest().join(catalog.read(), "version_id", "left_anti")
+    with materialized(rows.worth_removing(expired), spark) as due:
+        if due.isEmpty():
+            rows.expire()
+        else:
+            rows.remove(due)
+
+
+def _cohort(retention: timedelta) -> Column:
+    """A number shared by versions that expire at about the same time; null for current ones."""
+    seconds = F.timestamp_diff("SECOND", F.lit("1970").cast("timestamp_ntz"), "superseded_at")
+    return F.floor(seconds / max(1, retention.total_seconds() / _COHORTS)).alias("cohort")
 
 
 def _catalog(spark: SparkSession, output: str) -> KeyedTable:
@@ -81,15 +100,16 @@ def _catalog(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def _rows(spark: SparkSession, output: str) -> Archive:
+    values = (f"{name} {data_type}" for name, data_type in _VALUES.items())
     return Archive(
         spark,
         f"{output}/file_history/rows",
-        ", ".join([_VERSION, *(f"{name} {data_type}" for name, data_type in _VALUES.items())]),
+        ", ".join([_VERSION, *values, "cohort bigint"]),
         keys=["version_id"],
         period=by_year("modified_at"),
         sort_by=["line_no"],
-        part_by="version_id",
-        retention=timedelta(),
+        cohort="cohort",
+        frees_emptied=True,
     )
 
 

@@ -33,8 +33,9 @@ class Archive:
     A key stands for many rows, such as a snapshot or an imported file, and is never null. A write
     sorts its rows into ranges of keys, a folder for each, and counts once the manifest lists them.
     Nothing is ever compacted: only a folder in which a key is replaced gets rewritten, and the old
-    one stays for the ``retention`` period. With ``part_by``, each value of that integer column has
-    a folder of its own, which no other key's fate can disturb.
+    one stays for the ``retention`` period. Keys that differ in the column ``cohort`` never share a
+    folder, and no key is then split. If only readers of remaining keys need protecting,
+    ``frees_emptied`` lets a folder go as soon as all its keys are dropped.
 
     Only names of folders reach the driver, as they do whenever Spark plans a scan.
     """
@@ -45,8 +46,9 @@ class Archive:
     keys: Sequence[str]
     period: Column
     sort_by: Sequence[str] = ()
-    part_by: str | None = None
+    cohort: str | None = None
     retention: timedelta | None = None
+    frees_emptied: bool = False
 
     def version(self) -> int:
         """The number of the latest change, -1 before the first."""
@@ -91,6 +93,23 @@ class Archive:
         self._release_unlisted()
         self._commit(no_rows(self.spark, self._entries().schema), unwanted)
 
+    def worth_removing(self, unwanted: DataFrame) -> DataFrame:
+        """Those of the keys whose folder is mostly unwanted, or older than the retention period.
+
+        Removing a key copies the rest of its folder. Removing only these keeps the copies few,
+        however often it is done, and still gets to every key within that period.
+        """
+        writes, limit = f"{self.path}/writes", horizon(self.spark, self.retention)
+        names = Folder(self.spark, writes).names()
+        aged = [n for n in names if Folder(self.spark, f"{writes}/{n}").modified_at() <= limit]
+        is_aged = F.substring_index("folder", "/", 1).isin(aged)
+        marks = unwanted.select(*self.keys).distinct().withColumn("is_unwanted", F.lit(True))
+        entries = self.manifest().join(marks, list(self.keys), "left")
+        share = F.sum(F.when(F.col("is_unwanted"), F.col("row_count"))) / F.sum("row_count")
+        folders = entries.groupBy("folder").agg(share.alias("share"))
+        due = folders.where((F.col("share") >= 0.5) | is_aged)
+        return entries.where("is_unwanted").join(due, "folder", "left_semi").select(*self.keys)
+
     def expire(self) -> None:
         """Release the folders whose retention is over, and each write that has no others left."""
         table, limit = self._entries(), horizon(self.spark, self.retention)
@@ -121,11 +140,14 @@ class Archive:
         """Publish the rows in new folders, and return the entries that would list them."""
         name, order = f"{self.version() + 1}-{uuid.uuid4().hex}", [*self.keys, *self.sort_by]
         period = F.coalesce(self.period.cast("string"), F.lit("undated"))
+        ranges, part = order, F.spark_partition_id()
+        if self.cohort:
+            ranges, part = [self.cohort, *self.keys], F.concat_ws("_", part, self.cohort)
         parts = (
             rows.to(StructType.fromDDL(self.schema))
             .withColumn("period", period)
-            .repartitionByRange("period", *order)
-            .withColumn("part", F.col(self.part_by) if self.part_by else F.spark_partition_id())
+            .repartitionByRange("period", *ranges)
+            .withColumn("part", part)
             .sortWithinPartitions("period", "part", *order)
         )
         with publishing(self.spark, f"{self.path}/writes/{name}") as draft:
@@ -148,7 +170,9 @@ class Archive:
             if not (moving := old.where(F.isnull("is_dropped"))).isEmpty():
                 moved = self._write(self._scan(moving).join(moving.select(keys), keys, "left_semi"))
                 added = added.unionByName(moved, allowMissingColumns=True)
-            retired = old.select("folder", F.lit(time.time()).alias("retired_at")).distinct()
+            is_free = F.bool_and(F.isnotnull("is_dropped")) & F.lit(self.frees_emptied)
+            retired_at = F.when(is_free, 0.0).otherwise(time.time()).alias("retired_at")
+            retired = old.groupBy("folder").agg(retired_at)
             self._entries().upsert(retired.unionByName(added, allowMissingColumns=True))
         self.expire()
 
