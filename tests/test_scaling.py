@@ -189,3 +189,12 @@ def test_versions_share_files_which_go_once_no_reader_needs_them(spark, output):
     finally:
         spark.conf.unset(RETENTION_SETTING)
     assert on_disk() == kept
+
+
+@pytest.mark.parametrize("count", [2, 400])
+def test_forests_in_the_jvm_give_the_very_votes_of_numpy(spark, count):
+    inputs, label, rows = history(spark, count)
+    scored = per_symbol.forest_probabilities(rows.withColumn("split", F.lit("train")), trees=20)
+    expected = fit_forest(inputs, label, 20, 42).margins(inputs) / 20
+    assert "InArrow" not in plan(scored)
+    assert_array_equal([chance for _, chance in records(scored, "date", "prob_up")], expected)
