@@ -198,3 +198,13 @@ def test_forests_in_the_jvm_give_the_very_votes_of_numpy(spark, count):
     expected = fit_forest(inputs, label, 20, 42).margins(inputs) / 20
     assert "InArrow" not in plan(scored)
     assert_array_equal([chance for _, chance in records(scored, "date", "prob_up")], expected)
+
+
+def test_onward_writes_replace_from_their_first_date_and_are_read_unshuffled(spark, output):
+    schema, key = "symbol string, date date, value int", ["symbol", "date"]
+    table = KeyedTable(spark, output, schema, key, bulky=True, onward=True)
+    table.upsert(frame(spark, schema, [(s, day(n), 0) for s in "AB" for n in range(4)]))
+    table.upsert(frame(spark, schema, [("A", day(n), 1) for n in (1, 2, 3)]))
+    table.upsert(frame(spark, schema, [("A", day(2), 2)]))
+    assert [row[2] for row in records(table.read(), *key, "value")] == [0, 1, 2, 0, 0, 0, 0]
+    assert "BroadcastHashJoin [symbol]," in plan(table.read())

@@ -14,6 +14,7 @@ from wickmill.operators.features import (
     is_complete,
     with_features,
 )
+from wickmill.operators.sizing import dealt_by_symbol
 from wickmill.schemas import OHLCV
 from wickmill.sources.stores import KeyedTable, Snapshot
 
@@ -42,16 +43,16 @@ def update_features(spark: SparkSession, output: str) -> DataFrame:
     since then have expired, all features are computed anew.
     """
     bars = bar_table(spark, output)
-    table = KeyedTable(spark, f"{output}/features", FULL28_ROWS, BAR_KEY, bucketed=True)
+    table = KeyedTable(spark, f"{output}/features", FULL28_ROWS, BAR_KEY, bulky=True, onward=True)
     reflected, due = table.version(), bars.version()
     if reflected < due:
         if not bars.reaches_back_to(reflected):
-            rows = with_features(_usable(bars.read(due)))
+            rows = with_features(dealt_by_symbol(_usable(bars.read(due))))
         else:
             changed = bars.written_after(reflected).where("altered")
             since = changed.groupBy("symbol").agg(F.min("date").alias("since"))
-            affected = with_features(_usable(bars.near(since, due)).join(since, "symbol"))
-            rows = affected.where(F.col("date") >= F.col("since"))
+            affected = dealt_by_symbol(_usable(bars.near(since, due)).join(since, "symbol"))
+            rows = with_features(affected).where(F.col("date") >= F.col("since"))
         table.upsert(rows, due)
     return table.read().where(is_complete(FULL28))
 

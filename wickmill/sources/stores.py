@@ -123,7 +123,9 @@ class KeyedTable:
     only the partitions that they touch. ``partition_by`` may only name keys.
 
     Rows that are ``bulky`` beside their keys are read without a shuffle, as long as a count finds
-    the rewritten keys few enough to broadcast.
+    the rewritten keys few enough to broadcast. Writes that go ``onward`` need few even for many
+    rows: they replace everything from their lowest value of the last key on, such as a symbol's
+    rows from some date.
 
     With ``many_keys`` they are never broadcast. Spark would judge their size by their share of the
     columns, though long random keys make up most of a compressed file.
@@ -140,6 +142,7 @@ class KeyedTable:
     bucketed: bool = False
     by_year: str | None = None
     bulky: bool = False
+    onward: bool = False
     many_keys: bool = False
 
     @classmethod
@@ -259,6 +262,10 @@ class KeyedTable:
         changes = self._scan("changes", pending).where(wanted)
         newest = changes.groupBy(*self.keys).agg(F.max("version").alias("version"))
         replaced = [F.col("own.version") < F.col("other.version"), *self._same_key()]
+        if self.onward:
+            *series, last = self.keys
+            newest = changes.groupBy(*series, "version").agg(F.min(last).alias(last))
+            replaced[-1] = F.col(f"own.{last}") >= F.col(f"other.{last}")
         if self.bulky and newest.count() <= _MOST_BROADCAST_KEYS:
             newest = F.broadcast(newest)
         rows = rows.unionByName(changes).alias("own")
