@@ -208,3 +208,15 @@ def test_onward_writes_replace_from_their_first_date_and_are_read_unshuffled(spa
     table.upsert(frame(spark, schema, [("A", day(2), 2)]))
     assert [row[2] for row in records(table.read(), *key, "value")] == [0, 1, 2, 0, 0, 0, 0]
     assert "BroadcastHashJoin [symbol]," in plan(table.read())
+
+
+@pytest.fixture
+def symbol_tasks(plans_of, monkeypatch):
+    """A function that gives the sizes of a query's shuffles by symbol if tasks take few bars."""
+    monkeypatch.setattr("wickmill.operators.sizing.BAR_BYTES_PER_TASK", 500)
+    pattern = r"hashpartitioning\(symbol, (\d+)\), REPARTITION_BY_NUM"
+    return lambda query: [int(count) for count in re.findall(pattern, plans_of(query))]
+
+
+def test_tasks_of_signal_skew_grow_with_the_bars(symbol_tasks):
+    assert min(symbol_tasks("signal_skew")) > 8

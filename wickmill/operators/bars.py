@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import all_of, any_of, holds, is_finite
+from wickmill.operators.sizing import dealt_by_symbol
 from wickmill.schemas import OHLCV, PRICES
 
 BAR_KEY = ["symbol", "date"]
@@ -31,7 +32,7 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
 
 def usable_bars(bars: DataFrame) -> DataFrame:
     """The distinct bars that indicators can be computed from: symbol, date, prices and volume."""
-    return distinct_bars(bars.where(has_usable_values()).select(*BAR_KEY, *OHLCV))
+    return dealt_by_symbol(distinct_bars(bars.where(has_usable_values()).select(*BAR_KEY, *OHLCV)))
 
 
 def as_of_date(bars: DataFrame, as_of: date | None = None) -> Column:
