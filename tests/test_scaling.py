@@ -220,3 +220,7 @@ def symbol_tasks(plans_of, monkeypatch):
 
 def test_tasks_of_signal_skew_grow_with_the_bars(symbol_tasks):
     assert min(symbol_tasks("signal_skew")) > 8
+
+
+def test_tasks_of_latest_features_grow_with_the_bars(symbol_tasks):
+    assert min(symbol_tasks("latest_features")) > 8
