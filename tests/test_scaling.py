@@ -232,3 +232,7 @@ def test_tasks_of_train_serve_skew_grow_with_the_bars(symbol_tasks):
 
 def test_tasks_of_features_core19_grow_with_the_bars(symbol_tasks):
     assert min(symbol_tasks("features_core19")) > 8
+
+
+def test_tasks_of_features_core19_serving_grow_with_the_bars(symbol_tasks):
+    assert min(symbol_tasks("features_core19_serving")) > 8
