@@ -240,3 +240,7 @@ def test_tasks_of_features_core19_serving_grow_with_the_bars(symbol_tasks):
 
 def test_tasks_of_features_full28_grow_with_the_bars(symbol_tasks):
     assert min(symbol_tasks("features_full28")) > 8
+
+
+def test_tasks_of_features_full28_serving_grow_with_the_bars(symbol_tasks):
+    assert min(symbol_tasks("features_full28_serving")) > 8
