@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wickmill.learning import scoring
 from wickmill.operators import signals
-from wickmill.operators.bars import BAR_KEY, has_usable_values, usable_bars
+from wickmill.operators.bars import BAR_KEY, distinct_bars, has_usable_values
 from wickmill.operators.features import (
     FEATURE_STATE,
     FULL28,
@@ -29,6 +29,7 @@ from wickmill.operators.features import (
 )
 from wickmill.operators.series import CARRIED, sequenced, whole_history
 from wickmill.operators.signals import BUFFERED, OrderRules
+from wickmill.operators.sizing import dealt_by_symbol
 from wickmill.operators.smoothing import WILDER_STATE, with_wilder_rsi
 from wickmill.schemas import OHLCV, OHLCV_FIELDS
 from wickmill.session import run_together
@@ -108,8 +109,7 @@ def raise_model_signals(
     log = model_signals(spark, output)
 
     def score(rows: DataFrame, batch: int) -> None:
-        needed = usable_models.join(rows, "symbol", "left_semi")
-        margins = scoring.with_margins(rows, needed, FULL28, ["date", "close"])
+        margins = scoring.with_margins(rows, usable_models, FULL28, ["date", "close"])
         scores = margins.withColumn("prob_up", scoring.probability(F.col("margin")))
         log.append(signals.with_bracket_prices(scores, rules), batch)
         day = F.col("date")
@@ -150,9 +150,9 @@ def extend_series(kept: DataFrame, arrived: DataFrame, job: Resumable, *keep: st
     """Results for kept and new bars, flagged ``is_new`` and, for the next state, ``is_kept``."""
     is_new, row = F.col("is_new"), F.col("frame_row")
     last_kept = F.max(F.when(~is_new, F.col("date"))).over(whole_history())
+    old, new = kept.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))
     series = (
-        kept.withColumn("is_new", F.lit(False))
-        .unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        dealt_by_symbol(old.unionByName(new, allowMissingColumns=True))
         .withColumn("is_late", is_new & (F.col("date") <= last_kept))
         .where(~F.col("is_late").eqNullSafe(True))
         .withColumn("bar_count", F.count("*").over(whole_history()))
@@ -183,7 +183,10 @@ def _follow_bars(
     def advance(arrived: DataFrame, batch: int) -> None:
         # Reading the state as the batch before left it makes a replay repeat the first attempt.
         kept = state.lookup(arrived.select("symbol").distinct(), batch - 1)
-        with materialized(extend_series(kept, usable_bars(arrived), job), spark) as rows:
+        # Results are many times the size of bars, so they go straight to their sink. The state
+        # needs only the running values, and Spark prunes the rest from its pass.
+        with materialized(distinct_bars(arrived), spark) as distinct:
+            rows = extend_series(kept, distinct, job)
             run_together(
                 spark,
                 lambda: emit(rows.where("is_new"), batch),
