@@ -249,3 +249,7 @@ def test_tasks_of_features_full28_serving_grow_with_the_bars(symbol_tasks):
 def test_streamed_features_are_written_once_per_batch(plans_of, written):
     plans_of("stream_features")
     assert sum("sma20" in rows.columns for rows in written) == 3
+
+
+def test_tasks_of_strategy_backtest_grow_with_the_bars(symbol_tasks):
+    assert min(symbol_tasks("strategy_backtest")) > 8

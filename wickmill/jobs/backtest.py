@@ -8,6 +8,7 @@ from wickmill.operators import strategies
 from wickmill.operators.bars import usable_bars
 from wickmill.operators.features import FULL28, SERVING, Formulas, with_features
 from wickmill.operators.signals import BUFFERED, OrderRules, with_bracket_prices
+from wickmill.operators.sizing import dealt_by_symbol
 from wickmill.session import run_together
 from wickmill.sources.scratch import materialized
 from wickmill.sources.stores import Snapshot
@@ -31,7 +32,8 @@ def run_backtest(
     def publish(name: str, rows: DataFrame) -> DataFrame:
         return Snapshot(spark, f"{output}/{name}").replace(rows)
 
-    with materialized(usable_bars(bars), spark) as usable:
+    with materialized(usable_bars(bars), spark) as stored:
+        usable = dealt_by_symbol(stored)
         traded = scoring.valid_models(models, scoring.DIRECTION_7)
         features = with_features(usable.join(traded, "symbol", "left_semi"), formulas)
         margins = scoring.with_margins(features, traded, FULL28, ["date", "close"])
