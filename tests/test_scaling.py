@@ -253,3 +253,7 @@ def test_streamed_features_are_written_once_per_batch(plans_of, written):
 
 def test_tasks_of_strategy_backtest_grow_with_the_bars(symbol_tasks):
     assert min(symbol_tasks("strategy_backtest")) > 8
+
+
+def test_tasks_of_regression_report_grow_with_the_bars(symbol_tasks):
+    assert min(symbol_tasks("regression_report")) > 8
