@@ -262,3 +262,7 @@ def test_tasks_of_regression_report_grow_with_the_bars(symbol_tasks):
 def test_streamed_signals_are_scored_in_the_jvm_without_storing_features(plans_of, written):
     assert "InArrow" not in plans_of("stream_signals")
     assert not any("sma20" in rows.columns for rows in written)
+
+
+def test_tasks_of_buffered_order_run_grow_with_the_bars(symbol_tasks):
+    assert min(symbol_tasks("buffered_order_run")) > 8
