@@ -23,7 +23,8 @@ def option_archive(spark: SparkSession, output: str) -> AppendLog:
 
 def newest_chains(spark: SparkSession, output: str) -> KeyedTable:
     """Contracts and open interest per expiry and type of each underlying's latest snapshot."""
-    return KeyedTable(spark, f"{output}/option_chains/newest", _SUMMARY, ["underlying_symbol"])
+    path = f"{output}/option_chains/newest"
+    return KeyedTable(spark, path, _SUMMARY, ["underlying_symbol"], many_keys=True)
 
 
 def follow_option_chains(
@@ -33,19 +34,26 @@ def follow_option_chains(
 
     A snapshot may span batches and repeat rows, so the distinct contracts of each underlying's
     newest one are kept as state. The archive is only ever written.
+
+    No join broadcasts. Even a small table takes a whole memory page of up to 64 MB on Spark's
+    driver, and those of successive batches would pile up there until they are cleaned.
     """
     spark, folder = contracts.sparkSession, f"{output}/option_chains"
     archive, summary = option_archive(spark, output), newest_chains(spark, output)
-    members = KeyedTable(spark, f"{folder}/members", _MEMBERS, summary.keys, bucketed=True)
+    members = KeyedTable(
+        spark, f"{folder}/members", _MEMBERS, summary.keys, bucketed=True, many_keys=True
+    )
 
     def summarize(rows: DataFrame, batch: int) -> None:
         offered = newest_snapshots(rows)
         stored = summary.lookup(offered, batch - 1).select(*SNAPSHOT_KEY)
-        touched = newest_snapshots(offered.union(stored)).join(offered, SNAPSHOT_KEY, "left_semi")
+        newest = newest_snapshots(offered.union(stored))
+        touched = newest.join(offered.hint("merge"), SNAPSHOT_KEY, "left_semi")
         with materialized(touched, spark) as due:
             known = members.near(due, batch - 1)
             seen = known.unionByName(rows.select(*known.columns))
-            members.upsert(salted_join(seen, due, SNAPSHOT_KEY, "id").distinct(), batch)
+            current = salted_join(seen, due.hint("merge"), SNAPSHOT_KEY, "id")
+            members.upsert(current.distinct(), batch)
         summary.upsert(chain_summary(members.written_after(batch - 1)), batch)
 
     def take_in(rows: DataFrame, batch: int) -> None:
