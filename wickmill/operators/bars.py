@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import all_of, any_of, holds, is_finite
-from wickmill.operators.sizing import dealt_by_symbol
+from wickmill.operators.series import history
+from wickmill.operators.sizing import tasks_for_bars
 from wickmill.schemas import OHLCV, PRICES
 
 BAR_KEY = ["symbol", "date"]
@@ -32,7 +33,9 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
 
 def usable_bars(bars: DataFrame) -> DataFrame:
     """The distinct bars that indicators can be computed from: symbol, date, prices and volume."""
-    return dealt_by_symbol(distinct_bars(bars.where(has_usable_values()).select(*BAR_KEY, *OHLCV)))
+    usable = bars.where(has_usable_values()).select(*BAR_KEY, *OHLCV)
+    tasks = tasks_for_bars(usable)
+    return _distinct_by_symbol(usable, tasks) if tasks else distinct_bars(usable)
 
 
 def as_of_date(bars: DataFrame, as_of: date | None = None) -> Column:
@@ -66,3 +69,22 @@ def check_bars(bars: DataFrame) -> DataFrame:
         .withColumns({name: holds(check) for name, check in checks.items()})
         .withColumn("quarantined", any_of(F.col(name) for name in FAULTS))
     )
+
+
+def _distinct_by_symbol(bars: DataFrame, tasks: int) -> DataFrame:
+    """:func:`distinct_bars` dealt by symbol, without any task holding more than its share.
+
+    A scanning task may read millions of bars, so it keeps none. Its copies of a bar collapse after
+    a first shuffle, apart from those of other tasks; the few that remain meet in the second.
+    """
+    origin = [*BAR_KEY, "source_task"]
+    return (
+        bars.withColumn("source_task", F.spark_partition_id())
+        .repartition(tasks, *origin)
+        .dropDuplicates(origin)
+        .select(bars.columns)
+        .repartition(tasks, "symbol")
+        .withColumn("is_first", F.row_number().over(history()) == F.rank().over(history()))
+        .where("is_first")
+        .select(bars.columns)
+    )

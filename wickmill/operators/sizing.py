@@ -21,13 +21,17 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     return math.ceil(sum(size for size in sizes if size < unknown) / bytes_per_task)
 
 
+def tasks_for_bars(rows: DataFrame, bytes_per_task: int | None = None) -> int | None:
+    """The tasks that bars, or wider rows, need; none if Spark cuts them finely enough by itself."""
+    spark, tasks = rows.sparkSession, tasks_for(rows, bytes_per_task or BAR_BYTES_PER_TASK)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tasks if tasks > min(configured, spark.sparkContext.defaultParallelism) else None
+
+
 def dealt_by_symbol(rows: DataFrame, bytes_per_task: int | None = None) -> DataFrame:
     """Shuffle bars, or wider rows, for all later windows and groups that lie within a symbol.
 
     Input that Spark would cut finely enough by itself is left to it.
     """
-    spark, tasks = rows.sparkSession, tasks_for(rows, bytes_per_task or BAR_BYTES_PER_TASK)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if tasks <= min(configured, spark.sparkContext.defaultParallelism):
-        return rows
-    return rows.repartition(tasks, "symbol")
+    tasks = tasks_for_bars(rows, bytes_per_task)
+    return rows.repartition(tasks, "symbol") if tasks else rows
