@@ -191,7 +191,7 @@ def test_versions_share_files_which_go_once_no_reader_needs_them(spark, output):
     assert on_disk() == kept
 
 
-@pytest.mark.parametrize("count", [2, 400])
+@pytest.mark.parametrize("count", [2, 400, 4300])
 def test_forests_in_the_jvm_give_the_very_votes_of_numpy(spark, count):
     inputs, label, rows = history(spark, count)
     scored = per_symbol.forest_probabilities(rows.withColumn("split", F.lit("train")), trees=20)
