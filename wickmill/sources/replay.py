@@ -1,11 +1,13 @@
 """Replaying a stored table as a series of deliveries, to backfill an incremental job."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import flag
+from wickmill.session import run_together
 from wickmill.sources.folders import Folder
 from wickmill.sources.scratch import scratch_folder
 
@@ -30,8 +32,9 @@ class Replay:
         self._spark = rows.sparkSession
         folder = scratch_folder(self._spark)
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        numbered = rows.withColumn("delivery", _batch_number(rows, order, count))
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
+        # A scan per part costs less than a partitioned write, which sorts all rows of every task.
+        parts = enumerate(in_batches(rows, order, count))
+        run_together(self._spark, *(partial(self._put_aside, *part) for part in parts))
         Folder(self._spark, self._inbox).create()
         self._count = count
         self.stream = read_inbox(self._spark, self._inbox, rows.schema.toDDL())
@@ -44,6 +47,10 @@ class Replay:
                 part.move_to(f"{self._inbox}/{number}")
             yield number
 
+    def _put_aside(self, number: int, part: DataFrame) -> None:
+        if not part.isEmpty():
+            part.write.parquet(f"{self._waiting}/delivery={number}")
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """A stream of the Parquet files that arrive in a folder, at any depth."""

@@ -201,7 +201,8 @@ def _follow_bars(
 def _count_late(kept: DataFrame, arrived: DataFrame) -> DataFrame:
     last_dates = kept.groupBy("symbol").agg(F.max("date").alias("last_date"))
     return (
-        arrived.groupBy(*BAR_KEY)
+        arrived.where(F.col("date") <= kept.agg(F.max("date")).scalar())
+        .groupBy(*BAR_KEY)
         .count()
         .join(last_dates, "symbol")
         .where(F.col("date") <= F.col("last_date"))
